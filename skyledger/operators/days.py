@@ -1,6 +1,6 @@
 """Station-days without their conditions: the light form of the daily mart that most analyses start from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import hour_set
@@ -28,3 +28,13 @@ def station_days(readings: DataFrame) -> DataFrame:
 def usable_days(readings: DataFrame) -> DataFrame:
     """The station-days that cover enough hours to stand for the whole day."""
     return station_days(readings).filter(F.col("hours_observed") >= USABLE_HOURS)
+
+
+def calendar_frame(first: int, last: int) -> WindowSpec:
+    """Over station-days: the station's days from ``first`` through ``last`` calendar days after this one."""
+    return Window.partitionBy("station_id").orderBy(F.unix_date("data_date")).rangeBetween(first, last)
+
+
+def days_apart(value: Column | str, offset: int) -> Column:
+    """Over station-days: the station's ``value`` exactly ``offset`` calendar days later (or earlier), else null."""
+    return F.first(value).over(calendar_frame(offset, offset))

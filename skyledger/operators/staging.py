@@ -1,5 +1,7 @@
 """Staging: which raw rows are fit for analysis, and their cleaned, typed form."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,17 +26,20 @@ def valid_readings(observations: DataFrame, bounds: TemperatureBounds = DEFAULT_
     return observations.filter(is_valid(bounds))
 
 
-def stage_observations(observations: DataFrame, bounds: TemperatureBounds = DEFAULT_BOUNDS) -> DataFrame:
+def stage_observations(
+    observations: DataFrame, bounds: TemperatureBounds = DEFAULT_BOUNDS, keys: Sequence[str] = ()
+) -> DataFrame:
     """The accepted rows under business names, with calendar parts and a category. Works on streams too.
 
     The category comes from the unrounded temperature, so 10.004 is mild though it is shown as 10.00. A row's
     ``data_date`` is the day it was collected, which need not be the day it was measured. A source that describes a
-    single location may do without ``station_id``.
+    single location may do without ``station_id``; ``keys`` names further columns to carry along.
     """
+    identifiers = [column for column in ("id", "station_id") if column in observations.columns]
     measured_at = F.col("observation_date").cast("timestamp_ntz")
     collected_on = F.col("fetch_date").cast("date")
     return valid_readings(observations, bounds).select(
-        *[column for column in ("id", "station_id") if column in observations.columns],
+        *dict.fromkeys([*identifiers, *keys]),
         measured_at.alias("observation_timestamp"),
         F.col("temperature").cast(READING).alias("temperature_celsius"),
         F.trim("condition").alias("weather_condition"),

@@ -6,11 +6,12 @@ The windows here run over daily rows, so a location's partition is bounded by th
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.exact import STATISTIC, hundredths, mean_of
 from skyledger.functions.labels import departure_label, trend_label
+from skyledger.operators.days import calendar_frame, days_apart
 from skyledger.settings import POOLED, RETENTION_DAYS, TREND_ROWS
 
 TRUSTED_FLAGS = ("complete", "good")
@@ -62,16 +63,10 @@ def compute_trends(
     return trend_history(daily, keys).filter(F.col("data_date") >= run_date - timedelta(retention_days))
 
 
-def days_apart(value: Column | str, offset: int) -> Column:
-    """Over station-days: the station's ``value`` exactly ``offset`` calendar days later (or earlier), else null."""
-    that_day = Window.partitionBy("station_id").orderBy("data_date").rangeBetween(offset, offset)
-    return F.first(value).over(that_day)
-
-
 def calendar_changes(days: DataFrame, min_days_in_week: int = 4) -> DataFrame:
     """Compare each day with the true previous day, week and year; a missing day gives null instead of an older one."""
     mean = F.col("avg_temperature")
-    week = Window.partitionBy("station_id").orderBy("data_date").rangeBetween(-6, 0)
+    week = calendar_frame(-6, 0)
     year_before = (
         Window.partitionBy("station_id", F.month("data_date"), F.dayofmonth("data_date"))
         .orderBy(F.year("data_date"))

@@ -41,7 +41,7 @@ class Marts:
         self, observations: DataFrame, run_date: date, bounds: TemperatureBounds = DEFAULT_BOUNDS
     ) -> None:
         """Replace the daily table in full."""
-        daily = summarize_daily(stage_observations(observations, bounds), self.keys)
+        daily = summarize_daily(stage_observations(observations, bounds, self.keys), self.keys)
         self.daily.replace(daily, **self._daily_labels(run_date, bounds))
 
     def build_trends(self, run_date: date) -> None:
@@ -71,7 +71,7 @@ class Marts:
             raise ValueError(f"the range starts on {first}, after its end on {last}")
         partitions = self.daily.partitioning.covering(first, last)
         in_range = F.col("data_date").between(first, last)
-        rebuilt = summarize_daily(stage_observations(observations, bounds).filter(in_range), self.keys)
+        rebuilt = summarize_daily(stage_observations(observations, bounds, self.keys).filter(in_range), self.keys)
         rows = self.daily.read(partitions).filter(~in_range).unionByName(rebuilt)
         self.daily.replace_partitions(partitions, rows, **self.daily.labels)
 

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.climate import archive_days
 from skyledger.operators.days import usable_days
 from skyledger.operators.staging import valid_readings
 from skyledger.sources.declared import read_source
@@ -28,6 +29,11 @@ def read_usable_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_days(read_readings(spark, data_dir))
 
 
+def read_archive_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned days of the multi-year archive."""
+    return archive_days(read_source(spark, data_dir, "climate_archive"))
+
+
 def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location register."""
     return read_source(spark, data_dir, "stations")

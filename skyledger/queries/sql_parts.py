@@ -72,8 +72,30 @@ DAYS = f"""(
 
 USABLE = f"(SELECT *, {cents('avg_temperature')} AS avg_cents FROM {DAYS} WHERE hours >= 12)"
 
+EXTREMES_AND_MEAN = f"""min(cents) * 0.01 AS min_temperature, max(cents) * 0.01 AS max_temperature,
+    {mean("cents")} AS avg_temperature"""
+
+LOCAL = f"""(
+    SELECT v.*, observation_date + to_minutes(coalesce(utc_offset_minutes, 0)) AS clock
+    FROM {VALID} v LEFT JOIN stations USING (station_id))"""
+
+HOUR_FAMILIES = f"""(
+    SELECT station_id, date_trunc('hour', observation_date) AS hour_start,
+           first(condition_family ORDER BY severity DESC NULLS LAST, condition_family) AS known_family
+    FROM {VALID} LEFT JOIN condition_terms ON term = translate(
+        trim(condition, ' ' || chr(9) || chr(160)), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+    GROUP BY 1, 2)"""
+
 LOCATED = "(SELECT * FROM stations WHERE abs(latitude) <= 90 AND abs(longitude) <= 180)"
 
+NEAR = f"""(
+    SELECT a.station_id, b.station_id AS neighbour_id
+    FROM {LOCATED} a JOIN {LOCATED} b ON a.station_id <> b.station_id AND {distance("a", "b")} <= 25)"""
+
+METER_DAYS = """(
+    SELECT meter_id, station_id, usage_date AS data_date, max(kwh) AS kwh
+    FROM energy_usage WHERE kwh >= 0 GROUP BY 1, 2, 3)"""
+
 ARCHIVE_DAYS = """(
     SELECT station_id, record_date, min(low_temp) AS low, max(high_temp) AS high,
            CAST((min(low_temp) + max(high_temp)) * 50 AS BIGINT) AS mean_cents

@@ -71,9 +71,12 @@ class PublishedTable:
         while self._folder.exists(self._listing_name(self._version + 1)):
             self._version += 1
         if self._version > known:
-            self._listing = json.loads(self._folder.read_text(self._listing_name(self._version)))
+            self._listing = self._load(self._version)
         return self._listing
 
+    def _load(self, version: int) -> dict:
+        return json.loads(self._folder.read_text(self._listing_name(version)))
+
     @staticmethod
     def _listing_name(version: int) -> str:
         return f"versions/{version:08d}.json"
@@ -89,6 +92,10 @@ class PublishedTable:
         """The labels of the latest write."""
         return dict(self._current()["labels"])
 
+    def labels_at(self, version: int) -> dict:
+        """The labels of one write; none if there is no such version."""
+        return self._load(version)["labels"] if 1 <= version <= self.version else {}
+
     @property
     def partitions(self) -> list[str]:
         """The stored partitions, oldest first."""
@@ -120,6 +127,11 @@ class PublishedTable:
         """The stored partitions that can hold ``day`` or a later date."""
         return [name for name in self.partitions if name != UNDATED and name >= self.partitioning.of_date(day)]
 
+    def partitions_changed_after(self, version: int) -> list[str]:
+        """The stored partitions that have been written to since that version."""
+        earlier = self._load(version)["partitions"] if version else {}
+        return [name for name, folders in self._current()["partitions"].items() if folders != earlier.get(name)]
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into: at most one name per calendar day."""
         if self.partitioning is None:
@@ -156,6 +168,12 @@ class PublishedTable:
         untouched = stored.join(rows, [stored[column].eqNullSafe(rows[column]) for column in key], "left_anti")
         self.replace_partitions(touched, untouched.unionByName(rows), **labels)
 
+    def roll_back(self) -> None:
+        """Undo the latest write by publishing the rows and labels of the version before it again."""
+        version = self.version
+        earlier = self._load(version - 1) if version > 1 else {**self._load(version), "partitions": {}, "labels": {}}
+        self._folder.create_text(self._listing_name(version + 1), json.dumps(earlier, indent=1))
+
     def _layout(self, rows: DataFrame) -> str:
         split = self.partitioning
         return rows.schema.simpleString() + (f" by {split.grain} of {split.column}" if split else "")
