@@ -8,7 +8,7 @@ component is ever gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.sources.scratch import materialize, materialize_counting
+from skyledger.sources.scratch import materialize
 
 
 def _choose_groups(edges: DataFrame, step: int) -> DataFrame:
@@ -29,11 +29,11 @@ def _contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node`` of the undirected ``edges`` (two columns of ids), one node that stands for its ``component``."""
-    edges, remaining = materialize(edges.toDF("a", "b")), True
+    edges = materialize(edges.toDF("a", "b"))
     steps = []
-    while remaining:
+    while not steps or not edges.isEmpty():
         steps.append(materialize(_choose_groups(edges, len(steps))))
-        edges, remaining = materialize_counting(_contract(edges, steps[-1]))
+        edges = materialize(_contract(edges, steps[-1]))
 
     labels = steps.pop()
     for groups in reversed(steps):

@@ -38,3 +38,8 @@ def calendar_frame(first: int, last: int) -> WindowSpec:
 def days_apart(value: Column | str, offset: int) -> Column:
     """Over station-days: the station's ``value`` exactly ``offset`` calendar days later (or earlier), else null."""
     return F.first(value).over(calendar_frame(offset, offset))
+
+
+def calendar_median(value: Column, first: int, last: int) -> Column:
+    """Over station-days: the median of ``value`` in a :func:`calendar_frame`."""
+    return F.percentile(value, 0.5).over(calendar_frame(first, last))

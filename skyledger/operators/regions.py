@@ -10,7 +10,7 @@ from skyledger.functions.exact import READING, STATISTIC, decimal_literal, mean_
 from skyledger.functions.labels import is_freezing, is_hot
 from skyledger.operators.days import DAY_KEY
 from skyledger.settings import DEFAULT_LIMITS, PlausibleDay
-from skyledger.sources.scratch import materialize_counting
+from skyledger.sources.scratch import materialize
 
 
 def with_region(rows: DataFrame, stations: DataFrame) -> DataFrame:
@@ -34,10 +34,11 @@ def region_chains(regions: DataFrame) -> DataFrame:
 
     Every step appends to a chain the chain of the region where it stops, so depth d takes log₂ d steps.
     """
-    chains, unfinished = regions.select("region_id", F.array("region_id"), "parent_id").toDF("region_id", "chain", "next"), 1
-    while unfinished:
-        chains, unfinished = materialize_counting(_double_chains(_double_chains(chains)), F.col("next").isNotNull())
-    return chains.drop("next")
+    chains = regions.select("region_id", F.array("region_id").alias("chain"), F.col("parent_id").alias("next"))
+    while True:
+        chains = materialize(_double_chains(_double_chains(chains)))
+        if chains.filter(F.col("next").isNotNull()).isEmpty():
+            return chains.drop("next")
 
 
 def inherited_limits(regions: DataFrame) -> DataFrame:

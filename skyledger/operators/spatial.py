@@ -12,7 +12,7 @@ from skyledger.functions.labels import is_freezing
 from skyledger.operators.components import connected_components
 from skyledger.operators.days import DAY_KEY
 from skyledger.operators.neighbourhoods import NEIGHBOUR_RADIUS_KM, Neighbourhoods
-from skyledger.sources.scratch import materialize, materialize_counting
+from skyledger.sources.scratch import materialize
 
 _LOCAL_DAY = ["neighbourhood", "data_date"]
 
@@ -89,7 +89,8 @@ def fill_from_neighbours(days: DataFrame, near: Neighbourhoods) -> DataFrame:
             )
         )
         gaps = latest.filter(~is_filled).select(*DAY_KEY, "neighbourhood")
-        latest, progress = materialize_counting(gaps.join(offers, _LOCAL_DAY, "left"), is_filled)
+        latest = materialize(gaps.join(offers, _LOCAL_DAY, "left"))
+        progress = not latest.filter(is_filled).isEmpty()
         settled = latest.filter(is_filled) if progress else latest
         waves.append(settled.withColumn("fill_round", F.when(is_filled, len(waves) + 1)))
     return reduce(DataFrame.unionByName, waves).select(

@@ -62,15 +62,21 @@ def valid(source: str = "observations", low: int = -40, high: int = 50) -> str:
         FROM {source} WHERE {is_valid(low, high)})"""
 
 
-VALID = valid()
-
-DAYS = f"""(
+def days(source: str = "observations") -> str:
+    """The station-days of ``source``."""
+    return f"""(
     SELECT station_id, fetch_date AS data_date, {mean("cents")} AS avg_temperature,
            min(cents) * 0.01 AS min_temperature, max(cents) * 0.01 AS max_temperature,
            min(temperature) AS lowest_reading, count(DISTINCT hour(observation_date)) AS hours
-    FROM {VALID} GROUP BY 1, 2)"""
+    FROM {valid(source)} GROUP BY 1, 2)"""
+
+
+def usable(source: str = "observations") -> str:
+    """The station-days of ``source`` that cover twelve hours or more."""
+    return f"(SELECT *, {cents('avg_temperature')} AS avg_cents FROM {days(source)} WHERE hours >= 12)"
+
 
-USABLE = f"(SELECT *, {cents('avg_temperature')} AS avg_cents FROM {DAYS} WHERE hours >= 12)"
+VALID, DAYS, USABLE = valid(), days(), usable()
 
 EXTREMES_AND_MEAN = f"""min(cents) * 0.01 AS min_temperature, max(cents) * 0.01 AS max_temperature,
     {mean("cents")} AS avg_temperature"""
