@@ -72,14 +72,6 @@ def day_type(day: Column) -> Column:
     return F.when(F.weekday(day) >= 5, "weekend").otherwise("weekday")
 
 
-def hour_set(hour: Column) -> Column:
-    """Aggregate: the hours of the day (0-23) that occur, one bit each.
-
-    Such sets merge with ``bit_or`` and are counted with ``bit_count``: an exact distinct count with no extra shuffle.
-    """
-    return F.bit_or(F.call_function("shiftleft", F.lit(1), hour.cast("int")))
-
-
 def next_run(fetch_date: Column) -> Column:
     """The start of the nightly run that is meant to pick up a collection date."""
     return fetch_date.cast("timestamp_ntz") + duration(DAY + _RUN_OFFSET)

@@ -10,6 +10,7 @@ from skyledger.functions.clock import HOUR, micros, moment
 from skyledger.functions.labels import is_freezing, is_hot
 from skyledger.models.fitting import clamp, estimate_chance
 from skyledger.operators.conditions import as_term
+from skyledger.operators.joins import look_up
 from skyledger.operators.logistics import weather_at_departure
 from skyledger.sources.scratch import materialize
 
@@ -45,16 +46,16 @@ def forecast_delays(deliveries: DataFrame, readings: DataFrame, terms: DataFrame
     """
     trips = deliveries.filter(F.col("promised_at").isNotNull() & (F.col("arrived_at") >= F.col("departed_at")))
     features = _features()
+    weather = weather_at_departure(trips, readings).withColumn("term", as_term(F.col("weather_condition")))
     examples = materialize(
-        trips.join(weather_at_departure(trips, readings), "delivery_id")
-        .withColumn("term", as_term(F.col("weather_condition")))
-        .join(terms, "term", "left")
+        trips.join(look_up(weather, terms, "term"), "delivery_id")
         .withColumn("term", F.when(F.col("severity").isNotNull(), F.col("term")))
         .withColumns(features)
         .select("delivery_id", "departed_at", "arrived_at", "is_late", *features)
     )
     midnight = moment(datetime.combine(cutoff, time.min))
-    training, scoring = examples.filter(F.col("arrived_at") < midnight), examples.filter(F.col("departed_at") >= midnight)
+    training = examples.filter(F.col("arrived_at") < midnight)
+    scoring = examples.filter(F.col("departed_at") >= midnight)
     return estimate_chance(training, scoring, list(features), "is_late").select(
         "delivery_id", "is_late", F.col("chance").alias("late_probability")
     )

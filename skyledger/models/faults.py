@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import hour_number
 from skyledger.functions.exact import mean_of, sum_hundredths
 from skyledger.operators.days import DAY_KEY, calendar_median
+from skyledger.operators.neighbour_medians import compare_with_neighbours
 from skyledger.operators.neighbourhoods import Neighbourhoods
-from skyledger.operators.spatial import compare_with_neighbours
 from skyledger.operators.staging import is_valid
 from skyledger.settings import USABLE_HOURS
 from skyledger.sources.scratch import materialize

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import hour_number, hour_start, moment
 from skyledger.functions.labels import band
-from skyledger.operators.conditions import match_terms, worst_family
+from skyledger.operators.conditions import hourly_families
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.settings import Bands
 from skyledger.sources.scratch import materialize
 
@@ -29,9 +30,8 @@ MIN_SUPPORT = 3
 
 def _hours_in_context(readings: DataFrame, terms: DataFrame, first_hidden: Column) -> DataFrame:
     """Each station-hour's own family and temperature band, and the nearest known families before and after it."""
-    hours = match_terms(readings, terms).groupBy("station_id", "hour").agg(
-        worst_family().alias("known_family"), band(F.avg("temperature"), TEMPERATURE_BANDS).alias("band")
-    )
+    temperature_band = band(F.avg("temperature"), TEMPERATURE_BANDS).alias("band")
+    hours = hourly_families(readings, terms, temperature_band).withColumnRenamed("family", "known_family")
     in_order, hour = Window.partitionBy("station_id").orderBy("hour"), F.col("hour")
 
     def family_at(step: int) -> Column:
@@ -46,32 +46,49 @@ def _hours_in_context(readings: DataFrame, terms: DataFrame, first_hidden: Colum
     return hours.withColumns({"before": nearest(-1), "after": nearest(1)})
 
 
-def _commonest(counts: DataFrame, context: tuple[str, ...], min_support: int) -> DataFrame:
-    totals = counts.groupBy(*context, "known_family").agg((-F.sum("count")).alias("rarity"))
+def _context_key(context: tuple[str, ...]) -> Column:
+    """A number that stands for a kind of context together with a row's values in it."""
+    return F.xxhash64(F.lit(CONTEXTS.index(context)), *context)
+
+
+def _learn_guesses(counts: DataFrame) -> DataFrame:
+    """The commonest family as the ``guess`` for every ``context`` in which it was seen often enough."""
     return (
-        totals.filter(-F.col("rarity") >= min_support)
-        .groupBy(*context)
-        .agg(F.min(F.struct("rarity", "known_family"))["known_family"].alias("guess"))
+        counts.withColumn("context", F.explode(F.array(*map(_context_key, CONTEXTS))))
+        .groupBy("context", "known_family")
+        .agg(F.sum("count").alias("count"))
+        .filter(F.col("count") >= MIN_SUPPORT)
+        .groupBy("context")
+        .agg(F.min_by("known_family", F.struct(-F.col("count"), "known_family")).alias("guess"))
     )
 
 
+def _default_family(counts: DataFrame, terms: DataFrame) -> str | None:
+    """The guess for a context that was never seen: the commonest family of all, or the first if nothing was learned."""
+    unseen = terms.select(F.col("condition_family").alias("known_family"), F.lit(0).alias("count"))
+    totals = counts.select(*unseen.columns).unionByName(unseen).groupBy("known_family").agg(F.sum("count").alias("n"))
+    return totals.agg(F.min_by("known_family", F.struct(-F.col("n"), "known_family"))).first()[0]
+
+
 def impute_families(readings: DataFrame, terms: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the station-hours before ``cutoff``, and predict every later one without its own conditions."""
     first_hidden = hour_number(moment(datetime.combine(cutoff, time.min)))
     hours = materialize(_hours_in_context(readings, terms, first_hidden))
     training = hours.filter((F.col("hour") < first_hidden) & F.col("known_family").isNotNull())
     counts = materialize(training.groupBy(*CONTEXTS[0], "known_family").count())
-    fallback = _commonest(counts, (), 1).first().guess or terms.agg(F.min("condition_family")).first()[0]
-
-    predicted = hours.filter(F.col("hour") >= first_hidden).withColumn("predicted", F.lit(None).cast("string"))
-    for context in CONTEXTS:
-        # At most one row per pair of families and band, however much data was counted.
-        guesses = F.broadcast(_commonest(counts, context, MIN_SUPPORT))
-        predicted = predicted.join(guesses, list(context), "left").withColumn("predicted", F.coalesce("predicted", "guess"))
-        predicted = predicted.drop("guess")
+    guesses = broadcast_if_small(materialize(_learn_guesses(counts)))
+
+    predicted = hours.filter(F.col("hour") >= first_hidden).withColumn("best", F.lit(_default_family(counts, terms)))
+    for context in reversed(CONTEXTS):
+        predicted = (
+            predicted.withColumn("context", _context_key(context))
+            .join(guesses, "context", "left")
+            .withColumn("best", F.coalesce("guess", "best"))
+            .drop("guess")
+        )
     return predicted.select(
         "station_id",
         hour_start(F.col("hour")).alias("hour_start"),
         "known_family",
-        F.coalesce("predicted", F.lit(fallback)).alias("predicted_family"),
+        F.col("best").alias("predicted_family"),
     )

@@ -3,19 +3,26 @@
 import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.exact import decimal_literal
 from skyledger.functions.labels import freshness_status
+from skyledger.operators.joins import with_keys
 from skyledger.settings import BY_STATION, DEFAULT_LIMITS, POOLED, PlausibleDay
+from skyledger.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 # The source columns that must always be filled.
 NOT_NULL_COLUMNS = ("id", "observation_date", "temperature", "fetch_date")
 
+# How many consecutive ids are counted side by side in one row.
+ID_BLOCK = 16
+
 
 class DataCheckFailed(RuntimeError):
     """The data doesn't meet a condition that a job depends on."""
@@ -27,9 +34,23 @@ def expected_date(run_date: date) -> date:
 
 
 def repeated_ids(observations: DataFrame, keys: Sequence[str] = POOLED) -> DataFrame:
-    """The non-null ids that occur more than once within a location."""
-    counted = observations.filter(F.col("id").isNotNull()).groupBy(*keys, "id").count()
-    return counted.filter(F.col("count") > 1).drop("count")
+    """The non-null ids that occur more than once within a location.
+
+    Grouping by id would shuffle a row for every source row, far more than all the rest of a nightly run. But ids are
+    handed out in sequence, so neighbours lie in the same file, and a block of them is counted before the shuffle.
+    """
+    slot = F.col("slot")
+    blocks = (
+        observations.filter(F.col("id").isNotNull())
+        .withColumn("slot", F.pmod("id", F.lit(ID_BLOCK)))
+        .groupBy(*keys, (F.col("id") - slot).alias("first_id"))
+        .agg(F.array(*[F.count_if(slot == place) for place in range(ID_BLOCK)]).alias("counts"))
+    )
+    return (
+        blocks.select(*keys, "first_id", F.posexplode("counts").alias("slot", "occurrences"))
+        .filter(F.col("occurrences") > 1)
+        .select(*keys, (F.col("first_id") + slot).alias("id"))
+    )
 
 
 def describe_repeated_ids(observations: DataFrame) -> DataFrame:
@@ -37,7 +58,7 @@ def describe_repeated_ids(observations: DataFrame) -> DataFrame:
 
     The ids are found first, so only the offending rows are compared in full.
     """
-    offending = observations.filter(F.col("id").isNotNull()).join(repeated_ids(observations), "id", "left_semi")
+    offending = with_keys(observations, materialize(repeated_ids(observations)))
     versions = offending.groupBy(*observations.columns).count()
     return versions.groupBy("id").agg(
         F.sum("count").alias("occurrences"),
@@ -49,12 +70,18 @@ def describe_repeated_ids(observations: DataFrame) -> DataFrame:
 def null_counts(
     observations: DataFrame, keys: Sequence[str] = POOLED, columns: Sequence[str] = NOT_NULL_COLUMNS
 ) -> DataFrame:
-    """One ``check_name`` and its ``failures`` per location and column, all from one pass."""
+    """One ``check_name`` and its ``failures`` per column, all from one pass. With ``keys``, per location that has any.
+
+    Only rows with a null are asked for, which lets Parquet skip clean row groups by their statistics.
+    """
+    incomplete = observations.filter(reduce(or_, [F.col(column).isNull() for column in columns]))
     counts = [F.count_if(F.col(column).isNull()).alias(f"not_null_{column}") for column in columns]
-    return observations.groupBy(*keys).agg(*counts).unpivot(list(keys), None, "check_name", "failures")
+    return incomplete.groupBy(*keys).agg(*counts).unpivot(list(keys), None, "check_name", "failures")
 
 
-def implausible_days(daily: DataFrame, keys: Sequence[str] = POOLED, limits: PlausibleDay = DEFAULT_LIMITS) -> DataFrame:
+def implausible_days(
+    daily: DataFrame, keys: Sequence[str] = POOLED, limits: PlausibleDay = DEFAULT_LIMITS
+) -> DataFrame:
     """The days whose mean is outside the limits, or whose range is negative or too wide."""
     spread = F.col("max_temperature") - F.col("min_temperature")
     plausible = F.col("avg_temperature").between(

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import hour_number
+from skyledger.operators.joins import look_up
+from skyledger.sources.scratch import materialize
 
 # What providers pad conditions with: space, tab and no-break space.
 PADDING = " \t\u00a0"
@@ -19,21 +21,27 @@ def as_term(condition: Column) -> Column:
     return F.when(is_ascii, F.lower(bare)).otherwise(F.translate(bare, string.ascii_uppercase, string.ascii_lowercase))
 
 
-def match_terms(readings: DataFrame, terms: DataFrame, how: str = "left") -> DataFrame:
-    """Add each reading's ``hour`` and the ``condition_family`` and ``severity`` of the term that it matches."""
-    keyed = readings.withColumns({"term": as_term(F.col("condition")), "hour": hour_number(F.col("observation_date"))})
-    return keyed.join(terms, "term", how)
+def hourly_families(readings: DataFrame, terms: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per station and ``hour`` with its ``family`` of weather, and any further ``aggregates`` of its readings.
 
-
-def worst_family() -> Column:
-    """Aggregate over matched readings: the family of the most severe term, ties to the lowest name."""
-    mildness = (-F.col("severity").cast("long")).alias("mildness")
-    return F.min(F.when(F.col("severity").isNotNull(), F.struct(mildness, "condition_family")))["condition_family"]
+    The family is that of the most severe term reported in the hour, ties to the lowest name; null if no condition is a
+    known term. Terms are numbered in that order first, as Spark finds the least of numbers without sorting the rows.
+    """
+    worst_first = terms.orderBy(F.desc("severity"), "condition_family")
+    ranked = materialize(worst_first.withColumn("precedence", F.monotonically_increasing_id()))
+    matched = look_up(
+        readings.withColumn("term", as_term(F.col("condition"))), ranked.select("term", "precedence"), "term"
+    )
+    hours = matched.groupBy("station_id", hour_number(F.col("observation_date")).alias("hour")).agg(
+        F.min("precedence").alias("precedence"), *aggregates
+    )
+    families = ranked.select("precedence", F.col("condition_family").alias("family"))
+    return look_up(hours, families, "precedence").drop("precedence")
 
 
 def family_transitions(readings: DataFrame, terms: DataFrame) -> DataFrame:
     """Per station, how often each family of weather is followed by each one in the next hour."""
-    hours = match_terms(readings, terms, "inner").groupBy("station_id", "hour").agg(worst_family().alias("to_family"))
+    hours = hourly_families(readings, terms).dropna(subset="family").withColumnRenamed("family", "to_family")
     in_order = Window.partitionBy("station_id").orderBy("hour")
     hour_before = F.when(F.lag("hour").over(in_order) == F.col("hour") - 1, F.lag("to_family").over(in_order))
     leaving = F.sum("transition_count").over(Window.partitionBy("station_id", "from_family"))

@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import first_run_to_see, hour_set
+from skyledger.functions.bits import bit_set
+from skyledger.functions.clock import first_run_to_see
 from skyledger.functions.exact import mean_of, sum_hundredths
 from skyledger.functions.labels import quality_flag
 from skyledger.operators.daily import condition_totals, merge_totals, summarize_totals
 from skyledger.operators.days import DAY_KEY
+from skyledger.operators.joins import look_up, without_keys
 from skyledger.operators.staging import stage_observations
 from skyledger.operators.trends import compute_trends
 from skyledger.sources.declared import OBSERVATION_COLUMNS
@@ -43,7 +45,7 @@ def upserted_rows(winners: DataFrame) -> DataFrame:
 
 def apply_changes(observations: DataFrame, winners: DataFrame) -> DataFrame:
     """The corrected source: every row of a changed id goes, and each upsert puts one row in its place."""
-    return observations.join(winners.select("id"), "id", "left_anti").unionByName(upserted_rows(winners))
+    return without_keys(observations, winners.select("id")).unionByName(upserted_rows(winners))
 
 
 def restated_trends(observations: DataFrame, changes: DataFrame, run_date: date) -> DataFrame:
@@ -52,9 +54,9 @@ def restated_trends(observations: DataFrame, changes: DataFrame, run_date: date)
     The source is read once. Each row is marked as belonging to the old version, the new one or both, and only the
     daily totals of stations that differ are then split into two versions and run through the marts side by side.
     """
-    winners = winning_changes(changes)
+    winners = materialize(winning_changes(changes))
     marked = (
-        observations.join(winners.select("id", F.lit("old").alias("version")), "id", "left")
+        look_up(observations, winners.select("id", F.lit("old").alias("version")), "id")
         .fillna({"version": "both"})
         .unionByName(upserted_rows(winners).withColumn("version", F.lit("new")))
     )
@@ -94,7 +96,7 @@ def day_versions(readings: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("readings"),
             sum_hundredths(F.col("temperature")).alias("total"),
-            hour_set(F.hour("observation_date")).alias("hours"),
+            bit_set(F.hour("observation_date")).alias("hours"),
         )
     )
     so_far = Window.partitionBy(*DAY_KEY).orderBy("valid_from")

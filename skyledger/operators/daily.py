@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import day_of_week, day_type, hour_set
+from skyledger.functions.bits import bit_set
+from skyledger.functions.clock import day_of_week, day_type
 from skyledger.functions.exact import READING, from_hundredths, hundredths, mean_of, std_dev_of
 from skyledger.functions.labels import day_assessment, quality_flag
 from skyledger.settings import POOLED, READING_CATEGORIES
@@ -31,7 +32,7 @@ def condition_totals(staged: DataFrame, keys: Sequence[str] = POOLED) -> DataFra
             F.max(value).alias("highest"),
             F.sum(value).alias("total"),
             F.sum(value * value).alias("squares"),
-            hour_set(F.col("observation_hour")).alias("hours"),
+            bit_set(F.col("observation_hour")).alias("hours"),
             *[
                 F.count_if(F.col("temperature_category") == category).alias(column)
                 for column, category in CATEGORY_COUNTS.items()

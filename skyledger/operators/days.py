@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import hour_set
+from skyledger.functions.bits import bit_set
 from skyledger.functions.exact import READING, rounded_mean
 from skyledger.settings import USABLE_HOURS
 
@@ -21,7 +21,7 @@ def station_days(readings: DataFrame) -> DataFrame:
         F.min(temperature).cast(READING).alias("min_temperature"),
         F.max(temperature).cast(READING).alias("max_temperature"),
         F.min(temperature).alias("lowest_reading"),
-        F.bit_count(hour_set(F.hour("observation_date"))).alias("hours_observed"),
+        F.bit_count(bit_set(F.hour("observation_date"))).alias("hours_observed"),
     )
 
 

@@ -7,7 +7,7 @@ from skyledger.functions.clock import day_type, month_start
 from skyledger.functions.exact import STATISTIC, from_hundredths, nearest_divide
 from skyledger.functions.labels import day_assessment
 from skyledger.operators.days import DAY_KEY
-from skyledger.operators.regions import with_region
+from skyledger.operators.joins import look_up
 from skyledger.operators.regression import least_squares
 from skyledger.settings import COOLING_BASE, HEATING_BASE
 
@@ -43,7 +43,8 @@ def meter_days(usage: DataFrame) -> DataFrame:
 def usage_by_assessment(usage: DataFrame, days: DataFrame, stations: DataFrame) -> DataFrame:
     """Consumption per region, day assessment and day type. Meter-days without weather count as ``unknown``."""
     assessed = days.select(*DAY_KEY, day_assessment(F.col("avg_temperature")).alias("assessment"))
-    placed = with_region(meter_days(usage).join(assessed, DAY_KEY, "left"), stations).fillna({"assessment": "unknown"})
+    with_weather = meter_days(usage).join(assessed, DAY_KEY, "left").fillna({"assessment": "unknown"})
+    placed = look_up(with_weather, stations.select("station_id", "region_id"), "station_id")
     return placed.groupBy("region_id", "assessment", day_type(F.col("data_date")).alias("day_type")).agg(
         F.count("*").alias("meter_days"),
         F.count_distinct("meter_id").alias("meter_count"),

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import hour_set, next_run
+from skyledger.functions.bits import bit_set
+from skyledger.functions.clock import next_run
 from skyledger.functions.exact import READING, rounded_mean
 from skyledger.operators.days import DAY_KEY, days_apart
 from skyledger.operators.regions import with_region
@@ -21,7 +22,7 @@ def timely_features(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """
     temperature, hour = F.col("temperature"), F.col("hour")
     timely_temperature = F.when(F.col("in_time"), temperature)
-    was_usable = F.bit_count(hour_set(F.when(F.col("in_time"), hour))) >= USABLE_HOURS
+    was_usable = F.bit_count(bit_set(F.when(F.col("in_time"), hour))) >= USABLE_HOURS
     days = (
         readings.withColumns(
             {"in_time": F.col("created_at") < next_run(F.col("fetch_date")), "hour": F.hour("observation_date")}
@@ -31,7 +32,7 @@ def timely_features(readings: DataFrame, stations: DataFrame) -> DataFrame:
             F.when(was_usable, rounded_mean(timely_temperature)).alias("avg_temperature"),
             F.min(timely_temperature).cast(READING).alias("min_temperature"),
             F.max(timely_temperature).cast(READING).alias("max_temperature"),
-            F.when(F.bit_count(hour_set(hour)) >= USABLE_HOURS, rounded_mean(temperature)).alias("final_avg"),
+            F.when(F.bit_count(bit_set(hour)) >= USABLE_HOURS, rounded_mean(temperature)).alias("final_avg"),
         )
     )
     lagged = days.withColumns(

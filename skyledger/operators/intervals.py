@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.bits import singleton
 from skyledger.functions.clock import DAY, HOUR, MINUTE, SECOND
 from skyledger.functions.exact import floor_divide, whole_divide
 
@@ -53,7 +54,7 @@ def _hour_of_day(at: Column) -> Column:
 def _points_in_lanes(points: DataFrame, pieces: DataFrame) -> DataFrame:
     """The points of the hours that some piece touches, once for each lane in use there."""
     at, lane = F.col("at"), F.col("lane")
-    hours = F.when(lane == DAY, _ALL_HOURS).otherwise(F.call_function("shiftleft", F.lit(1), _hour_of_day(F.col("block"))))
+    hours = F.when(lane == DAY, _ALL_HOURS).otherwise(singleton(_hour_of_day(F.col("block"))))
     wanted = pieces.groupBy("station_id", floor_divide(F.col("block"), DAY).alias("day"), "lane").agg(
         F.bit_or(hours).alias("hours")
     )

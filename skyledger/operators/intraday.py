@@ -3,16 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import (
-    DAY,
-    from_micros,
-    hour_number,
-    hour_set,
-    hour_start,
-    local_time,
-    micros,
-    month_start,
-)
+from skyledger.functions.bits import bit_set
+from skyledger.functions.clock import DAY, from_micros, hour_number, hour_start, local_time, micros, month_start
 from skyledger.functions.exact import (
     READING,
     STATISTIC,
@@ -25,6 +17,7 @@ from skyledger.functions.exact import (
     sum_hundredths,
 )
 from skyledger.functions.labels import is_freezing
+from skyledger.operators.joins import look_up
 from skyledger.settings import DEFAULT_LIMITS, PlausibleDay
 
 # The first and last local hour of daytime.
@@ -34,7 +27,7 @@ DAYTIME_HOURS = (6, 17)
 def with_local_time(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Add ``local_time`` and ``local_hour``. Stations without a known offset keep UTC."""
     return (
-        readings.join(stations.select("station_id", "utc_offset_minutes"), "station_id", "left")
+        look_up(readings, stations.select("station_id", "utc_offset_minutes"), "station_id")
         .withColumn("local_time", local_time(F.col("observation_date"), F.col("utc_offset_minutes")))
         .withColumn("local_hour", F.hour("local_time"))
     )
@@ -48,7 +41,7 @@ def summarize_local_days(readings: DataFrame, stations: DataFrame) -> DataFrame:
         .groupBy("station_id", F.col("local_time").cast("date").alias("local_date"))
         .agg(
             F.count("*").alias("total_observations"),
-            F.bit_count(hour_set(F.col("local_hour"))).cast("long").alias("unique_hours_observed"),
+            F.bit_count(bit_set(F.col("local_hour"))).cast("long").alias("unique_hours_observed"),
             F.min(temperature).cast(READING).alias("min_temperature"),
             F.max(temperature).cast(READING).alias("max_temperature"),
             rounded_mean(temperature).alias("avg_temperature"),

@@ -10,7 +10,7 @@ from skyledger.functions.clock import SECOND, duration, next_run
 from skyledger.functions.exact import floor_divide, whole_divide
 from skyledger.functions.labels import freshness_status
 from skyledger.operators.checks import is_expected
-from skyledger.operators.percentiles import exact_percentiles
+from skyledger.operators.percentiles import count_bins, exact_percentiles
 from skyledger.settings import LOAD_WAIT
 
 
@@ -74,18 +74,31 @@ def freshness_by_date(observations: DataFrame, stations: DataFrame, first: date,
 
 
 def ingestion_lags(observations: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
-    """Per collection date, exact percentiles of the whole seconds from measuring a reading to storing it."""
-    lag = floor_divide(whole_divide(F.col("created_at") - F.col("observation_date"), duration(1)), SECOND)
-    timed = observations.filter(
-        F.col("observation_date").isNotNull() & F.col("fetch_date").isNotNull() & F.col("created_at").isNotNull()
-    ).select("fetch_date", "created_at", lag.alias("lag"))
-    totals = timed.groupBy("fetch_date").agg(
-        F.count("*").alias("row_count"),
-        F.max("lag").alias("max_seconds"),
-        F.count_if(F.col("created_at") >= next_run(F.col("fetch_date"))).alias("late_rows"),
-        F.count_if(F.col("lag") < 0).alias("future_rows"),
+    """Per collection date, exact percentiles of the whole seconds from measuring a reading to storing it.
+
+    ``late_rows`` missed the nightly run that was meant to pick them up, and ``future_rows`` were stored before they
+    were measured, which points to a clock that runs ahead.
+    """
+    key, lag = ["fetch_date"], F.col("lag")
+    microseconds = whole_divide(F.col("created_at") - F.col("observation_date"), duration(1))
+    timed = observations.dropna(subset=["observation_date", "fetch_date", "created_at"]).withColumn(
+        "lag", floor_divide(microseconds, SECOND)
+    )
+    bins = count_bins(
+        timed,
+        key,
+        "lag",
+        F.max(lag).alias("longest"),
+        F.count_if(F.col("created_at") >= next_run(F.col("fetch_date"))).alias("late"),
+        F.count_if(lag < 0).alias("future"),
+    )
+    totals = bins.groupBy(*key).agg(
+        F.sum("size").alias("row_count"),
+        F.max("longest").alias("max_seconds"),
+        F.sum("late").alias("late_rows"),
+        F.sum("future").alias("future_rows"),
     )
     names = {f"p{percent}_seconds": percent for percent in percents}
-    return totals.join(exact_percentiles(timed, ["fetch_date"], "lag", names), "fetch_date").select(
-        "fetch_date", "row_count", *names, "max_seconds", "late_rows", "future_rows"
+    return totals.join(exact_percentiles(timed, bins, key, "lag", names), key).select(
+        *key, "row_count", *names, "max_seconds", "late_rows", "future_rows"
     )

@@ -1,40 +1,59 @@
-"""Exact percentiles of groups that are too large to sort in one task."""
+"""Exact percentiles of groups that are too large to sort in one task.
+
+A first pass counts the values in bins of 4096 neighbours, and the sizes of the bins show which one holds each wanted
+position. A second pass counts the single values of those few bins. Both combine on the map side, so no row is shuffled.
+Values are integers, and neither they nor the keys may be null.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.exact import ceil_divide
+from skyledger.operators.joins import broadcast_if_small
+from skyledger.sources.scratch import materialize
 
 BIN_BITS = 12
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
-    """Per group, the integer ``value`` at position ceil(p·n/100), in one column per entry of ``percents``.
+def _binned(rows: DataFrame, value: str) -> DataFrame:
+    return rows.withColumn("bin", F.shiftright(value, BIN_BITS))
+
+
+def count_bins(rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
+    """The first pass: the ``size`` of each group's bins, with any further ``aggregates`` that should share the scan."""
+    return materialize(_binned(rows, value).groupBy(*keys, "bin").agg(F.count("*").alias("size"), *aggregates))
+
 
-    Equal values are counted and gathered into bins of at most 4096 neighbours. The sizes of the bins show which one
-    holds each wanted position, and only that bin is then walked. Neither keys nor values may be null.
-    """
-    keys = list(keys)
-    counts = rows.groupBy(*keys, value).count().withColumn("bin", F.shiftright(value, BIN_BITS))
-    sizes = counts.groupBy(*keys, "bin").agg(F.sum("count").alias("size"))
+def _wanted_positions(bins: DataFrame, keys: Sequence[str], percents: list[int]) -> DataFrame:
+    """For each group and percent: the bin that holds the percentile, and its ``position`` within that bin."""
     whole_group = Window.partitionBy(*keys)
-    placed = sizes.withColumns(
+    placed = bins.withColumns(
         {
             "before": F.sum("size").over(whole_group.orderBy("bin")) - F.col("size"),
             "total": F.sum("size").over(whole_group),
         }
     )
-    wanted = (
-        placed.withColumn("percent", F.explode(F.lit(sorted(set(percents.values())))))
+    return (
+        placed.withColumn("percent", F.explode(F.lit(percents)))
         .withColumn("position", ceil_divide(F.col("percent") * F.col("total"), 100) - F.col("before"))
         .filter(F.col("position").between(1, F.col("size")))
         .select(*keys, "bin", "percent", "position")
     )
-    within_bin = Window.partitionBy(*keys, "bin", "percent").orderBy(value)
+
+
+def exact_percentiles(
+    rows: DataFrame, bins: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """The second pass: per group, the value at position ceil(p·n/100), in one column per entry of ``percents``."""
+    wanted = materialize(_wanted_positions(bins, keys, sorted(set(percents.values()))))
+    within_bin = Window.partitionBy(*keys, "percent").orderBy(value)
     return (
-        counts.join(wanted, [*keys, "bin"])
+        _binned(rows, value)
+        .join(broadcast_if_small(wanted), [*keys, "bin"])
+        .groupBy(*keys, "percent", "position", value)
+        .count()
         .withColumn("reached", F.sum("count").over(within_bin))
         .filter(F.col("reached") >= F.col("position"))
         .groupBy(*keys)

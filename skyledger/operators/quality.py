@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import hour_set
+from skyledger.functions.bits import bit_set
 from skyledger.functions.exact import from_hundredths, nearest_divide
 from skyledger.functions.labels import quality_flag
 from skyledger.operators.staging import is_valid, valid_readings
@@ -61,7 +61,7 @@ def _rank_by_percent(scores: DataFrame, percent: str, rank: str) -> DataFrame:
 def score_stations(observations: DataFrame) -> DataFrame:
     """Each station's rejected and repeated rows and graded days, ranked by the share of its days that are usable."""
     graded = observations.groupBy("station_id", F.when(is_valid(), F.col("fetch_date")).alias("day")).agg(
-        F.count("*").alias("rows"), quality_flag(F.bit_count(hour_set(F.hour("observation_date")))).alias("grade")
+        F.count("*").alias("rows"), quality_flag(F.bit_count(bit_set(F.hour("observation_date")))).alias("grade")
     )
     counts = F.col("day").isNotNull()
     grades = {f"{grade}_days": grade for grade in ("complete", "good", "incomplete")}

@@ -1,4 +1,4 @@
-"""Daily weather across nearby stations: cross-checks, gap filling, frost outbreaks and a map grid."""
+"""Daily weather across nearby stations: gap filling, frost outbreaks and a map grid."""
 
 import math
 from functools import reduce
@@ -7,51 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo
-from skyledger.functions.exact import STATISTIC, decimal_literal, hundredths, mean_of, whole_divide
+from skyledger.functions.exact import STATISTIC, hundredths, mean_of
 from skyledger.functions.labels import is_freezing
 from skyledger.operators.components import connected_components
 from skyledger.operators.days import DAY_KEY
-from skyledger.operators.neighbourhoods import NEIGHBOUR_RADIUS_KM, Neighbourhoods
+from skyledger.operators.neighbourhoods import LOCAL_DAY, NEIGHBOUR_RADIUS_KM, Neighbourhoods
 from skyledger.sources.scratch import materialize
 
-_LOCAL_DAY = ["neighbourhood", "data_date"]
-
-
-def compare_with_neighbours(
-    days: DataFrame, near: Neighbourhoods, min_neighbours: int = 3, tolerance: float = 5
-) -> DataFrame:
-    """Each day's mean against the exact median of the other stations of its neighbourhood on that date.
-
-    Leaving one value out moves a median by at most one place. So three middle values of the whole neighbourhood,
-    found once, give the median of the others for every station that shares it.
-    """
-    days = materialize(days.select(*DAY_KEY, "avg_temperature").join(near.of_station, "station_id"))
-    mean = F.col("avg_temperature")
-    ascending = Window.partitionBy(*_LOCAL_DAY).orderBy(mean)
-    everyone = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lower_middle = whole_divide(F.col("neighbour_count") + 1, 2)
-    middles = (
-        near.gather(days.withColumn("weight", F.lit(1)), ["data_date", "avg_temperature"], {"weight": F.sum})
-        .withColumns(
-            {"reached": F.sum("weight").over(ascending), "neighbour_count": F.sum("weight").over(everyone) - 1}
-        )
-        .filter(F.col("neighbour_count") >= min_neighbours)
-        .groupBy(*_LOCAL_DAY, "neighbour_count")
-        .agg(*[F.min(F.when(F.col("reached") >= lower_middle + i, mean)).alias(f"middle_{i}") for i in range(3)])
-    )
-
-    def among_others(i: int) -> Column:
-        return F.when(F.col(f"middle_{i}") < mean, F.col(f"middle_{i}")).otherwise(F.col(f"middle_{i + 1}"))
-
-    upper = F.when(F.col("neighbour_count") % 2 == 0, among_others(1)).otherwise(among_others(0))
-    median = ((among_others(0) + upper) * decimal_literal(0.5)).cast("decimal(9,3)")
-    return (
-        days.join(middles, _LOCAL_DAY)
-        .select(*DAY_KEY, mean, "neighbour_count", median.alias("neighbour_median"))
-        .withColumn("deviation", (mean - F.col("neighbour_median")).cast("decimal(9,3)"))
-        .withColumn("is_suspect", F.abs("deviation") > decimal_literal(tolerance))
-    )
-
 
 def _days_and_gaps(days: DataFrame) -> DataFrame:
     """Every date from a station's first day to its last; those that it has carry their mean as wave 0."""
@@ -68,28 +30,32 @@ def _days_and_gaps(days: DataFrame) -> DataFrame:
     )
 
 
+def _fill_once(latest: DataFrame, near: Neighbourhoods) -> DataFrame:
+    """The gaps among ``latest``, each with the mean of the values there that it reaches, if any."""
+    is_filled = F.col("filled_temperature").isNotNull()
+    gaps = latest.filter(~is_filled).select(*DAY_KEY, "neighbourhood")
+    donors = latest.filter(is_filled).select(
+        *DAY_KEY, hundredths(F.col("filled_temperature")).alias("total"), F.lit(1).alias("donors")
+    )
+    offers = near.offers(donors, ["data_date"], {"total": F.sum, "donors": F.sum})
+    estimates = (
+        near.gather(gaps.select(*LOCAL_DAY).distinct(), offers)
+        .groupBy(*LOCAL_DAY)
+        .agg(mean_of(F.sum("total"), F.sum("donors")).alias("filled_temperature"), F.sum("donors").alias("donor_count"))
+    )
+    return gaps.join(estimates, LOCAL_DAY, "left")
+
+
 def fill_from_neighbours(days: DataFrame, near: Neighbourhoods) -> DataFrame:
     """Estimate the missing dates of located stations from their neighbours, spreading outward in waves.
 
     A gap that is still open had no donor in any earlier wave, so each wave only hands on the values of the last one.
     """
     is_filled = F.col("filled_temperature").isNotNull()
-    latest, progress = materialize(_days_and_gaps(days).join(near.of_station, "station_id")), True
-    waves = []
+    latest = materialize(_days_and_gaps(days).join(near.of_station, "station_id"))
+    waves, progress = [], True
     while progress:
-        donors = latest.filter(is_filled).withColumns(
-            {"total": hundredths(F.col("filled_temperature")), "donor_count": F.lit(1)}
-        )
-        offers = (
-            near.gather(donors, ["data_date"], {"total": F.sum, "donor_count": F.sum})
-            .groupBy(*_LOCAL_DAY)
-            .agg(
-                mean_of(F.sum("total"), F.sum("donor_count")).alias("filled_temperature"),
-                F.sum("donor_count").alias("donor_count"),
-            )
-        )
-        gaps = latest.filter(~is_filled).select(*DAY_KEY, "neighbourhood")
-        latest = materialize(gaps.join(offers, _LOCAL_DAY, "left"))
+        latest = materialize(_fill_once(latest, near))
         progress = not latest.filter(is_filled).isEmpty()
         settled = latest.filter(is_filled) if progress else latest
         waves.append(settled.withColumn("fill_round", F.when(is_filled, len(waves) + 1)))
@@ -116,9 +82,12 @@ def find_frost_outbreaks(days: DataFrame, near: Neighbourhoods) -> DataFrame:
         .withColumn("node", F.when(~F.col("continues"), F.monotonically_increasing_id()))
         .select(*DAY_KEY, "neighbourhood", "lowest_reading", F.last("node", True).over(in_order).alias("node"))
     )
-    hubs = frost.groupBy(*_LOCAL_DAY).agg(F.min("node").alias("hub"))
-    reached = near.gather(frost, ["data_date"], {"node": F.min}).unionByName(frost.select(*_LOCAL_DAY, "node"))
-    edges = reached.join(hubs, _LOCAL_DAY).filter(F.col("node") != F.col("hub")).select("node", "hub").distinct()
+    hubs = frost.groupBy(*LOCAL_DAY).agg(F.min("node").alias("hub"))
+    reached = near.gather(hubs, near.offers(frost, ["data_date"], {"node": F.min})).select("node", "hub")
+    if near.crowds is not None:
+        # A crowd offers only its lowest node, so each member is also tied to the hub of its own neighbourhood.
+        reached = reached.unionByName(frost.join(hubs, LOCAL_DAY).select("node", "hub"))
+    edges = reached.filter(F.col("node") != F.col("hub")).distinct()
     per_station = (
         frost.join(connected_components(edges), "node", "left")
         .groupBy(F.coalesce("component", "node").alias("outbreak"), "station_id")

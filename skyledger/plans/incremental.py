@@ -11,7 +11,6 @@ from skyledger.operators.days import DAY_KEY
 from skyledger.operators.staging import stage_observations
 from skyledger.settings import BY_STATION, DEFAULT_BOUNDS, TemperatureBounds
 from skyledger.sources.published import DatePartitions, PublishedTable
-from skyledger.sources.scratch import materialize
 
 
 class IncrementalDaily:
@@ -58,6 +57,7 @@ class IncrementalDaily:
         return table.labels.get("increment", -1)
 
     def _publish_pending(self) -> None:
+        """Upsert the station-days of every increment that the totals hold and the daily table doesn't."""
         absorbed, published = self._last_increment(self.totals), self._last_increment(self.daily)
         if published == absorbed:
             return
@@ -65,10 +65,14 @@ class IncrementalDaily:
         if self.totals.version == 1:
             self.daily.replace(summarize_totals(self.totals.read(), BY_STATION, carry), **self._progress())
             return
-        totals = self.totals.read(self.totals.partitions_changed_after(self.daily.labels.get("totals_version", 0)))
+        partitions = self.totals.partitions_changed_after(self.daily.labels.get("totals_version", 0))
+        totals = self.totals.read(partitions)
         touched = totals.filter(F.col("last_increment") > published).select(*DAY_KEY).distinct()
         merged = merge_totals(totals.join(touched, DAY_KEY, "left_semi"), BY_STATION, carry)
-        self.daily.upsert(materialize(summarize_totals(merged, BY_STATION, carry)), DAY_KEY, **self._progress())
+        rows = summarize_totals(merged, BY_STATION, carry)
+        if self.daily.version:
+            rows = rows.unionByName(self.daily.read(partitions).join(touched, DAY_KEY, "left_anti"))
+        self.daily.replace_partitions(partitions, rows, **self._progress())
 
     def _progress(self) -> dict:
         return {"increment": self._last_increment(self.totals), "totals_version": self.totals.version}

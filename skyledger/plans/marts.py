@@ -27,19 +27,21 @@ def offer_staging(observations: DataFrame, bounds: TemperatureBounds = DEFAULT_B
 class Marts:
     """The daily and trends tables under ``output_dir``, pooled or per location as ``keys`` says.
 
-    The daily table is partitioned by ``grain``, which is the unit that a backfill or refresh rewrites.
+    The daily table is partitioned by ``grain``, which is the unit that a backfill rewrites. That is the month by
+    default, or the year for a pooled table, which has just one row a day.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, keys: Sequence[str] = POOLED, grain: str = "month") -> None:
+    def __init__(
+        self, spark: SparkSession, output_dir: str, keys: Sequence[str] = POOLED, grain: str | None = None
+    ) -> None:
         self.keys = tuple(keys)
+        grain = grain or ("month" if self.keys else "year")
         suffix = "".join(f"_by_{key.removesuffix('_id')}" for key in self.keys)
         self._daily_name, self._trends_name = f"daily_weather_summary{suffix}", f"weather_trends{suffix}"
         self.daily = PublishedTable(spark, f"{output_dir}/{self._daily_name}", DatePartitions("data_date", grain))
         self.trends = PublishedTable(spark, f"{output_dir}/{self._trends_name}")
 
-    def build_daily(
-        self, observations: DataFrame, run_date: date, bounds: TemperatureBounds = DEFAULT_BOUNDS
-    ) -> None:
+    def build_daily(self, observations: DataFrame, run_date: date, bounds: TemperatureBounds = DEFAULT_BOUNDS) -> None:
         """Replace the daily table in full."""
         daily = summarize_daily(stage_observations(observations, bounds, self.keys), self.keys)
         self.daily.replace(daily, **self._daily_labels(run_date, bounds))

@@ -33,7 +33,7 @@ def _gate_counts(observations: DataFrame, load_runs: DataFrame, daily: DataFrame
     contributions = [
         load_runs.select("station_id"),
         awaited_loads(load_runs, run_date).select("station_id", F.lit(1).alias("loads")),
-        observations.filter(is_expected(run_date)).select("station_id", F.lit(1).alias("records")),
+        observations.select("station_id", is_expected(run_date).cast("int").alias("records")),
         failures_by_station(observations, daily).select("station_id", F.col("failures").alias("check_failures")),
     ]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), contributions)

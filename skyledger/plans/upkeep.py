@@ -5,21 +5,24 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.bits import SET_CAPACITY, bit_set
 from skyledger.operators.checks import DataCheckFailed
 from skyledger.operators.corrections import apply_changes, unapplied_changes, winning_changes
+from skyledger.operators.joins import with_keys
 from skyledger.settings import RETENTION_DAYS
 from skyledger.sources.published import DatePartitions, PublishedTable
 from skyledger.sources.scratch import materialize
 
+BY_MONTH = DatePartitions("fetch_date", "month")
+
 
 class ObservationStore:
     """Raw observations in a live and an archive tier, both partitioned by the month of collection."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         # Raw rows arrive roughly in date order, so they are written without a shuffle.
-        by_month = DatePartitions("fetch_date")
-        self.live = PublishedTable(spark, f"{output_dir}/live_observations", by_month, regroup=False)
-        self.archive = PublishedTable(spark, f"{output_dir}/archived_observations", by_month, regroup=False)
+        self.live = PublishedTable(spark, f"{output_dir}/live_observations", BY_MONTH, regroup=False)
+        self.archive = PublishedTable(spark, f"{output_dir}/archived_observations", BY_MONTH, regroup=False)
         self.set_aside = PublishedTable(spark, f"{output_dir}/changes_set_aside")
 
     def merge(self, changes: DataFrame) -> None:
@@ -29,7 +32,7 @@ class ObservationStore:
         """
         self.set_aside.upsert(unapplied_changes(changes), ["change_id"])
         winners = materialize(winning_changes(changes))
-        touched = self.live.partitions_of(self.live.read().join(winners, "id", "left_semi"))
+        touched = self.live.partitions_of(with_keys(self.live.read(), winners.select("id")))
         self.live.replace_partitions(touched, apply_changes(self.live.read(touched), winners))
 
     def retire(self, run_date: date, retention_days: int = RETENTION_DAYS) -> None:
@@ -42,34 +45,37 @@ class ObservationStore:
         cutoff = run_date - timedelta(retention_days)
         is_old = F.col("fetch_date") < cutoff
         live_version = self.live.version
-        due = self._rows_per_month(self.live.read().filter(is_old))
+        due = BY_MONTH.count_rows(self.live.read().filter(is_old))
         if not due:
             return
-        before = self._rows_per_month(self.archive.read(due)) if self.archive.version else {}
+        before = BY_MONTH.count_rows(self.archive.read(due)) if self.archive.version else {}
         self.archive.append(self.live.read(due).filter(is_old), live_version=live_version)
-        after = self._rows_per_month(self.archive.read(due))
+        after = BY_MONTH.count_rows(self.archive.read(due))
         arrived = {month: rows - before.get(month, 0) for month, rows in after.items()}
         if arrived != due:
             raise DataCheckFailed(f"the archive gained {arrived} rows, but {due} were due")
         self.live.replace_partitions(due, self.live.read(due).filter(~is_old), archived_before=cutoff.isoformat())
 
     def describe_tiers(self) -> DataFrame:
-        """Control totals per tier and month of collection, from the stored rows."""
+        """Control totals per tier and month of collection, from the stored rows.
+
+        Distinct ids are counted exactly in bit sets of neighbouring ids, so the ids themselves aren't shuffled.
+        """
         rows = self.live.read().withColumn("tier", F.lit("live"))
         if self.archive.version:
             rows = rows.unionByName(self.archive.read().withColumn("tier", F.lit("archive")))
-        months = rows.groupBy("tier", F.trunc("fetch_date", "month").alias("fetch_month")).agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("id").alias("id_count"),
-            F.sum("temperature").cast("decimal(24,3)").alias("temperature_sum"),
+        slot = F.pmod("id", F.lit(SET_CAPACITY))
+        id_blocks = rows.groupBy("tier", BY_MONTH.first_date().alias("month"), F.col("id") - slot).agg(
+            F.count("*").alias("rows"), F.bit_count(bit_set(slot)).alias("ids"), F.sum("temperature").alias("total")
+        )
+        month_name = F.substring(F.col("month").cast("string"), 1, len("YYYY-MM"))
+        return id_blocks.groupBy("tier", F.coalesce(month_name, F.lit("none")).alias("fetch_month")).agg(
+            F.sum("rows").alias("row_count"),
+            F.coalesce(F.sum("ids"), F.lit(0)).alias("id_count"),
+            F.sum("total").cast("decimal(24,3)").alias("temperature_sum"),
         )
-        name = F.substring(F.col("fetch_month").cast("string"), 1, len("YYYY-MM"))
-        return months.withColumn("fetch_month", F.coalesce(name, F.lit("none")))
 
     def _withdraw_unconfirmed_copy(self) -> None:
         copied_from = self.archive.labels.get("live_version")
         if copied_from and "archived_before" not in self.live.labels_at(copied_from + 1):
             self.archive.roll_back()
-
-    def _rows_per_month(self, rows: DataFrame) -> dict[str, int]:
-        return dict(rows.groupBy(self.live.partitioning.of_row()).count().collect())

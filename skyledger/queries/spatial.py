@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import spatial
 from skyledger.operators.nearest import nearest_neighbours
+from skyledger.operators.neighbour_medians import compare_with_neighbours
 from skyledger.operators.neighbourhoods import Neighbourhoods, find_neighbourhoods
 from skyledger.queries import sql_parts as sql
 from skyledger.queries.inputs import read_stations, read_usable_days
@@ -34,7 +35,7 @@ NEAREST_STATIONS_SQL = f"""
 
 def neighbour_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily mean against the median of the stations within 25 km, to find shifted sensors and wrong units."""
-    return spatial.compare_with_neighbours(read_usable_days(spark, data_dir), _neighbourhoods(spark, data_dir))
+    return compare_with_neighbours(read_usable_days(spark, data_dir), _neighbourhoods(spark, data_dir))
 
 
 NEIGHBOUR_CONSISTENCY_CHECK_SQL = f"""

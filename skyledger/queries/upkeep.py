@@ -14,6 +14,7 @@ from skyledger.queries.marts import publish_daily
 from skyledger.settings import BY_STATION
 from skyledger.sources.declared import read_source
 from skyledger.sources.published import PublishedTable
+from skyledger.sources.scratch import materialize
 
 REFRESH_TIMES = (datetime(2024, 4, 1, 3), datetime(2024, 4, 8, 3))
 BACKFILL_RANGE = (date(2024, 3, 1), date(2024, 3, 31))
@@ -80,7 +81,7 @@ def backfill_date_range(
     """Store the per-station daily mart, then rebuild a range of its dates from the corrected source."""
     observations = read_observations(spark, data_dir)
     marts = publish_daily(observations, BY_STATION, run_date, output_dir)
-    winners = corrections.winning_changes(_changes(spark, data_dir))
+    winners = materialize(corrections.winning_changes(_changes(spark, data_dir)))
     marts.backfill(corrections.apply_changes(observations, winners), *dates)
     return marts.daily.read()
 

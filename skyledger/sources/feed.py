@@ -2,6 +2,9 @@
 
 Bodies are parsed to Spark's variant type, which keeps each value's JSON type. A plain typed parse would quietly turn
 the number 7 into the condition "7", or lose a whole message to one mistyped field.
+
+Arrays are unnested with the outer form of ``explode``. From the plain form Spark infers a filter for empty arrays and
+pushes it below the projection, where it parses every body several more times.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -64,7 +67,7 @@ def unpack_messages(messages: DataFrame) -> DataFrame:
 
     A missing or mistyped field becomes null without harming the rest. Only quarantined rows keep their ``body``.
     """
-    content = F.col("content")
+    content, readable = F.col("content"), F.col("readable")
     readings = F.when(content.unit.isin(*UNITS), content.readings)
     unpacked = (
         _parsed(messages)
@@ -75,17 +78,18 @@ def unpack_messages(messages: DataFrame) -> DataFrame:
             content.unit.alias("unit"),
             readings.isNotNull().alias("readable"),
             F.when(readings.isNull(), F.col("body")).alias("body"),
-            F.coalesce(readings, F.array(F.lit(None).cast("variant"))).alias("readings"),
+            readings.alias("readings"),
         )
-        .select("*", F.posexplode("readings").alias("position", "reading"))
+        .select("*", F.posexplode_outer("readings").alias("position", "reading"))
+        .filter(~readable | F.col("position").isNotNull())
         .withColumns(
             {"time": _declared_field("time", "string"), "number": _declared_field("temperature", "decimal(28,22)")}
         )
     )
     return unpacked.select(
         "message_id",
-        F.when(F.col("readable"), F.col("position") + 1).otherwise(0).alias("reading_no"),
-        F.when(F.col("readable"), "loaded").otherwise("quarantined").alias("status"),
+        F.coalesce(F.col("position") + 1, F.lit(0)).alias("reading_no"),
+        F.when(readable, "loaded").otherwise("quarantined").alias("status"),
         "station_id",
         _utc_time(F.col("time")).alias("observation_date"),
         _celsius(F.col("number"), F.col("unit")).alias("temperature"),
@@ -98,7 +102,7 @@ def unpack_messages(messages: DataFrame) -> DataFrame:
 def field_census(messages: DataFrame) -> DataFrame:
     """Which fields the readings really have, with which JSON types, how widely, and whether that is as declared."""
     readings = _parsed(messages).select(
-        "message_id", "station_id", "received_at", F.explode("content.readings").alias("reading")
+        "message_id", "station_id", "received_at", F.explode_outer("content.readings").alias("reading")
     )
     fields = readings.select(
         "*", F.explode(F.col("reading").try_cast("map<string, variant>")).alias("field_name", "value")

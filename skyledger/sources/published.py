@@ -17,34 +17,44 @@ from pyspark.sql.types import StructType
 
 from skyledger.sources.files import Folder
 
+GRAINS = ("day", "month", "year")
+
+# The partition of rows without a date, and the name that Spark gives to its folder.
 UNDATED = "undated"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class DatePartitions:
-    """Splits a table by the day or month of a column. A partition is named by its first date."""
+    """Splits a table by the day, month or year of a column. A partition is named by its first date."""
 
     column: str
     grain: str = "month"
 
     def __post_init__(self) -> None:
-        if self.grain not in ("day", "month"):
-            raise ValueError(f"grain must be 'day' or 'month', not {self.grain!r}")
+        if self.grain not in GRAINS:
+            raise ValueError(f"grain must be one of {GRAINS}, not {self.grain!r}")
 
-    def of_row(self) -> Column:
-        """The partition that each row belongs to."""
+    def first_date(self) -> Column:
+        """The first date of the partition that each row belongs to; null for an undated row."""
         day = F.col(self.column).cast("date")
-        first = day if self.grain == "day" else F.trunc(day, "month")
-        return F.coalesce(first.cast("string"), F.lit(UNDATED))
+        return day if self.grain == "day" else F.trunc(day, self.grain)
 
-    def of_date(self, day: date) -> str:
+    def of_date(self, day: date | None) -> str:
         """The partition that holds a date."""
-        return (day if self.grain == "day" else day.replace(day=1)).isoformat()
+        if day is None:
+            return UNDATED
+        starts = {"day": day, "month": day.replace(day=1), "year": day.replace(month=1, day=1)}
+        return starts[self.grain].isoformat()
 
     def covering(self, first: date, last: date) -> list[str]:
         """The partitions that hold any date from ``first`` through ``last``."""
         return sorted({self.of_date(first + timedelta(days)) for days in range((last - first).days + 1)})
 
+    def count_rows(self, rows: DataFrame) -> dict[str, int]:
+        """How many of ``rows`` fall into each partition: at most one entry per calendar day."""
+        return {self.of_date(first): count for first, count in rows.groupBy(self.first_date()).count().collect()}
+
 
 class PublishedTable:
     """A table at ``path`` with one writer at a time and any number of readers.
@@ -67,9 +77,14 @@ class PublishedTable:
         self._listing = {"partitions": {}, "labels": {}}
 
     def _current(self) -> dict:
-        known = self._version
-        while self._folder.exists(self._listing_name(self._version + 1)):
-            self._version += 1
+        """The newest listing. Versions have no gaps, so strides that double and halve find it in a few probes."""
+        known, stride = self._version, 1
+        while stride:
+            if self._folder.exists(self._listing_name(self._version + stride)):
+                self._version += stride
+                stride *= 2
+            else:
+                stride //= 2
         if self._version > known:
             self._listing = self._load(self._version)
         return self._listing
@@ -133,10 +148,8 @@ class PublishedTable:
         return [name for name, folders in self._current()["partitions"].items() if folders != earlier.get(name)]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall into: at most one name per calendar day."""
-        if self.partitioning is None:
-            return [UNDATED]
-        return sorted(name for (name,) in rows.select(self.partitioning.of_row()).distinct().collect())
+        """The partitions that ``rows`` fall into."""
+        return sorted(self.partitioning.count_rows(rows)) if self.partitioning else [UNDATED]
 
     def replace(self, rows: DataFrame, **labels) -> None:
         """Make ``rows`` the whole table."""
@@ -168,6 +181,12 @@ class PublishedTable:
         untouched = stored.join(rows, [stored[column].eqNullSafe(rows[column]) for column in key], "left_anti")
         self.replace_partitions(touched, untouched.unionByName(rows), **labels)
 
+    def compact(self, min_folders: int = 2) -> None:
+        """Rewrite each partition that appends have spread over that many folders. Rows and labels stay as they are."""
+        scattered = [name for name, folders in self._current()["partitions"].items() if len(folders) >= min_folders]
+        if scattered:
+            self.replace_partitions(scattered, self.read(scattered), **self.labels)
+
     def roll_back(self) -> None:
         """Undo the latest write by publishing the rows and labels of the version before it again."""
         version = self.version
@@ -179,7 +198,11 @@ class PublishedTable:
         return rows.schema.simpleString() + (f" by {split.grain} of {split.column}" if split else "")
 
     def _written(self, write: str) -> dict[str, str]:
-        parts = {name.removeprefix("part="): f"{write}/{name}" for name in self._folder.subfolders(write)}
+        """The folder of each partition that one write produced."""
+        parts = {
+            name.removeprefix("part=").replace(_NULL_FOLDER, UNDATED): f"{write}/{name}"
+            for name in self._folder.subfolders(write)
+        }
         return parts if parts or self.partitioning else {UNDATED: write}
 
     def _publish(self, rows: DataFrame, kept: dict[str, list[str]], labels: dict) -> None:
@@ -187,7 +210,7 @@ class PublishedTable:
         if self.partitioning is None:
             writer = rows.write
         else:
-            named = rows.withColumn("part", self.partitioning.of_row())
+            named = rows.withColumn("part", self.partitioning.first_date())
             writer = (named.hint("rebalance", "part") if self._regroup else named).write.partitionBy("part")
         writer.parquet(f"{self._folder.path}/{write}")
         added = {name: [*kept.get(name, []), folder] for name, folder in self._written(write).items()}

@@ -37,20 +37,6 @@ class StreamJob(ABC):
         return self.read()
 
 
-class AppendJob(StreamJob):
-    """A job whose rows never change once written. Spark's file sink commits each batch exactly once."""
-
-    @abstractmethod
-    def rows(self) -> DataFrame:
-        """The stream of rows to append."""
-
-    def writer(self) -> DataStreamWriter:
-        return self.rows().writeStream.format("parquet").option("path", f"{self.output_dir}/rows")
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.rows().schema).parquet(f"{self.output_dir}/rows")
-
-
 def holds_batch(table: PublishedTable, batch: int) -> bool:
     """Whether a table has already taken in a batch. After a crash, Spark offers the last batch again."""
     return table.labels.get("batch", -1) >= batch

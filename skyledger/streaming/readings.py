@@ -8,26 +8,53 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.clock import moment
 from skyledger.operators.staging import stage_observations, valid_readings
-from skyledger.sources.published import PublishedTable
+from skyledger.sources.published import DatePartitions, PublishedTable
 from skyledger.sources.scratch import materialize
-from skyledger.streaming.job import AppendJob, StreamJob
+from skyledger.streaming.job import StreamJob, holds_batch
 
+# Rows that are equal in these columns are copies of one reading.
+READING_KEY = ["station_id", "observation_date", "temperature"]
 
-class StagingStream(AppendJob):
-    """Stages observations as they arrive. It keeps no state."""
 
-    def rows(self) -> DataFrame:
-        return stage_observations(self.observations)
+class StagingStream(StreamJob):
+    """Stages observations as they arrive. It keeps no state, and Spark's file sink commits each batch exactly once."""
 
+    def writer(self) -> DataStreamWriter:
+        return stage_observations(self.observations).writeStream.format("parquet").option("path", self._path())
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(stage_observations(self.observations).schema).parquet(self._path())
+
+    def _path(self) -> str:
+        return f"{self.output_dir}/staged_observations"
 
-class DistinctReadings(AppendJob):
+
+class DistinctReadings(StreamJob):
     """Passes on each station, time and temperature once, however far apart its copies arrive.
 
-    That takes one key of state per distinct reading, spread evenly by the whole key; use the RocksDB state store.
+    Without a watermark, ``dropDuplicates`` would hold a second copy of every reading ever seen in the state store.
+    The output table already is that memory, so a batch is checked against the partitions of it that it falls into.
+    Both the check and the removal of copies within a batch spread evenly, as they go by the whole reading.
     """
 
-    def rows(self) -> DataFrame:
-        return valid_readings(self.observations).select("station_id", "observation_date", "temperature").distinct()
+    def __init__(self, observations: DataFrame, output_dir: str, grain: str = "month") -> None:
+        super().__init__(observations, output_dir)
+        by_time = DatePartitions("observation_date", grain)
+        self.table = PublishedTable(self.spark, f"{output_dir}/distinct_readings", by_time, regroup=False)
+
+    def writer(self) -> DataStreamWriter:
+        return valid_readings(self.observations).select(*READING_KEY).writeStream.foreachBatch(self._append_new)
+
+    def _append_new(self, readings: DataFrame, batch: int) -> None:
+        if holds_batch(self.table, batch):
+            return
+        new = readings.distinct()
+        if self.table.version:
+            new = new.join(self.table.read(self.table.partitions_of(readings)), READING_KEY, "left_anti")
+        self.table.append(new, batch=batch)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
 
 
 class CurrentConditions(StreamJob):
@@ -41,9 +68,8 @@ class CurrentConditions(StreamJob):
         self.table = PublishedTable(self.spark, f"{output_dir}/current_conditions")
 
     def writer(self) -> DataStreamWriter:
-        reading = F.struct(
-            F.col("observation_date").alias("observed_at"), "temperature", F.trim("condition").alias("weather_condition")
-        )
+        condition = F.trim("condition").alias("weather_condition")
+        reading = F.struct(F.col("observation_date").alias("observed_at"), "temperature", condition)
         changed = (
             valid_readings(self.observations)
             .groupBy("station_id")

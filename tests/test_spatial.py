@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import spatial
 from skyledger.operators.components import connected_components
+from skyledger.operators.neighbour_medians import compare_with_neighbours
 from skyledger.operators.neighbourhoods import find_neighbourhoods
 from skyledger.queries import spatial as queries
 from skyledger.queries.inputs import read_stations, read_usable_days
@@ -48,7 +49,7 @@ def city(request, spark, city_dir):
 
 
 def test_neighbour_medians_in_a_city(city, city_dir):
-    assert_matches_sql(spatial.compare_with_neighbours(*city), queries.NEIGHBOUR_CONSISTENCY_CHECK_SQL, city_dir)
+    assert_matches_sql(compare_with_neighbours(*city), queries.NEIGHBOUR_CONSISTENCY_CHECK_SQL, city_dir)
 
 
 def test_outbreaks_in_a_city(city, city_dir):
@@ -79,7 +80,9 @@ def test_a_dense_town_does_not_become_all_its_pairs(spark):
     stations = frame(spark, register(places), "stations")
     near = find_neighbourhoods(stations)
     assert near.parts.count() < 200
-    reached = near.gather(stations.withColumn("one", F.lit(1)), [], {"one": F.sum})
+    days = near.of_station.withColumns({"data_date": F.lit(date(2024, 4, 1)), "one": F.lit(1)})
+    offers = near.offers(days, ["data_date"], {"one": F.sum})
+    reached = near.gather(days.select("neighbourhood", "data_date").distinct(), offers)
     assert values(reached.groupBy("neighbourhood").agg(F.sum("one").alias("all")), "all") == [3000]
 
 
