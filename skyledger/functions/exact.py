@@ -15,8 +15,11 @@ STATISTIC = "decimal(9,2)"
 
 
 def decimal_literal(value: float) -> Column:
-    """A number as a decimal, so that comparisons with decimal columns stay exact and reach the scan."""
-    return F.lit(Decimal(str(value)))
+    """A number as an exact literal, so that comparisons with decimal columns stay exact and reach the scan.
+
+    A whole number goes as an integer, which Spark compares with a decimal column as two plain longs.
+    """
+    return F.lit(int(value) if value == int(value) else Decimal(str(value)))
 
 
 def whole_divide(dividend: Column, divisor: Column | int) -> Column:
@@ -41,8 +44,11 @@ def nearest_divide(dividend: Column, divisor: Column | int) -> Column:
 
 
 def hundredths(temperature: Column) -> Column:
-    """A temperature rounded to two decimals, in whole hundredths."""
-    return (temperature.cast("decimal(8,2)") * 100).cast("long")
+    """A temperature rounded to two decimals, in whole hundredths.
+
+    The rounding is done in decimals. Eight digits then survive the trip through a double, which is the faster way.
+    """
+    return F.rint(temperature.cast("decimal(8,2)").cast("double") * 100).cast("long")
 
 
 def sum_hundredths(temperature: Column) -> Column:

@@ -8,9 +8,12 @@ faults that are to be found. A day's score is its distance above normal, in thos
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.bits import bit_set
 from skyledger.functions.clock import hour_number
-from skyledger.functions.exact import mean_of, sum_hundredths
+from skyledger.functions.exact import hundredths, mean_of
+from skyledger.functions.slots import by_slot
 from skyledger.operators.days import DAY_KEY, calendar_median
+from skyledger.operators.hours import HOURS_PER_DAY
 from skyledger.operators.neighbour_medians import compare_with_neighbours
 from skyledger.operators.neighbourhoods import Neighbourhoods
 from skyledger.operators.staging import is_valid
@@ -35,37 +38,45 @@ TRUST_DAYS = 5
 _ONE_SIGMA = 0.8413
 
 
+def _hourly_step(slot: Column) -> Column:
+    """How far an hour's mean lies from that of the hour before it, or of the one before that; else null.
+
+    A collection spans two calendar days, so the slots wrap around, and their ``times`` tell which really follow.
+    """
+
+    def step_from(back: int) -> Column:
+        earlier = F.pmod(slot - back, F.lit(HOURS_PER_DAY))
+        follows = F.get("times", slot) - F.get("times", earlier) == back
+        return F.when(follows, F.abs(F.get("means", slot) - F.get("means", earlier)))
+
+    return F.coalesce(step_from(1), step_from(2))
+
+
 def _own_symptoms(observations: DataFrame) -> DataFrame:
-    """What a station-day's own rows show. They are reduced to hours before any window sees them."""
-    accepted = F.when(is_valid(), F.col("temperature"))
-    hours = (
+    """What a station-day's own rows show, from a single aggregation that holds its hours side by side."""
+    accepted = {"value": hundredths(F.col("temperature")), "hour": hour_number(F.col("observation_date"))}
+    days = (
         observations.filter(F.col("fetch_date").isNotNull())
-        .groupBy(
-            "station_id",
-            F.col("fetch_date").alias("data_date"),
-            F.when(is_valid(), hour_number(F.col("observation_date"))).alias("hour"),
-        )
+        .withColumns({name: F.when(is_valid(), value) for name, value in accepted.items()})
+        .withColumn("slot", F.pmod("hour", F.lit(HOURS_PER_DAY)))
+        .groupBy("station_id", F.col("fetch_date").alias("data_date"))
         .agg(
-            F.count("*").alias("rows"),
-            F.count(accepted).alias("readings"),
-            sum_hundredths(accepted).alias("total"),
+            mean_of(F.sum("value"), F.count("value")).alias("avg_temperature"),
+            (1 - F.count("value") / F.count("*")).alias("rejected_rows"),
+            F.coalesce(F.bit_count(bit_set(F.col("slot"))), F.lit(0)).alias("hours"),
+            by_slot("avg(value)", "slot", HOURS_PER_DAY).alias("means"),
+            by_slot("max(hour)", "slot", HOURS_PER_DAY).alias("times"),
         )
-        .withColumn("value", F.try_divide("total", F.col("readings") * 100))
     )
-    in_order = Window.partitionBy(*DAY_KEY).orderBy("hour")
-    is_close = F.col("hour") - F.lag("hour").over(in_order) <= 2
-    return (
-        hours.withColumn("step", F.when(is_close, F.abs(F.col("value") - F.lag("value").over(in_order))))
-        .groupBy(*DAY_KEY)
-        .agg(
-            mean_of(F.sum("total"), F.sum("readings")).alias("avg_temperature"),
-            F.count("hour").alias("hours"),
-            F.max("step").alias("sudden_jump"),
-            (F.max("value") - F.min("value")).alias("wide_range"),
-            (F.count_if(F.col("step") == 0) / 24).alias("flat_line"),
-            (1 - F.sum("readings") / F.sum("rows")).alias("rejected_rows"),
-            F.greatest(24.0 - F.count("hour"), F.lit(0.0)).alias("missing_hours"),
-        )
+    return days.withColumn("steps", F.transform("means", lambda _, slot: _hourly_step(slot))).select(
+        *DAY_KEY,
+        "avg_temperature",
+        "hours",
+        (F.array_max("steps") / 100).alias("sudden_jump"),
+        ((F.array_max("means") - F.array_min("means")) / 100).alias("wide_range"),
+        (1 - F.size(F.array_remove("steps", 0.0)) / HOURS_PER_DAY).alias("flat_line"),
+        "rejected_rows",
+        (float(HOURS_PER_DAY) - F.col("hours")).alias("missing_hours"),
     )
 
 

@@ -6,44 +6,46 @@ backs off to a simpler one, as an n-gram model does.
 
 from datetime import date, datetime, time
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import hour_number, hour_start, moment
-from skyledger.functions.labels import band
-from skyledger.operators.conditions import hourly_families
+from skyledger.functions.clock import day_number, hour_number, hour_start, moment
+from skyledger.functions.exact import hundredths
+from skyledger.operators.conditions import Vocabulary, family_after
+from skyledger.operators.hours import each_hour
 from skyledger.operators.joins import broadcast_if_small
-from skyledger.settings import Bands
 from skyledger.sources.scratch import materialize
 
-# Narrow around freezing, where the same precipitation turns from snow to ice to rain.
-TEMPERATURE_BANDS = Bands(
-    labels=("hard frost", "frost", "just freezing", "just thawing", "thaw", "cool", "mild", "warm"),
-    edges=(-2, -1, 0, 1, 2, 12, 22),
-)
+# The edges of the temperature bands: narrow around freezing, where precipitation turns from snow to ice to rain.
+BAND_EDGES = (-2, -1, 0, 1, 2, 12, 22)
 
 # From the most telling context to the least.
-CONTEXTS = (("before", "after", "band"), ("before", "after"), ("before", "band"), ("after", "band"), ("band",))
+CONTEXTS = (("before", "after", "band"), ("before", "after"), ("before", "band"), ("after", "band"), ("band",), ())
 CONTEXT_HOURS = 3
 MIN_SUPPORT = 3
 
+_NO_FAMILY = -1
 
-def _hours_in_context(readings: DataFrame, terms: DataFrame, first_hidden: Column) -> DataFrame:
-    """Each station-hour's own family and temperature band, and the nearest known families before and after it."""
-    temperature_band = band(F.avg("temperature"), TEMPERATURE_BANDS).alias("band")
-    hours = hourly_families(readings, terms, temperature_band).withColumnRenamed("family", "known_family")
-    in_order, hour = Window.partitionBy("station_id").orderBy("hour"), F.col("hour")
 
-    def family_at(step: int) -> Column:
-        other_hour = F.lead(hour, step).over(in_order)
-        # A training hour must not see across the cutoff, or hidden hours would leak into the model.
-        visible = (F.abs(other_hour - hour) <= CONTEXT_HOURS) & ((other_hour < first_hidden) | (hour >= first_hidden))
-        return F.when(visible, F.lead("known_family", step).over(in_order))
+def _hours_in_context(days: DataFrame) -> DataFrame:
+    """Each observed hour's own family and temperature band, and the nearest known families before and after it."""
+    lowest = F.get("lowest", F.col("slot"))
 
     def nearest(direction: int) -> Column:
-        return F.coalesce(*[family_at(direction * step) for step in range(1, CONTEXT_HOURS + 1)], F.lit(""))
+        return F.coalesce(*[family_after(direction * step) for step in range(1, CONTEXT_HOURS + 1)], F.lit(_NO_FAMILY))
 
-    return hours.withColumns({"before": nearest(-1), "after": nearest(1)})
+    return (
+        each_hour(days, ["weather"])
+        .filter(lowest.isNotNull())
+        .select(
+            "station_id",
+            "hour",
+            family_after(0).alias("family"),
+            sum((lowest > 100 * edge).cast("int") for edge in BAND_EDGES).alias("band"),
+            nearest(-1).alias("before"),
+            nearest(1).alias("after"),
+        )
+    )
 
 
 def _context_key(context: tuple[str, ...]) -> Column:
@@ -51,34 +53,35 @@ def _context_key(context: tuple[str, ...]) -> Column:
     return F.xxhash64(F.lit(CONTEXTS.index(context)), *context)
 
 
-def _learn_guesses(counts: DataFrame) -> DataFrame:
+def _learn_guesses(hours: DataFrame) -> DataFrame:
     """The commonest family as the ``guess`` for every ``context`` in which it was seen often enough."""
     return (
-        counts.withColumn("context", F.explode(F.array(*map(_context_key, CONTEXTS))))
-        .groupBy("context", "known_family")
+        hours.dropna(subset="family")
+        .groupBy(*CONTEXTS[0], "family")
+        .count()
+        .withColumn("context", F.explode(F.array(*map(_context_key, CONTEXTS))))
+        .groupBy("context", "family")
         .agg(F.sum("count").alias("count"))
         .filter(F.col("count") >= MIN_SUPPORT)
         .groupBy("context")
-        .agg(F.min_by("known_family", F.struct(-F.col("count"), "known_family")).alias("guess"))
+        .agg(F.min_by("family", F.struct(-F.col("count"), "family")).alias("guess"))
     )
 
 
-def _default_family(counts: DataFrame, terms: DataFrame) -> str | None:
-    """The guess for a context that was never seen: the commonest family of all, or the first if nothing was learned."""
-    unseen = terms.select(F.col("condition_family").alias("known_family"), F.lit(0).alias("count"))
-    totals = counts.select(*unseen.columns).unionByName(unseen).groupBy("known_family").agg(F.sum("count").alias("n"))
-    return totals.agg(F.min_by("known_family", F.struct(-F.col("n"), "known_family"))).first()[0]
-
-
 def impute_families(readings: DataFrame, terms: DataFrame, cutoff: date) -> DataFrame:
-    """Learn from the station-hours before ``cutoff``, and predict every later one without its own conditions."""
-    first_hidden = hour_number(moment(datetime.combine(cutoff, time.min)))
-    hours = materialize(_hours_in_context(readings, terms, first_hidden))
-    training = hours.filter((F.col("hour") < first_hidden) & F.col("known_family").isNotNull())
-    counts = materialize(training.groupBy(*CONTEXTS[0], "known_family").count())
-    guesses = broadcast_if_small(materialize(_learn_guesses(counts)))
-
-    predicted = hours.filter(F.col("hour") >= first_hidden).withColumn("best", F.lit(_default_family(counts, terms)))
+    """Learn from the station-hours before ``cutoff``, and predict every later one without its own conditions.
+
+    With nothing to learn from, every prediction is the first family.
+    """
+    vocabulary, midnight = Vocabulary.of(terms), moment(datetime.combine(cutoff, time.min))
+    measured = readings.withColumn("value", hundredths(F.col("temperature")))
+    days = materialize(vocabulary.hours_by_day(measured, lowest="min(value)"))
+    # The later days are cut off first, or they would leak into the model as the context of its last hours.
+    training = _hours_in_context(days.filter(F.col("day") < day_number(midnight)))
+    guesses = broadcast_if_small(materialize(_learn_guesses(training)))
+
+    hidden = _hours_in_context(days.filter(F.col("day") >= day_number(midnight) - 1))
+    predicted = hidden.filter(F.col("hour") >= hour_number(midnight)).withColumn("best", F.lit(0))
     for context in reversed(CONTEXTS):
         predicted = (
             predicted.withColumn("context", _context_key(context))
@@ -89,6 +92,6 @@ def impute_families(readings: DataFrame, terms: DataFrame, cutoff: date) -> Data
     return predicted.select(
         "station_id",
         hour_start(F.col("hour")).alias("hour_start"),
-        "known_family",
-        F.col("best").alias("predicted_family"),
+        vocabulary.name_of(F.col("family")).alias("known_family"),
+        vocabulary.name_of(F.col("best")).alias("predicted_family"),
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.exact import decimal_literal
 from skyledger.functions.labels import freshness_status
+from skyledger.functions.slots import by_slot
 from skyledger.operators.joins import with_keys
 from skyledger.settings import BY_STATION, DEFAULT_LIMITS, POOLED, PlausibleDay
 from skyledger.sources.scratch import materialize
@@ -44,7 +45,7 @@ def repeated_ids(observations: DataFrame, keys: Sequence[str] = POOLED) -> DataF
         observations.filter(F.col("id").isNotNull())
         .withColumn("slot", F.pmod("id", F.lit(ID_BLOCK)))
         .groupBy(*keys, (F.col("id") - slot).alias("first_id"))
-        .agg(F.array(*[F.count_if(slot == place) for place in range(ID_BLOCK)]).alias("counts"))
+        .agg(by_slot("count(*)", "slot", ID_BLOCK).alias("counts"))
     )
     return (
         blocks.select(*keys, "first_id", F.posexplode("counts").alias("slot", "occurrences"))

@@ -1,17 +1,19 @@
 """The weather in words: matching free text to known terms, and how one kind of weather follows another."""
 
 import string
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import hour_number
+from skyledger.operators.hours import each_hour, hours_by_day, hours_later
 from skyledger.operators.joins import look_up
-from skyledger.sources.scratch import materialize
 
 # What providers pad conditions with: space, tab and no-break space.
 PADDING = " \t\u00a0"
 
+_FAMILY_BITS = 31
+
 
 def as_term(condition: Column) -> Column:
     """A condition without padding and with A-Z in lower case. Other letters stay as they are."""
@@ -21,34 +23,56 @@ def as_term(condition: Column) -> Column:
     return F.when(is_ascii, F.lower(bare)).otherwise(F.translate(bare, string.ascii_uppercase, string.ascii_lowercase))
 
 
-def hourly_families(readings: DataFrame, terms: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per station and ``hour`` with its ``family`` of weather, and any further ``aggregates`` of its readings.
+@dataclass(frozen=True)
+class Vocabulary:
+    """The known ``terms``, and the handful of ``families`` of weather that they fall into, in order of their names.
 
-    The family is that of the most severe term reported in the hour, ties to the lowest name; null if no condition is a
-    known term. Terms are numbered in that order first, as Spark finds the least of numbers without sorting the rows.
+    Families travel as their places in that list, because Spark finds the least of numbers without sorting the rows.
     """
-    worst_first = terms.orderBy(F.desc("severity"), "condition_family")
-    ranked = materialize(worst_first.withColumn("precedence", F.monotonically_increasing_id()))
-    matched = look_up(
-        readings.withColumn("term", as_term(F.col("condition"))), ranked.select("term", "precedence"), "term"
-    )
-    hours = matched.groupBy("station_id", hour_number(F.col("observation_date")).alias("hour")).agg(
-        F.min("precedence").alias("precedence"), *aggregates
-    )
-    families = ranked.select("precedence", F.col("condition_family").alias("family"))
-    return look_up(hours, families, "precedence").drop("precedence")
+
+    terms: DataFrame
+    families: list[str]
+
+    @classmethod
+    def of(cls, terms: DataFrame) -> "Vocabulary":
+        """Look up which families the table of terms has."""
+        return cls(terms, sorted(family for (family,) in terms.select("condition_family").distinct().collect()))
+
+    def _names(self) -> Column:
+        return F.lit(self.families).cast("array<string>")
+
+    def name_of(self, family: Column) -> Column:
+        """The name of a family by its number."""
+        return F.get(self._names(), family)
+
+    def hours_by_day(self, readings: DataFrame, **aggregates: str) -> DataFrame:
+        """Each station-day's hourly ``weather``, to be read by :func:`family_after`, and any further ``aggregates``.
+
+        An hour has the family of the most severe term reported in it, ties to the lowest name.
+        """
+        family = F.array_position(self._names(), F.col("condition_family")) - 1
+        precedence = F.shiftleft(-F.col("severity").cast("long"), _FAMILY_BITS) + family
+        ranked = self.terms.select("term", precedence.alias("precedence"))
+        matched = look_up(readings.withColumn("term", as_term(F.col("condition"))), ranked, "term")
+        return hours_by_day(matched, weather="min(precedence)", **aggregates)
+
+
+def family_after(hours: int) -> Column:
+    """The number of a station's family of weather that many hours later; null if no condition was a known term."""
+    return hours_later("weather", hours).bitwiseAND(2**_FAMILY_BITS - 1).cast("int")
 
 
 def family_transitions(readings: DataFrame, terms: DataFrame) -> DataFrame:
     """Per station, how often each family of weather is followed by each one in the next hour."""
-    hours = hourly_families(readings, terms).dropna(subset="family").withColumnRenamed("family", "to_family")
-    in_order = Window.partitionBy("station_id").orderBy("hour")
-    hour_before = F.when(F.lag("hour").over(in_order) == F.col("hour") - 1, F.lag("to_family").over(in_order))
+    vocabulary = Vocabulary.of(terms)
+    ends = {"from_family": family_after(0), "to_family": family_after(1)}
     leaving = F.sum("transition_count").over(Window.partitionBy("station_id", "from_family"))
     return (
-        hours.withColumn("from_family", hour_before)
-        .filter(F.col("from_family").isNotNull())
-        .groupBy("station_id", "from_family", "to_family")
+        each_hour(vocabulary.hours_by_day(readings), ["weather"])
+        .withColumns(ends)
+        .dropna(subset=list(ends))
+        .groupBy("station_id", *ends)
         .agg(F.count("*").alias("transition_count"))
         .withColumn("probability", F.col("transition_count") / leaving)
+        .withColumns({end: vocabulary.name_of(F.col(end)) for end in ends})
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.bits import bit_set
-from skyledger.functions.clock import DAY, from_micros, hour_number, hour_start, local_time, micros, month_start
+from skyledger.functions.clock import DAY, from_micros, hour_start, local_time, micros, month_start
 from skyledger.functions.exact import (
     READING,
     STATISTIC,
@@ -17,6 +17,7 @@ from skyledger.functions.exact import (
     sum_hundredths,
 )
 from skyledger.functions.labels import is_freezing
+from skyledger.operators.hours import HOURS_PER_DAY, each_hour, hours_by_day, hours_later
 from skyledger.operators.joins import look_up
 from skyledger.settings import DEFAULT_LIMITS, PlausibleDay
 
@@ -52,26 +53,27 @@ def summarize_local_days(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def fill_hours(readings: DataFrame, max_gap_hours: int = 6) -> DataFrame:
-    """Hourly means per station, with the hours inside short gaps interpolated on a straight line."""
-    observed = readings.groupBy("station_id", hour_number(F.col("observation_date")).alias("hour")).agg(
-        F.count("*").alias("readings"), nearest_divide(sum_hundredths(F.col("temperature")), F.count("*")).alias("mean")
-    )
-    in_order = Window.partitionBy("station_id").orderBy("hour")
-    hours_to_next = F.lead("hour").over(in_order) - F.col("hour")
-    span, step = F.col("span"), F.col("step")
+    """Hourly means per station, with the hours inside gaps of up to a day interpolated on a straight line."""
+    if not 1 <= max_gap_hours <= HOURS_PER_DAY:
+        raise ValueError(f"max_gap_hours must be from 1 to {HOURS_PER_DAY}, not {max_gap_hours}")
+
+    def mean_after(hours: Column | int) -> Column:
+        return nearest_divide(hours_later("totals", hours), hours_later("counts", hours))
+
+    measured = readings.withColumn("value", hundredths(F.col("temperature")))
+    hours = each_hour(hours_by_day(measured, counts="sum(1)", totals="sum(value)"), ["counts", "totals"])
+    observed_after = [F.when(hours_later("counts", ahead) > 0, ahead) for ahead in range(1, max_gap_hours + 1)]
+    span, step, mean = F.col("span"), F.col("step"), F.col("mean")
     return (
-        observed.withColumns(
-            {
-                "span": F.when(hours_to_next <= max_gap_hours, hours_to_next).otherwise(1),
-                "rise": F.coalesce(F.lead("mean").over(in_order) - F.col("mean"), F.lit(0)),
-            }
-        )
+        hours.filter(hours_later("counts") > 0)
+        .withColumns({"span": F.coalesce(*observed_after, F.lit(1)), "mean": mean_after(0)})
+        .withColumn("rise", F.coalesce(mean_after(span) - mean, F.lit(0)))
         .withColumn("step", F.explode(F.sequence(F.lit(0), span - 1)))
         .select(
             "station_id",
             hour_start(F.col("hour") + step).alias("hour_start"),
-            mean_of(F.col("mean") * span + F.col("rise") * step, span).alias("temperature"),
-            F.when(step == 0, F.col("readings")).otherwise(0).alias("reading_count"),
+            mean_of(mean * span + F.col("rise") * step, span).alias("temperature"),
+            F.when(step == 0, hours_later("counts")).otherwise(0).alias("reading_count"),
             F.when(step == 0, "observed").otherwise("interpolated").alias("origin"),
         )
     )

@@ -7,28 +7,31 @@ into days or reduced to hours, and only what the calendar bounds is ever ordered
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import DAY, HOUR, MINUTE, SECOND, from_micros, hour_number, micros
+from skyledger.functions.clock import DAY, HOUR, MINUTE, SECOND, duration, from_micros, hour_number, micros
 from skyledger.functions.exact import decimal_literal, floor_divide, whole_divide
+from skyledger.operators.hours import hours_by_day
 
 
 def find_gaps(readings: DataFrame, longer_than_minutes: int = 90) -> DataFrame:
     """The stretches between two consecutive readings of a station that exceed the limit, which is an hour or more."""
     if longer_than_minutes < 60:
         raise ValueError("gaps shorter than an hour can lie inside one clock hour, where they aren't looked for")
-    hours = readings.groupBy("station_id", hour_number(F.col("observation_date")).alias("hour")).agg(
-        F.min("observation_date").alias("first"), F.max("observation_date").alias("last")
-    )
-    in_order = Window.partitionBy("station_id").orderBy("hour")
-    length = micros(F.col("gap_end")) - micros(F.col("gap_start"))
+    days = hours_by_day(readings, firsts="min(observation_date)", lasts="max(observation_date)")
+    in_order = Window.partitionBy("station_id").orderBy("day")
+    slot, start, end = F.col("slot"), F.col("gap_start"), F.col("gap_end")
+    previous = F.coalesce(F.get("lasts", slot - 1), F.array_max(F.slice("lasts", 1, slot)), "before_today")
     return (
-        hours.select(
+        days.withColumn("before_today", F.lag(F.array_max("lasts")).over(in_order))
+        .select("*", F.posexplode_outer("firsts").alias("slot", "gap_end"))
+        .withColumn("gap_start", previous)
+        .filter(end - start > duration(longer_than_minutes * MINUTE))
+        .select(
             "station_id",
-            F.lag("last").over(in_order).alias("gap_start"),
-            F.col("first").alias("gap_end"),
-            (F.col("hour") - F.lag("hour").over(in_order) - 1).alias("missing_hours"),
+            start,
+            end,
+            whole_divide(end - start, duration(SECOND)).alias("gap_seconds"),
+            (hour_number(end) - hour_number(start) - 1).alias("missing_hours"),
         )
-        .filter(length > longer_than_minutes * MINUTE)
-        .select("station_id", "gap_start", "gap_end", whole_divide(length, SECOND).alias("gap_seconds"), "missing_hours")
     )
 
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.sources.files import Folder
+
 SOURCE_COLUMNS = {
     "observations": {
         "id": "bigint",
@@ -116,5 +118,7 @@ def stream_source(spark: SparkSession, data_dir: str, table: str, files_per_batc
         reader = reader.option("maxBytesPerTrigger", 256 * 1024**3)
     # By default the source skips files dated a week before its newest one, which would lose late deliveries.
     reader = reader.option("maxFileAge", "36500d")
-    # The file source takes folders and globs only; the braces turn a lone file into a glob.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    name = f"{table}.parquet"
+    # The file source takes folders and globs only; braces turn a lone file into a glob.
+    pattern = name if name in Folder(spark, data_dir).subfolders() else f"{{{name}}}"
+    return reader.parquet(f"{data_dir}/{pattern}").select(*SOURCE_COLUMNS[table])

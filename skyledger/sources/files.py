@@ -20,8 +20,8 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._files.exists(self._locate(name))
 
-    def subfolders(self, name: str) -> list[str]:
-        """The folders directly inside ``name``."""
+    def subfolders(self, name: str = "") -> list[str]:
+        """The folders directly inside ``name``, or inside this one."""
         entries = self._files.listStatus(self._locate(name)) if self.exists(name) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
