@@ -9,8 +9,10 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import month_start
 from skyledger.operators.checks import enforce, run_checks
 from skyledger.plans.incremental import IncrementalDaily
+from skyledger.plans.ingest import load_extract
 from skyledger.plans.marts import Marts
 from skyledger.plans.nightly import NightlyRun
 from skyledger.plans.nightly_stations import run_nightly_by_station
@@ -61,6 +63,14 @@ def check(spark: SparkSession, args: Arguments) -> bool:
     return enforce(report, strict=False)
 
 
+def audit(spark: SparkSession, args: Arguments) -> bool:
+    """List the months in which the stored daily table no longer agrees with the source."""
+    stale = _marts(spark, args).audit(_observations(spark, args))
+    months = materialize(stale.groupBy(month_start(F.col("data_date")).alias("month"), "finding").count())
+    months.orderBy(F.desc("month"), "finding").show(n=months.count())
+    return months.isEmpty()
+
+
 def backfill(spark: SparkSession, args: Arguments) -> bool:
     """Rebuild a range of dates in the stored daily table, then the trends."""
     marts = _marts(spark, args)
@@ -71,7 +81,15 @@ def backfill(spark: SparkSession, args: Arguments) -> bool:
 
 def refresh(spark: SparkSession, args: Arguments) -> bool:
     """Take the rows stored since the last refresh into the incremental daily table."""
-    IncrementalDaily(spark, args.output, _bounds(args)).refresh(_observations(spark, args), args.until)
+    until = args.until or datetime.now(UTC).replace(tzinfo=None)
+    IncrementalDaily(spark, args.output, _bounds(args)).refresh(_observations(spark, args), until)
+    return True
+
+
+def load(spark: SparkSession, args: Arguments) -> bool:
+    """Load a CSV extract of the observations, setting aside the records that don't fit."""
+    loaded, quarantined = load_extract(spark, args.input, args.output, "\r\n" if args.crlf else "\n")
+    print(f"{loaded.count()} rows loaded, {quarantined.count()} records set aside")
     return True
 
 
@@ -90,17 +108,19 @@ def query(spark: SparkSession, args: Arguments) -> bool:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description="Weather observation analytics on Spark.")
+    parser.set_defaults(schema=None)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
 
-    def add(command: Callable, dated: bool = False, bounded: bool = False, keyed: bool = False):
+    def add(command: Callable, builds: bool = False, bounded: bool = False, keyed: bool = False):
         options = commands.add_parser(command.__name__, help=command.__doc__)
         options.set_defaults(command=command)
         options.add_argument("--input", required=True, help="folder of the source tables")
         options.add_argument("--output", required=command is not query, help="folder of the published tables")
-        if dated:
+        if builds:
             today = datetime.now(UTC).date()
             options.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today, in UTC")
+            options.add_argument("--schema", help="catalog schema in which dashboards should find the two tables")
         if bounded:
             options.add_argument("--min-temp", type=float, default=DEFAULT_BOUNDS.min_temp)
             options.add_argument("--max-temp", type=float, default=DEFAULT_BOUNDS.max_temp)
@@ -108,15 +128,18 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--by-station", action="store_true", help="treat each station as its own location")
         return options
 
-    add(nightly, dated=True, bounded=True, keyed=True)
-    options = add(build, dated=True, bounded=True, keyed=True)
+    add(nightly, builds=True, bounded=True, keyed=True)
+    options = add(build, builds=True, bounded=True, keyed=True)
     options.add_argument("--resume", action="store_true", help="skip tables already published for this run date")
     add(check, keyed=True)
-    options = add(backfill, dated=True, bounded=True, keyed=True)
+    add(audit, keyed=True)
+    options = add(backfill, builds=True, bounded=True, keyed=True)
     options.add_argument("--first", type=date.fromisoformat, required=True)
     options.add_argument("--last", type=date.fromisoformat, required=True)
     options = add(refresh, bounded=True)
-    options.add_argument("--until", type=datetime.fromisoformat, help="leave rows stored since then for next time")
+    options.add_argument("--until", type=datetime.fromisoformat, help="leave later rows; default: now, in UTC")
+    options = add(load)
+    options.add_argument("--crlf", action="store_true", help="records end as on Windows")
     options = add(query)
     options.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
     options.add_argument("--run-date", type=date.fromisoformat)
@@ -133,4 +156,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
-    return 0 if args.command(SparkSession.getActiveSession() or build_session(), args) else 1
+    spark = SparkSession.getActiveSession() or build_session()
+    passed = args.command(spark, args)
+    if args.schema:
+        _marts(spark, args).register(args.schema)
+    return 0 if passed else 1

@@ -4,7 +4,7 @@
 into its daylight-saving gap. Nothing here does.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +37,11 @@ def micros(time: Column) -> Column:
     return whole_divide(time - moment(_EPOCH), duration(1))
 
 
+def micros_of(value: datetime) -> int:
+    """The :func:`micros` of a single wall-clock time."""
+    return (value - _EPOCH) // timedelta(microseconds=1)
+
+
 def from_micros(value: Column) -> Column:
     """The inverse of :func:`micros`."""
     return moment(_EPOCH) + duration(1) * value

@@ -64,6 +64,11 @@ def from_hundredths(value: Column, data_type: str = STATISTIC) -> Column:
     return (value * decimal_literal(0.01)).cast(data_type)
 
 
+def from_fahrenheit(degrees: Column) -> Column:
+    """A decimal temperature in °F as one in °C, rounded to the source's three decimals."""
+    return (nearest_divide((degrees - 32) * 5000, 9) * decimal_literal(0.001)).cast("decimal(9,3)")
+
+
 def mean_of(total_hundredths: Column, count: Column) -> Column:
     """The exact mean of ``count`` values, rounded once to two decimals; null if there are none."""
     return F.when(count > 0, from_hundredths(nearest_divide(total_hundredths, count)))

@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import month_start
 from skyledger.functions.labels import is_freezing
 from skyledger.models.fitting import clamp, estimate_chance, estimate_value
 from skyledger.operators.days import calendar_frame, calendar_median, days_apart
+from skyledger.operators.regression import least_squares
 from skyledger.settings import DEFAULT_BOUNDS
 from skyledger.sources.scratch import materialize
 
@@ -18,21 +20,24 @@ WEATHER_SWING = 8
 FROST_RELEVANCE = 12
 
 
-def _examples(days: DataFrame, columns: dict[str, Column], outcome: str, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    """The days whose next day is known, split by whether that next day is before ``cutoff``."""
+def _examples(days: DataFrame, columns: dict[str, Column], outcome: str) -> DataFrame:
+    """The days whose next day, the ``target_date``, is known."""
     described = days.select(
         "station_id",
         F.date_add("data_date", 1).alias("target_date"),
         *[value.alias(name) for name, value in columns.items()],
     )
-    examples = materialize(described.filter(F.col(outcome).isNotNull()))
+    return materialize(described.filter(F.col(outcome).isNotNull()))
+
+
+def _split(examples: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return examples.filter(F.col("target_date") < cutoff), examples.filter(F.col("target_date") >= cutoff)
 
 
-def forecast_means(days: DataFrame, cutoff: date) -> DataFrame:
-    """Learn from the days before ``cutoff`` how a mean changes overnight, and predict every later day.
+def mean_examples(days: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Each overnight ``change`` of a station's mean with what was known before it, and the names of those features.
 
-    Today's departure from the last week's median is split at ``WEATHER_SWING``, which lets the model learn that
+    Today's departure from the last week's median is split at ``WEATHER_SWING``, which lets a model learn that
     weather persists while faults vanish.
     """
     today = F.col("avg_temperature").cast("double")
@@ -52,13 +57,45 @@ def forecast_means(days: DataFrame, cutoff: date) -> DataFrame:
         "actual_avg": days_apart("avg_temperature", 1),
         "change": days_apart(today, 1) - today,
     }
-    training, scoring = _examples(days, {**outcomes, **features}, "actual_avg", cutoff)
+    return _examples(days, {**outcomes, **features}, "actual_avg"), list(features)
+
+
+def forecast_means(days: DataFrame, cutoff: date) -> DataFrame:
+    """Learn from the days before ``cutoff`` how a mean changes overnight, and predict every later day."""
+    examples, features = mean_examples(days)
     predicted = clamp(F.col("previous_avg") + F.col("estimate"), DEFAULT_BOUNDS.min_temp, DEFAULT_BOUNDS.max_temp)
-    return estimate_value(training, scoring, list(features), "change").select(
+    return estimate_value(*_split(examples, cutoff), features, "change").select(
         "station_id", "target_date", "previous_avg", "actual_avg", predicted.alias("predicted_avg")
     )
 
 
+def backtest_means(days: DataFrame, training_months: int = 3) -> DataFrame:
+    """How the forecast of means would have done in each month, had it been fitted to the months just before.
+
+    ``skill`` is the share of the squared error of "tomorrow is like today" that the model removes. All fits come from
+    one aggregation, and as there is one per month, the calendar bounds their broadcast.
+    """
+    examples, features = mean_examples(days)
+    month, change, error = month_start(F.col("target_date")), F.col("change"), F.col("error")
+    taught = F.explode(F.array(*[F.add_months(month, ahead) for ahead in range(1, training_months + 1)]))
+    terms = {name: F.col(name) for name in features}
+    fits = least_squares(examples.withColumn("month_start", taught), ["month_start"], terms, change, ridge=1.0)
+    estimate = F.col("fit.intercept") + sum(F.col("fit")[name] * term for name, term in terms.items())
+    return (
+        examples.withColumn("month_start", month)
+        .join(F.broadcast(fits.select("month_start", F.struct("*").alias("fit"))), "month_start")
+        .withColumn("error", estimate - change)
+        .groupBy("month_start", F.col("fit.row_count").alias("training_days"))
+        .agg(
+            F.count("*").alias("forecast_days"),
+            F.avg(error).alias("bias"),
+            F.sqrt(F.avg(error**2)).alias("rmse"),
+            F.sqrt(F.avg(change**2)).alias("persistence_rmse"),
+            (1 - F.try_divide(F.sum(error**2), F.sum(change**2))).alias("skill"),
+        )
+    )
+
+
 def forecast_frost(days: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the days before ``cutoff`` when frost follows, and give its probability for every later day."""
     frost = is_freezing(F.col("lowest_reading"))
@@ -70,7 +107,7 @@ def forecast_frost(days: DataFrame, cutoff: date) -> DataFrame:
         "month_low": F.avg(low).over(calendar_frame(-27, 0)),
     }
     outcomes = {"previous_frost": frost, "actual_frost": days_apart(frost, 1)}
-    training, scoring = _examples(days, {**outcomes, **features}, "actual_frost", cutoff)
+    training, scoring = _split(_examples(days, {**outcomes, **features}, "actual_frost"), cutoff)
     return estimate_chance(training, scoring, [*features, "previous_frost"], "actual_frost").select(
         "station_id", "target_date", *outcomes, F.col("chance").alias("frost_probability")
     )

@@ -28,7 +28,7 @@ def _contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For every ``node`` of the undirected ``edges`` (two columns of ids), one node that stands for its ``component``."""
+    """For every ``node`` of the undirected ``edges`` (two columns of ids), the node that names its ``component``."""
     edges = materialize(edges.toDF("a", "b"))
     steps = []
     while not steps or not edges.isEmpty():

@@ -1,5 +1,6 @@
 """Logged corrections to the source, and what they and late rows do to published figures."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -7,13 +8,14 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.bits import bit_set
 from skyledger.functions.clock import first_run_to_see
-from skyledger.functions.exact import mean_of, sum_hundredths
+from skyledger.functions.exact import STATISTIC, from_hundredths, mean_of, nearest_divide, sum_hundredths
 from skyledger.functions.labels import quality_flag
 from skyledger.operators.daily import condition_totals, merge_totals, summarize_totals
 from skyledger.operators.days import DAY_KEY
 from skyledger.operators.joins import look_up, without_keys
 from skyledger.operators.staging import stage_observations
 from skyledger.operators.trends import compute_trends
+from skyledger.settings import POOLED
 from skyledger.sources.declared import OBSERVATION_COLUMNS
 from skyledger.sources.scratch import materialize
 
@@ -48,6 +50,29 @@ def apply_changes(observations: DataFrame, winners: DataFrame) -> DataFrame:
     return without_keys(observations, winners.select("id")).unionByName(upserted_rows(winners))
 
 
+def stale_days(stored: DataFrame, current: DataFrame, keys: Sequence[str] = POOLED) -> DataFrame:
+    """The days on which a ``stored`` daily mart differs from the ``current`` one, and so need a backfill.
+
+    A day is ``missing`` from the stored mart, ``orphaned`` there, or ``outdated`` in its ``changed_columns``.
+    """
+    key = [*keys, "data_date"]
+    columns = sorted(stored.drop(*key).columns)
+    old, new = F.col("old"), F.col("new")
+    changed = F.concat_ws(",", *[F.when(~old[column].eqNullSafe(new[column]), column) for column in columns])
+    return (
+        stored.select(*key, F.struct(*columns).alias("old"))
+        .join(current.select(*key, F.struct(*columns).alias("new")), key, "full")
+        .filter(~old.eqNullSafe(new))
+        .select(
+            *key,
+            F.when(old.isNull(), "missing").when(new.isNull(), "orphaned").otherwise("outdated").alias("finding"),
+            old.total_observations.alias("stored_observations"),
+            new.total_observations.alias("source_observations"),
+            F.when(old.isNotNull() & new.isNotNull(), changed).alias("changed_columns"),
+        )
+    )
+
+
 def restated_trends(observations: DataFrame, changes: DataFrame, run_date: date) -> DataFrame:
     """The rows of the per-station trends mart that the changes would add, remove or alter, knock-on effects included.
 
@@ -115,3 +140,30 @@ def day_versions(readings: DataFrame) -> DataFrame:
             "data_quality_flag": quality_flag(F.col("unique_hours_observed")),
         }
     ).drop("total")
+
+
+def settling_profile(versions: DataFrame) -> DataFrame:
+    """From :func:`day_versions`: what the run so many nights after a collection still changes.
+
+    ``settled_percent`` is the share of all station-days that have their final version by that night, which tells how
+    far back a backfill has to reach. The result has one row per number of nights, so the calendar bounds it.
+    """
+    earlier = Window.partitionBy(*DAY_KEY).orderBy("valid_from")
+    mean, readings, settled = F.col("avg_temperature"), F.col("total_observations"), F.col("settled_days")
+    nights = (
+        versions.withColumns(
+            {"added": readings - F.lag(readings, 1, 0).over(earlier), "revision": mean - F.lag(mean).over(earlier)}
+        )
+        .groupBy(F.datediff("valid_from", "data_date").alias("nights_after"))
+        .agg(
+            F.sum("added").alias("readings_added"),
+            F.count_if(F.col("version_no") == 1).alias("new_days"),
+            F.count("revision").alias("revised_days"),
+            F.max(F.abs("revision")).cast(STATISTIC).alias("largest_revision"),
+            F.count_if(F.col("valid_to").isNull()).alias("settled_days"),
+        )
+    )
+    so_far = Window.orderBy("nights_after")
+    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    share = nearest_divide(10_000 * F.sum(settled).over(so_far), F.sum(settled).over(ever))
+    return nights.withColumn("settled_percent", from_hundredths(share, "decimal(5,2)")).drop("settled_days")

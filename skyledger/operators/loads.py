@@ -11,6 +11,7 @@ from skyledger.functions.exact import floor_divide, whole_divide
 from skyledger.functions.labels import freshness_status
 from skyledger.operators.checks import is_expected
 from skyledger.operators.percentiles import count_bins, exact_percentiles
+from skyledger.operators.regions import with_region
 from skyledger.settings import LOAD_WAIT
 
 
@@ -50,6 +51,41 @@ def reconcile_loads(observations: DataFrame, load_runs: DataFrame) -> DataFrame:
     return both.select(*key, "attempts", "successes", "rows_sent", "rows_stored", verdict.alias("verdict"), "on_time")
 
 
+def find_incidents(
+    load_runs: DataFrame, stations: DataFrame, min_stations: int = 3, min_percent: int = 40
+) -> DataFrame:
+    """The regions and collection dates at which so many stations had a failed load that one cause is likely.
+
+    ``main_error`` is the error that the most of them met, without its details after a colon; ``unrecovered`` counts
+    those that no retry has loaded since.
+    """
+    place, failed = ["region_id", "fetch_date"], F.col("load_state") == "failed"
+    error = F.coalesce(F.lower(F.trim(F.substring_index("error_text", ":", 1))), F.lit("unknown"))
+    collections = load_runs.groupBy("station_id", "fetch_date").agg(
+        F.bool_or(failed).alias("failed"), F.bool_or(_succeeded()).alias("loaded")
+    )
+    hit = F.col("failed_stations")
+    incidents = (
+        with_region(collections, stations)
+        .groupBy(*place)
+        .agg(
+            F.count("*").alias("station_count"),
+            F.count_if("failed").alias("failed_stations"),
+            F.count_if(F.col("failed") & ~F.col("loaded")).alias("unrecovered"),
+        )
+        .filter((hit >= min_stations) & (100 * hit >= min_percent * F.col("station_count")))
+    )
+    errors = load_runs.filter(failed).select("station_id", "fetch_date", error.alias("error")).distinct()
+    main_errors = (
+        with_region(errors, stations)
+        .groupBy(*place, "error")
+        .count()
+        .groupBy(*place)
+        .agg(F.min_by("error", F.struct(-F.col("count"), "error")).alias("main_error"))
+    )
+    return incidents.join(main_errors, place)
+
+
 def freshness_by_date(observations: DataFrame, stations: DataFrame, first: date, last: date) -> DataFrame:
     """The freshness gate for each listed station on each of its service dates from ``first`` through ``last``."""
     start, end = F.greatest("opened_on", F.lit(first)), F.least("closed_on", F.lit(last))

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.bits import bit_set
@@ -71,7 +71,8 @@ def score_stations(observations: DataFrame) -> DataFrame:
         *[F.count_if(counts & (F.col("grade") == grade)).alias(name) for name, grade in grades.items()],
         F.coalesce(F.datediff(F.max("day"), F.min("day")) + 1, F.lit(0)).alias("span"),
     )
-    instants = valid_readings(observations).groupBy("station_id").agg(F.count_distinct("observation_date").alias("times"))
+    times = F.count_distinct("observation_date").alias("times")
+    instants = valid_readings(observations).groupBy("station_id").agg(times)
     usable = F.col("complete_days") + F.col("good_days")
     percent = from_hundredths(nearest_divide(usable * 10_000, F.greatest("span", F.lit(1))), "decimal(5,2)")
     ranked = _rank_by_percent(materialize(stations.withColumn("usable_percent", percent)), "usable_percent", "rank")
@@ -85,26 +86,3 @@ def score_stations(observations: DataFrame) -> DataFrame:
         "usable_percent",
         F.col("rank").alias("quality_rank"),
     )
-
-
-def register_mismatches(observations: DataFrame, stations: DataFrame) -> DataFrame:
-    """Where source and register disagree: unknown stations, silent stations and rows outside the service dates."""
-    reported = observations.groupBy("station_id", "fetch_date").count()
-    listed = stations.select("station_id", "opened_on", "closed_on", F.lit(True).alias("listed"))
-    problems: dict[str, Column] = {
-        "unknown_station": F.col("listed").isNull(),
-        "before_opening": F.col("fetch_date") < F.col("opened_on"),
-        "after_closing": F.col("fetch_date") > F.col("closed_on"),
-        "never_reported": F.col("count").isNull(),
-    }
-    return (
-        reported.join(listed, "station_id", "full")
-        .withColumn("problem", F.explode(F.array(*[F.when(applies, name) for name, applies in problems.items()])))
-        .filter(F.col("problem").isNotNull())
-        .groupBy("station_id", "problem")
-        .agg(
-            F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
-            F.min("fetch_date").alias("first_date"),
-            F.max("fetch_date").alias("last_date"),
-        )
-    )

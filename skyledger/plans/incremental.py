@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import duration, moment
+from skyledger.functions.clock import from_micros, micros, micros_of
 from skyledger.operators.daily import condition_totals, merge_totals, summarize_totals
 from skyledger.operators.days import DAY_KEY
 from skyledger.operators.staging import stage_observations
@@ -35,22 +35,24 @@ class IncrementalDaily:
             totals = condition_totals(stage_observations(observations, self.bounds), BY_STATION)
             self.totals.append(totals.withColumn("last_increment", F.lit(increment)), increment=increment, **labels)
         self._publish_pending()
+        self.totals.compact()
 
     def refresh(self, source: DataFrame, until: datetime | None = None) -> None:
         """Take in, as the next increment, the source rows stored since the last refresh and before ``until``.
 
-        Without ``until``, that is all rows there are. Rows with no ``created_at`` belong to the first increment.
+        Without ``until``, that is all rows there are. A recurring job should pass the present time instead, so that a
+        row stamped in the future can't hide later ones. Rows with no ``created_at`` belong to the first increment.
         """
         created_at = F.col("created_at")
-        mark = self.totals.labels.get("taken_until")
-        since = datetime.fromisoformat(mark) if mark else None
-        fresh = source.filter(created_at >= moment(since)) if since else source
-        until = until or fresh.agg(F.max(created_at) + duration(1)).first()[0] or since or datetime.min
-        if since and until <= since:
+        since = self.totals.labels.get("taken_until")
+        fresh = source if since is None else source.filter(created_at >= from_micros(F.lit(since)))
+        mark = micros_of(until) if until else fresh.agg(micros(F.max(created_at)) + 1).first()[0]
+        mark = micros_of(datetime.min) if mark is None else mark
+        if since is not None and mark <= since:
             self._publish_pending()
             return
-        due = fresh.filter(created_at.isNull() | (created_at < moment(until)))
-        self.absorb(due, self._last_increment(self.totals) + 1, taken_until=until.isoformat())
+        due = fresh.filter(created_at.isNull() | (created_at < from_micros(F.lit(mark))))
+        self.absorb(due, self._last_increment(self.totals) + 1, taken_until=mark)
 
     @staticmethod
     def _last_increment(table: PublishedTable) -> int:

@@ -65,3 +65,4 @@ class FeedLoad:
             known = table.read(table.partitions_of(rows)).select("message_id").distinct()
             rows = rows.join(known, "message_id", "left_anti")
         table.append(rows)
+        table.compact()

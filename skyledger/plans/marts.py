@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import month_start
 from skyledger.operators.checks import DataCheckFailed
+from skyledger.operators.corrections import stale_days
 from skyledger.operators.daily import summarize_daily
 from skyledger.operators.reports import summarize_business
 from skyledger.operators.staging import stage_observations
 from skyledger.operators.trends import compute_trends
 from skyledger.settings import DEFAULT_BOUNDS, POOLED, TemperatureBounds
-from skyledger.sources.published import DatePartitions, PublishedTable
+from skyledger.sources.published import DatePartitions, PublishedTable, quoted
 
 STAGING_VIEW = "stg_observations"
 
@@ -43,8 +44,7 @@ class Marts:
 
     def build_daily(self, observations: DataFrame, run_date: date, bounds: TemperatureBounds = DEFAULT_BOUNDS) -> None:
         """Replace the daily table in full."""
-        daily = summarize_daily(stage_observations(observations, bounds, self.keys), self.keys)
-        self.daily.replace(daily, **self._daily_labels(run_date, bounds))
+        self.daily.replace(self._summarize(observations, bounds), **self._daily_labels(run_date, bounds))
 
     def build_trends(self, run_date: date) -> None:
         """Replace the trends table in full, from the stored daily table."""
@@ -72,11 +72,16 @@ class Marts:
         if first > last:
             raise ValueError(f"the range starts on {first}, after its end on {last}")
         partitions = self.daily.partitioning.covering(first, last)
-        in_range = F.col("data_date").between(first, last)
-        rebuilt = summarize_daily(stage_observations(observations, bounds, self.keys).filter(in_range), self.keys)
-        rows = self.daily.read(partitions).filter(~in_range).unionByName(rebuilt)
+        rebuilt = self._summarize(observations.filter(F.col("fetch_date").between(first, last)), bounds)
+        rows = self.daily.read(partitions).filter(~F.col("data_date").between(first, last)).unionByName(rebuilt)
         self.daily.replace_partitions(partitions, rows, **self.daily.labels)
 
+    def audit(self, observations: DataFrame) -> DataFrame:
+        """The days on which the stored daily table no longer agrees with the source, under the bounds of its build."""
+        stored = self.daily.read()
+        bounds = TemperatureBounds(*self.daily.labels["bounds"])
+        return stale_days(stored, self._summarize(observations, bounds), self.keys)
+
     def business_summary(self) -> DataFrame:
         """Each location's newest day and trend from the stored tables. Raises if the daily table is empty."""
         daily = self.daily.read()
@@ -85,10 +90,20 @@ class Marts:
         return summarize_business(daily, self.trends.read(), self.keys)
 
     def offer_views(self) -> None:
-        """Register the current version of both tables as views for SQL users, under the tables' names."""
+        """Make the current version of both tables known to this session's SQL, under the tables' names."""
         self.daily.read().createOrReplaceTempView(self._daily_name)
         self.trends.read().createOrReplaceTempView(self._trends_name)
 
+    def register(self, schema: str) -> None:
+        """Point lasting catalog views in ``schema`` at the tables published so far. Call it after every build."""
+        self.daily.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}")
+        for name, table in ((self._daily_name, self.daily), (self._trends_name, self.trends)):
+            if table.version:
+                table.spark.sql(f"CREATE OR REPLACE VIEW {quoted(schema)}.{quoted(name)} AS {table.as_sql()}")
+
+    def _summarize(self, observations: DataFrame, bounds: TemperatureBounds) -> DataFrame:
+        return summarize_daily(stage_observations(observations, bounds, self.keys), self.keys)
+
     @staticmethod
     def _daily_labels(run_date: date, bounds: TemperatureBounds) -> dict:
         return {"run_date": run_date.isoformat(), "bounds": [float(bounds.min_temp), float(bounds.max_temp)]}

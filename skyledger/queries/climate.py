@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import climate
+from skyledger.operators import climate, seasons
 from skyledger.queries import sql_parts as sql
 from skyledger.queries.inputs import read_archive_days, read_usable_days
 
@@ -79,3 +79,39 @@ LONG_TERM_TREND_SQL = f"""
 def seasonal_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A yearly wave with a linear trend for each station that has two years of archive days."""
     return climate.seasonal_curves(read_archive_days(spark, data_dir))
+
+
+def frost_free_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's summers without frost: when they began and ended, and how much warmth they brought."""
+    return seasons.find_frost_free_seasons(read_archive_days(spark, data_dir))
+
+
+FROST_FREE_SEASONS_SQL = f"""
+    SELECT station_id, last_frost, first_frost, first_frost - last_frost - 1 AS season_days, count(*) AS days_on_record,
+           sum(greatest(mean_cents - 500, 0))::BIGINT * 0.01 AS growing_degree_days
+    FROM (
+        SELECT *, max(record_date) FILTER (low < 0) OVER (PARTITION BY station_id ORDER BY record_date) AS last_frost,
+               min(record_date) FILTER (low < 0) OVER (PARTITION BY station_id ORDER BY record_date DESC) AS first_frost
+        FROM {sql.ARCHIVE_DAYS})
+    WHERE low >= 0 GROUP BY 1, 2, 3 HAVING season_days >= 60 AND days_on_record >= 0.8 * season_days"""
+
+
+def temperature_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heat and cold that each station should expect once in 10 and in 50 years, for sizing heating and cooling."""
+    return seasons.return_levels(read_archive_days(spark, data_dir))
+
+
+TEMPERATURE_RETURN_LEVELS_SQL = f"""
+    WITH years AS (
+        SELECT station_id, year(record_date) AS year, unnest(['heat', 'cold']) AS extreme_kind, unnest([1, -1]) AS side,
+               unnest([max(high), min(low)]) AS extreme
+        FROM {sql.ARCHIVE_DAYS} GROUP BY 1, 2 HAVING count(*) >= 300),
+    fits AS (
+        SELECT station_id, extreme_kind, count(DISTINCT a.year) AS year_count, side * max(side * a.extreme) AS record,
+               avg(a.extreme) AS mean, side * avg(abs(a.extreme - b.extreme)) / 2 / ln(2) AS scale
+        FROM years a JOIN years b USING (station_id, extreme_kind, side)
+        WHERE a.year <> b.year GROUP BY 1, 2, side HAVING year_count >= 5)
+    SELECT station_id, extreme_kind, year_count, record,
+           mean - scale * ({seasons.EULER_GAMMA} + ln(-ln(0.9))) AS level_10y,
+           mean - scale * ({seasons.EULER_GAMMA} + ln(-ln(0.98))) AS level_50y
+    FROM fits"""

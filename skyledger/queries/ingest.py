@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.quality import latest_versions
+from skyledger.operators.repairs import repair_fahrenheit
 from skyledger.plans.ingest import FeedLoad, split_observations
 from skyledger.queries import sql_parts as sql
 from skyledger.queries.inputs import output_folder, read_observations, read_readings
@@ -53,7 +54,8 @@ LOAD_FEED_MESSAGES_SQL = rf"""
                     '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]([01]\d|2[0-3]):[0-5]\d)')
                 THEN make_timestamp(epoch_us(TRY_CAST(stamp AS TIMESTAMPTZ))) END AS observation_date,
            CASE WHEN abs(billionths) < 100000000000000
-                THEN CAST(sign(ninths) * ((2 * abs(ninths) + 9000000) // 18000000) AS BIGINT) * 0.001 END AS temperature,
+                THEN CAST(sign(ninths) * ((2 * abs(ninths) + 9000000) // 18000000) AS BIGINT) * 0.001
+                END AS temperature,
            if(json_type(reading, '$.condition') = 'VARCHAR', reading ->> '$.condition', NULL) AS condition,
            CAST(received_at AS DATE) AS fetch_date
     FROM typed
@@ -90,3 +92,23 @@ DEDUPLICATE_READINGS_SQL = f"""
     FROM observations WHERE {sql.is_valid()}
     QUALIFY row_number() OVER (PARTITION BY station_id, observation_date ORDER BY created_at DESC NULLS LAST,
         id DESC NULLS LAST, temperature DESC, fetch_date DESC, condition DESC NULLS LAST) = 1"""
+
+
+def fahrenheit_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of collections that were sent in Fahrenheit, converted to Celsius, for a person to approve."""
+    return repair_fahrenheit(read_observations(spark, data_dir))
+
+
+FAHRENHEIT_REPAIRS_SQL = f"""
+    WITH convertible AS (SELECT * FROM observations WHERE temperature BETWEEN -40 AND 122 AND fetch_date IS NOT NULL),
+    suspects AS (
+        SELECT station_id, fetch_date
+        FROM (
+            SELECT station_id, fetch_date, {sql.cents(sql.mean(sql.cents("temperature")))} AS mean
+            FROM convertible GROUP BY 1, 2)
+        WINDOW week AS (PARTITION BY station_id ORDER BY fetch_date RANGE BETWEEN 3 PRECEDING AND 3 FOLLOWING)
+        QUALIFY count(*) OVER week >= 3 AND 3 * abs(mean - median(mean) OVER week)
+            > greatest(3000, abs(5 * (mean - 3200) - 9 * median(mean) OVER week)))
+    SELECT * REPLACE ({sql.ratio("CAST((temperature - 32) * 5000 AS BIGINT)", "9")} * 0.1 AS temperature),
+           temperature AS reported_temperature
+    FROM convertible SEMI JOIN suspects USING (station_id, fetch_date)"""

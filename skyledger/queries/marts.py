@@ -90,6 +90,16 @@ def weather_trends_by_station(
 WEATHER_TRENDS_BY_STATION_SQL = sql.trends(by_station=True)
 
 
+def roundtrip_daily_mart(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the per-station daily mart and read it back as a dashboard does, by plain SQL over its files."""
+    return spark.sql(publish_daily(read_observations(spark, data_dir), BY_STATION, run_date, output_dir).daily.as_sql())
+
+
+ROUNDTRIP_DAILY_MART_SQL = DAILY_WEATHER_SUMMARY_BY_STATION_SQL
+
+
 def rebuild_marts(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import loads, quality, sensors
+from skyledger.operators import loads, quality, register, sensors
 from skyledger.operators.checks import expected_date
 from skyledger.queries import sql_parts as sql
 from skyledger.queries.inputs import RUN_DATE, read_observations, read_readings, read_stations
@@ -37,6 +37,27 @@ LOAD_RECONCILIATION_SQL = """
     GROUP BY 1, 2"""
 
 
+def load_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regions and dates at which many stations failed to load together, with the error that most of them met."""
+    return loads.find_incidents(read_source(spark, data_dir, "load_runs"), read_stations(spark, data_dir))
+
+
+LOAD_INCIDENTS_SQL = """
+    WITH runs AS (
+        SELECT *, load_state = 'failed' AS failed,
+               lower(trim(split_part(coalesce(error_text, 'unknown'), ':', 1), ' ')) AS error,
+               bool_or(load_state = 'success') OVER (PARTITION BY station_id, fetch_date) AS loaded
+        FROM load_runs JOIN stations USING (station_id) WHERE region_id IS NOT NULL)
+    SELECT region_id, fetch_date, count(DISTINCT station_id) AS station_count,
+           count(DISTINCT station_id) FILTER (failed) AS failed_stations,
+           count(DISTINCT station_id) FILTER (failed AND NOT loaded) AS unrecovered,
+           first(error ORDER BY met_by DESC, error) AS main_error
+    FROM (
+        SELECT *, count(DISTINCT station_id) FILTER (failed) OVER (PARTITION BY region_id, fetch_date, error) AS met_by
+        FROM runs)
+    GROUP BY 1, 2 HAVING failed_stations >= 3 AND failed_stations >= 0.4 * station_count"""
+
+
 def freshness_calendar(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, since: date = FIRST_COLLECTION
 ) -> DataFrame:
@@ -69,7 +90,7 @@ INGESTION_LAG_PERCENTILES_SQL = """
            lags[n] AS max_seconds, late_rows, future_rows
     FROM (
         SELECT fetch_date, count(*) AS n,
-               list_sort(list(CAST(floor((epoch_us(created_at) - epoch_us(observation_date)) / 1e6) AS BIGINT))) AS lags,
+               list_sort(list(floor((epoch_us(created_at) - epoch_us(observation_date)) * 0.000001)::BIGINT)) AS lags,
                count(*) FILTER (created_at >= fetch_date + INTERVAL 27 HOURS) AS late_rows,
                count(*) FILTER (created_at < observation_date) AS future_rows
         FROM observations WHERE observation_date IS NOT NULL AND fetch_date IS NOT NULL AND created_at IS NOT NULL
@@ -160,7 +181,7 @@ STATION_QUALITY_SCORECARD_SQL = f"""
 
 def check_station_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown stations, silent stations and rows outside a station's service dates."""
-    return quality.register_mismatches(read_observations(spark, data_dir), read_stations(spark, data_dir))
+    return register.register_mismatches(read_observations(spark, data_dir), read_stations(spark, data_dir))
 
 
 CHECK_STATION_REFERENCES_SQL = " UNION ALL ".join(
@@ -174,3 +195,27 @@ CHECK_STATION_REFERENCES_SQL = " UNION ALL ".join(
         ("never_reported", "o.station_id IS NULL"),
     )
 )
+
+
+def check_station_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register's own flaws: missing, swapped or shared coordinates, wrong time zones and unknown regions."""
+    return register.register_flaws(read_stations(spark, data_dir), read_source(spark, data_dir, "climate_regions"))
+
+
+CHECK_STATION_REGISTER_SQL = """
+    WITH entries AS (
+        SELECT *, abs(latitude) <= 90 AND abs(longitude) <= 180 AS located,
+               abs(longitude) <= 90 AND abs(latitude) <= 180 AND NOT isnan(latitude + longitude) AS could_swap,
+               abs(abs(utc_offset_minutes - 4 * longitude) % 1440 - 720) >= 510 AS suits,
+               abs(abs(utc_offset_minutes - 4 * latitude) % 1440 - 720) >= 510 AS would_suit,
+               count(*) OVER (PARTITION BY latitude, longitude) AS at_place,
+               region_id IN (SELECT region_id FROM climate_regions) AS has_region
+        FROM stations)
+    SELECT station_id, station_name, unnest(list_distinct([
+        CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'no_coordinates'
+             WHEN could_swap AND (NOT located OR would_suit AND NOT suits) THEN 'swapped_coordinates'
+             WHEN NOT located THEN 'impossible_coordinates' WHEN NOT suits THEN 'wrong_time_zone' END,
+        if(located AND at_place > 1, 'shared_coordinates', NULL), if(utc_offset_minutes IS NULL, 'no_time_zone', NULL),
+        CASE WHEN region_id IS NULL THEN 'no_region' WHEN NOT has_region THEN 'unknown_region' END,
+        if(closed_on < opened_on, 'closed_before_opening', NULL)])) AS problem
+    FROM entries"""

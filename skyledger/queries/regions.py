@@ -61,7 +61,8 @@ REGIONAL_RANGE_CHECK_SQL = f"""
     WITH {_CHAINS},
     limits AS (
         SELECT origin AS region_id, any_value(min_daily_avg ORDER BY len(path)) AS low,
-               any_value(max_daily_avg ORDER BY len(path)) AS high, any_value(max_daily_range ORDER BY len(path)) AS wide
+               any_value(max_daily_avg ORDER BY len(path)) AS high,
+               any_value(max_daily_range ORDER BY len(path)) AS wide
         FROM chains GROUP BY 1)
     SELECT station_id, data_date, avg_temperature, max_temperature - min_temperature AS temperature_range,
            coalesce(low, -30) AS min_daily_avg, coalesce(high, 45) AS max_daily_avg,

@@ -58,7 +58,8 @@ def temperature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 TEMPERATURE_GRID_SQL = f"""
     WITH nodes AS (SELECT i / 4 AS latitude, unnest(range(-720, 720)) / 4 AS longitude FROM range(-359, 360) t(i)),
     weights AS (
-        SELECT station_id, CAST(n.latitude AS DECIMAL(5, 2)) AS grid_lat, CAST(n.longitude AS DECIMAL(5, 2)) AS grid_lon,
+        SELECT station_id, CAST(n.latitude AS DECIMAL(5, 2)) AS grid_lat,
+               CAST(n.longitude AS DECIMAL(5, 2)) AS grid_lon,
                {sql.distance("s", "n")} AS km, 1 / pow(greatest(km, 1), 2) AS weight
         FROM {sql.LOCATED} s JOIN nodes n ON n.latitude BETWEEN s.latitude - 0.25 AND s.latitude + 0.25 WHERE km <= 25)
     SELECT grid_lat, grid_lon, data_date, count(*) AS station_count,

@@ -8,10 +8,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.queries import sql_parts as sql
+from skyledger.queries.ingest import LOAD_FEED_MESSAGES_SQL
 from skyledger.queries.inputs import RUN_DATE, output_folder, read_stations
 from skyledger.settings import RUN_TIME
 from skyledger.sources.declared import stream_source
 from skyledger.streaming.daily import DailySummaryStream, TrendAlertStream
+from skyledger.streaming.feed import FeedStream
 from skyledger.streaming.frost import DeliveryFrostAlerts, FrostEpisodes
 from skyledger.streaming.readings import CurrentConditions, DistinctReadings, StagingStream, with_silence
 from skyledger.streaming.regional import SlidingTemperature
@@ -21,6 +23,14 @@ def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_source(spark, data_dir, "observations")
 
 
+def stream_feed_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load provider responses as they arrive, each once, quarantining the unreadable ones."""
+    return FeedStream(stream_source(spark, data_dir, "feed_messages"), output_folder(spark, output_dir)).catch_up()
+
+
+STREAM_FEED_MESSAGES_SQL = LOAD_FEED_MESSAGES_SQL
+
+
 def stream_staging(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage observations as they arrive and append them to a table."""
     return StagingStream(_observations(spark, data_dir), output_folder(spark, output_dir)).catch_up()

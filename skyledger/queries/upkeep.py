@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import corrections
 from skyledger.plans.incremental import IncrementalDaily
+from skyledger.plans.marts import Marts
 from skyledger.plans.upkeep import ObservationStore
 from skyledger.queries import sql_parts as sql
 from skyledger.queries.inputs import RUN_DATE, output_folder, read_observations, read_readings
@@ -24,6 +25,10 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "observation_changes")
 
 
+def _corrected(spark: SparkSession, data_dir: str, observations: DataFrame) -> DataFrame:
+    return corrections.apply_changes(observations, materialize(corrections.winning_changes(_changes(spark, data_dir))))
+
+
 def _store(spark: SparkSession, data_dir: str, output_dir: str | None) -> ObservationStore:
     """The stored copy of the source; it is made on first use."""
     store = ObservationStore(spark, output_folder(spark, output_dir))
@@ -81,8 +86,7 @@ def backfill_date_range(
     """Store the per-station daily mart, then rebuild a range of its dates from the corrected source."""
     observations = read_observations(spark, data_dir)
     marts = publish_daily(observations, BY_STATION, run_date, output_dir)
-    winners = materialize(corrections.winning_changes(_changes(spark, data_dir)))
-    marts.backfill(corrections.apply_changes(observations, winners), *dates)
+    marts.backfill(_corrected(spark, data_dir, observations), *dates)
     return marts.daily.read()
 
 
@@ -92,6 +96,36 @@ BACKFILL_DATE_RANGE_SQL = f"""
     SELECT * FROM ({sql.daily(True, _CORRECTED)}) WHERE data_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'"""
 
 
+def stale_mart_days(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
+) -> DataFrame:
+    """Audit the stored per-station daily mart against the corrected source: the days that need a backfill, and why."""
+    observations = read_observations(spark, data_dir)
+    marts = Marts(spark, output_folder(spark, output_dir), BY_STATION)
+    if not marts.daily.version:
+        marts.build_daily(observations, run_date)
+    return marts.audit(_corrected(spark, data_dir, observations))
+
+
+def _daily_cells(source: str) -> str:
+    return f"""(
+        SELECT * FROM (
+            SELECT station_id, data_date, total_observations AS readings,
+                   CAST(COLUMNS(* EXCLUDE (station_id, data_date)) AS VARCHAR)
+            FROM ({sql.daily(by_station=True, source=source)}))
+        UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE (station_id, data_date, readings)))))"""
+
+
+STALE_MART_DAYS_SQL = f"""
+    SELECT station_id, data_date,
+           CASE WHEN a.readings IS NULL THEN 'missing' WHEN b.readings IS NULL THEN 'orphaned' ELSE 'outdated' END
+               AS finding,
+           a.readings AS stored_observations, b.readings AS source_observations,
+           if(finding = 'outdated', string_agg(name, ',' ORDER BY name), NULL) AS changed_columns
+    FROM {_daily_cells("observations")} a FULL JOIN {_daily_cells(_CORRECTED)} b USING (station_id, data_date, name)
+    WHERE a.value IS DISTINCT FROM b.value GROUP BY 1, 2, a.readings, b.readings"""
+
+
 def trend_restatements(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The published trend rows that the pending corrections would add, remove or change."""
     return corrections.restated_trends(read_observations(spark, data_dir), _changes(spark, data_dir), run_date)
@@ -144,3 +178,23 @@ ARCHIVE_OLD_OBSERVATIONS_SQL = """
            coalesce(strftime(fetch_date, '%Y-%m'), 'none') AS fetch_month,
            count(*) AS row_count, count(DISTINCT id) AS id_count, sum(temperature) AS temperature_sum
     FROM observations GROUP BY 1, 2"""
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many nights pass until station-days are final, for choosing how far back to rebuild."""
+    return corrections.settling_profile(corrections.day_versions(read_readings(spark, data_dir)))
+
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+    WITH history AS (SELECT *, valid_from - data_date AS nights FROM ({DAILY_SUMMARY_HISTORY_SQL})),
+    nights AS (
+        SELECT a.nights AS nights_after,
+               CAST(sum(a.total_observations - coalesce(b.total_observations, 0)) AS BIGINT) AS readings_added,
+               count(*) - count(b.nights) AS new_days, count(b.nights) AS revised_days,
+               max(abs(a.avg_temperature - b.avg_temperature)) AS largest_revision,
+               (SELECT count(*) FROM history h WHERE h.valid_to IS NULL AND h.nights <= a.nights) AS settled,
+               (SELECT count(*) FROM history h WHERE h.valid_to IS NULL) AS days
+        FROM history a LEFT JOIN history b
+            ON a.station_id = b.station_id AND a.data_date = b.data_date AND a.valid_from = b.valid_to
+        GROUP BY 1)
+    SELECT * EXCLUDE (settled, days), {sql.ratio("10000 * settled", "days")} AS settled_percent FROM nights"""

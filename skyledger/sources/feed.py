@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import MINUTE, duration
-from skyledger.functions.exact import decimal_literal, nearest_divide
+from skyledger.functions.exact import from_fahrenheit
 
 # The declared shape of a body, and the JSON type of each declared field of a reading.
 BODY_SCHEMA = "struct<unit: string, readings: array<variant>>"
@@ -57,8 +57,7 @@ def _utc_time(text: Column) -> Column:
 
 
 def _celsius(number: Column, unit: Column) -> Column:
-    from_fahrenheit = nearest_divide((number - 32) * 5000, 9) * decimal_literal(0.001)
-    converted = F.when(unit == "F", from_fahrenheit.cast("decimal(9,3)")).otherwise(number.cast("decimal(9,3)"))
+    converted = F.when(unit == "F", from_fahrenheit(number)).otherwise(number.cast("decimal(9,3)"))
     return F.when(F.abs(number) < _LARGEST_NUMBER, converted)
 
 

@@ -13,6 +13,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same to a process with another working folder or default file system."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

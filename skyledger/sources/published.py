@@ -19,11 +19,19 @@ from skyledger.sources.files import Folder
 
 GRAINS = ("day", "month", "year")
 
+# Every append adds a folder to the partitions it reaches. From this many on, a partition is worth rewriting.
+SCATTERED_FOLDERS = 64
+
 # The partition of rows without a date, and the name that Spark gives to its folder.
 UNDATED = "undated"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
+def quoted(name: str) -> str:
+    """Any text as one SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 @dataclass(frozen=True)
 class DatePartitions:
     """Splits a table by the day, month or year of a column. A partition is named by its first date."""
@@ -138,6 +146,14 @@ class PublishedTable:
             return self.spark.read.schema(schema).parquet(*folders)
         return self.spark.range(1).select([F.lit(None).cast(c.dataType).alias(c.name) for c in schema]).limit(0)
 
+    def as_sql(self) -> str:
+        """A Spark SQL statement that reads the current version without this library, for a catalog view."""
+        columns, base = self.read().dtypes, self._folder.path
+        if folders := [folder.removeprefix(f"{base}/") for folder in self.folders()]:
+            files = f"{self._folder.uri}/{{{','.join(folders)}}}"
+            return f"SELECT {', '.join(quoted(name) for name, _ in columns)} FROM parquet.{quoted(files)}"
+        return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {quoted(name)}' for name, kind in columns)} WHERE false"
+
     def partitions_since(self, day: date) -> list[str]:
         """The stored partitions that can hold ``day`` or a later date."""
         return [name for name in self.partitions if name != UNDATED and name >= self.partitioning.of_date(day)]
@@ -181,7 +197,7 @@ class PublishedTable:
         untouched = stored.join(rows, [stored[column].eqNullSafe(rows[column]) for column in key], "left_anti")
         self.replace_partitions(touched, untouched.unionByName(rows), **labels)
 
-    def compact(self, min_folders: int = 2) -> None:
+    def compact(self, min_folders: int = SCATTERED_FOLDERS) -> None:
         """Rewrite each partition that appends have spread over that many folders. Rows and labels stay as they are."""
         scattered = [name for name, folders in self._current()["partitions"].items() if len(folders) >= min_folders]
         if scattered:

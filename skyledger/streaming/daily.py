@@ -21,7 +21,7 @@ class DailySummaryStream(StreamJob):
         self.mart = IncrementalDaily(self.spark, output_dir, grain=grain)
 
     def writer(self) -> DataStreamWriter:
-        return self.observations.writeStream.foreachBatch(self.mart.absorb)
+        return self.source.writeStream.foreachBatch(self.mart.absorb)
 
     def read(self) -> DataFrame:
         return self.mart.daily.read().drop("last_increment")
@@ -42,7 +42,7 @@ class TrendAlertStream(StreamJob):
         self.alerts = PublishedTable(self.spark, f"{output_dir}/trend_alerts", by_date)
 
     def writer(self) -> DataStreamWriter:
-        changed = usable_days(valid_readings(self.observations)).select(*DAY_KEY, "avg_temperature")
+        changed = usable_days(valid_readings(self.source)).select(*DAY_KEY, "avg_temperature")
         return changed.writeStream.outputMode("update").foreachBatch(self._revise)
 
     def _revise(self, changed: DataFrame, batch: int) -> None:

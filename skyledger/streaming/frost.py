@@ -59,7 +59,7 @@ class FrostEpisodes(StreamJob):
         self.table = PublishedTable(self.spark, f"{output_dir}/frost_episodes", DatePartitions("episode_end", grain))
 
     def writer(self) -> DataStreamWriter:
-        return _freezing(self.observations).writeStream.foreachBatch(self._add)
+        return _freezing(self.source).writeStream.foreachBatch(self._add)
 
     def _add(self, readings: DataFrame, batch: int) -> None:
         block = floor_divide(hour_number(F.col("observation_date")), EPISODE_PAUSE_HOURS)
@@ -113,7 +113,7 @@ class DeliveryFrostAlerts(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         departures = self.deliveries.select("delivery_id", "station_id", "departed_at").dropna()
-        both = _freezing(self.observations).unionByName(departures, allowMissingColumns=True)
+        both = _freezing(self.source).unionByName(departures, allowMissingColumns=True)
         return both.writeStream.foreachBatch(self._match)
 
     def _match(self, rows: DataFrame, batch: int) -> None:
@@ -126,6 +126,7 @@ class DeliveryFrostAlerts(StreamJob):
         for table, additions in ((self.departures, departures), (self.frost, frost)):
             if not holds_batch(table, batch):
                 table.append(additions, batch=batch)
+                table.compact()
 
     def _new_matches(self, departures: DataFrame, frost: DataFrame) -> DataFrame:
         if not self.alerts.version:

@@ -11,11 +11,11 @@ from skyledger.sources.scratch import materialize
 
 
 class StreamJob(ABC):
-    """A job over a stream of raw observations. A new job on the same ``output_dir`` resumes where the last stopped."""
+    """A job over a stream of source rows. A new job on the same ``output_dir`` resumes where the last stopped."""
 
-    def __init__(self, observations: DataFrame, output_dir: str) -> None:
-        self.spark = observations.sparkSession
-        self.observations = observations
+    def __init__(self, source: DataFrame, output_dir: str) -> None:
+        self.spark = source.sparkSession
+        self.source = source
         self.output_dir = output_dir
 
     @abstractmethod

@@ -20,10 +20,10 @@ class StagingStream(StreamJob):
     """Stages observations as they arrive. It keeps no state, and Spark's file sink commits each batch exactly once."""
 
     def writer(self) -> DataStreamWriter:
-        return stage_observations(self.observations).writeStream.format("parquet").option("path", self._path())
+        return stage_observations(self.source).writeStream.format("parquet").option("path", self._path())
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(stage_observations(self.observations).schema).parquet(self._path())
+        return self.spark.read.schema(stage_observations(self.source).schema).parquet(self._path())
 
     def _path(self) -> str:
         return f"{self.output_dir}/staged_observations"
@@ -43,7 +43,7 @@ class DistinctReadings(StreamJob):
         self.table = PublishedTable(self.spark, f"{output_dir}/distinct_readings", by_time, regroup=False)
 
     def writer(self) -> DataStreamWriter:
-        return valid_readings(self.observations).select(*READING_KEY).writeStream.foreachBatch(self._append_new)
+        return valid_readings(self.source).select(*READING_KEY).writeStream.foreachBatch(self._append_new)
 
     def _append_new(self, readings: DataFrame, batch: int) -> None:
         if holds_batch(self.table, batch):
@@ -52,6 +52,7 @@ class DistinctReadings(StreamJob):
         if self.table.version:
             new = new.join(self.table.read(self.table.partitions_of(readings)), READING_KEY, "left_anti")
         self.table.append(new, batch=batch)
+        self.table.compact()
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -71,7 +72,7 @@ class CurrentConditions(StreamJob):
         condition = F.trim("condition").alias("weather_condition")
         reading = F.struct(F.col("observation_date").alias("observed_at"), "temperature", condition)
         changed = (
-            valid_readings(self.observations)
+            valid_readings(self.source)
             .groupBy("station_id")
             .agg(F.max(reading).alias("newest"), F.count("*").alias("reading_count"))
             .select("station_id", "newest.*", "reading_count")

@@ -38,7 +38,7 @@ class SlidingTemperature(StreamJob):
         self.table = PublishedTable(self.spark, f"{output_dir}/regional_periods", DatePartitions("period_start", grain))
 
     def writer(self) -> DataStreamWriter:
-        readings = valid_readings(self.observations).select("station_id", "observation_date", "temperature")
+        readings = valid_readings(self.source).select("station_id", "observation_date", "temperature")
         return readings.writeStream.foreachBatch(self._add)
 
     def _add(self, readings: DataFrame, batch: int) -> None:

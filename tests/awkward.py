@@ -14,9 +14,10 @@ from tests.tables import reading
 CONDITIONS = [
     *["Light rain", "light snow", " Full sun ", "\tTHICK FOG\N{NO-BREAK SPACE}", "Sleet", "Grey sky"] * 3,
     *[None, "", "  ", "null", 'a "b", c\\\r\nd', "THIC\N{KELVIN SIGN} FOG"],
-    *["\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}", "\N{FULLWIDTH TILDE}", "\N{CLOUD WITH RAIN}"],
+    *["\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}"],
+    *["\N{FULLWIDTH TILDE}", "\N{CLOUD WITH RAIN}"],
 ]
-EDGE_TEMPERATURES = ["-40", "-40.001", "50", "50.001", "0", "-0.004", "-0.005", "10", "10.004", "20.005", "30", "30.004"]
+EDGE_TEMPERATURES = "-40 -40.001 50 50.001 0 -0.004 -0.005 10 10.004 20.005 30 30.004".split()
 TERMS = [
     ("light rain", "rain", 1),
     ("light snow", "snow", 2),
@@ -145,6 +146,10 @@ def _load_runs(dice: random.Random) -> list[dict]:
     ]
     timely = {"fetch_date": "2024-04-08", "attempt": 1, "load_state": "success", "finished_at": "2024-04-09 01:00"}
     runs += [{**timely, "station_id": station} for station in (50, 51, 52)]
+    outage = [(1, "Timed out "), (1, "refused: a"), (1, "refused: b"), (9, "timed out: 30 s"), (10, None), (10, "")]
+    failed = {"fetch_date": "2024-03-20", "attempt": 1, "load_state": "failed"}
+    runs += [{**failed, "station_id": station, "error_text": error} for station, error in outage]
+    runs += [{**failed, "station_id": at, "load_state": state} for at, state in ((9, "success"), (18, "running"))]
     return [{**run, "load_id": number, "started_at": "2024-04-01"} for number, run in enumerate(runs)]
 
 
@@ -167,7 +172,8 @@ def _stations(dice: random.Random) -> list[dict]:
 
 def _regions() -> list[dict]:
     parents = {**{n: n - 1 or None for n in range(1, 41)}, 100: 101, 101: 102, 102: 100, 103: 102, 110: 110, 120: 555}
-    limits = {1: {"min_daily_avg": -3}, 2: {"max_daily_avg": 25}, 30: {"max_daily_avg": 8}, 100: {"max_daily_range": 17}}
+    limits = {1: {"min_daily_avg": -3}, 2: {"max_daily_avg": 25}}
+    limits |= {30: {"max_daily_avg": 8}, 100: {"max_daily_range": 17}}
     return [{"region_id": n, "parent_id": p, "region_name": "Land", **limits.get(n, {})} for n, p in parents.items()]
 
 
@@ -180,12 +186,22 @@ def _archive(dice: random.Random) -> list[dict]:
                 high = round(low + dice.choice([0, 5, 5, 7.5, 7.5, 10.1, -1]), 1)
                 low = dice.choice([low] * 30 + [None, -99.9])
                 rows.append({"station_id": station, "record_date": day, "low_temp": low, "high_temp": high})
-    return rows + rows[::50]
+    return rows + rows[::50] + _southern_archive()
+
+
+def _southern_archive() -> list[dict]:
+    """Seven years whose summers span New Year. One has a hole that could hide a frost."""
+    rows = []
+    for day in _dates("2015-01-01", "2017-10-31") + _dates("2018-03-10", "2021-12-31"):
+        low = round(2 + 7 * math.cos(day.timetuple().tm_yday / 58.1) + day.year % 4 * math.sin(day.toordinal()), 1)
+        rows.append({"station_id": 11, "record_date": day, "low_temp": low, "high_temp": round(low + 6.5, 1)})
+    return rows
 
 
 def _usage(dice: random.Random) -> list[dict]:
+    amounts = [None, -1, 0, 7.125, 20, 33.335]
     return [
-        {"meter_id": meter, "station_id": station, "usage_date": day, "kwh": dice.choice([None, -1, 0, 7.125, 20, 33.335])}
+        {"meter_id": meter, "station_id": station, "usage_date": day, "kwh": dice.choice(amounts)}
         for meter, station in ((1, 1), (2, 2), (2, 1), (3, 5), (4, 99), (5, 404))
         for day in _dates("2024-03-05", "2024-04-09") * 2
     ]
@@ -194,7 +210,8 @@ def _usage(dice: random.Random) -> list[dict]:
 def _deliveries(dice: random.Random, observations: list[dict]) -> list[dict]:
     tick, hour = timedelta(microseconds=1), timedelta(hours=1)
     offsets = [edge * hour + nudge * tick for edge in (0, 1, -2, 3) for nudge in (-1, 0, 0, 1)]
-    lengths = [0 * tick, tick, 37 * tick, hour / 7000, hour / 50, hour / 3, hour, 5.5 * hour, 24 * hour, 300 * hour, -hour]
+    lengths = [0 * tick, tick, 37 * tick, hour / 7000, hour / 50, hour / 3]
+    lengths += [hour, 5.5 * hour, 24 * hour, 300 * hour, -hour]
     rows = []
     for number, row in enumerate(r for r in observations[:500] if r["observation_date"]):
         departure = row["observation_date"] + dice.choice(offsets)

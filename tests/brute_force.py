@@ -54,7 +54,9 @@ def spatial_gap_fill(data_dir: str) -> set[tuple]:
     for station, day in known:
         dates[station].append(day)
     gaps = {
-        (station, min(own) + timedelta(step)) for station, own in dates.items() for step in range((max(own) - min(own)).days)
+        (station, min(own) + timedelta(step))
+        for station, own in dates.items()
+        for step in range((max(own) - min(own)).days)
     } - set(known)
     rows, wave = set(), 0
     while True:

@@ -37,7 +37,8 @@ def test_an_empty_source_passes_all_six_checks(spark):
 
 
 def test_each_check_counts_its_own_failures(spark):
-    rows = [reading("2024-01-01", 1, id=7)] * 3 + [reading("2024-01-01", None, id=None)] * 2 + [reading("2024-01-02", 46)]
+    rows = [reading("2024-01-01", 1, id=7)] * 3 + [reading("2024-01-01", None, id=None)] * 2
+    rows += [reading("2024-01-02", 46)]
     assert dict(values(report_on(spark, rows), "check_name", "failures")) == {
         "unique_id": 1,
         "not_null_id": 2,

@@ -1,6 +1,7 @@
 from skyledger.cli import main
+from skyledger.sources.declared import OBSERVATION_COLUMNS
 from skyledger.sources.published import PublishedTable
-from tests.tables import steady_day, values, write_tables
+from tests.tables import deliver, steady_day, values, write_tables
 
 
 def test_list_names_each_query_with_its_purpose(capsys):
@@ -13,7 +14,8 @@ def test_build_check_backfill_and_refresh(spark, tmp_path, output_dir):
     folders, night = ["--input", source, "--output", output_dir], ["--run-date", "2024-04-09"]
     assert main(["build", *folders, *night]) == 0
     assert main(["check", *folders]) == 1
-    assert main(["backfill", *folders, *night, "--first", "2024-04-08", "--last", "2024-04-08", "--max-temp", "45"]) == 0
+    last_day = ["--first", "2024-04-08", "--last", "2024-04-08"]
+    assert main(["backfill", *folders, *night, *last_day, "--max-temp", "45"]) == 0
     assert main(["check", *folders]) == 0
     assert values(PublishedTable(spark, f"{output_dir}/weather_trends").read(), "data_date") == ["2024-04-07"]
     assert main(["refresh", *folders]) == 0
@@ -30,3 +32,38 @@ def test_a_named_query_takes_a_run_date_and_saves_its_result(spark, tmp_path, ou
     source = write_tables(tmp_path / "input", observations=steady_day("2024-01-01", 4))
     assert main(["query", "check_freshness", "--input", source, "--run-date", "2024-01-02", "--save", output_dir]) == 0
     assert values(spark.read.parquet(output_dir), "record_count") == [24]
+
+
+def test_dashboards_find_each_new_build_in_the_catalog(spark, tmp_path, output_dir):
+    dashboard = spark.newSession()
+    recent = """
+        SELECT data_date, daily_trend FROM reporting.weather_trends
+        WHERE data_date >= DATE '2024-04-09' - INTERVAL '30 days'"""
+    nights = [
+        ([], []),
+        (steady_day("2023-12-31", 1) + steady_day("2024-04-07", 9), ["warming"]),
+        (steady_day("2024-04-07", 9) + steady_day("2024-04-08", 2), ["stable", "cooling"]),
+    ]
+    for number, (rows, trends) in enumerate(nights):
+        source = write_tables(tmp_path / f"night-{number}", observations=rows)
+        main(["build", "--input", source, "--output", output_dir, "--run-date", "2024-04-09", "--schema", "reporting"])
+        assert values(dashboard.sql(recent), "daily_trend") == trends
+        assert dashboard.table("reporting.daily_weather_summary").count() == len(rows) // 24
+
+
+def test_the_audit_fails_until_late_rows_are_backfilled(spark, tmp_path, output_dir):
+    source = deliver(tmp_path / "input", steady_day("2024-03-07", 4) + steady_day("2024-04-08", 40))
+    folders, bounds = ["--input", source, "--output", output_dir], ["--max-temp", "35"]
+    assert main(["build", *folders, *bounds]) == main(["audit", *folders]) == 0
+    deliver(tmp_path / "input", steady_day("2024-03-07", 5, 1))
+    assert main(["audit", *folders]) == 1
+    main(["backfill", *folders, *bounds, "--first", "2024-03-01", "--last", "2024-03-31"])
+    assert main(["audit", *folders]) == 0
+
+
+def test_an_extract_from_windows_is_loaded(spark, tmp_path, output_dir, capsys):
+    # The unfit temperature is made up for the test.
+    records = [f"1,1,2024-01-01 05:00:00,{value},Fog,2024-01-01,2024-01-01 06:00:00" for value in ("4.5", "n/a")]
+    (tmp_path / "extract.csv").write_bytes("\r\n".join([",".join(OBSERVATION_COLUMNS), *records]).encode())
+    assert main(["load", "--input", str(tmp_path / "extract.csv"), "--output", output_dir, "--crlf"]) == 0
+    assert "1 rows loaded, 1 records set aside" in capsys.readouterr().out

@@ -58,7 +58,8 @@ def test_the_deviation_of_hundreds_of_billions_of_readings_does_not_overflow(spa
 def test_the_predominant_condition_ignores_nulls_and_breaks_ties_low(spark):
     rows = [reading(on_day(0), 1, condition=text) for text in ("b", "a", "b", " a", None, None, None)]
     rows += [reading(on_day(1), 1, condition=None), reading(on_day(2), 1, condition=" ")]
-    assert values(summarize(spark, rows), "predominant_condition", "condition_changes") == [("a", 2), (None, 0), ("", 1)]
+    daily = summarize(spark, rows)
+    assert values(daily, "predominant_condition", "condition_changes") == [("a", 2), (None, 0), ("", 1)]
 
 
 def test_quality_counts_distinct_hours(spark):

@@ -20,8 +20,12 @@ def test_intervals_of_every_length_equal_a_plain_filter(spark):
             intervals += [(dice.randrange(3), first, last) for first, last in ends]
 
     result = aggregate_over_intervals(
-        spark.createDataFrame([(n, *i) for n, i in enumerate(intervals)], "n int, station_id long, first long, last long"),
-        spark.createDataFrame([(s, at, v, v, v) for s, at, v in points], "station_id long, at long, a int, b int, c int"),
+        spark.createDataFrame(
+            [(n, *i) for n, i in enumerate(intervals)], "n int, station_id long, first long, last long"
+        ),
+        spark.createDataFrame(
+            [(s, at, v, v, v) for s, at, v in points], "station_id long, at long, a int, b int, c int"
+        ),
         {"a": F.sum, "b": F.min, "c": F.max},
     )
     inside = [[v for s, at, v in points if s == station and first <= at <= last] for station, first, last in intervals]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from skyledger.models.day_types import QUARTERS
 from skyledger.models.delays import forecast_delays
 from skyledger.models.imputation import impute_families
-from skyledger.models.next_day import forecast_frost, forecast_means
+from skyledger.models.next_day import backtest_means, forecast_frost, forecast_means, mean_examples
 from skyledger.queries import learning
 from skyledger.queries import sql_parts as sql
 from skyledger.queries.inputs import read_readings, read_usable_days
@@ -19,7 +19,9 @@ from tests.tables import values
 
 NEXT_DAYS = f"""FROM {sql.USABLE} a JOIN {sql.USABLE} b ON b.station_id = a.station_id AND b.data_date = a.data_date + 1
     WHERE b.data_date >= DATE '2024-03-26'"""
-QUARTER_MEANS = [sql.mean("cents", f"FILTER (hour(clock) // 6 = {n})") + f" AS {name}" for n, name in enumerate(QUARTERS)]
+QUARTER_MEANS = [
+    sql.mean("cents", f"FILTER (hour(clock) // 6 = {n})") + f" AS {name}" for n, name in enumerate(QUARTERS)
+]
 
 # For each model: its learned column, the condition that every value must meet, and the SQL for all other columns.
 MODELS = {
@@ -106,7 +108,9 @@ def test_day_types_are_tight_and_published(spark, medium_dir, output_dir):
     np.testing.assert_allclose(published, np.column_stack([range(6), np.bincount(rows.cluster_no), centres]), atol=1e-9)
 
 
-@pytest.mark.parametrize(("forecast", "learned"), [(forecast_means, "predicted_avg"), (forecast_frost, "frost_probability")])
+@pytest.mark.parametrize(
+    ("forecast", "learned"), [(forecast_means, "predicted_avg"), (forecast_frost, "frost_probability")]
+)
 def test_the_first_held_out_forecast_ignores_everything_from_its_date_on(spark, small_dir, forecast, learned):
     days = read_usable_days(spark, small_dir)
     colder = F.when(F.col("data_date") >= HOLDOUT_START, 15).otherwise(0)
@@ -137,3 +141,20 @@ def test_imputation_ignores_the_conditions_of_the_hour_itself(spark, small_dir):
         for rows in (readings, altered)
     )
     assert honest and tampered == honest
+
+
+def test_the_backtest_equals_refitting_month_by_month(spark, data_dir):
+    days = read_usable_days(spark, data_dir)
+    examples, features = mean_examples(days)
+    rows = examples.toPandas()
+    months = np.array([12 * day.year + day.month for day in rows.target_date])
+    design, change = np.column_stack([np.ones(len(rows)), rows[features]]), rows.change.to_numpy()
+    expected = []
+    for month in sorted(set(months)):
+        earlier, own = (month - 3 <= months) & (months < month), months == month
+        if earlier.any():
+            penalised = design[earlier].T @ design[earlier] + np.diag([0] + [1] * len(features))
+            errors = design[own] @ np.linalg.solve(penalised, design[earlier].T @ change[earlier]) - change[own]
+            expected.append((earlier.sum(), own.sum(), errors.mean(), np.sqrt(np.mean(errors**2))))
+    actual = values(backtest_means(days), "training_days", "forecast_days", "bias", "rmse")
+    np.testing.assert_allclose(actual, expected, atol=1e-6)

@@ -107,4 +107,5 @@ def test_each_station_meets_its_own_gates(spark, tmp_path, output_dir):
     ]
     assert values(stored(spark, output_dir, "business_summary_by_station"), "station_id") == [1, 2]
     notices = stored(spark, output_dir, "failure_notices_by_station")
-    assert dict(values(notices, "station_id", "task")) == {3: "wait_for_load", 4: "freshness", 5: "checks", 6: "summary"}
+    stopped_at = dict(values(notices, "station_id", "task"))
+    assert stopped_at == {3: "wait_for_load", 4: "freshness", 5: "checks", 6: "summary"}

@@ -20,7 +20,8 @@ def test_an_incomplete_newest_day_is_shown_with_an_older_trend(spark):
     rows = steady_day("2024-04-06", 1) + steady_day("2024-04-07", 5)
     rows += [reading("2024-04-08 01:00", "-3.5"), reading("2024-04-08 02:00", 10)]
     summary = reports.summarize_business(*marts_of(spark, rows))
-    assert values(summary, "summary_date", "temperature_range", "data_quality", "trend_date", "trend", "temp_change") == [
+    shown = ("summary_date", "temperature_range", "data_quality", "trend_date", "trend", "temp_change")
+    assert values(summary, *shown) == [
         ("2024-04-08", "-3.50°C to 10.00°C", "incomplete", "2024-04-07", "warming", "4.00")
     ]
 

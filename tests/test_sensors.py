@@ -34,7 +34,8 @@ def test_stuck_runs_are_not_joined_over_a_short_interruption(spark):
 
 
 def test_a_reading_exactly_a_day_old_has_left_the_trailing_day(spark):
-    rows = [reading("2024-01-01 12:00", -30), reading("2024-01-02 11:59:59.999999", 11), reading("2024-01-02 12:00", 12)]
+    rows = [reading("2024-01-01 12:00", -30), reading("2024-01-02 11:59:59.999999", 11)]
+    rows += [reading("2024-01-02 12:00", 12)]
     trailing = intraday.trailing_day(frame(spark, [*rows, rows[-1]]))
     assert values(trailing, "reading_count", "min_temperature", "range_exceeded") == [
         (1, "-30.00", False),
@@ -51,3 +52,9 @@ def test_only_short_gaps_are_interpolated_and_halves_go_away_from_zero(spark):
         ("2024-03-10 03:00:00", "0.00", "observed"),
         ("2024-03-10 10:00:00", "7.00", "observed"),
     ]
+
+
+def test_gaps_are_bridged_across_midnight_but_not_across_a_missing_day(spark):
+    rows = frame(spark, [reading("1969-12-31 22:30", 0), reading("1970-01-01 01:00", 3), reading("1970-01-03", 9)])
+    assert values(intraday.fill_hours(rows), "temperature") == ["0.00", "1.00", "2.00", "3.00", "9.00"]
+    assert values(sensors.find_gaps(rows), "missing_hours") == [2, 46]

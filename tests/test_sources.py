@@ -38,7 +38,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_a_single_location_database_table_is_given_the_declared_shape(spark):
     rows = spark.sql(
-        """SELECT 1 AS id, TIMESTAMP_NTZ '2024-03-10 02:30' AS observation_date, 4.5D AS temperature, 'Fog' AS condition,
+        """SELECT 1 AS id, TIMESTAMP_NTZ '2024-03-10 02:30' AS observation_date, 4.5D AS temperature,
+                  'Fog' AS condition,
                   TIMESTAMP_NTZ '2024-03-10 23:00' AS fetch_date, NULL AS created_at"""
     )
     conformed = conform_observations(rows, station_id=7)

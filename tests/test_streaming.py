@@ -13,7 +13,7 @@ from skyledger.streaming.readings import StagingStream
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql
 from tests.faults import crash_before_publishing
-from tests.tables import deliver, reading, steady_day, values
+from tests.tables import deliver, frame, reading, steady_day, values
 
 STREAMS = {name: query for name, query in named_queries().items() if inspect.getmodule(query.run) is streams}
 
@@ -25,7 +25,8 @@ def deliver_part(folder, part: int, parts: int) -> str:
     share = in_order[len(in_order) * part // parts : len(in_order) * (part + 1) // parts]
     if part == 0:
         deliver(folder, tables["stations"], "stations")
-    deliver(folder, tables["deliveries"][part::parts], "deliveries")
+    for table in ("deliveries", "feed_messages"):
+        deliver(folder, tables[table][part::parts], table)
     return deliver(folder, share + tables["observations"][1::2][part::parts])
 
 
@@ -41,6 +42,7 @@ def test_after_every_restart_the_table_is_right_for_the_rows_so_far(spark, tmp_p
 @pytest.mark.parametrize(
     ("name", "table"),
     [
+        ("stream_feed_messages", "feed_quarantine"),
         ("stream_daily_summary", "current_daily_summary"),
         ("stream_trend_alerts", "trend_alerts"),
         ("stream_sliding_temperature", "regional_periods"),
@@ -95,3 +97,10 @@ def test_a_running_stream_picks_up_a_file_that_was_written_long_ago(spark, tmp_p
     finally:
         query.stop()
     assert job.read().count() == 2
+
+
+def test_a_source_may_be_partitioned_by_collection_date(spark, tmp_path, output_dir):
+    rows = frame(spark, [reading("2024-01-01", 1), reading("2024-01-02", 2)])
+    rows.write.partitionBy("fetch_date").parquet(str(tmp_path / "observations.parquet"))
+    staged = streams.stream_staging(spark, str(tmp_path), output_dir)
+    assert values(staged, "data_date", "temperature_celsius") == [("2024-01-01", "1.00"), ("2024-01-02", "2.00")]

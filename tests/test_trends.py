@@ -34,7 +34,9 @@ def test_steps_count_trusted_rows_and_thresholds_are_strict(observations):
 
 def test_retention_keeps_its_first_day_with_the_values_of_older_days(observations):
     trends = compute_trends(summarize_daily(stage_observations(observations)), date(2024, 4, 9))
-    assert values(trends, "data_date", *SHOWN) == [("2024-01-10", "12.00", "-15.00", "-8.00", "cooling", "below_average")]
+    assert values(trends, "data_date", *SHOWN) == [
+        ("2024-01-10", "12.00", "-15.00", "-8.00", "cooling", "below_average")
+    ]
 
 
 def test_calendar_changes_do_not_step_over_missing_days(observations):
@@ -46,4 +48,5 @@ def test_calendar_changes_do_not_step_over_missing_days(observations):
 def test_a_leap_day_has_no_day_a_year_before(spark):
     days = {"2023-02-28": 1, "2023-03-01": 2, "2024-02-28": 4, "2024-02-29": 8, "2024-03-01": 16}
     rows = [row for day, mean in days.items() for row in steady_day(day, mean)]
-    assert values(calendar_changes(usable_days(frame(spark, rows))), "change_year") == [None, None, "3.00", None, "14.00"]
+    changes = calendar_changes(usable_days(frame(spark, rows)))
+    assert values(changes, "change_year") == [None, None, "3.00", None, "14.00"]

@@ -96,6 +96,15 @@ def test_refreshes_that_crash_and_repeat_equal_a_full_build(spark, awkward_dir,
     assert_same_rows(mart.daily.read().drop("last_increment"), expected)
 
 
+def test_a_row_stamped_in_the_future_waits_and_hides_nothing(spark, output_dir):
+    rows = [reading("2024-01-05", 1), reading("2024-01-06", 2, created_at=datetime.max), reading("2024-01-07", 3)]
+    mart = IncrementalDaily(spark, output_dir)
+    mart.refresh(frame(spark, rows[:2]), datetime(2024, 1, 6))
+    mart.refresh(frame(spark, rows), datetime(2024, 1, 8))
+    mart.refresh(frame(spark, rows))
+    assert values(mart.daily.read(), "avg_temperature", "last_increment") == [("1.00", 0), ("2.00", 2), ("3.00", 1)]
+
+
 def test_an_increment_rewrites_only_the_months_it_touches(spark, output_dir):
     mart = IncrementalDaily(spark, output_dir)
     mart.absorb(frame(spark, [reading(day, 1) for day in ("2024-01-05", "2024-02-05", "2024-02-06")]), 0)
