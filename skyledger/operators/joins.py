@@ -4,8 +4,9 @@ Spark broadcasts on its own only when it can tell a side's size in advance, and
 partitioning the next aggregate reuses. The functions here measure instead, so they run a small job when called.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType
 
 from skyledger.sources.scratch import materialize
 
@@ -18,10 +19,17 @@ BUSY_KEY_SAMPLE = 0.001
 _FIELD_BYTES = 8
 
 
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in data_type), F.lit(2 * _FIELD_BYTES))
+    if isinstance(data_type, StringType):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + _FIELD_BYTES
+    return F.lit(_FIELD_BYTES)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of flat columns, as measured now, is small enough to hand to every executor."""
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(_FIELD_BYTES * (len(table.columns) + 1)))
+    """Whether a table without arrays or maps, as measured now, is small enough to hand to every executor."""
+    row_bytes = _bytes_of(F.struct(*table.columns), table.schema)
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 

@@ -84,17 +84,11 @@ def trip_exposure(deliveries: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def frost_points(readings: DataFrame) -> DataFrame:
-    """The freezing readings per station and instant, with the measures of ``FROST_MERGES``."""
-    return (
-        readings.filter(is_freezing(F.col("temperature")))
-        .groupBy("station_id", F.col("observation_date").alias("first_frost_at"))
-        .agg(F.count("*").alias("frost_readings"), F.min("temperature").alias("lowest_temperature"))
-    )
-
-
 def frost_around_departure(deliveries: DataFrame, frost: DataFrame, hours_before: int, hours_after: int) -> DataFrame:
-    """The deliveries that have any of the :func:`frost_points` around their departure, with the totals of those."""
+    """The deliveries that had frost around their departure, with its totals.
+
+    ``frost`` has the measures of ``FROST_MERGES`` per station and instant, which is its ``first_frost_at``.
+    """
     spans = around_departure(deliveries.select("delivery_id", "station_id", "departed_at"), hours_before, hours_after)
     points = frost.withColumn("at", micros(F.col("first_frost_at")))
     return aggregate_over_intervals(spans, points, FROST_MERGES).filter(F.col("frost_readings") > 0)

@@ -1,5 +1,6 @@
 """Loads that keep what they can't use: each writes the good rows to one table and the rest to a quarantine."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +35,12 @@ def load_extract(
     loaded = PublishedTable(spark, f"{output_dir}/extract_observations")
     quarantine = PublishedTable(spark, f"{output_dir}/extract_quarantine")
     # Parsed once and in full: with columns pruned, Spark would judge a record only by the fields that are left.
-    records = materialize(read_extract(spark, extract_path, line_end))
-    loaded.replace(records.filter(F.col(RAW_RECORD).isNull()).drop(RAW_RECORD))
-    quarantine.replace(records.filter(F.col(RAW_RECORD).isNotNull()).select(RAW_RECORD))
+    records = read_extract(spark, extract_path, line_end).persist(StorageLevel.DISK_ONLY)
+    try:
+        loaded.replace(records.filter(F.col(RAW_RECORD).isNull()).drop(RAW_RECORD))
+        quarantine.replace(records.filter(F.col(RAW_RECORD).isNotNull()).select(RAW_RECORD))
+    finally:
+        records.unpersist()
     return loaded.read(), quarantine.read()
 
 

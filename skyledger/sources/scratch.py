@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
+        return configured.rstrip("/")
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="skyledger-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
     return context.getCheckpointDir()
 
 
@@ -22,6 +23,12 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
-    _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once, and cut their lineage by writing them to a table in the shared folder.
+
+    ``checkpoint()`` would keep the optimizer's guess at their size. Such guesses multiply at every join, and after a
+    dozen steps of a loop they have millions of digits and stall the planning. A written table has a real size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.functions.clock import HOUR, duration, hour_number
 from skyledger.functions.exact import floor_divide
 from skyledger.functions.labels import is_freezing
-from skyledger.operators.logistics import FROST_MERGES, frost_around_departure, frost_points
+from skyledger.operators.logistics import FROST_MERGES, frost_around_departure
 from skyledger.operators.staging import valid_readings
 from skyledger.sources.published import DatePartitions, PublishedTable
 from skyledger.sources.scratch import materialize
@@ -22,6 +22,8 @@ EPISODE_PAUSE_HOURS = 3
 HOURS_BEFORE_DEPARTURE = 1
 HOURS_AFTER_DEPARTURE = 2
 
+DEPARTURE = ("delivery_id", "station_id", "departed_at")
+
 
 def _freezing(observations: DataFrame) -> DataFrame:
     readings = valid_readings(observations).filter(is_freezing(F.col("temperature")))
@@ -81,7 +83,7 @@ class FrostEpisodes(StreamJob):
 
 def _per_delivery(alerts: DataFrame) -> DataFrame:
     merged = [merge(name).alias(name) for name, merge in FROST_MERGES.items()]
-    return alerts.groupBy("delivery_id", "station_id", "departed_at").agg(*merged)
+    return alerts.groupBy(*DEPARTURE).agg(*merged)
 
 
 def _matches(departures: DataFrame, frost: DataFrame) -> DataFrame:
@@ -112,14 +114,17 @@ class DeliveryFrostAlerts(StreamJob):
         self.frost = PublishedTable(self.spark, f"{output_dir}/frost", DatePartitions("first_frost_at", grain))
 
     def writer(self) -> DataStreamWriter:
-        departures = self.deliveries.select("delivery_id", "station_id", "departed_at").dropna()
+        departures = self.deliveries.select(*DEPARTURE).dropna()
         both = _freezing(self.source).unionByName(departures, allowMissingColumns=True)
         return both.writeStream.foreachBatch(self._match)
 
     def _match(self, rows: DataFrame, batch: int) -> None:
-        rows = materialize(rows)
-        departures = rows.select("delivery_id", "station_id", "departed_at").dropna()
-        frost = frost_points(rows)
+        both = materialize(
+            rows.groupBy(*DEPARTURE, F.col("observation_date").alias("first_frost_at")).agg(
+                F.count("*").alias("frost_readings"), F.min("temperature").alias("lowest_temperature")
+            )
+        )
+        departures, frost = both.select(*DEPARTURE).dropna(), both.select("station_id", *FROST_MERGES).dropna()
         # The alerts go first, while the other two tables still show the state before this batch.
         if not holds_batch(self.alerts, batch):
             fold_into(self.alerts, self._new_matches(departures, frost), _per_delivery, batch)

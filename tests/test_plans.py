@@ -8,6 +8,7 @@ import pytest
 from skyledger.operators.checks import freshness
 from skyledger.queries.catalog import named_queries
 from skyledger.queries.inputs import read_observations, read_usable_days
+from skyledger.sources.scratch import materialize
 
 QUERIES = named_queries()
 
@@ -80,3 +81,11 @@ def test_one_scan_and_few_shuffles(spark, small_dir, plan_of, name, shuffles):
 )
 def test_joins_are_on_equal_keys_and_need_no_broadcast(spark, small_dir, plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Broadcast|EvalPython", plan_of(QUERIES[name].run(spark, small_dir)))
+
+
+def test_size_estimates_stay_real_through_a_loop_of_joins(spark, capsys):
+    rows = spark.range(1000)
+    for _ in range(4):
+        rows = materialize(rows.join(rows.distinct(), "id", "full").join(rows, "id", "full"))
+    rows.explain("cost")
+    assert set(re.findall(r"sizeInBytes=\S+ (\w+)", capsys.readouterr().out)) == {"KiB"}

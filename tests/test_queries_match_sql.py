@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns what DuckDB returns for it, on ordinary and on awkward tables."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from skyledger.queries.catalog import named_queries
@@ -8,9 +10,23 @@ from tests.comparison import assert_matches_sql, connect
 STATED = {name: query for name, query in named_queries().items() if query.sql}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, small_dir) -> dict[tuple[str, str], Future]:
+    """Runs the selected comparisons side by side, as a query on tables this small mostly waits."""
+    folders = {"awkward": awkward_dir, "ordinary": small_dir}
+
+    def compare(tables: str, name: str) -> None:
+        assert_matches_sql(STATED[name].run(spark.newSession(), folders[tables]), STATED[name].sql, folders[tables])
+
+    cases = [item.callspec.params for item in request.session.items if item.function is test_query_matches_its_sql]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {(case["tables"], case["name"]): pool.submit(compare, **case) for case in cases}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(STATED[name].run(spark, data_dir), STATED[name].sql, data_dir)
+@pytest.mark.parametrize("tables", ["awkward", "ordinary"])
+def test_query_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
 def test_the_awkward_tables_give_every_query_something_to_find(awkward_dir):
