@@ -87,4 +87,5 @@ def aggregate_over_intervals(intervals: DataFrame, points: DataFrame, merges: Me
     )
     so_far = Window.partitionBy(*place[:-1]).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     answers = stops.withColumns({name: merge(name).over(so_far) for name, merge in merges.items()}).filter("asked")
-    return pieces.join(answers, place).groupBy(*intervals.drop("first", "last").columns).agg(*merged)
+    # Spark's size estimates overlook that an interval was cut up, so it might otherwise broadcast the pieces.
+    return pieces.hint("merge").join(answers, place).groupBy(*intervals.drop("first", "last").columns).agg(*merged)

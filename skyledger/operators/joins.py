@@ -4,14 +4,16 @@ Spark broadcasts on its own only when it can tell a side's size in advance, and
 partitioning the next aggregate reuses. The functions here measure instead, so they run a small job when called.
 """
 
-from pyspark.sql import Column, DataFrame
+import re
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 from skyledger.sources.scratch import materialize
 
-BROADCAST_BYTES = 64 * 1024**2
-
 # How many of the busiest keys bypass the shuffle, and the share of the rows that is looked at to find them.
 BUSY_KEYS = 10_000
 BUSY_KEY_SAMPLE = 0.001
@@ -19,6 +21,13 @@ BUSY_KEY_SAMPLE = 0.001
 _FIELD_BYTES = 8
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The session's own limit in bytes, from a setting such as ``10MB``; negative if broadcasting is switched off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def _bytes_of(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
         return sum((_bytes_of(value[field.name], field.dataType) for field in data_type), F.lit(2 * _FIELD_BYTES))
@@ -28,9 +37,9 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table without arrays or maps, as measured now, is small enough to hand to every executor."""
+    """Whether a table without arrays or maps, as measured now, is within the session's limit for a broadcast."""
     row_bytes = _bytes_of(F.struct(*table.columns), table.schema)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -38,38 +47,35 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def _busiest_keys(rows: DataFrame, key: str) -> DataFrame:
+def _busiest_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     counts = rows.select(key).dropna().sample(BUSY_KEY_SAMPLE, seed=1).groupBy(key).count()
-    return counts.filter(F.col("count") > 1).orderBy(F.desc("count"), key).limit(BUSY_KEYS).select(key)
+    return counts.filter(F.col("count") > 1).orderBy(F.desc("count"), *key).limit(BUSY_KEYS).select(key)
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left-join ``rows`` to ``table``, which holds each ``key`` once, without sending a busy key to a single task.
+def look_up(rows: DataFrame, table: DataFrame, *key_columns: str) -> DataFrame:
+    """Left-join ``rows`` to ``table``, which holds each key once, without sending a busy key to a single task.
 
     A small table is broadcast. Of a large one, only the entries of the busiest keys are: their rows, and those
     without a key, stay where they are, and the rest is joined through a shuffle. Which keys count as busy decides
     the route that a row takes, never the result. Both frames are read more than once.
     """
+    key = list(key_columns)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
     busy = F.broadcast(materialize(_busiest_keys(rows, key).join(table, key, "left")))
-    in_place = (
-        rows.join(busy.withColumn("is_busy", F.lit(True)), key, "left")
-        .filter(F.col("is_busy") | F.col(key).isNull())
-        .drop("is_busy")
-    )
+    stays = reduce(or_, [F.col(column).isNull() for column in key], F.col("is_busy"))
+    in_place = rows.join(busy.withColumn("is_busy", F.lit(True)), key, "left").filter(stays).drop("is_busy")
     shuffled = rows.dropna(subset=key).join(busy.select(key), key, "left_anti").join(table, key, "left")
     return in_place.unionByName(shuffled)
 
 
 def _by_membership(rows: DataFrame, keys: DataFrame, wanted: bool) -> DataFrame:
-    (key,) = keys.columns
-    marked = look_up(rows, keys.withColumn("is_listed", F.lit(True)), key)
+    marked = look_up(rows, keys.withColumn("is_listed", F.lit(True)), *keys.columns)
     return marked.filter(F.col("is_listed").isNotNull() == wanted).select(*rows.columns)
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key is among the distinct values of the one column of ``keys``."""
+    """The rows whose values in the columns of ``keys`` are among its rows, which must be distinct."""
     return _by_membership(rows, keys, True)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.exact import ceil_divide
-from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.joins import with_keys
 from skyledger.sources.scratch import materialize
 
 BIN_BITS = 12
@@ -50,10 +50,10 @@ def exact_percentiles(
     wanted = materialize(_wanted_positions(bins, keys, sorted(set(percents.values()))))
     within_bin = Window.partitionBy(*keys, "percent").orderBy(value)
     return (
-        _binned(rows, value)
-        .join(broadcast_if_small(wanted), [*keys, "bin"])
-        .groupBy(*keys, "percent", "position", value)
+        with_keys(_binned(rows, value), wanted.select(*keys, "bin").distinct())
+        .groupBy(*keys, "bin", value)
         .count()
+        .join(wanted, [*keys, "bin"])
         .withColumn("reached", F.sum("count").over(within_bin))
         .filter(F.col("reached") >= F.col("position"))
         .groupBy(*keys)

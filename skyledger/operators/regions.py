@@ -9,6 +9,7 @@ from skyledger.functions.clock import day_type, month_start
 from skyledger.functions.exact import READING, STATISTIC, decimal_literal, mean_of, sum_hundredths
 from skyledger.functions.labels import is_freezing, is_hot
 from skyledger.operators.days import DAY_KEY
+from skyledger.operators.joins import look_up
 from skyledger.settings import DEFAULT_LIMITS, PlausibleDay
 from skyledger.sources.scratch import materialize
 
@@ -56,7 +57,7 @@ def regionally_implausible_days(
     days: DataFrame, stations: DataFrame, regions: DataFrame, defaults: PlausibleDay = DEFAULT_LIMITS
 ) -> DataFrame:
     """The days that break their region's limits, or the ``defaults`` where no region sets one."""
-    limits = stations.select("station_id", "region_id").join(inherited_limits(regions), "region_id")
+    limits = look_up(stations.select("station_id", "region_id"), materialize(inherited_limits(regions)), "region_id")
     applied = [F.coalesce(name, decimal_literal(v)).cast(READING).alias(name) for name, v in asdict(defaults).items()]
     spread = (F.col("max_temperature") - F.col("min_temperature")).cast(STATISTIC)
     violation = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.exact import decimal_literal, from_fahrenheit, nearest_divide, sum_hundredths
 from skyledger.operators.days import calendar_frame, calendar_median
-from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.joins import with_keys
 from skyledger.settings import DEFAULT_BOUNDS, TemperatureBounds
 from skyledger.sources.scratch import materialize
 
@@ -51,11 +51,9 @@ def fahrenheit_days(observations: DataFrame, bounds: TemperatureBounds = DEFAULT
 
 def repair_fahrenheit(observations: DataFrame, bounds: TemperatureBounds = DEFAULT_BOUNDS) -> DataFrame:
     """The source rows of the :func:`fahrenheit_days` in Celsius, each with its ``reported_temperature``."""
-    days = broadcast_if_small(materialize(fahrenheit_days(observations, bounds)))
     reported = F.col("temperature")
     return (
-        _convertible(observations, bounds)
-        .join(days, days.columns, "left_semi")
+        with_keys(_convertible(observations, bounds), materialize(fahrenheit_days(observations, bounds)))
         .withColumns({"temperature": from_fahrenheit(reported), "reported_temperature": reported})
         .select(*observations.columns, "reported_temperature")
     )

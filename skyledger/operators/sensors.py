@@ -4,7 +4,7 @@ One station can hold a large share of all readings, so no window here spans a st
 into days or reduced to hours, and only what the calendar bounds is ever ordered per station.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, HOUR, MINUTE, SECOND, duration, from_micros, hour_number, micros
@@ -72,8 +72,11 @@ def find_spikes(readings: DataFrame, jump: float = 8, within_hours: int = 2) ->
 
 
 def _join_stretches(stretches: DataFrame, within: list[str], may_continue: Column, max_step: int) -> DataFrame:
-    """Fuse each stretch with the one before it, if it may continue it, follows soon enough and has the same value."""
-    in_order: WindowSpec = Window.partitionBy(*within).orderBy("first")
+    """Fuse each stretch with the one before it, if it may continue it, follows soon enough and has the same value.
+
+    A single point between two other values can't become part of a run. Most points are such, and go no further.
+    """
+    in_order = Window.partitionBy(*within).orderBy("first")
     continues = (
         may_continue
         & (F.col("temperature") == F.lag("temperature").over(in_order))
@@ -83,10 +86,12 @@ def _join_stretches(stretches: DataFrame, within: list[str], may_continue: Colum
         stretches.withColumns(
             {
                 "starts_run": ~F.coalesce(continues, F.lit(False)),
-                "opens": F.lag("first").over(in_order).isNull(),
-                "closes": F.lead("first").over(in_order).isNull(),
+                "opens": F.lag("temperature").over(in_order).isNull(),
+                "closes": F.lead("temperature").over(in_order).isNull(),
+                "is_repeated": F.lead("temperature").over(in_order) == F.col("temperature"),
             }
         )
+        .filter("points > 1 OR is_repeated OR NOT starts_run OR opens OR closes")
         .withColumn("run", F.count_if("starts_run").over(in_order))
         .groupBy(*within, "run", "temperature")
         .agg(
@@ -105,6 +110,8 @@ def find_stuck_runs(readings: DataFrame, min_points: int = 6, min_hours: int = 5
     Runs are found within each day. Only a day's first and last run can go on across midnight, so just those, and the
     few that are long enough already, are passed on to be joined per station.
     """
+    if min_points < 2:
+        raise ValueError("it takes at least two points to repeat a value")
     max_step = max_step_hours * HOUR
     is_long = (F.col("points") >= min_points) & (F.col("last") - F.col("first") >= min_hours * HOUR)
     points = _series(readings).withColumns(

@@ -1,4 +1,4 @@
-"""Keeping the per-station daily mart current without reading old observations again."""
+"""Keeping the per-station daily mart current without aggregating old observations again."""
 
 from datetime import datetime
 

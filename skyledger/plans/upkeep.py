@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.bits import SET_CAPACITY, bit_set
 from skyledger.operators.checks import DataCheckFailed
 from skyledger.operators.corrections import apply_changes, unapplied_changes, winning_changes
-from skyledger.operators.joins import with_keys
+from skyledger.operators.joins import with_keys, without_keys
 from skyledger.settings import RETENTION_DAYS
 from skyledger.sources.published import DatePartitions, PublishedTable
 from skyledger.sources.scratch import materialize
@@ -28,12 +28,18 @@ class ObservationStore:
     def merge(self, changes: DataFrame) -> None:
         """Apply a change log to the live tier in one step, and set aside the entries that aren't upserts or deletes.
 
-        Only the months that hold a changed id are rewritten. Applying a log twice equals applying it once.
+        Changed ids then leave the archive too; their new rows return there with the next :meth:`retire`. Only the
+        months that hold a changed id are rewritten. Applying a log twice equals applying it once.
         """
+        self._withdraw_unconfirmed_copy()
         self.set_aside.upsert(unapplied_changes(changes), ["change_id"])
         winners = materialize(winning_changes(changes))
-        touched = self.live.partitions_of(with_keys(self.live.read(), winners.select("id")))
+        ids = winners.select("id")
+        touched = self.live.partitions_of(with_keys(self.live.read(), ids))
         self.live.replace_partitions(touched, apply_changes(self.live.read(touched), winners))
+        if self.archive.version:
+            touched = self.archive.partitions_of(with_keys(self.archive.read(), ids))
+            self.archive.replace_partitions(touched, without_keys(self.archive.read(touched), ids))
 
     def retire(self, run_date: date, retention_days: int = RETENTION_DAYS) -> None:
         """Move the rows collected more than ``retention_days`` before the run to the archive.

@@ -1,4 +1,5 @@
 import os
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -48,3 +49,10 @@ def data_dir(request) -> str:
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def limit_broadcasts(spark) -> Iterator[Callable[[str], None]]:
+    """Sets the size up to which tables are broadcast, for one test."""
+    yield lambda limit: spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -8,9 +8,9 @@ from tests.tables import assert_same_rows
 
 
 @pytest.fixture(params=["broadcast", "too large to broadcast"])
-def route(request, monkeypatch):
+def route(request, limit_broadcasts, monkeypatch):
     if request.param != "broadcast":
-        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+        limit_broadcasts("-1")
         monkeypatch.setattr(joins, "BUSY_KEY_SAMPLE", 0.05)
 
 
@@ -36,7 +36,12 @@ def test_every_row_is_either_with_or_without_the_keys(route, rows, table):
     assert_same_rows(joins.without_keys(rows, keys), rows.join(keys, "key", "left_anti"))
 
 
-def test_long_texts_count_toward_the_broadcast_limit(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+def test_a_key_may_have_several_columns(route, rows, table):
+    rows, keys = rows.withColumn("odd", F.col("id") % 2), table.select("key", F.lit(1).cast("long").alias("odd"))
+    assert_same_rows(joins.without_keys(rows, keys), rows.join(keys, keys.columns, "left_anti").select(rows.columns))
+
+
+def test_long_texts_count_toward_the_broadcast_limit(spark, limit_broadcasts):
+    limit_broadcasts("1KB")
     assert joins.fits_broadcast(spark.range(10).withColumn("text", F.lit("short")))
     assert not joins.fits_broadcast(spark.range(10).withColumn("text", F.lit("long" * 50)))

@@ -14,7 +14,7 @@ QUERIES = named_queries()
 
 
 @pytest.fixture
-def plan_of(spark, capsys):
+def plan_of(limit_broadcasts, capsys):
     """Explains a frame as it would run if no table were small enough to broadcast."""
 
     def explain(rows) -> str:
@@ -22,9 +22,8 @@ def plan_of(spark, capsys):
         rows.explain("formatted")
         return capsys.readouterr().out
 
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield explain
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    limit_broadcasts("-1")
+    return explain
 
 
 def count_nodes(plan: str, name: str) -> int:

@@ -1,12 +1,11 @@
 import random
 from collections import defaultdict
 from datetime import date
-from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators import joins, spatial
+from skyledger.operators import spatial
 from skyledger.operators.components import connected_components
 from skyledger.operators.nearest import nearest_neighbours
 from skyledger.operators.neighbour_medians import compare_with_neighbours
@@ -68,15 +67,15 @@ def test_nearest_stations_in_a_city(spark, city_dir):
     assert_matches_sql(queries.nearest_stations(spark, city_dir), queries.NEAREST_STATIONS_SQL, city_dir)
 
 
-def test_nearest_stations_are_the_same_when_crowded_cubes_are_split_and_too_many_to_broadcast(spark, tmp_path):
+def test_a_closed_town_finds_its_nearest_stations_in_a_crowded_one(spark, tmp_path, limit_broadcasts):
     dice = random.Random(3)
     places = [(dice.gauss(north, 0.05), dice.gauss(8, 0.05)) for north in (50, 53) for _ in range(150)]
     abandoned = {"closed_on": "2020-01-01"}
     rows = [{**row, **(abandoned if row["latitude"] > 52 else {})} for row in register([*places, (-20.0, 100.0)])]
     source = write_tables(tmp_path, stations=rows)
     stations = read_stations(spark, source)
-    with mock.patch.object(joins, "BROADCAST_BYTES", 0):
-        found = nearest_neighbours(stations, stations.filter("closed_on IS NULL"), 3, crowd_size=8)
+    limit_broadcasts("-1")
+    found = nearest_neighbours(stations, stations.filter("closed_on IS NULL"), 3, crowd_size=8)
     assert_matches_sql(found, queries.NEAREST_STATIONS_SQL, source)
 
 

@@ -72,6 +72,17 @@ def test_a_broken_move_doubles_nothing_even_if_the_live_tier_changed_since(spark
     assert store.live.read().count() == 4
 
 
+def test_changes_reach_rows_that_are_already_archived(spark, store):
+    store.retire(RUN_DATE)
+    changes = frame(spark, [change(7, 1, "upsert", "2023-12-01"), change(8, 2, "delete")], "observation_changes")
+    with crash_before_publishing("archived_observations"), pytest.raises(Crash):
+        store.merge(changes)
+    store.merge(changes)
+    store.retire(RUN_DATE)
+    assert values(store.archive.read(), "id", "temperature") == [(1, "7.000")]
+    assert values(store.live.read(), "id") == [None, 3, 4]
+
+
 def test_rows_stay_live_if_the_archive_comes_up_short(store):
     append = store.archive.append
     with mock.patch.object(store.archive, "append", lambda rows, **labels: append(rows.limit(1), **labels)):
