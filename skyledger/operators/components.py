@@ -1,26 +1,47 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node joins whichever of itself and its neighbours has the lowest hash, and the graph shrinks to the
-groups so formed. The expected number of steps is logarithmic even for a long chain, the edges never multiply, and no
-component is ever gathered in one place.
+In each step every node joins whichever of itself and its neighbours ranks lowest, and the graph shrinks to the groups
+so formed. A ranking is kept for a few steps, which finishes stars and other shallow graphs, and is then drawn anew,
+which makes the expected number of steps logarithmic even for a long chain. The edges never multiply, a hub's edges are
+salted over many tasks, and no component is ever gathered in one place.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import look_up
 from skyledger.sources.scratch import materialize
 
+STEPS_PER_RANKING = 4
+HUB_SALTS = 1024
+
+
+def _salt(other_end: str) -> Column:
+    return F.pmod(F.hash(other_end), F.lit(HUB_SALTS))
+
 
 def _choose_groups(edges: DataFrame, step: int) -> DataFrame:
-    ends = [F.struct(F.col(one).alias("node"), F.col(other).alias("choice")) for one in "ab" for other in "ab"]
-    choices = edges.select(F.inline(F.array(*ends)))
-    return choices.groupBy("node").agg(F.min_by("choice", F.xxhash64(F.lit(step), "choice")).alias("component"))
+    ranking = step // STEPS_PER_RANKING
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(ranking), node) if ranking else F.col(node)
+
+    ends = [F.struct(F.col(one).alias("node"), F.col(other).alias("other")) for one, other in ("ab", "ba")]
+    return (
+        edges.select(F.inline(F.array(*ends)))
+        .groupBy("node")
+        .agg(F.min_by("other", rank("other")).alias("best"), F.collect_set(_salt("other")).alias("salts"))
+        .withColumn("component", F.when(rank("best") < rank("node"), F.col("best")).otherwise(F.col("node")))
+        .drop("best")
+    )
 
 
 def _contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    salted = groups.select("node", F.explode("salts"), "component")
     return (
-        edges.join(groups.toDF("a", "group_a"), "a")
-        .join(groups.toDF("b", "group_b"), "b")
+        edges.withColumns({"salt_a": _salt("b"), "salt_b": _salt("a")})
+        .join(salted.toDF("a", "salt_a", "group_a"), ["a", "salt_a"])
+        .join(salted.toDF("b", "salt_b", "group_b"), ["b", "salt_b"])
         .filter(F.col("group_a") != F.col("group_b"))
         .select(F.least("group_a", "group_b").alias("a"), F.greatest("group_a", "group_b").alias("b"))
         .distinct()
@@ -31,13 +52,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node`` of the undirected ``edges`` (two columns of ids), the node that names its ``component``."""
     edges = materialize(edges.toDF("a", "b"))
     steps = []
-    while not steps or not edges.isEmpty():
-        steps.append(materialize(_choose_groups(edges, len(steps))))
-        edges = materialize(_contract(edges, steps[-1]))
+    while not edges.isEmpty():
+        groups = materialize(_choose_groups(edges, len(steps)))
+        steps.append(groups.select("node", "component"))
+        edges = materialize(_contract(edges, groups))
 
-    labels = steps.pop()
+    labels = steps.pop() if steps else edges.toDF("node", "component")
     for groups in reversed(steps):
-        labels = groups.join(labels.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        renamed = look_up(groups, labels.toDF("component", "final"), "component")
+        labels = materialize(renamed.select("node", F.coalesce("final", "component").alias("component")))
     return labels

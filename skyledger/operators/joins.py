@@ -10,7 +10,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from skyledger.sources.scratch import materialize
 
@@ -31,13 +31,17 @@ def _broadcast_limit(spark: SparkSession) -> int:
 def _bytes_of(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
         return sum((_bytes_of(value[field.name], field.dataType) for field in data_type), F.lit(2 * _FIELD_BYTES))
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, ArrayType):
+        header = F.lit(2 * _FIELD_BYTES).cast("bigint")
+        total = F.aggregate(value, header, lambda so_far, element: so_far + _bytes_of(element, data_type.elementType))
+        return F.coalesce(total, header)
+    if isinstance(data_type, StringType | BinaryType):
         return F.coalesce(F.octet_length(value), F.lit(0)) + _FIELD_BYTES
     return F.lit(_FIELD_BYTES)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table without arrays or maps, as measured now, is within the session's limit for a broadcast."""
+    """Whether a table without maps, as measured now, is within the session's limit for a broadcast."""
     row_bytes = _bytes_of(F.struct(*table.columns), table.schema)
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(table.sparkSession)
 

@@ -10,7 +10,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="skyledger-"))
     return context.getCheckpointDir()
@@ -25,10 +25,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, and cut their lineage by writing them to a table in the shared folder.
 
     ``checkpoint()`` would keep the optimizer's guess at their size. Such guesses multiply at every join, and after a
-    dozen steps of a loop they have millions of digits and stall the planning. A written table has a real size, and
-    it is stored plain so that Spark doesn't take a large table that compresses well for one it can broadcast.
+    dozen steps of a loop they have millions of digits and stall the planning. A written table has a real size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.option("parquet.enable.dictionary", False).parquet(folder, compression="none")
+    rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
