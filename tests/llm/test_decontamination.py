@@ -9,8 +9,17 @@ from pyspark.sql import functions as F
 from skyledger.llm.decontamination import drop_contaminated, measure_contamination
 from skyledger.llm.postings import PositionalIndex
 from skyledger.llm.queries import benchmark_contamination
-from tests.llm.corpus import ODD_TEXTS, VERY_LONG, bag, documents, frame, lower_ascii, prose, stored
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    VERY_LONG,
+    bag,
+    documents,
+    frame,
+    lower_ascii,
+    prose,
+    stored,
+    with_clashing_columns,
+)
 
 BENCHMARK = "item_id bigint, text string"
 PASSAGE = " ".join(f"q{number}" for number in range(20))
@@ -40,7 +49,7 @@ def plain_contamination(texts, items):
 def plain_matches(words, phrases, slop, exact):
     """The matches of any of the phrases, joined where they overlap."""
     spans = []
-    for start, phrase in ((start, phrase) for start, word in enumerate(words) for phrase in phrases if word == phrase[0]):
+    for start, phrase in ((at, phrase) for at, word in enumerate(words) for phrase in phrases if word == phrase[0]):
         following = iter(enumerate(words[start : start + len(phrase) + slop], start + 1))
         end = [next((after for after, word in following if word == term), None) for term in phrase][-1]
         if end and (end - start == len(phrase)) == exact:
@@ -68,7 +77,8 @@ def test_phrase_and_proximity_matches_equal_brute_force_across_segments_and_bloc
     phrases = [(pick.randrange(12), pick.choices("abcdef", k=pick.randint(1, 5))) for _ in range(40)]
     index = PositionalIndex.build(documents(spark, [" ".join(words) for words in texts]), segment_bytes=200)
     assert index.postings.agg(F.max(F.size("gaps"))).first()[0] <= 100
-    found = index.search(frame(spark, [*phrases, (1, []), (2, None)], "query_id int, terms array<string>"), slop, block_bytes)
+    asked = frame(spark, [*phrases, (1, []), (2, None)], "query_id int, terms array<string>")
+    found = index.search(asked, slop, block_bytes)
     assert bag(found, "doc_id", "query_id", "exact", "start", "end") == Counter(
         (doc_id, query, exact, *span)
         for doc_id, words in enumerate(texts)
@@ -81,8 +91,10 @@ def test_phrase_and_proximity_matches_equal_brute_force_across_segments_and_bloc
 @pytest.mark.parametrize("limit", ["10MB", "-1"])
 def test_odd_documents_and_items(spark, limit_broadcasts, limit):
     limit_broadcasts(limit)
-    items = [(10, PASSAGE), (10, PASSAGE), (9, PASSAGE[3:]), (3, "École 東京"), (None, "x"), (4, None), (5, "!"), (6, "z " * 60)]
-    texts = [*ODD_TEXTS, f"{VERY_LONG} {PASSAGE}", PASSAGE.upper().replace(" ", ",\n"), PASSAGE[:37], "z " * 5000, "École_東京"]
+    items = [(10, PASSAGE), (10, PASSAGE), (9, PASSAGE[3:]), (3, "École 東京")]
+    items += [(None, "x"), (4, None), (5, "!"), (6, "z " * 60)]
+    texts = [*ODD_TEXTS, f"{VERY_LONG} {PASSAGE}", PASSAGE.upper().replace(" ", ",\n"), PASSAGE[:37]]
+    texts += ["z " * 5000, "École_東京"]
     found = measure_contamination(documents(spark, texts), with_clashing_columns(frame(spark, items, BENCHMARK)))
     rows = found.orderBy("doc_id").select("n_words", "n_hit", "item_ids").collect()
     assert [*map(tuple, rows)] == [*plain_contamination(texts, items)]
@@ -90,14 +102,16 @@ def test_odd_documents_and_items(spark, limit_broadcasts, limit):
 
 def test_a_twentieth_contaminates_and_only_the_contaminated_rows_go(spark):
     edited = PASSAGE.replace("q9 ", "q9 new ")
-    texts = [f"{PASSAGE} {prose(1, 380)}", f"{PASSAGE} {prose(1, 381)}", edited, PASSAGE, "ba", PASSAGE, "ba", "ba", None]
-    corpus, benchmark = documents(spark, texts, [0, 1, 2, None, None, 5, 5, 5, 6]), frame(spark, [(1, PASSAGE)], BENCHMARK)
+    texts = [f"{PASSAGE} {prose(1, 380)}", f"{PASSAGE} {prose(1, 381)}", edited]
+    texts += [PASSAGE, "ba", PASSAGE, "ba", "ba", None]
+    ids = [0, 1, 2, None, None, 5, 5, 5, 6]
+    corpus, benchmark = documents(spark, texts, ids), frame(spark, [(1, PASSAGE)], BENCHMARK)
     measured = bag(measure_contamination(corpus, benchmark), "doc_id", "n_hit", "n_near", "contaminated")
     assert measured.total() == len(texts)
     assert {(0, 20, 20, True), (1, 20, 20, False), (2, 0, 21, False)} < set(measured)
     kept = drop_contaminated(corpus, benchmark)
     assert kept.dtypes == corpus.dtypes
-    assert bag(kept, "doc_id", "text") == Counter([(1, texts[1]), (2, edited), (None, "ba"), (5, "ba"), (5, "ba"), (6, None)])
+    assert bag(kept, "doc_id", "text") == Counter((ids[at], texts[at]) for at in (1, 2, 4, 6, 7, 8))
 
 
 def test_empty_tables(spark):

@@ -54,7 +54,8 @@ def test_full_probes_count_every_link_once_across_lists_and_tiles(spark, limit_b
     limit_broadcasts(limit)
     random = np.random.default_rng(1)
     centres = unit(random.normal(size=(60, 20)))[np.repeat(np.arange(60), [200] + [4] * 59)]
-    vectors = turned(centres, random.uniform(0.985, 1, len(centres)), random) * random.uniform(0.1, 9, (len(centres), 1))
+    vectors = turned(centres, random.uniform(0.985, 1, len(centres)), random)
+    vectors *= random.uniform(0.1, 9, (len(centres), 1))
     vectors = np.vstack([vectors, vectors[[0] * 100 + [300] * 3]]).astype(np.float32)
     labels = (random.random(len(vectors)) < 0.2).astype(int)
     settings = IndexSettings(list_size=8, tile_size=40, probe_sigmas=math.inf)
@@ -74,9 +75,10 @@ def test_table_lookups_bound_the_true_distance_and_rule_out_most_vectors():
 
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
-    rows = [(number, vector, 1) for number, vector in enumerate(unusable)] + [(12, [1.0, 0.0], None), (13, [1.0, 0.0], None)]
+    rows = [(number, vector, 1) for number, vector in enumerate(unusable)]
+    rows += [(12, [1.0, 0.0], None), (13, [1.0, 0.0], None)]
     linked = [(20, [1.0, 0.0], 1), (20, [1.0, 0.0], 1), (21, [1e300, 1e298], 1), (None, [1e-310, 0.0], 1)]
-    longer = [(30, [1.0] + [0.0] * 5000, 1), (31, [1.0] + [0.0] * 4999 + [0.1], 1), (32, [1.0] + [0.0] * 4999 + [-1.0], 1)]
+    longer = [(vec_id, [1.0, *[0.0] * 4999, last], 1) for vec_id, last in ((30, 0.0), (31, 0.1), (32, -1.0))]
     embeddings = frame(spark, rows + linked + longer, EMBEDDINGS.replace("float", "double"))
     expected = [(number, 0, number, True) for number in (*range(14), 32)] + [(30, 1, 30, True), (31, 1, 30, False)]
     expected += [(vec_id, 3, 20, vec_id == 20) for vec_id, _, _ in linked]

@@ -75,8 +75,8 @@ def test_a_tag_that_pages_of_all_languages_carry_counts_for_little(spark, model)
 
 def test_odd_pages_and_empty_tables(spark, model):
     assert model.languages == ["de", "en", "fr"]
-    pages = [("no address", html) for html in [*ODD_TEXTS, "<" * 10**5, "<script " * 10**4, "1 " * 10**6 + SENTENCES["fr"]]]
-    found = identified(spark, model, pages)
+    markup = [*ODD_TEXTS, "<" * 10**5, "<script " * 10**4, "1 " * 10**6 + SENTENCES["fr"]]
+    found = identified(spark, model, [("no address", html) for html in markup])
     assert all(1 / 3 <= row["confidence"] <= 1 for row in found)
     assert found[-1]["language"] == "fr"
     assert identified(spark, model, [(None, None)])[0]["language"] == "de"

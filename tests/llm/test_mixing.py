@@ -58,7 +58,8 @@ def test_ceilings_are_reshared_repeatedly_among_odd_sources(spark, limit_broadca
     limit_broadcasts(limit)
     counts = {"": 3, "B": 30, "a": 1, "b": 400, "\uffff": 34, "🙂": 50, None: 20}
     sources = [source for source, count in counts.items() for _ in range(count)] + ["void", "void"]
-    corpus = documents(spark, [prose(seed, 1 + seed % 17) for seed in range(len(sources) - 2)] + [None, ""], sources=sources)
+    texts = [prose(seed, 1 + seed % 17) for seed in range(len(sources) - 2)] + [None, ""]
+    corpus = documents(spark, texts, sources=sources)
     assert_meets_targets(by_id(plan_mix(corpus.repartition(5), cyclic_weights(corpus, (1, 2, 3)))).values())
 
 

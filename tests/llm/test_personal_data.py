@@ -21,8 +21,8 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-PIECES = [*"a@.-+ ()01é🙂\u200b５о", "255", "256", "1.2", "b.com", "a@b.c", "+1 555", CARD, "4111 1111", "com", "one", " two"]
-PIECES += [" at ", " dot ", "[at]", " (dot) ", " . ", "plus "]
+PIECES = [*"a@.-+ ()01é🙂\u200b５о", "255", "256", "1.2", "b.com", "a@b.c", "+1 555", CARD, "4111 1111"]
+PIECES += ["com", "one", " two", " at ", " dot ", "[at]", " (dot) ", " . ", "plus "]
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=14).map("".join)
 
 
@@ -97,14 +97,15 @@ def test_a_disguised_identifier_is_mapped_to_exactly_its_source(kind, disguised)
 
 @pytest.mark.parametrize(
     "text",
-    ["Available at example.com", "At one point we met at the dot matrix printer", "one two three", "999 dot 1 dot 1 dot 1"],
+    ["Available at example.com", "At one point we met at the dot printer", "one two three", "999 dot 1 dot 1 dot 1"],
 )
 def test_everyday_text_is_left_alone(text):
     assert identifier_spans(text) == []
 
 
 def test_odd_and_hostile_texts_are_searched_whole(spark):
-    hostile = ["a" * 10**6 + "@", "1" * 10**6, "0" * 5000 + "1.2.3.4", "+1" + " " * 10**6, "a at " * 10**5 + "@", "one " * 10**5]
+    hostile = ["a" * 10**6 + "@", "1" * 10**6, "0" * 5000 + "1.2.3.4", "+1" + " " * 10**6]
+    hostile += ["a at " * 10**5 + "@", "one " * 10**5]
     texts = [*ODD_TEXTS, *hostile, f"{VERY_LONG} jo [at] example.com"]
     found = find_personal_data(documents(spark, texts, [None] * len(texts))).collect()
     assert len(found) == len(texts)

@@ -31,7 +31,8 @@ def test_held_out_documents_are_told_apart_without_their_labels(spark, medium_di
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, row in scores.items())
     held_out = [row for row in labels if scores[row["doc_id"]]["held_out"]]
     for label in (0, 1):
-        assert np.mean([scores[row["doc_id"]]["predicted"] == label for row in held_out if row["quality"] == label]) > 0.9
+        predicted = [scores[row["doc_id"]]["predicted"] for row in held_out if row["quality"] == label]
+        assert np.mean(np.equal(predicted, label)) > 0.9
 
     for row in held_out:
         row["quality"] = 1 - row["quality"]

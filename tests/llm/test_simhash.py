@@ -51,7 +51,8 @@ def test_the_walk_finds_each_close_pair_once(budget):
 @pytest.mark.parametrize(("budget", "capacity"), [(0, 1000), (3, 1000), (4, 1000), (4, 100)])
 def test_links_connect_what_brute_force_does_also_through_crowded_nodes(spark, budget, capacity):
     crowd = families(2, 60, 10, 3, among=24) << np.uint64(40) >> np.uint64(12) | np.uint64(0xABC << 52)
-    prints = np.unique(np.concatenate([families(1, 30, 20, 3), crowd ^ (crowd >> np.uint64(24) & np.uint64(0x5555555))]))
+    crowd ^= crowd >> np.uint64(24) & np.uint64(0x5555555)
+    prints = np.unique(np.concatenate([families(1, 30, 20, 3), crowd]))
     links = spanning_links(spark.createDataFrame(pa.table({"fingerprint": prints.view(np.int64)})), budget, capacity)
     number = {value: at for at, value in enumerate(prints.view(np.int64).tolist())}
     found = smallest_reachable(number.values(), [(number[a], number[b]) for a, b in links.collect()])

@@ -16,7 +16,8 @@ from skyledger.llm.queries import TOKENIZER_FILE, token_counts
 from skyledger.llm.tokens import count_tokens, load_counter
 from tests.llm.corpus import ODD_TEXTS, bag, documents, plan_of, stored
 
-PIECES = [*"ab ZΣİ1.'\n\t\r\x00\x1c\x85\u00a0\u0301\u1680\u2003\u3000▁é東🙂", " ", " ", "'s", "the", "<|endoftext|>", "</s>"]
+PIECES = [*"ab ZΣİ1.'\n\t\r\x00\x1c\x85\u00a0\u0301\u1680\u2003\u3000▁é東🙂", " ", " "]
+PIECES += ["'s", "the", "<|endoftext|>", "</s>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=20).map("".join) | st.text(), min_size=1, max_size=5)
 
 
@@ -64,11 +65,11 @@ def test_a_tokenizer_whose_tokens_cross_spaces_gets_whole_texts():
 
 def test_odd_and_repeated_rows_in_small_batches(spark):
     texts, file = [*ODD_TEXTS, "ba de", "ba de"], str(tokenizer_file(TOKENIZER_FILE))
-    ids = [*range(len(ODD_TEXTS)), None, None]
+    ids, count = [*range(len(ODD_TEXTS)), None, None], whole_text_counter(TOKENIZER_FILE)
     assert bag(count_tokens(documents(spark, texts, ids).coalesce(1), file, batch_bytes=16), "*") == Counter(
-        (doc_id, len((text or "").encode()), whole_text_counter(TOKENIZER_FILE)(text)) for doc_id, text in zip(ids, texts)
+        (doc_id, len((text or "").encode()), count(text)) for doc_id, text in zip(ids, texts)
     )
     # Deliberately corrupted UTF-8, made up for the test.
     broken = documents(spark, [""]).withColumn("text", F.lit(b"a\xffb").cast("string"))
-    assert count_tokens(broken, file).first().n_tokens == whole_text_counter(TOKENIZER_FILE)("a\ufffdb")
+    assert count_tokens(broken, file).first().n_tokens == count("a\ufffdb")
     assert count_tokens(documents(spark, []), file).collect() == []

@@ -42,7 +42,8 @@ def test_the_query_scores_every_document(spark, small_dir):
 
 def test_each_category_is_told_from_the_others(spark, chain):
     assert list(chain.links) == ["threat", "insult", "belittling", "dehumanising", "toxic"]
-    rows = score_toxicity(documents(spark, [f"{prose(500, 60)} {abuse.title()}!" for abuse in ABUSE[1:]]), chain).collect()
+    texts = [f"{prose(500, 60)} {abuse.title()}!" for abuse in ABUSE[1:]]
+    rows = score_toxicity(documents(spark, texts), chain).collect()
     assert [(row.toxic, row.p_insult > 0.5, row.p_threat > 0.5) for row in rows] == [
         (False, False, False),
         (True, True, False),

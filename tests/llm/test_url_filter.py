@@ -34,7 +34,8 @@ def test_the_query_equals_brute_force(spark, medium_dir):
 
 def test_odd_and_repeated_urls(spark):
     urls = [None, "", "example.org/es/", "://", "http://org", "http://org/", "http://xorg/", "http://a.org?q=/es/"]
-    urls += ["HTTP://WWW.Example.ORG/en/12#/x", "http://example.org/EN/1", "http://myexample.org/es/", "http://É.com/de/\n"]
+    urls += ["HTTP://WWW.Example.ORG/en/12#/x", "http://example.org/EN/1", "http://myexample.org/es/"]
+    urls += ["http://É.com/de/\n"]
     urls += ["http://a.com:81/de/", "x?u=a://b.com/fr/://c", "http://" + "a." * 5000 + "com/de/" + "p" * 10**5] * 2
     rows = [(None, url, None) for url in urls]
     judged = judge_urls(with_clashing_columns(frame(spark, rows, PAGES)), url_rules(spark))
@@ -65,8 +66,8 @@ def test_blocks_spread_to_all_aliases_but_the_explicitly_allowed(spark, limit_br
     ]
     pages = [*blocked, *allowed, (BAD, canonical("http://pointed-at.test/?a=1&amp;b=2"))]
     hops = [(f"http://hop.test/{hop}", str(hop + 1)) for hop in range(12)] + [("http://hop.test/12", BAD), (None, None)]
-    rules = [("BAD.test", None, "block"), ("bad.test", "/open", "allow"), ("good.test", "/", "allow"), (None, "/", "block")]
-    rules += [("tie.test", "/", "block"), ("tie.test", "/", "allow"), ("test", "/", None)]
+    rules = [("BAD.test", None, "block"), ("bad.test", "/open", "allow"), ("good.test", "/", "allow")]
+    rules += [(None, "/", "block"), ("tie.test", "/", "block"), ("tie.test", "/", "allow"), ("test", "/", None)]
     judged = judge_urls(
         frame(spark, [(number, *page) for number, page in enumerate(pages)], PAGES),
         frame(spark, rules, RULES),
@@ -77,7 +78,8 @@ def test_blocks_spread_to_all_aliases_but_the_explicitly_allowed(spark, limit_br
 
 
 def test_references_resolve_as_in_the_standard_library(spark):
-    references = ["g", "./g", "g/", "/g", "//h/g", "?y", "g?y/../x", "#s", "", ".", "..", "../g", "../../../g", "https://o/p"]
+    references = ["g", "./g", "g/", "/g", "//h/g", "?y", "g?y/../x", "#s", ""]
+    references += [".", "..", "../g", "../../../g", "https://o/p"]
     pairs = [(base, reference) for base in ("http://a/b/c/d?q", "http://a", "https://a/b/") for reference in references]
     resolved = frame(spark, pairs, "base string, reference string").select(resolve(F.col("base"), F.col("reference")))
     assert [row[0] for row in resolved.collect()] == [urljoin(*pair) for pair in pairs]

@@ -30,7 +30,7 @@ def test_words_are_those_of_the_patterns(texts):
 def test_ngrams_stay_within_their_word_and_pairs_within_their_text(texts):
     words, listed = split_words(pa.array(texts, pa.string()), AS_WRITTEN), words_by_text(texts, AS_WRITTEN)
     for size, features in zip((3, 5), words.character_ngrams((3, 5))):
-        grams = [[f" {word} "[at : at + size] for word in text for at in range(len(word) + 3 - size)] for text in listed]
+        grams = [[f" {word} "[i : i + size] for word in text for i in range(len(word) + 3 - size)] for text in listed]
         assert features.counts.tolist() == [len(found) for found in grams]
         named = set(zip(sum(grams, []), features.hashes, strict=True))
         assert len(named) == len(set(sum(grams, []))) == len(set(features.hashes))
