@@ -1,59 +1,66 @@
 """Recovering collections that the provider sent in Fahrenheit.
 
 Staging drops the warmer readings of such a day and takes the colder ones for a heat wave. The day is recognised by its
-mean, which lies far from those of the days around it until it is converted.
+median, which a stray reading can't move, and which lies far from those of the weeks around it until it is converted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.exact import decimal_literal, from_fahrenheit, nearest_divide, sum_hundredths
+from skyledger.functions.exact import decimal_literal, from_fahrenheit, hundredths
 from skyledger.operators.days import calendar_frame, calendar_median
-from skyledger.operators.joins import with_keys
-from skyledger.settings import DEFAULT_BOUNDS, TemperatureBounds
+from skyledger.operators.joins import look_up
+from skyledger.settings import DEFAULT_BOUNDS, ERROR_CODES, TemperatureBounds
 from skyledger.sources.scratch import materialize
 
-# A day is held against the median of the days this near to it, if there are enough of them, itself included.
-CONTEXT_DAYS = 3
+# A day is held against the median of the days this near to it, if there are enough of them, itself included. A run of
+# Fahrenheit days is found as long as it is the smaller part of those.
+CONTEXT_DAYS = 10
 MIN_DAYS = 3
 
 # How many degrees off a day must be, and how many times closer the conversion must bring it.
-MIN_DEPARTURE = 10
+MIN_DEPARTURE = 12
 MIN_IMPROVEMENT = 3
 
+# A reading this many degrees Fahrenheit from its day's median is no part of that day's weather.
+MAX_FROM_MEDIAN = 27
+
 
 def _convertible(observations: DataFrame, bounds: TemperatureBounds) -> DataFrame:
-    """The dated rows that would be within bounds as Fahrenheit, which leaves out most error codes."""
+    """The dated rows that would be within bounds as Fahrenheit and hold no error code."""
     low, high = (decimal_literal(round(bound * 1.8 + 32, 3)) for bound in (bounds.min_temp, bounds.max_temp))
-    return observations.filter(F.col("fetch_date").isNotNull() & F.col("temperature").between(low, high))
+    is_code = F.col("temperature").isin(*map(decimal_literal, ERROR_CODES))
+    return observations.filter(F.col("fetch_date").isNotNull() & F.col("temperature").between(low, high) & ~is_code)
 
 
 def fahrenheit_days(observations: DataFrame, bounds: TemperatureBounds = DEFAULT_BOUNDS) -> DataFrame:
-    """The ``station_id`` and ``fetch_date`` of each collection that only makes sense as Fahrenheit."""
-    mean, level = F.col("mean"), F.col("level")
+    """``station_id``, ``fetch_date`` and ``median`` in hundredths of each collection that only makes sense as °F."""
+    median, level = F.col("median"), F.col("level")
     days = (
         _convertible(observations, bounds)
         .groupBy("station_id", F.col("fetch_date").alias("data_date"))
-        .agg(nearest_divide(sum_hundredths(F.col("temperature")), F.count("*")).alias("mean"))
+        # The median counts distinct values, and the bounds allow only so many hundredths however busy a station is.
+        .agg(F.median(hundredths(F.col("temperature"))).alias("median"))
         .withColumns(
             {
-                "level": calendar_median(mean, -CONTEXT_DAYS, CONTEXT_DAYS),
+                "level": calendar_median(median, -CONTEXT_DAYS, CONTEXT_DAYS),
                 "days": F.count("*").over(calendar_frame(-CONTEXT_DAYS, CONTEXT_DAYS)),
             }
         )
     )
     # Both departures are in ninths of a hundredth, so that no division can tip a comparison.
-    as_sent, converted = 9 * F.abs(mean - level), F.abs(5 * (mean - 3200) - 9 * level)
+    as_sent, converted = 9 * F.abs(median - level), F.abs(5 * (median - 3200) - 9 * level)
     return days.filter(
         (F.col("days") >= MIN_DAYS) & (as_sent > 900 * MIN_DEPARTURE) & (as_sent > MIN_IMPROVEMENT * converted)
-    ).select("station_id", F.col("data_date").alias("fetch_date"))
+    ).select("station_id", F.col("data_date").alias("fetch_date"), median)
 
 
 def repair_fahrenheit(observations: DataFrame, bounds: TemperatureBounds = DEFAULT_BOUNDS) -> DataFrame:
-    """The source rows of the :func:`fahrenheit_days` in Celsius, each with its ``reported_temperature``."""
-    reported = F.col("temperature")
+    """The believable rows of the :func:`fahrenheit_days` in Celsius, each with its ``reported_temperature``."""
+    reported, days = F.col("temperature"), materialize(fahrenheit_days(observations, bounds))
     return (
-        with_keys(_convertible(observations, bounds), materialize(fahrenheit_days(observations, bounds)))
+        look_up(_convertible(observations, bounds), days, "station_id", "fetch_date")
+        .filter(F.abs(hundredths(reported) - F.col("median")) <= 100 * MAX_FROM_MEDIAN)
         .withColumns({"temperature": from_fahrenheit(reported), "reported_temperature": reported})
         .select(*observations.columns, "reported_temperature")
     )

@@ -6,8 +6,8 @@ from skyledger.operators.quality import latest_versions
 from skyledger.operators.repairs import repair_fahrenheit
 from skyledger.plans.ingest import FeedLoad, split_observations
 from skyledger.queries import sql_parts as sql
-from skyledger.queries.inputs import output_folder, read_observations, read_readings
-from skyledger.sources.declared import read_source
+from skyledger.queries.inputs import output_folder, read_readings
+from skyledger.sources.declared import read_observations, read_source
 from skyledger.sources.feed import field_census
 
 _FEED = """
@@ -100,15 +100,15 @@ def fahrenheit_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FAHRENHEIT_REPAIRS_SQL = f"""
-    WITH convertible AS (SELECT * FROM observations WHERE temperature BETWEEN -40 AND 122 AND fetch_date IS NOT NULL),
+    WITH convertible AS (
+        SELECT * FROM observations WHERE temperature BETWEEN -40 AND 122 AND temperature <> 85 AND fetch_date NOTNULL),
     suspects AS (
-        SELECT station_id, fetch_date
-        FROM (
-            SELECT station_id, fetch_date, {sql.cents(sql.mean(sql.cents("temperature")))} AS mean
-            FROM convertible GROUP BY 1, 2)
-        WINDOW week AS (PARTITION BY station_id ORDER BY fetch_date RANGE BETWEEN 3 PRECEDING AND 3 FOLLOWING)
-        QUALIFY count(*) OVER week >= 3 AND 3 * abs(mean - median(mean) OVER week)
-            > greatest(3000, abs(5 * (mean - 3200) - 9 * median(mean) OVER week)))
-    SELECT * REPLACE ({sql.ratio("CAST((temperature - 32) * 5000 AS BIGINT)", "9")} * 0.1 AS temperature),
+        SELECT *
+        FROM (SELECT station_id, fetch_date, median({sql.cents("temperature")}) AS mid FROM convertible GROUP BY 1, 2)
+        WINDOW weeks AS (PARTITION BY station_id ORDER BY fetch_date RANGE BETWEEN 10 PRECEDING AND 10 FOLLOWING)
+        QUALIFY count(*) OVER weeks >= 3 AND 3 * abs(mid - median(mid) OVER weeks)
+            > greatest(3600, abs(5 * (mid - 3200) - 9 * median(mid) OVER weeks)))
+    SELECT c.* REPLACE ({sql.ratio("CAST((temperature - 32) * 5000 AS BIGINT)", "9")} * 0.1 AS temperature),
            temperature AS reported_temperature
-    FROM convertible SEMI JOIN suspects USING (station_id, fetch_date)"""
+    FROM convertible c JOIN suspects USING (station_id, fetch_date)
+    WHERE abs({sql.cents("c.temperature")} - mid) <= 2700"""

@@ -69,3 +69,9 @@ LOAD_WAIT = timedelta(minutes=5)
 LOAD_POLL = timedelta(minutes=1)
 RETRY_DELAY = timedelta(minutes=5)
 EXPECTED_RECORDS = 12
+
+# How long readers may go on using a version of a table after the next has replaced it.
+GRACE_PERIOD = timedelta(hours=24)
+
+# What sensors and the provider send in place of a temperature when they have none.
+ERROR_CODES = (-9999, -99.9, 85, 6553.5)

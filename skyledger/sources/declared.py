@@ -1,9 +1,15 @@
 """The declared source tables, and readers that refuse anything else."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.settings import BY_STATION
 from skyledger.sources.files import Folder
 
+_DAY_RECORDS = {"station_id": "bigint", "record_date": "date", "low_temp": "decimal(4,1)", "high_temp": "decimal(4,1)"}
+
 SOURCE_COLUMNS = {
     "observations": {
         "id": "bigint",
@@ -57,12 +63,8 @@ SOURCE_COLUMNS = {
         "max_daily_range": "decimal(5,2)",
     },
     "condition_terms": {"term": "string", "condition_family": "string", "severity": "int"},
-    "climate_archive": {
-        "station_id": "bigint",
-        "record_date": "date",
-        "low_temp": "decimal(4,1)",
-        "high_temp": "decimal(4,1)",
-    },
+    "climate_archive": _DAY_RECORDS,
+    "volunteer_archive": _DAY_RECORDS,
     "energy_usage": {"meter_id": "bigint", "station_id": "bigint", "usage_date": "date", "kwh": "decimal(12,3)"},
     "deliveries": {
         "delivery_id": "bigint",
@@ -81,32 +83,60 @@ class SchemaMismatch(ValueError):
     """A source lacks a declared column or holds it with another type."""
 
 
-def declared_schema(table: str) -> str:
+def _declared_columns(table: str, without: Sequence[str]) -> dict[str, str]:
+    return {column: data_type for column, data_type in SOURCE_COLUMNS[table].items() if column not in without}
+
+
+def declared_schema(table: str, without: Sequence[str] = ()) -> str:
     """A table's declared columns as DDL."""
-    return ", ".join(f"`{column}` {data_type}" for column, data_type in SOURCE_COLUMNS[table].items())
+    return ", ".join(f"`{column}` {data_type}" for column, data_type in _declared_columns(table, without).items())
 
 
-def as_declared(rows: DataFrame, table: str) -> DataFrame:
+def as_declared(rows: DataFrame, table: str, without: Sequence[str] = ()) -> DataFrame:
     """Exactly the declared columns of ``rows``. Extra columns are dropped; missing or retyped ones are refused."""
-    found = dict(rows.dtypes)
+    found, declared = dict(rows.dtypes), _declared_columns(table, without)
     faults = [
         f"{column} should be {data_type} but is {found.get(column, 'missing')}"
-        for column, data_type in SOURCE_COLUMNS[table].items()
+        for column, data_type in declared.items()
         if found.get(column) != data_type
     ]
     if faults:
         raise SchemaMismatch(f"{table}: {'; '.join(faults)}")
-    return rows.select(*SOURCE_COLUMNS[table])
+    return rows.select(*declared)
 
 
-def read_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema.
+def read_source(spark: SparkSession, data_dir: str, table: str, without: Sequence[str] = ()) -> DataFrame:
+    """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema less the columns ``without``.
 
     The stored schema is checked first, because Spark would fill a missing column with nulls and say nothing.
     """
     path = f"{data_dir}/{table}.parquet"
-    as_declared(spark.read.parquet(path), table)
-    return spark.read.schema(declared_schema(table)).parquet(path).select(*SOURCE_COLUMNS[table])
+    columns = as_declared(spark.read.parquet(path), table, without).columns
+    return spark.read.schema(declared_schema(table, without)).parquet(path).select(*columns)
+
+
+def unused_keys(keys: Sequence[str]) -> list[str]:
+    """The location columns that a job per ``keys`` can do without."""
+    return [key for key in BY_STATION if key not in keys]
+
+
+def read_observations(spark: SparkSession, data_dir: str, keys: Sequence[str] = BY_STATION) -> DataFrame:
+    """The raw source table. Unless ``keys`` has ``station_id``, it is read with the six columns of one location."""
+    return read_source(spark, data_dir, "observations", unused_keys(keys))
+
+
+def source_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The ``path``, ``length`` and time of the last change (``modified``) of a table's files. None is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{data_dir}/{table}.parquet")
+    return files.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
+
+
+def read_source_files(spark: SparkSession, data_dir: str, table: str, paths: Sequence[str]) -> DataFrame:
+    """Some of the :func:`source_files`, checked and read like the whole table."""
+    name = f"{table}.parquet"
+    options = {"basePath": f"{data_dir}/{name}"} if name in Folder(spark, data_dir).subfolders() else {}
+    columns = as_declared(spark.read.options(**options).parquet(*paths), table).columns
+    return spark.read.schema(declared_schema(table)).options(**options).parquet(*paths).select(*columns)
 
 
 def stream_source(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:

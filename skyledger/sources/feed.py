@@ -7,6 +7,8 @@ Arrays are unnested with the outer form of ``explode``. From the plain form Spar
 pushes it below the projection, where it parses every body several more times.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +34,13 @@ def json_type(value: Column) -> Column:
 
 def _parsed(messages: DataFrame) -> DataFrame:
     """Each message once, with ``content`` in the declared shape; a part that doesn't fit it is null."""
-    # Spark's parser ignores whatever follows the first value. Inside an array, a body must end where its value does.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end of body"]')))
-    ends_cleanly = F.try_variant_get("wrapped", "$[1]", "string") == "end of body"
+    # JSON lets an object repeat a key, and its last value then counts. Spark allows that only by this setting.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Spark's parser ignores whatever follows the first value. Inside an array, before a marker that no sender can
+    # know, a body must end where its value does.
+    marker = uuid.uuid4().hex
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{marker}"]')))
+    ends_cleanly = F.try_variant_get("wrapped", "$[1]", "string") == marker
     return (
         messages.dropDuplicates(["message_id"])
         .withColumn("wrapped", wrapped)

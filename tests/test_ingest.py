@@ -68,6 +68,16 @@ def test_feed_readings_are_converted_to_utc_and_celsius(spark):
     ]
 
 
+def test_a_repeated_key_is_readable_and_text_after_the_object_is_not(spark):
+    # These provider responses are made up for the test.
+    plain = '{"unit":"C","readings":[{"temperature":1}]}'
+    repeating = '{"x":1,"x":2,"unit":"C","readings":[{"y":1,"y":[],"temperature":1}]}'
+    bodies = [repeating, f'{plain},"end of body"', f"{plain}]"]
+    messages = [{"message_id": number, "body": body} for number, body in enumerate(bodies)]
+    unpacked = unpack_messages(frame(spark.newSession(), messages, "feed_messages"))
+    assert values(unpacked, "status", "temperature") == [("loaded", "1.000"), *[("quarantined", None)] * 2]
+
+
 def test_a_feed_load_can_be_repeated_after_a_crash(spark, awkward_dir, output_dir):
     messages = read_source(spark, awkward_dir, "feed_messages")
     load = FeedLoad(spark, output_dir)
