@@ -30,6 +30,11 @@ class Folder:
         entries = self._files.listStatus(self._locate(name)) if self.exists(name) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def remove(self, name: str) -> None:
+        """Delete a subfolder that the caller has itself made in this run."""
+        if not self._files.delete(self._locate(name), True) and self.exists(name):
+            raise OSError(f"{self.path}/{name} could not be removed")
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._locate(name))

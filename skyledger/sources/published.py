@@ -2,19 +2,20 @@
 
 Spark's overwrite mode deletes a table before it writes the new one, so a job that dies halfway leaves nothing to read.
 Here every write goes to a new folder, and a small numbered listing, written last, names the folders that now make up
-the table. Nothing is deleted: readers of an earlier version are never disturbed, and a failed write is never seen.
+the table. No write deletes anything: readers of an earlier version aren't disturbed, and a failed write is never seen.
 """
 
 import json
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.clocks import REAL_TIME, Clock
 from skyledger.sources.files import Folder
 
 GRAINS = ("day", "month", "year")
@@ -64,6 +65,12 @@ class DatePartitions:
         return {self.of_date(first): count for first, count in rows.groupBy(self.first_date()).count().collect()}
 
 
+def _folders_of(listing: dict) -> list[str]:
+    """All that a version keeps in storage: the folders of its rows, and that of its own write if it brought none."""
+    of_rows = [folder for folders in listing["partitions"].values() for folder in folders]
+    return [*of_rows, listing["empty_write"]] if listing.get("empty_write") else of_rows
+
+
 class PublishedTable:
     """A table at ``path`` with one writer at a time and any number of readers.
 
@@ -75,12 +82,19 @@ class PublishedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partitioning: DatePartitions | None = None, regroup: bool = True
+        self,
+        spark: SparkSession,
+        path: str,
+        partitioning: DatePartitions | None = None,
+        regroup: bool = True,
+        clock: Clock = REAL_TIME,
     ) -> None:
         self.spark = spark
         self.partitioning = partitioning
         self._regroup = regroup
+        self._clock = clock
         self._folder = Folder(spark, path)
+        self._own_folders: set[str] = set()
         self._version = 0
         self._listing = {"partitions": {}, "labels": {}}
 
@@ -137,12 +151,54 @@ class PublishedTable:
         found = (f"{self._folder.path}/{folder}" for write in written for folder in self._written(write).values())
         return [folder for folder in found if folder not in in_use]
 
+    def expired_folders(self, now: datetime, grace: timedelta) -> list[str]:
+        """The stored folders that only versions superseded more than ``grace`` before ``now`` have used."""
+        held, expired, superseded_at = set(), set(), None
+        for version in range(self.version, 0, -1):
+            listing = self._load(version)
+            is_held = superseded_at is None or now - datetime.fromisoformat(superseded_at) <= grace
+            (held if is_held else expired).update(_folders_of(listing))
+            superseded_at = listing.get("published_at", superseded_at)
+        return [f"{self._folder.path}/{folder}" for folder in sorted(expired - held) if self._folder.exists(folder)]
+
+    def reclaim(self, now: datetime, grace: timedelta) -> list[str]:
+        """Remove the :meth:`expired_folders` that this very object wrote. Calling it again finishes a stopped removal.
+
+        Returns the expired folders of earlier runs. Only a stored listing says that these are the table's, which is
+        too little to delete by, so they are left to whoever administers the storage.
+        """
+        expired = set(self.expired_folders(now, grace))
+        for folder in sorted(self._own_folders):
+            if (path := f"{self._folder.path}/{folder}") in expired:
+                self._folder.remove(folder)
+                self._own_folders.remove(folder)
+                expired.remove(path)
+        return sorted(expired)
+
+    def is_readable(self, version: int) -> bool:
+        """Whether a version exists and all its folders are still in storage."""
+        return 1 <= version <= self.version and all(map(self._folder.exists, _folders_of(self._load(version))))
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current version, or some of its partitions. Later writes don't change the returned frame."""
         if not self.version:
             raise FileNotFoundError(f"no table has been published at {self._folder.path}")
-        schema = StructType.fromJson(self._listing["schema"])
-        if folders := self.folders(partitions):
+        return self._read_folders(self.folders(partitions), self._listing)
+
+    def read_since(self, day: date) -> DataFrame:
+        """The rows from ``day`` on. The folders of earlier partitions aren't even listed."""
+        return self.read(self.partitions_since(day)).filter(F.col(self.partitioning.column).cast("date") >= day)
+
+    def read_version(self, version: int) -> DataFrame:
+        """The table as one write left it."""
+        if not self.is_readable(version):
+            raise FileNotFoundError(f"version {version} of {self._folder.path} is not in storage")
+        listing = self._load(version)
+        return self._read_folders([f"{self._folder.path}/{folder}" for folder in _folders_of(listing)], listing)
+
+    def _read_folders(self, folders: list[str], listing: dict) -> DataFrame:
+        schema = StructType.fromJson(listing["schema"])
+        if folders:
             return self.spark.read.schema(schema).parquet(*folders)
         return self.spark.range(1).select([F.lit(None).cast(c.dataType).alias(c.name) for c in schema]).limit(0)
 
@@ -206,8 +262,14 @@ class PublishedTable:
     def roll_back(self) -> None:
         """Undo the latest write by publishing the rows and labels of the version before it again."""
         version = self.version
+        if version > 1 and not self.is_readable(version - 1):
+            raise FileNotFoundError(f"version {version - 1} of {self._folder.path} has been reclaimed")
         earlier = self._load(version - 1) if version > 1 else {**self._load(version), "partitions": {}, "labels": {}}
-        self._folder.create_text(self._listing_name(version + 1), json.dumps(earlier, indent=1))
+        self._commit(version + 1, earlier)
+
+    def _commit(self, version: int, listing: dict) -> None:
+        dated = {**listing, "published_at": self._clock.now().isoformat()}
+        self._folder.create_text(self._listing_name(version), json.dumps(dated, indent=1))
 
     def _layout(self, rows: DataFrame) -> str:
         split = self.partitioning
@@ -229,11 +291,14 @@ class PublishedTable:
             named = rows.withColumn("part", self.partitioning.first_date())
             writer = (named.hint("rebalance", "part") if self._regroup else named).write.partitionBy("part")
         writer.parquet(f"{self._folder.path}/{write}")
-        added = {name: [*kept.get(name, []), folder] for name, folder in self._written(write).items()}
+        written = self._written(write)
+        self._own_folders.update(written.values() or [write])
+        added = {name: [*kept.get(name, []), folder] for name, folder in written.items()}
         listing = {
             "schema": rows.schema.jsonValue(),
             "layout": self._layout(rows),
             "partitions": {**kept, **added},
+            "empty_write": None if written else write,
             "labels": labels,
         }
-        self._folder.create_text(self._listing_name(version), json.dumps(listing, indent=1))
+        self._commit(version, listing)

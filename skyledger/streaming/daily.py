@@ -1,6 +1,6 @@
 """Streams that maintain daily figures and revise old days when late rows come."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,7 +10,7 @@ from skyledger.operators.trends import trend_alerts
 from skyledger.plans.incremental import IncrementalDaily
 from skyledger.sources.published import DatePartitions, PublishedTable
 from skyledger.sources.scratch import materialize
-from skyledger.streaming.job import StreamJob
+from skyledger.streaming.job import StreamJob, revise
 
 
 class DailySummaryStream(StreamJob):
@@ -27,12 +27,17 @@ class DailySummaryStream(StreamJob):
         return self.mart.daily.read().drop("last_increment")
 
 
+def _as_calendars(places: DataFrame) -> DataFrame:
+    return places.groupBy("station_id").agg(F.sort_array(F.collect_set("place")).alias("places"))
+
+
 class TrendAlertStream(StreamJob):
     """Keeps the standing warming and cooling alerts.
 
-    Spark's state holds fixed-size totals per station-day and emits the usable days that a batch changed. The alerts
-    of their stations are then derived anew from the stored days, which inserts, corrects and withdraws in one step.
-    A usable day can't become unusable, so stored days never need deleting.
+    Spark's state holds fixed-size totals per station-day and emits the usable days that a batch changed. A changed day
+    can alter only its own alert and that of its station's next usable day, so just these are derived anew. A small
+    table lists the partitions in which each station has days, which tells where the days before and after lie however
+    far off they are. A usable day can't become unusable, so stored days never need deleting.
     """
 
     def __init__(self, observations: DataFrame, output_dir: str, grain: str = "month") -> None:
@@ -40,27 +45,43 @@ class TrendAlertStream(StreamJob):
         by_date = DatePartitions("data_date", grain)
         self.days = PublishedTable(self.spark, f"{output_dir}/usable_days", by_date)
         self.alerts = PublishedTable(self.spark, f"{output_dir}/trend_alerts", by_date)
+        self.calendars = PublishedTable(self.spark, f"{output_dir}/station_calendars")
 
     def writer(self) -> DataStreamWriter:
         changed = usable_days(valid_readings(self.source)).select(*DAY_KEY, "avg_temperature")
         return changed.writeStream.outputMode("update").foreachBatch(self._revise)
 
     def _revise(self, changed: DataFrame, batch: int) -> None:
-        changed = materialize(changed)
-        self.days.upsert(changed, DAY_KEY, batch=batch)
         if not self.alerts.version:
+            self.days.replace(changed)
+            self.calendars.replace(_as_calendars(self._places(self.days.read())))
             self.alerts.replace(trend_alerts(self.days.read()), batch=batch)
             return
-        earliest = changed.agg(F.min("data_date")).first()[0]
-        if earliest is None:
+        changed = materialize(changed)
+        if changed.isEmpty():
             return
-        stations = changed.select("station_id").distinct().withColumn("changed", F.lit(True))
-        is_open_to_change = F.col("changed").isNotNull() & (F.col("data_date") >= earliest)
-        touched = self.alerts.partitions_since(earliest)
-        standing = self.alerts.read(touched).join(stations, "station_id", "left").filter(~is_open_to_change)
-        revised = trend_alerts(self.days.read().join(stations, "station_id", "left_semi"))
-        rows = standing.drop("changed").unionByName(revised.filter(F.col("data_date") >= earliest))
-        self.alerts.replace_partitions(touched, rows, batch=batch)
+        self.days.upsert(changed, DAY_KEY)
+        days = self.days.read(self._partitions_around(changed)).join(changed, "station_id", "left_semi")
+        in_order = Window.partitionBy("station_id").orderBy("data_date")
+        marked = days.join(changed.select(*DAY_KEY, F.lit(True).alias("changed")), DAY_KEY, "left")
+        days = materialize(marked.withColumn("reopened", F.bool_or("changed").over(in_order.rowsBetween(-1, 0))))
+        reopened = days.filter("reopened")
+        before = self.alerts.read(self.alerts.partitions_of(reopened)).join(reopened, DAY_KEY, "left_semi")
+        revise(self.alerts, before, trend_alerts(days).join(reopened, DAY_KEY, "left_semi"), batch)
+
+    def _places(self, days: DataFrame) -> DataFrame:
+        return days.select("station_id", self.days.partitioning.first_date().alias("place")).distinct()
+
+    def _partitions_around(self, changed: DataFrame) -> list[str]:
+        """Note the changed days' partitions, and name them with each station's nearest ones on either side."""
+        places = self._places(changed)
+        known = self.calendars.read().select("station_id", F.explode("places").alias("place"))
+        if not places.subtract(known.join(changed, "station_id", "left_semi")).isEmpty():
+            self.calendars.replace(_as_calendars(known.union(places)))
+        position = F.array_position("places", F.col("place"))
+        around = F.array(*[F.get("places", position + step) for step in (-2, -1, 0)])
+        wanted = places.join(self.calendars.read(), "station_id").select(F.explode(around).alias("data_date"))
+        return self.days.partitions_of(wanted)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

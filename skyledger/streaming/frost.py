@@ -1,19 +1,17 @@
 """Streams that watch for frost: episodes per station, and alerts for deliveries."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.functions.clock import HOUR, duration, hour_number
+from skyledger.functions.clock import HOUR, duration, from_micros, hour_number, micros
 from skyledger.functions.exact import floor_divide
 from skyledger.functions.labels import is_freezing
 from skyledger.operators.logistics import FROST_MERGES, frost_around_departure
 from skyledger.operators.staging import valid_readings
 from skyledger.sources.published import DatePartitions, PublishedTable
 from skyledger.sources.scratch import materialize
-from skyledger.streaming.job import StreamJob, fold_into, holds_batch
+from skyledger.streaming.job import StreamJob, fold_into, holds_batch, revise
 
 # The longest pause between freezing readings within one episode.
 EPISODE_PAUSE_HOURS = 3
@@ -53,7 +51,8 @@ class FrostEpisodes(StreamJob):
 
     Spark's session windows need a watermark, which would drop late rows, and gather a station's readings in one task.
     Here the readings of each block as long as the allowed pause, which surely belong together, are reduced to one
-    small episode first; merging those with the stored ones is bounded by the calendar.
+    small episode first; merging those with the stored ones is bounded by the calendar. A batch rewrites only the
+    partitions in which an episode changes.
     """
 
     def __init__(self, observations: DataFrame, output_dir: str, grain: str = "month") -> None:
@@ -71,11 +70,25 @@ class FrostEpisodes(StreamJob):
             F.count("*").alias("reading_count"),
             F.min("temperature").alias("lowest_temperature"),
         )
-        fold_into(self.table, pieces.drop("block"), merge_episodes, batch, self._within_reach)
-
-    def _within_reach(self, pieces: DataFrame) -> list[str]:
-        earliest = pieces.agg(F.min("episode_start")).first()[0]
-        return self.table.partitions_since((earliest - timedelta(hours=EPISODE_PAUSE_HOURS)).date()) if earliest else []
+        if not self.table.version:
+            self.table.replace(merge_episodes(pieces), batch=batch)
+        elif not holds_batch(self.table, batch):
+            pieces = materialize(pieces.drop("block"))
+            stored = materialize(self._within_reach(pieces))
+            revise(self.table, stored, merge_episodes(stored.unionByName(pieces)), batch)
+
+    def _within_reach(self, pieces: DataFrame) -> DataFrame:
+        """The stored episodes that lie within a pause of the span of their station's new pieces."""
+        pause = duration(EPISODE_PAUSE_HOURS * HOUR)
+        span = [(F.min("episode_start") - pause).alias("earliest"), (F.max("episode_end") + pause).alias("latest")]
+        first_day, latest = pieces.agg(*span).select(F.col("earliest").cast("date"), micros(F.col("latest"))).first()
+        if first_day is None:
+            return self.table.read([])
+        # An episode may end any time later, but Parquet's statistics skip the files in which all begin too late.
+        nearby = self.table.read_since(first_day).filter(F.col("episode_start") <= from_micros(F.lit(latest)))
+        overlaps = (F.col("episode_end") >= F.col("earliest")) & (F.col("episode_start") <= F.col("latest"))
+        spans = pieces.groupBy("station_id").agg(*span)
+        return nearby.join(spans, "station_id").filter(overlaps).select(nearby.columns)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.sources.published import PublishedTable
@@ -43,21 +44,27 @@ def holds_batch(table: PublishedTable, batch: int) -> bool:
 
 
 def fold_into(
-    table: PublishedTable,
-    additions: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    batch: int,
-    affected: Callable[[DataFrame], list[str]] | None = None,
+    table: PublishedTable, additions: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int
 ) -> None:
-    """Combine a batch's partial results with the stored ones, exactly once.
-
-    Only the partitions that ``affected`` names are read and rewritten, by default those that the additions fall into.
-    """
+    """Combine a batch's partial results with the stored ones, exactly once, in the partitions that they fall into."""
     if holds_batch(table, batch):
         return
     if not table.version:
         table.replace(combine(additions), batch=batch)
         return
     additions = materialize(additions)
-    touched = (affected or table.partitions_of)(additions)
+    touched = table.partitions_of(additions)
     table.replace_partitions(touched, combine(table.read(touched).unionByName(additions)), batch=batch)
+
+
+def revise(table: PublishedTable, before: DataFrame, after: DataFrame, batch: int) -> None:
+    """Put ``after`` in place of the stored rows ``before``, rewriting only the partitions in which the two differ.
+
+    No row may occur twice in either, or hold a null.
+    """
+    sides = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+    changes = materialize(sides.groupBy(before.columns).agg(F.sum("sign").alias("sign")).filter("sign <> 0"))
+    withdrawn, added = (changes.filter(F.col("sign") == sign).drop("sign") for sign in (-1, 1))
+    touched = table.partitions_of(changes)
+    standing = table.read(touched).join(withdrawn, before.columns, "left_anti")
+    table.replace_partitions(touched, standing.unionByName(added), batch=batch)

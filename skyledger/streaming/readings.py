@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.clock import moment
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.staging import stage_observations, valid_readings
 from skyledger.sources.published import DatePartitions, PublishedTable
 from skyledger.sources.scratch import materialize
@@ -33,14 +34,15 @@ class DistinctReadings(StreamJob):
     """Passes on each station, time and temperature once, however far apart its copies arrive.
 
     Without a watermark, ``dropDuplicates`` would hold a second copy of every reading ever seen in the state store.
-    The output table already is that memory, so a batch is checked against the partitions of it that it falls into.
-    Both the check and the removal of copies within a batch spread evenly, as they go by the whole reading.
+    The output table already is that memory, so a batch is checked against the days of it that it falls into. A small
+    batch is broadcast to pick its copies out of those, so that no stored reading is shuffled. Both the check and the
+    removal of copies within a batch spread evenly, as they go by the whole reading.
     """
 
-    def __init__(self, observations: DataFrame, output_dir: str, grain: str = "month") -> None:
+    def __init__(self, observations: DataFrame, output_dir: str, grain: str = "day") -> None:
         super().__init__(observations, output_dir)
         by_time = DatePartitions("observation_date", grain)
-        self.table = PublishedTable(self.spark, f"{output_dir}/distinct_readings", by_time, regroup=False)
+        self.table = PublishedTable(self.spark, f"{output_dir}/distinct_readings", by_time)
 
     def writer(self) -> DataStreamWriter:
         return valid_readings(self.source).select(*READING_KEY).writeStream.foreachBatch(self._append_new)
@@ -50,7 +52,9 @@ class DistinctReadings(StreamJob):
             return
         new = readings.distinct()
         if self.table.version:
-            new = new.join(self.table.read(self.table.partitions_of(readings)), READING_KEY, "left_anti")
+            new = materialize(new)
+            stored = self.table.read(self.table.partitions_of(new))
+            new = new.join(stored.join(broadcast_if_small(new), READING_KEY, "left_semi"), READING_KEY, "left_anti")
         self.table.append(new, batch=batch)
         self.table.compact()
 

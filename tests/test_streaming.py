@@ -2,6 +2,7 @@
 
 import inspect
 import os
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from skyledger.queries import streams
 from skyledger.queries.catalog import named_queries
 from skyledger.sources.declared import stream_source
+from skyledger.sources.published import PublishedTable
 from skyledger.streaming.readings import StagingStream
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql
@@ -83,6 +85,25 @@ def test_a_late_reading_bridges_two_episodes_across_a_month_end(spark, tmp_path,
     assert values(episodes, *episodes.columns) == [(1, "2024-01-31 22:00:00", "2024-02-01 04:00:00", 3, "-2.000")]
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "rewritten"),
+    [
+        ("stream_trend_alerts", "trend_alerts", ["2023-03-01", "2023-08-01"]),
+        ("stream_frost_sessions", "frost_episodes", ["2023-03-01"]),
+        ("stream_deduplicate", "distinct_readings", ["2023-03-26"]),
+    ],
+)
+def test_one_late_row_in_a_year_rewrites_only_the_partitions_it_affects(spark, tmp_path, name, table, rewritten):
+    sundays = [date(2023, 1, 1) + timedelta(weeks=week) for week in range(53)]
+    # The station pauses from April through July, so the day after March 26 is in August.
+    year = [steady_day(day, -1 - 9 * (week % 2), 12) for week, day in enumerate(sundays) if not 4 <= day.month <= 7]
+    source, output_dir = deliver(tmp_path / "input", sum(year, [])), str(tmp_path / "output")
+    STREAMS[name].run(spark, source, output_dir=output_dir)
+    deliver(tmp_path / "input", [reading("2023-03-26 13:00", -30)])
+    assert_matches_sql(STREAMS[name].run(spark, source, output_dir=output_dir), STREAMS[name].sql, source)
+    assert sorted(PublishedTable(spark, f"{output_dir}/{table}").partitions_changed_after(1)) == rewritten
+
+
 def test_a_running_stream_picks_up_a_file_that_was_written_long_ago(spark, tmp_path, output_dir):
     source = deliver(tmp_path / "input", [reading("2024-01-01", 1)])
     deliver(tmp_path / "delayed", [reading("2023-01-01", 2)])
