@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import hour_number, month_start
 from skyledger.functions.exact import decimal_literal
-from skyledger.operators.regions import with_region
+from skyledger.operators.joins import look_up
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
@@ -17,19 +17,16 @@ DISTINCT_SKETCH_BITS = 14
 def regional_quantiles(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Estimated temperature quantiles per region and month.
 
-    Each station's month becomes a sketch of bounded size before the register is joined, so no reading is shuffled
-    by station. Every estimate is a temperature that was measured.
+    Readings get their region first, so that a task keeps one sketch of bounded size per region and month. A sketch per
+    station would hold most readings whole. Every estimate is a temperature that was measured.
     """
-    thousandths = (F.col("temperature") * 1000).cast("long")
-    sketches = readings.groupBy("station_id", month_start(F.col("fetch_date")).alias("month_start")).agg(
-        F.count("*").alias("readings"), F.kll_sketch_agg_bigint(thousandths, QUANTILE_SKETCH_SIZE).alias("sketch")
-    )
-    merged = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
-    estimates = F.kll_sketch_get_quantile_bigint(merged, F.lit(list(QUANTILES.values())))
+    values = readings.select("station_id", month_start(F.col("fetch_date")).alias("month_start"), "temperature")
+    sketch = F.kll_sketch_agg_bigint((F.col("temperature") * 1000).cast("long"), QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(QUANTILES.values())))
     return (
-        with_region(sketches, stations)
+        look_up(values, stations.select("station_id", "region_id"), "station_id")
         .groupBy("region_id", "month_start")
-        .agg(F.sum("readings").alias("reading_count"), estimates.alias("estimates"))
+        .agg(F.count("*").alias("reading_count"), estimates.alias("estimates"))
         .withColumns(
             {
                 name: (F.col("estimates")[place] * decimal_literal(0.001)).cast("decimal(9,3)")

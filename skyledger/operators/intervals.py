@@ -3,8 +3,8 @@
 A range join yields a row for every interval and reading in it, which is quadratic where a station has many of both.
 Here an interval is cut along clock blocks so that every piece is a block's beginning, its end or all of it. Running
 aggregates from either end of a block answer all such pieces at once, and an interval's pieces are then combined. The
-work is proportional to readings plus intervals, and no window holds more than one station's distinct instants of
-one hour.
+work is proportional to readings plus intervals. A join key is one hour of one station, and no window holds more than
+the pieces and the distinct instants of one of its blocks.
 """
 
 from collections.abc import Callable, Mapping
@@ -12,13 +12,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.bits import singleton
 from skyledger.functions.clock import DAY, HOUR, MINUTE, SECOND
-from skyledger.functions.exact import floor_divide, whole_divide
+from skyledger.functions.exact import floor_divide
+from skyledger.operators.joins import fits_broadcast
+from skyledger.sources.scratch import materialize
 
 # Block widths in microseconds, each dividing the one before. An interval is cut at the widest whose edge it touches.
 BLOCK_WIDTHS = (HOUR, 5 * MINUTE, 20 * SECOND, SECOND, 50_000, 2_000, 100, 10, 1)
-_ALL_HOURS = 2**24 - 1
 
 Merges = Mapping[str, Callable[[str], Column]]
 
@@ -47,24 +47,18 @@ def _pieces(intervals: DataFrame) -> DataFrame:
     )
 
 
-def _hour_of_day(at: Column) -> Column:
-    return whole_divide(F.pmod(at, F.lit(DAY)), HOUR).cast("int")
-
-
-def _points_in_lanes(points: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The points of the hours that some piece touches, once for each lane in use there."""
-    at, lane = F.col("at"), F.col("lane")
-    hours = F.when(lane == DAY, _ALL_HOURS).otherwise(singleton(_hour_of_day(F.col("block"))))
-    wanted = pieces.groupBy("station_id", floor_divide(F.col("block"), DAY).alias("day"), "lane").agg(
-        F.bit_or(hours).alias("hours")
-    )
-    return (
-        points.withColumn("day", floor_divide(at, DAY))
-        .join(wanted, ["station_id", "day"])
-        .filter(F.bit_get("hours", _hour_of_day(at)) == 1)
-        .withColumn("block", at - F.pmod(at, F.abs(lane)))
-        .withColumn("position", F.when(lane == DAY, F.col("block")).when(lane > 0, at).otherwise(-at))
-    )
+def _points_in_lanes(points: DataFrame, pieces: DataFrame, merged: list[Column]) -> DataFrame:
+    """The distinct instants of the hours that some piece touches, once for each lane in use there."""
+    at, lane, hour = F.col("at"), F.col("lane"), floor_divide(F.col("block"), HOUR)
+    hours = F.explode(F.sequence(hour, hour + F.when(lane == DAY, DAY // HOUR - 1).otherwise(0)))
+    wanted = materialize(pieces.select("station_id", hours.alias("hour"), "lane").distinct())
+    points, key = points.withColumn("hour", floor_divide(at, HOUR)), ["station_id", "hour"]
+    if fits_broadcast(wanted):
+        instants = points.join(F.broadcast(wanted), key).groupBy("station_id", "at", "lane").agg(*merged)
+    else:
+        instants = points.groupBy(*key, "at").agg(*merged).join(wanted, key)
+    position = F.when(lane > 0, at).otherwise(-at)
+    return instants.withColumns({"block": at - F.pmod(at, F.abs(lane)), "position": position})
 
 
 def aggregate_over_intervals(intervals: DataFrame, points: DataFrame, merges: Merges) -> DataFrame:
@@ -75,17 +69,15 @@ def aggregate_over_intervals(intervals: DataFrame, points: DataFrame, merges: Me
     ``merges``, which names how to combine it: ``F.sum``, ``F.min`` or ``F.max``. Every interval comes back once, with
     null measures if it holds no point.
     """
-    place = ["station_id", "lane", "block", "position"]
+    identity, place = intervals.drop("first", "last").columns, ["lane", "block", "position"]
     merged = [merge(name).alias(name) for name, merge in merges.items()]
-    pieces = _pieces(intervals)
+    pieces = materialize(_pieces(intervals).select(*identity, *place))
     stops = (
-        _points_in_lanes(points, pieces)
-        .select(*place, *merges)
-        .unionByName(pieces.select(*place, F.lit(True).alias("asked")), allowMissingColumns=True)
-        .groupBy(*place)
-        .agg(*merged, F.bool_or("asked").alias("asked"))
+        _points_in_lanes(points, pieces, merged)
+        .select("station_id", *place, *merges, F.lit(False).alias("is_piece"))
+        .unionByName(pieces.withColumn("is_piece", F.lit(True)), allowMissingColumns=True)
     )
-    so_far = Window.partitionBy(*place[:-1]).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    answers = stops.withColumns({name: merge(name).over(so_far) for name, merge in merges.items()}).filter("asked")
-    # Spark's size estimates overlook that an interval was cut up, so it might otherwise broadcast the pieces.
-    return pieces.hint("merge").join(answers, place).groupBy(*intervals.drop("first", "last").columns).agg(*merged)
+    in_order = Window.partitionBy("station_id", "lane", "block").orderBy("position", "is_piece")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    answers = stops.withColumns({name: merge(name).over(so_far) for name, merge in merges.items()})
+    return answers.filter("is_piece").groupBy(identity).agg(*merged)

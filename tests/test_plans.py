@@ -7,7 +7,8 @@ import pytest
 
 from skyledger.operators.checks import freshness
 from skyledger.queries.catalog import named_queries
-from skyledger.queries.inputs import read_observations, read_usable_days
+from skyledger.queries.inputs import read_usable_days
+from skyledger.sources.declared import read_observations
 from skyledger.sources.scratch import materialize
 
 QUERIES = named_queries()
@@ -65,6 +66,20 @@ def test_one_scan_and_few_shuffles(spark, small_dir, plan_of, name, shuffles):
     assert (count_nodes(plan, "Scan parquet"), count_nodes(plan, "Exchange")) == (1, shuffles)
 
 
+@pytest.mark.parametrize("name", ["delivery_weather_at_departure", "delivery_temperature_exposure"])
+def test_deliveries_meet_readings_that_are_reduced_per_instant_hour_by_hour(spark, small_dir, plan_of, name):
+    plan = plan_of(QUERIES[name].run(spark, small_dir))
+    shuffles = [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)]
+    assert shuffles[:4] == ["station_id, hour, at", "station_id, hour", "station_id, hour", "station_id, lane, block"]
+    assert (len(shuffles), count_nodes(plan, "Generate"), plan.count("observations.parquet")) == (5, 0, 1)
+
+
+def test_quantiles_shuffle_nothing_but_one_sketch_per_region_and_month(spark, small_dir, plan_of, limit_broadcasts):
+    limit_broadcasts("10MB")
+    plan = plan_of(QUERIES["approx_temperature_quantiles"].run(spark, small_dir))
+    assert re.findall(r"hashpartitioning\((\w+)#\d+L, (\w+)", plan) == [("region_id", "month_start")]
+
+
 @pytest.mark.parametrize(
     "name",
     [
