@@ -13,8 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import month_start
-from skyledger.functions.exact import decimal_literal, hundredths, whole_divide
+from skyledger.functions.exact import decimal_literal, floor_divide, hundredths, whole_divide
 from skyledger.operators.days import DAY_KEY
 from skyledger.operators.neighbourhoods import LOCAL_DAY, PART, Neighbourhoods
 from skyledger.sources.scratch import materialize
@@ -25,6 +24,9 @@ MIDDLES = ("middle_0", "middle_1", "middle_2")
 # How many neighbourhoods of a district are worked on at once, which bounds the memory of a task.
 _BATCH = 64
 
+# The dates that one task takes of a district. Fewer make smaller tasks, but each needs the district's list of parts.
+DAYS_PER_TASK = 4
+
 
 def _middles_by_sorting(asking: DataFrame, offers: DataFrame, near: Neighbourhoods) -> DataFrame:
     ascending = Window.partitionBy(*LOCAL_DAY).orderBy("value")
@@ -39,7 +41,7 @@ def _middles_by_sorting(asking: DataFrame, offers: DataFrame, near: Neighbourhoo
 
 
 def _middles_by_district(asking: DataFrame, offers: DataFrame, parts: DataFrame) -> DataFrame:
-    """One task takes a district's month. Its parts are numbered, and each neighbourhood lists the ``slots`` it has."""
+    """A task takes a few days of a district. Its parts are numbered, and each neighbourhood lists its ``slots``."""
 
     def find_middles(askers: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -57,7 +59,7 @@ def _middles_by_district(asking: DataFrame, offers: DataFrame, parts: DataFrame)
                 found.append(pd.DataFrame(described | middles))
         return pd.concat(found) if found else pd.DataFrame()
 
-    group = ["district", month_start(F.col("data_date")).alias("month")]
+    group = ["district", floor_divide(F.unix_date("data_date"), DAYS_PER_TASK).alias("block")]
     slot = F.dense_rank().over(Window.partitionBy("district").orderBy(*PART)) - 1
     numbered = materialize(parts.withColumn("slot", slot))
     slot_lists = numbered.groupBy("neighbourhood").agg(F.collect_list("slot").alias("slots"))
@@ -65,8 +67,8 @@ def _middles_by_district(asking: DataFrame, offers: DataFrame, parts: DataFrame)
     offered = offers.join(numbered.drop("neighbourhood").distinct(), PART)
     schema = "neighbourhood long, data_date date, stations long, " + ", ".join(f"{name} long" for name in MIDDLES)
     return (
-        askers.groupBy("district", "month")
-        .cogroup(offered.select(*group, "data_date", "slot", "value", "weight").groupBy("district", "month"))
+        askers.groupBy("district", "block")
+        .cogroup(offered.select(*group, "data_date", "slot", "value", "weight").groupBy("district", "block"))
         .applyInPandas(find_middles, schema)
     )
 

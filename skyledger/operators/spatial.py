@@ -7,14 +7,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo
+from skyledger.functions.bits import SET_CAPACITY, bit_set
 from skyledger.functions.exact import STATISTIC, hundredths, mean_of
 from skyledger.functions.labels import is_freezing
 from skyledger.operators.components import connected_components
 from skyledger.operators.days import DAY_KEY
-from skyledger.operators.neighbourhoods import LOCAL_DAY, NEIGHBOUR_RADIUS_KM, Neighbourhoods
+from skyledger.operators.joins import look_up
+from skyledger.operators.neighbourhoods import LOCAL_DAY, NEIGHBOUR_RADIUS_KM, PART, Neighbourhoods
 from skyledger.sources.scratch import materialize
 
 
+def _slot() -> Column:
+    """A date's place in its :func:`_block`. A set of such places is one number."""
+    return F.pmod(F.unix_date("data_date"), F.lit(SET_CAPACITY))
+
+
+def _block() -> Column:
+    return (F.unix_date("data_date") - _slot()).alias("block")
+
+
 def _days_and_gaps(days: DataFrame) -> DataFrame:
     """Every date from a station's first day to its last; those that it has carry their mean as wave 0."""
     next_date = F.lead("data_date").over(Window.partitionBy("station_id").orderBy("data_date"))
@@ -37,9 +48,16 @@ def _fill_once(latest: DataFrame, near: Neighbourhoods) -> DataFrame:
     donors = latest.filter(is_filled).select(
         *DAY_KEY, hundredths(F.col("filled_temperature")).alias("total"), F.lit(1).alias("donors")
     )
-    offers = near.offers(donors, ["data_date"], {"total": F.sum, "donors": F.sum})
+    offers = (
+        near.offers(donors, ["data_date"], {"total": F.sum, "donors": F.sum})
+        .groupBy(*PART, _block())
+        .agg(F.collect_list(F.struct("data_date", "total", "donors")).alias("offers"))
+    )
+    asking = gaps.groupBy("neighbourhood", _block()).agg(bit_set(_slot()).alias("open_dates"))
     estimates = (
-        near.gather(gaps.select(*LOCAL_DAY).distinct(), offers)
+        near.gather(asking, offers, "block")
+        .select("neighbourhood", "open_dates", F.inline("offers"))
+        .filter(F.bit_get("open_dates", _slot()) == 1)
         .groupBy(*LOCAL_DAY)
         .agg(mean_of(F.sum("total"), F.sum("donors")).alias("filled_temperature"), F.sum("donors").alias("donor_count"))
     )
@@ -67,30 +85,52 @@ def fill_from_neighbours(days: DataFrame, near: Neighbourhoods) -> DataFrame:
     )
 
 
+def touching_cells(frost: DataFrame, near: Neighbourhoods) -> DataFrame:
+    """Once each, the ``data_date`` on which a ``cell`` and an ``other`` have frost at two stations within the radius.
+
+    A station's frost dates travel as bit sets, so two neighbours meet once per block of dates.
+    """
+    blocks = frost.groupBy("station_id", "neighbourhood", "cell", _block()).agg(bit_set(_slot()).alias("dates"))
+    asking = blocks.groupBy("neighbourhood", "block", F.col("cell").alias("other")).agg(F.bit_or("dates").alias("own"))
+    return (
+        near.gather(asking, near.offers(blocks, ["block", "cell"], {"dates": F.bit_or}), "block")
+        .filter(F.col("cell") < F.col("other"))
+        .groupBy("cell", "other", "block")
+        .agg(F.bit_or(F.col("dates").bitwiseAND(F.col("own"))).alias("dates"))
+        .withColumn("slot", F.explode(F.lit(list(range(SET_CAPACITY)))))
+        .filter(F.bit_get("dates", "slot") == 1)
+        .select("cell", "other", F.date_from_unix_date(F.col("block") + F.col("slot")).alias("data_date"))
+    )
+
+
 def find_frost_outbreaks(days: DataFrame, near: Neighbourhoods) -> DataFrame:
     """The patches of frost days that hang together through nearby stations or consecutive dates.
 
-    A station's consecutive frost days become one node before any edge is made. On each date, the nodes that a
-    neighbourhood reaches are tied to one of its own, which connects the same days as all pairs would.
+    All frost of one cell and date hangs together, and so do its consecutive dates if a station has both. Each such run
+    is one node before any edge is made, so the graph grows with the area that has frost, not with its stations.
     """
-    in_order = Window.partitionBy("station_id").orderBy("data_date")
-    continues = F.datediff("data_date", F.lag("data_date").over(in_order)).eqNullSafe(1)
+    by_station, by_cell = (Window.partitionBy(place).orderBy("data_date") for place in ("station_id", "cell"))
+    continues = F.datediff("data_date", F.lag("data_date").over(by_station)).eqNullSafe(1)
     frost = materialize(
         days.filter(is_freezing(F.col("lowest_reading")))
         .join(near.of_station, "station_id")
-        .withColumn("continues", continues)
-        .withColumn("node", F.when(~F.col("continues"), F.monotonically_increasing_id()))
-        .select(*DAY_KEY, "neighbourhood", "lowest_reading", F.last("node", True).over(in_order).alias("node"))
+        .select(*DAY_KEY, "neighbourhood", "cell", "lowest_reading", continues.alias("continues"))
+    )
+    nodes = materialize(
+        frost.groupBy("cell", "data_date")
+        .agg(F.when(~F.bool_or("continues"), F.col("data_date")).alias("since"))
+        .select("cell", "data_date", F.struct("cell", F.max("since").over(by_cell).alias("since")).alias("node"))
+    )
+    edges = (
+        touching_cells(frost, near)
+        .join(nodes, ["cell", "data_date"])
+        .join(nodes.toDF("other", "data_date", "other_node"), ["other", "data_date"])
     )
-    hubs = frost.groupBy(*LOCAL_DAY).agg(F.min("node").alias("hub"))
-    reached = near.gather(hubs, near.offers(frost, ["data_date"], {"node": F.min})).select("node", "hub")
-    if near.crowds is not None:
-        # A crowd offers only its lowest node, so each member is also tied to the hub of its own neighbourhood.
-        reached = reached.unionByName(frost.join(hubs, LOCAL_DAY).select("node", "hub"))
-    edges = reached.filter(F.col("node") != F.col("hub")).distinct()
+    patches = nodes.join(connected_components(edges.select("node", "other_node").distinct()), "node", "left")
+    outbreaks = materialize(patches.select("cell", "data_date", F.coalesce("component", "node").alias("outbreak")))
     per_station = (
-        frost.join(connected_components(edges), "node", "left")
-        .groupBy(F.coalesce("component", "node").alias("outbreak"), "station_id")
+        look_up(frost, outbreaks, "cell", "data_date")
+        .groupBy("outbreak", "station_id")
         .agg(
             F.min("data_date").alias("start_date"),
             F.max("data_date").alias("end_date"),

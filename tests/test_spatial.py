@@ -9,7 +9,7 @@ from skyledger.operators import spatial
 from skyledger.operators.components import connected_components
 from skyledger.operators.nearest import nearest_neighbours
 from skyledger.operators.neighbour_medians import compare_with_neighbours
-from skyledger.operators.neighbourhoods import find_neighbourhoods
+from skyledger.operators.neighbourhoods import DISTRICT_SIZE, find_neighbourhoods
 from skyledger.queries import spatial as queries
 from skyledger.queries.inputs import read_stations, read_usable_days
 from tests import brute_force
@@ -99,6 +99,18 @@ def test_a_dense_town_does_not_become_all_its_pairs(spark):
     assert values(reached.groupBy("neighbourhood").agg(F.sum("one").alias("all")), "all") == [3000]
 
 
+def test_the_work_in_a_city_wider_than_the_radius_is_bounded_by_its_area(spark):
+    dice = random.Random(6)
+    places = [(dice.uniform(50, 50.54), dice.uniform(8, 8.84)) for _ in range(2000)]
+    near = find_neighbourhoods(frame(spark, register(places), "stations"))
+    districts = values(near.districts().groupBy("district").count(), "count")
+    assert max(districts) <= DISTRICT_SIZE < sum(districts) / 10
+    frost = near.of_station.withColumn("data_date", F.explode(F.lit([date(2024, 1, day) for day in range(1, 31)])))
+    cells = near.of_station.select("cell").distinct().count()
+    # These 2,000 stations on 60 by 60 km are more than half a million pairs of neighbours.
+    assert spatial.touching_cells(frost, near).count() / 30 <= 20 * cells < 1200
+
+
 def test_the_nearest_station_may_be_on_the_other_side_of_the_globe(spark, tmp_path):
     source = write_tables(tmp_path, stations=register([(10.0, 20.0), (-10.0, -160.0)]))
     found = values(queries.nearest_stations(spark, source), "neighbour_id", "distance_km")
