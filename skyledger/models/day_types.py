@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.exact import rounded_mean, whole_divide
+from skyledger.models.fitting import MAX_ITERATIONS, warn_unless_converged
 from skyledger.operators.intraday import with_local_time
 from skyledger.sources.scratch import materialize
 
@@ -36,7 +37,8 @@ def cluster_days(quarters: DataFrame, types: int = 6, seed: int = 7) -> DataFram
     if quarters.isEmpty():
         return quarters.withColumn("cluster_no", F.lit(0))
     shapes = quarters.withColumn("features", array_to_vector(F.array(*_shape())))
-    model = KMeans(k=types, seed=seed, maxIter=30, tol=0.01).fit(shapes)
+    model = KMeans(k=types, seed=seed, maxIter=MAX_ITERATIONS, tol=0.01).fit(shapes)
+    warn_unless_converged("the clustering of days", model.summary.numIter)
     amplitudes = [float(centre @ centre) for centre in model.clusterCenters()]
     by_amplitude = sorted(range(len(amplitudes)), key=amplitudes.__getitem__)
     number = (F.array_position(F.lit(by_amplitude), F.col("prediction")) - 1).cast("int")

@@ -1,31 +1,33 @@
-"""Fitting Spark ML's linear models to named columns, with a sensible answer when there is nothing to learn from."""
+"""Fitting Spark ML's models to named columns, with a sensible answer when there is nothing to learn from."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # A slight ridge penalty keeps a fit unique and finite when features are collinear or classes separable.
 PENALTY = 1e-3
 HASHED_FEATURES = 2048
 
+# Only a guard against a fit that never settles; its tolerance ends an ordinary one after a few dozen.
+MAX_ITERATIONS = 1000
+
 
 def clamp(value: Column, low: float, high: float) -> Column:
     """``value`` limited to a range; null stays null."""
     return F.when(value < low, float(low)).when(value > high, float(high)).otherwise(value)
 
 
-def estimate_value(training: DataFrame, scoring: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """Fit a linear regression to ``training`` and add its ``estimate`` to ``scoring``; 0 without training rows."""
-    if training.isEmpty():
-        return scoring.withColumn("estimate", F.lit(0.0))
-    encoder = VectorAssembler(inputCols=list(features), outputCol="features")
-    regression = LinearRegression(labelCol=label, predictionCol="estimate", regParam=PENALTY, solver="normal")
-    return regression.fit(encoder.transform(training)).transform(encoder.transform(scoring)).drop("features")
+def warn_unless_converged(model: str, iterations: int) -> None:
+    """Log a fit that was stopped by :data:`MAX_ITERATIONS` rather than by its tolerance."""
+    if iterations >= MAX_ITERATIONS:
+        log.warning("%s has not converged after %d iterations", model, iterations)
 
 
 def estimate_chance(training: DataFrame, scoring: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -37,7 +39,8 @@ def estimate_chance(training: DataFrame, scoring: DataFrame, features: Sequence[
         return scoring.withColumn("chance", F.lit(0.5))
     encoder = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
     examples = encoder.transform(training).select("features", F.col(label).cast("double").alias("label"))
-    model = LogisticRegression(regParam=PENALTY, maxIter=50, tol=1e-4).fit(examples)
+    model = LogisticRegression(regParam=PENALTY, maxIter=MAX_ITERATIONS, tol=1e-4).fit(examples)
+    warn_unless_converged(f"the model of {label}", model.summary.totalIterations)
     return model.transform(encoder.transform(scoring)).select(
         *scoring.columns, vector_to_array(F.col("probability"))[1].alias("chance")
     )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import month_start
 from skyledger.functions.labels import is_freezing
-from skyledger.models.fitting import clamp, estimate_chance, estimate_value
+from skyledger.models.fitting import clamp, estimate_chance
+from skyledger.models.ridge import estimate, fit_ridge, product_sums
 from skyledger.operators.days import calendar_frame, calendar_median, days_apart
-from skyledger.operators.regression import least_squares
 from skyledger.settings import DEFAULT_BOUNDS
 from skyledger.sources.scratch import materialize
 
@@ -60,32 +60,37 @@ def mean_examples(days: DataFrame) -> tuple[DataFrame, list[str]]:
     return _examples(days, {**outcomes, **features}, "actual_avg"), list(features)
 
 
+def _predicted_mean(fit: Column, features: list[str]) -> Column:
+    return clamp(F.col("previous_avg") + estimate(fit, features), DEFAULT_BOUNDS.min_temp, DEFAULT_BOUNDS.max_temp)
+
+
 def forecast_means(days: DataFrame, cutoff: date) -> DataFrame:
-    """Learn from the days before ``cutoff`` how a mean changes overnight, and predict every later day."""
+    """Learn from all days before ``cutoff`` how a mean changes overnight, and predict every later day."""
     examples, features = mean_examples(days)
-    predicted = clamp(F.col("previous_avg") + F.col("estimate"), DEFAULT_BOUNDS.min_temp, DEFAULT_BOUNDS.max_temp)
-    return estimate_value(*_split(examples, cutoff), features, "change").select(
-        "station_id", "target_date", "previous_avg", "actual_avg", predicted.alias("predicted_avg")
-    )
+    training, scoring = _split(examples, cutoff)
+    by_month = product_sums(training, month_start(F.col("target_date")), features, "change")
+    predicted = _predicted_mean(F.lit(fit_ridge([*by_month.values()], len(features))), features)
+    return scoring.select("station_id", "target_date", "previous_avg", "actual_avg", predicted.alias("predicted_avg"))
 
 
-def backtest_means(days: DataFrame, training_months: int = 3) -> DataFrame:
-    """How the forecast of means would have done in each month, had it been fitted to the months just before.
+def backtest_means(days: DataFrame) -> DataFrame:
+    """How :func:`forecast_means` would have done in each month, with that month's first day as its cutoff.
 
     ``skill`` is the share of the squared error of "tomorrow is like today" that the model removes. All fits come from
     one aggregation, and as there is one per month, the calendar bounds their broadcast.
     """
     examples, features = mean_examples(days)
     month, change, error = month_start(F.col("target_date")), F.col("change"), F.col("error")
-    taught = F.explode(F.array(*[F.add_months(month, ahead) for ahead in range(1, training_months + 1)]))
-    terms = {name: F.col(name) for name in features}
-    fits = least_squares(examples.withColumn("month_start", taught), ["month_start"], terms, change, ridge=1.0)
-    estimate = F.col("fit.intercept") + sum(F.col("fit")[name] * term for name, term in terms.items())
+    fits, earlier = [], []
+    for first_day, sums in product_sums(examples, month, features, "change").items():
+        fits.append((first_day, round(sum(part[0, 0] for part in earlier)), fit_ridge(earlier, len(features))))
+        earlier = [sum(earlier, sums)]
+    by_month = days.sparkSession.createDataFrame(fits, "month_start date, training_days bigint, fit array<double>")
     return (
         examples.withColumn("month_start", month)
-        .join(F.broadcast(fits.select("month_start", F.struct("*").alias("fit"))), "month_start")
-        .withColumn("error", estimate - change)
-        .groupBy("month_start", F.col("fit.row_count").alias("training_days"))
+        .join(F.broadcast(by_month), "month_start")
+        .withColumn("error", _predicted_mean(F.col("fit"), features) - F.col("actual_avg"))
+        .groupBy("month_start", "training_days")
         .agg(
             F.count("*").alias("forecast_days"),
             F.avg(error).alias("bias"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from skyledger.models.day_types import QUARTERS
 from skyledger.models.delays import forecast_delays
+from skyledger.models.fitting import PENALTY
 from skyledger.models.imputation import impute_families
 from skyledger.models.next_day import backtest_means, forecast_frost, forecast_means, mean_examples
 from skyledger.queries import learning
@@ -143,18 +144,27 @@ def test_imputation_ignores_the_conditions_of_the_hour_itself(spark, small_dir):
     assert honest and tampered == honest
 
 
-def test_the_backtest_equals_refitting_month_by_month(spark, data_dir):
+def test_the_backtest_equals_refitting_to_all_earlier_months(spark, data_dir):
     days = read_usable_days(spark, data_dir)
     examples, features = mean_examples(days)
     rows = examples.toPandas()
     months = np.array([12 * day.year + day.month for day in rows.target_date])
     design, change = np.column_stack([np.ones(len(rows)), rows[features]]), rows.change.to_numpy()
-    expected = []
+    today, expected = rows.previous_avg.to_numpy(float), []
     for month in sorted(set(months)):
-        earlier, own = (month - 3 <= months) & (months < month), months == month
-        if earlier.any():
-            penalised = design[earlier].T @ design[earlier] + np.diag([0] + [1] * len(features))
-            errors = design[own] @ np.linalg.solve(penalised, design[earlier].T @ change[earlier]) - change[own]
-            expected.append((earlier.sum(), own.sum(), errors.mean(), np.sqrt(np.mean(errors**2))))
+        earlier, own = months < month, months == month
+        spread = design[earlier].std(axis=0) if earlier.any() else np.zeros(design.shape[1])
+        penalty = np.diag(spread * np.sqrt(PENALTY * earlier.sum()))
+        fit = np.linalg.lstsq(np.vstack([design[earlier], penalty]), np.append(change[earlier], [0] * len(penalty)))[0]
+        errors = (np.clip(today + design @ fit, -40, 50) - today - change)[own]
+        expected.append((earlier.sum(), own.sum(), errors.mean(), np.sqrt(np.mean(errors**2))))
     actual = values(backtest_means(days), "training_days", "forecast_days", "bias", "rmse")
     np.testing.assert_allclose(actual, expected, atol=1e-6)
+
+
+def test_a_backtest_month_is_the_shipped_forecast_with_that_cutoff_also_after_a_long_gap(spark, medium_dir):
+    days = read_usable_days(spark, medium_dir).filter("year(data_date) = 2023 AND month(data_date) IN (1, 6)")
+    january, june = sorted(backtest_means(days).collect())
+    rows = as_pandas(forecast_means(days, june.month_start))
+    assert (june.training_days, june.forecast_days) == (january.forecast_days, len(rows))
+    assert june.rmse**2 == pytest.approx(squared_error(rows.predicted_avg, rows.actual_avg))
