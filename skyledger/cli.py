@@ -4,24 +4,32 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.clocks import REAL_TIME
 from skyledger.functions.clock import month_start
-from skyledger.operators.checks import enforce, run_checks
+from skyledger.operators.checks import DataCheckFailed, enforce, run_checks
+from skyledger.plans.catalog import data_dictionary, layer_names, publish_layers
 from skyledger.plans.incremental import IncrementalDaily
 from skyledger.plans.ingest import load_extract
 from skyledger.plans.marts import Marts
+from skyledger.plans.night import TaskCrashed
 from skyledger.plans.nightly import NightlyRun
-from skyledger.plans.nightly_stations import run_nightly_by_station
+from skyledger.plans.nightly_stations import StationRun
 from skyledger.queries.catalog import named_queries
+from skyledger.queries.checks import check_freshness
 from skyledger.session import build_session
-from skyledger.settings import BY_STATION, DEFAULT_BOUNDS, POOLED, TemperatureBounds
-from skyledger.sources.declared import read_source
+from skyledger.settings import BY_STATION, DEFAULT_BOUNDS, GRACE_PERIOD, POOLED, TemperatureBounds
+from skyledger.sources.declared import read_observations
+from skyledger.sources.files import Folder
+from skyledger.sources.published import PublishedTable
 from skyledger.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 Arguments = argparse.Namespace
 
 
@@ -29,23 +37,42 @@ def _bounds(args: Arguments) -> TemperatureBounds:
     return TemperatureBounds(args.min_temp, args.max_temp)
 
 
+def _keys(args: Arguments) -> tuple[str, ...]:
+    return BY_STATION if args.by_station else POOLED
+
+
 def _marts(spark: SparkSession, args: Arguments) -> Marts:
-    return Marts(spark, args.output, BY_STATION if args.by_station else POOLED)
+    return Marts(spark, args.output, _keys(args))
 
 
 def _observations(spark: SparkSession, args: Arguments) -> DataFrame:
-    return read_source(spark, args.input, "observations")
+    return read_observations(spark, args.input, _keys(args))
+
+
+def _present(result: DataFrame, args: Arguments) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(truncate=40)
 
 
 def nightly(spark: SparkSession, args: Arguments) -> bool:
     """Run the whole night: gates, marts, checks, summary and notices."""
     if args.by_station:
-        outcomes = run_nightly_by_station(spark, args.input, args.output, args.run_date, _bounds(args))
+        outcomes = StationRun(spark, args.input, args.output, args.run_date, _bounds(args)).run()
         outcomes.groupBy("outcome").count().orderBy("outcome").show()
-        return not outcomes.filter(F.col("outcome") == "published").isEmpty()
+        failed_share = outcomes.agg(F.avg((F.col("outcome") != "published").cast("int"))).first()[0]
+        return failed_share is not None and failed_share <= args.max_failed_share
     run_log = NightlyRun(spark, args.input, args.output, args.run_date, _bounds(args)).run()
-    run_log.show()
-    return enforce(run_log, strict=False)
+    enforce(run_log)
+    _present(run_log, args)
+    return True
+
+
+def freshness(spark: SparkSession, args: Arguments) -> bool:
+    """Check that the source has rows for the day before the run."""
+    _present(check_freshness(spark, args.input, args.run_date), args)
+    return True
 
 
 def build(spark: SparkSession, args: Arguments) -> bool:
@@ -59,8 +86,9 @@ def build(spark: SparkSession, args: Arguments) -> bool:
 def check(spark: SparkSession, args: Arguments) -> bool:
     """Check the source and the stored daily table."""
     report = materialize(run_checks(_observations(spark, args), _marts(spark, args).daily.read()))
-    report.show(truncate=False)
-    return enforce(report, strict=False)
+    enforce(report)
+    _present(report, args)
+    return True
 
 
 def audit(spark: SparkSession, args: Arguments) -> bool:
@@ -80,9 +108,26 @@ def backfill(spark: SparkSession, args: Arguments) -> bool:
 
 
 def refresh(spark: SparkSession, args: Arguments) -> bool:
-    """Take the rows stored since the last refresh into the incremental daily table."""
-    until = args.until or datetime.now(UTC).replace(tzinfo=None)
-    IncrementalDaily(spark, args.output, _bounds(args)).refresh(_observations(spark, args), until)
+    """Take the source's new files into the incremental daily table."""
+    IncrementalDaily(spark, args.output, _bounds(args)).refresh(args.input)
+    return True
+
+
+def catalog(spark: SparkSession, args: Arguments) -> bool:
+    """Publish source, staging view and marts in a schema, and show their data dictionary."""
+    marts = _marts(spark, args)
+    publish_layers(args.name, args.input, marts)
+    dictionary = materialize(data_dictionary(spark, args.name, layer_names(marts)))
+    dictionary.orderBy("relation", "column_name").drop("relation_description").show(dictionary.count(), truncate=False)
+    return True
+
+
+def expired(spark: SparkSession, args: Arguments) -> bool:
+    """List the folders that no table needs any more, one a line, for your storage tool to remove."""
+    for name in Folder(spark, args.output).subfolders():
+        table = PublishedTable(spark, f"{args.output}/{name}")
+        for folder in table.expired_folders(REAL_TIME.now(), timedelta(hours=args.grace_hours)):
+            print(folder)
     return True
 
 
@@ -96,31 +141,30 @@ def load(spark: SparkSession, args: Arguments) -> bool:
 def query(spark: SparkSession, args: Arguments) -> bool:
     """Run a named query, and show its first rows or save them all."""
     run = named_queries()[args.name].run
-    offered = {"run_date": args.run_date, "output_dir": args.output}
+    offered = {"run_date": args.run_date, "output_dir": args.output, "strict": True}
     accepted = {name: value for name, value in offered.items() if value and name in inspect.signature(run).parameters}
-    result = run(spark, args.input, **accepted)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=40)
+    _present(run(spark, args.input, **accepted), args)
     return True
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description="Weather observation analytics on Spark.")
-    parser.set_defaults(schema=None)
+    parser.set_defaults(schema=None, save=None)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
 
     def add(command: Callable, builds: bool = False, bounded: bool = False, keyed: bool = False):
         options = commands.add_parser(command.__name__, help=command.__doc__)
         options.set_defaults(command=command)
-        options.add_argument("--input", required=True, help="folder of the source tables")
-        options.add_argument("--output", required=command is not query, help="folder of the published tables")
-        if builds:
-            today = datetime.now(UTC).date()
+        if command is not expired:
+            options.add_argument("--input", required=True, help="folder of the source tables")
+        if command is not freshness:
+            options.add_argument("--output", required=command is not query, help="folder of the published tables")
+        if builds or command is freshness:
+            today = REAL_TIME.now().date()
             options.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today, in UTC")
-            options.add_argument("--schema", help="catalog schema in which dashboards should find the two tables")
+        if builds:
+            options.add_argument("--schema", help="catalog schema in which dashboards should find the new tables")
         if bounded:
             options.add_argument("--min-temp", type=float, default=DEFAULT_BOUNDS.min_temp)
             options.add_argument("--max-temp", type=float, default=DEFAULT_BOUNDS.max_temp)
@@ -128,7 +172,9 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--by-station", action="store_true", help="treat each station as its own location")
         return options
 
-    add(nightly, builds=True, bounded=True, keyed=True)
+    options = add(nightly, builds=True, bounded=True, keyed=True)
+    options.add_argument("--max-failed-share", type=float, default=0, help="share of stations that may fail, 0 to 1")
+    add(freshness)
     options = add(build, builds=True, bounded=True, keyed=True)
     options.add_argument("--resume", action="store_true", help="skip tables already published for this run date")
     add(check, keyed=True)
@@ -136,8 +182,9 @@ def _parser() -> argparse.ArgumentParser:
     options = add(backfill, builds=True, bounded=True, keyed=True)
     options.add_argument("--first", type=date.fromisoformat, required=True)
     options.add_argument("--last", type=date.fromisoformat, required=True)
-    options = add(refresh, bounded=True)
-    options.add_argument("--until", type=datetime.fromisoformat, help="leave later rows; default: now, in UTC")
+    add(refresh, bounded=True)
+    add(catalog, keyed=True).add_argument("name", metavar="SCHEMA")
+    add(expired).add_argument("--grace-hours", type=float, default=GRACE_PERIOD / timedelta(hours=1))
     options = add(load)
     options.add_argument("--crlf", action="store_true", help="records end as on Windows")
     options = add(query)
@@ -157,7 +204,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    passed = args.command(spark, args)
+    try:
+        passed = args.command(spark, args)
+    except (DataCheckFailed, TaskCrashed) as failure:
+        log.error("%s", failure)
+        passed = False
+        if isinstance(failure, DataCheckFailed) and failure.report is not None:
+            _present(failure.report, args)
     if args.schema:
-        _marts(spark, args).register(args.schema)
+        publish_layers(args.schema, args.input, _marts(spark, args))
     return 0 if passed else 1

@@ -1,6 +1,7 @@
 """The data checks that gate the nightly run. Each reports its findings as rows; :func:`enforce` acts on them."""
 
 import logging
+import warnings
 from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import reduce
@@ -26,7 +27,15 @@ ID_BLOCK = 16
 
 
 class DataCheckFailed(RuntimeError):
-    """The data doesn't meet a condition that a job depends on."""
+    """The data doesn't meet a condition that a job depends on. ``report`` holds all findings, if there is one."""
+
+    def __init__(self, message: str, report: DataFrame | None = None) -> None:
+        super().__init__(message)
+        self.report = report
+
+
+class DataCheckWarning(DataCheckFailed, UserWarning):
+    """The same failure, issued through :mod:`warnings` by a job that was asked to return its report in any case."""
 
 
 def expected_date(run_date: date) -> date:
@@ -133,20 +142,25 @@ def freshness(observations: DataFrame, run_date: date) -> DataFrame:
     return found.withColumn("status", freshness_status(F.col("record_count")))
 
 
+def signal_failure(message: str, report: DataFrame, strict: bool) -> None:
+    """Raise :class:`DataCheckFailed` with the report, or issue it as a :class:`DataCheckWarning` unless ``strict``."""
+    if strict:
+        raise DataCheckFailed(message, report)
+    warnings.warn(DataCheckWarning(message, report), stacklevel=3)
+
+
 def enforce(report: DataFrame, strict: bool = True) -> bool:
     """Act on a report that has one row with a ``status`` per check, and tell whether it passed.
 
-    Warnings are logged. Failures raise :class:`DataCheckFailed`, or are logged as errors if ``strict`` is off.
+    A ``warn`` is logged; a ``fail`` goes to :func:`signal_failure`.
     """
     failures = []
-    for finding in report.filter(F.col("status") != "pass").collect():
+    for finding in report.filter(F.col("status").isin("warn", "fail")).collect():
         text = ", ".join(f"{name}={value}" for name, value in finding.asDict().items())
         if finding.status == "warn":
             log.warning("data check warns: %s", text)
         else:
             failures.append(text)
-    if failures and strict:
-        raise DataCheckFailed("; ".join(failures))
     if failures:
-        log.error("data checks failed: %s", "; ".join(failures))
+        signal_failure("; ".join(failures), report, strict)
     return not failures

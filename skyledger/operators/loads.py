@@ -1,7 +1,7 @@
 """Whether the upstream loads came: in time, in full, and for every station in service."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from skyledger.functions.labels import freshness_status
 from skyledger.operators.checks import is_expected
 from skyledger.operators.percentiles import count_bins, exact_percentiles
 from skyledger.operators.regions import with_region
-from skyledger.settings import LOAD_WAIT
+from skyledger.settings import LOAD_WAIT, RUN_TIME
 
 
 def _succeeded() -> Column:
@@ -24,9 +24,13 @@ def _on_time() -> Column:
     return _succeeded() & (F.col("finished_at") <= deadline)
 
 
-def awaited_loads(load_runs: DataFrame, run_date: date) -> DataFrame:
-    """The successful loads of the collection that a run needs, if they finished before it gave up waiting."""
-    return load_runs.filter(is_expected(run_date) & _on_time())
+def awaited_loads(load_runs: DataFrame, run_date: date, seen_at: datetime) -> DataFrame:
+    """The successful loads of the collection that a run needs, if they finished before it gave up waiting.
+
+    Whatever a log shows when it is ``seen_at`` a time within the wait has done so. Later, only ``finished_at`` tells.
+    """
+    still_waiting = seen_at <= datetime.combine(run_date, RUN_TIME) + LOAD_WAIT
+    return load_runs.filter(is_expected(run_date) & (_succeeded() if still_waiting else _on_time()))
 
 
 def reconcile_loads(observations: DataFrame, load_runs: DataFrame) -> DataFrame:

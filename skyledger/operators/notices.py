@@ -39,7 +39,9 @@ def success_notice(report: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def failure_notices(failures: DataFrame, run_date: date, keys: Sequence[str] = POOLED) -> DataFrame:
+def failure_notices(
+    failures: DataFrame, run_date: date, keys: Sequence[str] = POOLED, consequence: str = "stopped at"
+) -> DataFrame:
     """One notice per row of ``failures``, which names a ``task`` and its ``error``."""
     body = {
         **{key: F.col(key) for key in keys},
@@ -52,6 +54,6 @@ def failure_notices(failures: DataFrame, run_date: date, keys: Sequence[str] = P
         *keys,
         "task",
         "error",
-        F.concat(F.lit(f"Weather run of {run_date} stopped at "), F.col("task")).alias("subject"),
+        F.concat(F.lit(f"Weather run of {run_date} {consequence} "), F.col("task")).alias("subject"),
         _body(body).alias("body"),
     )

@@ -21,6 +21,15 @@ DAY_FACTS = (
 )
 TREND_FACTS = ("data_date", "temp_change_daily", "daily_trend", "rolling_avg_7day")
 
+RUN_REPORT_COLUMNS = {
+    "summary_date": "string",
+    "avg_temperature": STATISTIC,
+    **dict.fromkeys(("temperature_range", "weather_condition", "assessment", "data_quality", "trend"), "string"),
+    "temp_change": STATISTIC,
+    "rolling_avg": STATISTIC,
+    "records_processed": "bigint",
+}
+
 
 def _newest(mart: DataFrame, keys: Sequence[str], facts: Sequence[str]) -> DataFrame:
     newest = mart.groupBy(*keys).agg(F.max(F.struct(*facts)).alias("newest"))

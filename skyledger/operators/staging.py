@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import day_of_week
 from skyledger.functions.exact import READING, decimal_literal
 from skyledger.functions.labels import temperature_category
-from skyledger.settings import DEFAULT_BOUNDS, TemperatureBounds
+from skyledger.settings import DEFAULT_BOUNDS, READING_CATEGORIES, TemperatureBounds
 
 REQUIRED_COLUMNS = ("temperature", "observation_date", "fetch_date")
 
@@ -51,6 +51,23 @@ def stage_observations(
     )
 
 
+def staging_statement(source: str, bounds: TemperatureBounds = DEFAULT_BOUNDS, keys: Sequence[str] = ()) -> str:
+    """:func:`stage_observations` over a named relation as Spark SQL, the form in which a catalog keeps a view."""
+    lowest, *middle, highest = READING_CATEGORIES.labels
+    first_edge, *edges = READING_CATEGORIES.edges
+    bands = " ".join(f"WHEN temperature <= {edge} THEN '{label}'" for edge, label in zip(edges, middle, strict=True))
+    return f"""
+        SELECT {", ".join(["id", *keys])}, observation_date AS observation_timestamp,
+               CAST(temperature AS {READING}) AS temperature_celsius, trim(condition) AS weather_condition,
+               fetch_date AS data_date, created_at AS record_created_at,
+               CAST(hour(observation_date) AS BIGINT) AS observation_hour,
+               CAST(dayofweek(fetch_date) - 1 AS BIGINT) AS day_of_week,
+               CASE WHEN temperature < {first_edge} THEN '{lowest}' {bands} ELSE '{highest}' END AS temperature_category
+        FROM {source}
+        WHERE temperature BETWEEN {bounds.min_temp} AND {bounds.max_temp}
+          AND {" AND ".join(f"{column} IS NOT NULL" for column in REQUIRED_COLUMNS)}"""
+
+
 def rejected_observations(observations: DataFrame, bounds: TemperatureBounds = DEFAULT_BOUNDS) -> DataFrame:
     """Exactly the rows that staging drops, unchanged, with all their ``reasons`` separated by commas."""
     reasons = {

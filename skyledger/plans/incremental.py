@@ -1,15 +1,13 @@
 """Keeping the per-station daily mart current without aggregating old observations again."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import from_micros, micros, micros_of
 from skyledger.operators.daily import condition_totals, merge_totals, summarize_totals
 from skyledger.operators.days import DAY_KEY
 from skyledger.operators.staging import stage_observations
 from skyledger.settings import BY_STATION, DEFAULT_BOUNDS, TemperatureBounds
+from skyledger.sources.declared import read_source_files, source_files
 from skyledger.sources.published import DatePartitions, PublishedTable
 
 
@@ -28,31 +26,44 @@ class IncrementalDaily:
         by_date = DatePartitions("data_date", grain)
         self.totals = PublishedTable(spark, f"{output_dir}/daily_totals", by_date)
         self.daily = PublishedTable(spark, f"{output_dir}/current_daily_summary", by_date)
+        self.files = PublishedTable(spark, f"{output_dir}/ingested_files")
 
     def absorb(self, observations: DataFrame, increment: int, **labels) -> None:
         """Take in new raw rows as that increment. Numbers must rise."""
         if increment > self._last_increment(self.totals):
-            totals = condition_totals(stage_observations(observations, self.bounds), BY_STATION)
-            self.totals.append(totals.withColumn("last_increment", F.lit(increment)), increment=increment, **labels)
+            labels = {"first_increment": increment, **self.totals.labels, **labels, "increment": increment}
+            self.totals.append(self._totals_of(observations, increment), **labels)
         self._publish_pending()
         self.totals.compact()
 
-    def refresh(self, source: DataFrame, until: datetime | None = None) -> None:
-        """Take in, as the next increment, the source rows stored since the last refresh and before ``until``.
+    def refresh(self, data_dir: str) -> None:
+        """Take in, as the next increment, the files that the source in ``data_dir`` has gained; no other is read.
 
-        Without ``until``, that is all rows there are. A recurring job should pass the present time instead, so that a
-        row stamped in the future can't hide later ones. Rows with no ``created_at`` belong to the first increment.
+        What the rows say about their own arrival plays no part, so none is lost to a null or early ``created_at``.
+        If a file that was taken in has since changed or gone, the increment rebuilds the mart from all files.
         """
-        created_at = F.col("created_at")
-        since = self.totals.labels.get("taken_until")
-        fresh = source if since is None else source.filter(created_at >= from_micros(F.lit(since)))
-        mark = micros_of(until) if until else fresh.agg(micros(F.max(created_at)) + 1).first()[0]
-        mark = micros_of(datetime.min) if mark is None else mark
-        if since is not None and mark <= since:
-            self._publish_pending()
+        self._publish_pending()
+        spark, increment = self.files.spark, self._last_increment(self.totals) + 1
+        present = source_files(spark, data_dir, "observations")
+        known_version = self.totals.labels.get("files_version")
+        known = self.files.read_version(known_version) if known_version else present.limit(0)
+        is_intact = known_version and known.subtract(present).isEmpty()
+        new = [row.path for row in (present.subtract(known) if is_intact else present).collect()]
+        if is_intact and not new:
+            return
+        # The list counts only once the totals name its version, so a stop in between loses no file.
+        self.files.replace(present)
+        observations, files_version = read_source_files(spark, data_dir, "observations", new), self.files.version
+        if is_intact:
+            self.absorb(observations, increment, files_version=files_version)
             return
-        due = fresh.filter(created_at.isNull() | (created_at < from_micros(F.lit(mark))))
-        self.absorb(due, self._last_increment(self.totals) + 1, taken_until=mark)
+        labels = {"increment": increment, "first_increment": increment, "files_version": files_version}
+        self.totals.replace(self._totals_of(observations, increment), **labels)
+        self._publish_pending()
+
+    def _totals_of(self, observations: DataFrame, increment: int) -> DataFrame:
+        totals = condition_totals(stage_observations(observations, self.bounds), BY_STATION)
+        return totals.withColumn("last_increment", F.lit(increment))
 
     @staticmethod
     def _last_increment(table: PublishedTable) -> int:
@@ -64,7 +75,7 @@ class IncrementalDaily:
         if published == absorbed:
             return
         carry = ["last_increment"]
-        if self.totals.version == 1:
+        if absorbed == self.totals.labels["first_increment"]:
             self.daily.replace(summarize_totals(self.totals.read(), BY_STATION, carry), **self._progress())
             return
         partitions = self.totals.partitions_changed_after(self.daily.labels.get("totals_version", 0))

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.clocks import REAL_TIME, Clock
 from skyledger.functions.clock import month_start
 from skyledger.operators.checks import DataCheckFailed
 from skyledger.operators.corrections import stale_days
@@ -14,7 +16,7 @@ from skyledger.operators.reports import summarize_business
 from skyledger.operators.staging import stage_observations
 from skyledger.operators.trends import compute_trends
 from skyledger.settings import DEFAULT_BOUNDS, POOLED, TemperatureBounds
-from skyledger.sources.published import DatePartitions, PublishedTable, quoted
+from skyledger.sources.published import DatePartitions, PublishedTable
 
 STAGING_VIEW = "stg_observations"
 
@@ -28,19 +30,30 @@ def offer_staging(observations: DataFrame, bounds: TemperatureBounds = DEFAULT_B
 class Marts:
     """The daily and trends tables under ``output_dir``, pooled or per location as ``keys`` says.
 
-    The daily table is partitioned by ``grain``, which is the unit that a backfill rewrites. That is the month by
-    default, or the year for a pooled table, which has just one row a day.
+    Both are partitioned by ``grain``, which is the unit that a backfill rewrites and a dashboard skips. That is the
+    month by default, or the year for pooled tables, which have just one row a day.
     """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, keys: Sequence[str] = POOLED, grain: str | None = None
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        keys: Sequence[str] = POOLED,
+        grain: str | None = None,
+        clock: Clock = REAL_TIME,
     ) -> None:
         self.keys = tuple(keys)
-        grain = grain or ("month" if self.keys else "year")
-        suffix = "".join(f"_by_{key.removesuffix('_id')}" for key in self.keys)
-        self._daily_name, self._trends_name = f"daily_weather_summary{suffix}", f"weather_trends{suffix}"
-        self.daily = PublishedTable(spark, f"{output_dir}/{self._daily_name}", DatePartitions("data_date", grain))
-        self.trends = PublishedTable(spark, f"{output_dir}/{self._trends_name}")
+        by_date = DatePartitions("data_date", grain or ("month" if self.keys else "year"))
+        self.suffix = "".join(f"_by_{key.removesuffix('_id')}" for key in self.keys)
+        self.daily_name, self.trends_name = f"daily_weather_summary{self.suffix}", f"weather_trends{self.suffix}"
+        self.daily = PublishedTable(spark, f"{output_dir}/{self.daily_name}", by_date, clock=clock)
+        # The trends span few partitions, so each task may write its own files for all of them.
+        self.trends = PublishedTable(spark, f"{output_dir}/{self.trends_name}", by_date, regroup=False, clock=clock)
+
+    @property
+    def bounds(self) -> TemperatureBounds:
+        """The bounds with which the stored daily table was built; the default ones if there is none."""
+        return TemperatureBounds(*self.daily.labels.get("bounds", ()))
 
     def build_daily(self, observations: DataFrame, run_date: date, bounds: TemperatureBounds = DEFAULT_BOUNDS) -> None:
         """Replace the daily table in full."""
@@ -78,9 +91,7 @@ class Marts:
 
     def audit(self, observations: DataFrame) -> DataFrame:
         """The days on which the stored daily table no longer agrees with the source, under the bounds of its build."""
-        stored = self.daily.read()
-        bounds = TemperatureBounds(*self.daily.labels["bounds"])
-        return stale_days(stored, self._summarize(observations, bounds), self.keys)
+        return stale_days(self.daily.read(), self._summarize(observations, self.bounds), self.keys)
 
     def business_summary(self) -> DataFrame:
         """Each location's newest day and trend from the stored tables. Raises if the daily table is empty."""
@@ -91,15 +102,8 @@ class Marts:
 
     def offer_views(self) -> None:
         """Make the current version of both tables known to this session's SQL, under the tables' names."""
-        self.daily.read().createOrReplaceTempView(self._daily_name)
-        self.trends.read().createOrReplaceTempView(self._trends_name)
-
-    def register(self, schema: str) -> None:
-        """Point lasting catalog views in ``schema`` at the tables published so far. Call it after every build."""
-        self.daily.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}")
-        for name, table in ((self._daily_name, self.daily), (self._trends_name, self.trends)):
-            if table.version:
-                table.spark.sql(f"CREATE OR REPLACE VIEW {quoted(schema)}.{quoted(name)} AS {table.as_sql()}")
+        self.daily.read().createOrReplaceTempView(self.daily_name)
+        self.trends.read().createOrReplaceTempView(self.trends_name)
 
     def _summarize(self, observations: DataFrame, bounds: TemperatureBounds) -> DataFrame:
         return summarize_daily(stage_observations(observations, bounds, self.keys), self.keys)
@@ -131,3 +135,24 @@ def describe_layers(staging: DataFrame, marts: Marts) -> DataFrame:
         F.max("data_date").alias("last_date"),
         F.sum("temperature").cast("decimal(20,2)").alias("temperature_sum"),
     )
+
+
+def describe_builds(marts: Marts) -> DataFrame:
+    """Each version of the daily table with its ``state`` in storage and, unless that is ``removed``, control totals."""
+    table, builds = marts.daily, []
+    totals = {
+        "row_count": F.count("*"),
+        "observation_count": F.zeroifnull(F.sum("total_observations")),
+        "temperature_sum": F.zeroifnull(F.sum("avg_temperature")).cast("decimal(20,2)"),
+    }
+    for version in range(1, table.version + 1):
+        is_stored = table.is_readable(version)
+        state = "current" if version == table.version else "kept" if is_stored else "removed"
+        builds.append(
+            (table.read_version(version) if is_stored else table.read([])).agg(
+                F.lit(date.fromisoformat(table.labels_at(version)["run_date"])).alias("run_date"),
+                F.lit(state).alias("state"),
+                *[F.when(F.lit(is_stored), total).alias(name) for name, total in totals.items()],
+            )
+        )
+    return reduce(DataFrame.union, builds)

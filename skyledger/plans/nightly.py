@@ -1,20 +1,18 @@
 """The nightly run for a single location: wait for the load, check freshness, build, check, summarise, notify."""
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators import checks, notices, reports
 from skyledger.operators.loads import awaited_loads
 from skyledger.plans.marts import Marts
-from skyledger.settings import DEFAULT_BOUNDS, LOAD_POLL, LOAD_WAIT, RETRY_DELAY, RUN_TIME, TemperatureBounds
-from skyledger.sources.declared import read_source
-from skyledger.sources.published import DatePartitions, PublishedTable
+from skyledger.plans.night import Night, TaskCrashed, record_for_run
+from skyledger.settings import POOLED
 
 log = logging.getLogger(__name__)
 
@@ -28,14 +26,6 @@ class TaskOutcome:
     error: str | None = None
 
 
-def record_for_run(rows: DataFrame, path: str, run_date: date) -> DataFrame:
-    """Store ``rows`` as one night's part of a table, in place of an earlier attempt's, and return them as stored."""
-    table = PublishedTable(rows.sparkSession, path, DatePartitions("run_date", "day"), regroup=False)
-    night = [table.partitioning.of_date(run_date)]
-    table.replace_partitions(night, rows.withColumn("run_date", F.lit(run_date)))
-    return table.read(night).select(*rows.columns)
-
-
 def publish_success_notice(marts: Marts, freshness: DataFrame, output_dir: str, run_date: date) -> DataFrame:
     """Write the notice that announces the stored pooled marts, and return the report it is made of."""
     report = reports.report_run(reports.summarize_business(marts.daily.read(), marts.trends.read()), freshness)
@@ -43,70 +33,67 @@ def publish_success_notice(marts: Marts, freshness: DataFrame, output_dir: str,
     return stored.select(*report.columns)
 
 
-class NightlyRun:
-    """One night's tasks over the tables in ``input_dir``, with all stations pooled.
+class NightlyRun(Night):
+    """One night's tasks over the tables in ``input_dir``, with all stations pooled. The source needs no station.
 
     The checks come after the build on purpose: dashboards get the new tables in any case, while the summary and the
     success notice go out only for data that passed.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        input_dir: str,
-        output_dir: str,
-        run_date: date,
-        bounds: TemperatureBounds = DEFAULT_BOUNDS,
-        retry_delay: timedelta = RETRY_DELAY,
-    ) -> None:
-        self.spark = spark
-        self.input_dir = input_dir
-        self.output_dir = output_dir
-        self.run_date = run_date
-        self.bounds = bounds
-        self.retry_delay = retry_delay
-        self.marts = Marts(spark, output_dir)
+    keys = POOLED
 
     def run(self) -> DataFrame:
         """Run the tasks in order until one fails. Returns the stored log, with a row for each task in any case."""
         outcomes: dict[str, TaskOutcome] = {}
         failed = False
         for task in (self.wait_for_load, self.freshness, self.build, self.checks, self.summary, self.notice):
-            outcome = TaskOutcome("skipped") if failed else self._attempt(task)
+            outcome = TaskOutcome("skipped") if failed else self._outcome_of(task)
             log.info("%s of %s: %s", task.__name__, self.run_date, outcome)
             outcomes[task.__name__] = outcome
             failed = failed or outcome.status == "fail"
-        run_log = record_for_run(self._as_rows(outcomes), f"{self.output_dir}/run_log", self.run_date)
+        run_log = self._record(self._as_rows(outcomes), "run_log")
         # A night that succeeds on a second attempt withdraws the failure notice of its first.
         failure = notices.failure_notices(run_log.filter(F.col("status") == "fail"), self.run_date)
-        record_for_run(failure, f"{self.output_dir}/failure_notices", self.run_date)
+        self._record(failure, "failure_notices")
         return run_log.drop("error").orderBy("task_order")
 
+    def report(self, strict: bool = True) -> DataFrame:
+        """One row from what :meth:`run` stored: its ``outcome``, the rows of both marts, and the success notice.
+
+        The outcome is ``published`` or the task that failed, which is also signalled as ``strict`` says.
+        """
+        statuses = {row.task: row.status for row in self._recorded("run_log").collect()}
+        outcome = next((task for task, status in statuses.items() if status == "fail"), "published")
+        built, tables = statuses["build"] == "pass", {"daily_rows": self.marts.daily, "trend_rows": self.marts.trends}
+        sizes = [F.lit(t.read().count() if built else None).cast("long").alias(name) for name, t in tables.items()]
+        nothing = [F.lit(None).cast(kind).alias(name) for name, kind in reports.RUN_REPORT_COLUMNS.items()]
+        notice = self._recorded("success_notices") if outcome == "published" else self.spark.range(1).select(nothing)
+        report = notice.select(F.lit(outcome).alias("outcome"), *sizes, *reports.RUN_REPORT_COLUMNS)
+        if outcome != "published":
+            checks.signal_failure(f"the run of {self.run_date} stopped at {outcome}", report, strict)
+        return report
+
     def wait_for_load(self) -> TaskOutcome:
         """Poll the loader's log until a load succeeds or the wait is over. A past night is looked up once."""
-        started = min(datetime.combine(self.run_date, RUN_TIME, UTC), datetime.now(UTC))
-        while True:
-            loads = awaited_loads(self._source("load_runs"), self.run_date).count()
-            if loads:
+        for seen_at, load_runs in self._looks_at_loads():
+            if loads := awaited_loads(load_runs, self.run_date, seen_at).count():
                 return TaskOutcome("pass", loads)
-            if datetime.now(UTC) >= started + LOAD_WAIT:
-                return TaskOutcome("fail", 0, f"no load of {checks.expected_date(self.run_date)} finished in time")
-            time.sleep(LOAD_POLL.total_seconds())
+        return TaskOutcome("fail", 0, f"no load of {checks.expected_date(self.run_date)} finished in time")
 
     def freshness(self) -> TaskOutcome:
         """Stop if the expected collection is missing; go on with a warning if it is thin."""
-        found = checks.freshness(self._source("observations"), self.run_date).first()
+        found = checks.freshness(self._observations(), self.run_date).first()
         error = f"the source has no rows for {found.expected_date}" if found.status == "fail" else None
         return TaskOutcome(found.status, found.record_count, error)
 
     def build(self) -> TaskOutcome:
         """Replace both marts."""
-        self.marts.rebuild(self._source("observations"), self.run_date, self.bounds)
+        self.marts.rebuild(self._observations(), self.run_date, self.bounds)
         return TaskOutcome("pass", self.marts.daily.read().count() + self.marts.trends.read().count())
 
     def checks(self) -> TaskOutcome:
         """Check the source and the published daily table."""
-        report = checks.run_checks(self._source("observations"), self.marts.daily.read())
+        report = checks.run_checks(self._observations(), self.marts.daily.read())
         failed = {row.check_name: row.failures for row in report.filter(F.col("status") == "fail").collect()}
         if not failed:
             return TaskOutcome("pass", 0)
@@ -118,30 +105,20 @@ class NightlyRun:
             summary = self.marts.business_summary()
         except checks.DataCheckFailed as empty:
             return TaskOutcome("fail", 0, str(empty))
-        record_for_run(summary, f"{self.output_dir}/business_summary", self.run_date)
+        self._record(summary, "business_summary")
         return TaskOutcome("pass", 1)
 
     def notice(self) -> TaskOutcome:
         """Store the success notice."""
-        freshness = checks.freshness(self._source("observations"), self.run_date)
+        freshness = checks.freshness(self._observations(), self.run_date)
         publish_success_notice(self.marts, freshness, self.output_dir, self.run_date)
         return TaskOutcome("pass", 1)
 
-    def _source(self, table: str) -> DataFrame:
-        return read_source(self.spark, self.input_dir, table)
-
-    def _attempt(self, task: Callable[[], TaskOutcome]) -> TaskOutcome:
-        """Run a task, and once more after an unexpected error. A verdict on the data is final."""
-        try:
-            return task()
-        except Exception:
-            log.warning("%s broke off; trying again in %s", task.__name__, self.retry_delay, exc_info=True)
-        time.sleep(self.retry_delay.total_seconds())
+    def _outcome_of(self, task: Callable[[], TaskOutcome]) -> TaskOutcome:
         try:
-            return task()
-        except Exception as error:
-            log.exception("%s broke off again", task.__name__)
-            return TaskOutcome("fail", None, f"{type(error).__name__}: {error}")
+            return self._attempt(task)
+        except TaskCrashed as crash:
+            return TaskOutcome("fail", None, crash.error)
 
     def _as_rows(self, outcomes: dict[str, TaskOutcome]) -> DataFrame:
         rows = [

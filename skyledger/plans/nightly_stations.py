@@ -6,18 +6,18 @@ The gates are columns rather than steps, so one pass serves any number of statio
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import moment
 from skyledger.functions.labels import freshness_status
 from skyledger.operators.checks import failures_by_station, is_expected
 from skyledger.operators.loads import awaited_loads
 from skyledger.operators.notices import failure_notices
 from skyledger.operators.reports import summarize_business
-from skyledger.plans.marts import Marts
-from skyledger.plans.nightly import record_for_run
-from skyledger.settings import BY_STATION, DEFAULT_BOUNDS, TemperatureBounds
-from skyledger.sources.declared import read_source
+from skyledger.plans.night import Night, TaskCrashed
+from skyledger.settings import BY_STATION
+from skyledger.sources.scratch import materialize
 
 # For each way of failing: the task that stops the station, and what its notice says.
 FAILURES = {
@@ -28,23 +28,24 @@ FAILURES = {
 }
 
 
-def _gate_counts(observations: DataFrame, load_runs: DataFrame, daily: DataFrame, run_date: date) -> DataFrame:
-    """Per station of either source table: its timely loads, its expected rows and its check failures."""
+def _stacked(frames: list[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def _gate_counts(observations: DataFrame, loads: DataFrame, daily: DataFrame, run_date: date) -> DataFrame:
+    """Per station of either source table: when its load was seen, its expected rows and its check failures."""
     contributions = [
-        load_runs.select("station_id"),
-        awaited_loads(load_runs, run_date).select("station_id", F.lit(1).alias("loads")),
+        loads,
         observations.select("station_id", is_expected(run_date).cast("int").alias("records")),
         failures_by_station(observations, daily).select("station_id", F.col("failures").alias("check_failures")),
     ]
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), contributions)
-    return stacked.groupBy("station_id").agg(
-        *[F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in ("loads", "records", "check_failures")]
-    )
+    counts = [F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in ("records", "check_failures")]
+    return _stacked(contributions).groupBy("station_id").agg(F.min("load_seen_at").alias("load_seen_at"), *counts)
 
 
 def _outcome() -> Column:
     return (
-        F.when(F.col("loads") == 0, "no_load")
+        F.when(F.col("load_seen_at").isNull(), "no_load")
         .when(F.col("records") == 0, "no_data")
         .when(F.col("check_failures") > 0, "checks_failed")
         .when(F.col("summary").isNull(), "no_summary")
@@ -61,34 +62,67 @@ def _failures(outcomes: DataFrame) -> DataFrame:
     return failed.select("station_id", "failure.*")
 
 
-def run_nightly_by_station(
-    spark: SparkSession, input_dir: str, output_dir: str, run_date: date, bounds: TemperatureBounds = DEFAULT_BOUNDS
-) -> DataFrame:
-    """Rebuild the per-station marts, then give each station a summary or a failure notice. Returns every outcome."""
-    observations = read_source(spark, input_dir, "observations")
-    load_runs = read_source(spark, input_dir, "load_runs")
-    marts = Marts(spark, output_dir, BY_STATION)
-    marts.rebuild(observations, run_date, bounds)
-
-    daily = marts.daily.read()
-    summaries = summarize_business(daily, marts.trends.read(), BY_STATION)
-    judged = (
-        _gate_counts(observations, load_runs, daily, run_date)
-        .join(summaries.select("station_id", F.struct("*").alias("summary")), "station_id", "left")
-        .withColumn("outcome", _outcome())
-        .withColumn("summary", F.when(F.col("outcome") == "published", F.col("summary")))
-    )
-    outcomes = record_for_run(judged, f"{output_dir}/run_log_by_station", run_date)
-
-    published = outcomes.filter(F.col("outcome") == "published").select("summary.*")
-    record_for_run(published, f"{output_dir}/business_summary_by_station", run_date)
-    notices = failure_notices(_failures(outcomes), run_date, BY_STATION)
-    record_for_run(notices, f"{output_dir}/failure_notices_by_station", run_date)
-    return outcomes.select(
-        "station_id",
-        "records",
-        (freshness_status(F.col("records")) == "warn").alias("limited_data"),
-        "check_failures",
-        "outcome",
-        *[F.col("summary")[name].alias(name) for name in ("summary_date", "avg_temperature", "assessment", "trend")],
-    )
+class StationRun(Night):
+    """One night's tasks for a whole network."""
+
+    keys = BY_STATION
+
+    def run(self) -> DataFrame:
+        """Wait for loads, rebuild the marts, and give each station a summary or a failure notice. Returns the outcomes.
+
+        A task that breaks off twice leaves a failure notice without a station, and raises ``TaskCrashed``.
+        """
+        try:
+            loads = self._attempt(self.wait_for_load)
+            self._attempt(self.build)
+            outcomes = self._attempt(self.checks, loads)
+            self._attempt(self.summary, outcomes)
+            self._attempt(self.notice, outcomes)
+        except TaskCrashed as crash:
+            failure = self._errors({crash.task: crash.error}).withColumn("station_id", F.lit(None).cast("bigint"))
+            self._record(failure_notices(failure, self.run_date, BY_STATION), "failure_notices")
+            raise
+        return outcomes.select(
+            "station_id",
+            "load_seen_at",
+            "records",
+            (freshness_status(F.col("records")) == "warn").alias("limited_data"),
+            "check_failures",
+            "outcome",
+            *[f"summary.{name}" for name in ("summary_date", "avg_temperature", "assessment", "trend")],
+        )
+
+    def wait_for_load(self) -> DataFrame:
+        """The stations in the loader's log, each with the times (``load_seen_at``) of the looks that showed its load.
+
+        The wait always runs to its end, since any look may bring a station that has never been heard of.
+        """
+        looks = []
+        for now, log in self._looks_at_loads():
+            loaded = awaited_loads(log, self.run_date, now).select("station_id", moment(now).alias("load_seen_at"))
+            looks.append(materialize(_stacked([loaded, log.select("station_id")]).distinct()))
+        return _stacked(looks)
+
+    def build(self) -> None:
+        """Replace both marts."""
+        self.marts.rebuild(self._observations(), self.run_date, self.bounds)
+
+    def checks(self, loads: DataFrame) -> DataFrame:
+        """Judge every station by its gates, and store the outcomes."""
+        daily = self.marts.daily.read()
+        summaries = summarize_business(daily, self.marts.trends.read(), BY_STATION)
+        judged = (
+            _gate_counts(self._observations(), loads, daily, self.run_date)
+            .join(summaries.select("station_id", F.struct("*").alias("summary")), "station_id", "left")
+            .withColumn("outcome", _outcome())
+            .withColumn("summary", F.when(F.col("outcome") == "published", F.col("summary")))
+        )
+        return self._record(judged, "run_log")
+
+    def summary(self, outcomes: DataFrame) -> None:
+        """Store the summaries of the stations that passed."""
+        self._record(outcomes.filter(F.col("outcome") == "published").select("summary.*"), "business_summary")
+
+    def notice(self, outcomes: DataFrame) -> None:
+        """Store a failure notice for each of the others."""
+        self._record(failure_notices(_failures(outcomes), self.run_date, BY_STATION), "failure_notices")

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators import checks
 from skyledger.operators.days import station_days
 from skyledger.queries import sql_parts as sql
-from skyledger.queries.inputs import RUN_DATE, read_observations, read_readings
-from skyledger.queries.marts import publish_daily
+from skyledger.queries.inputs import RUN_DATE, read_readings, stored_daily
 from skyledger.settings import BY_STATION, POOLED
+from skyledger.sources.declared import read_observations
 from skyledger.sources.scratch import materialize
 
 _IMPLAUSIBLE = "(avg_temperature NOT BETWEEN -30 AND 45 OR max_temperature - min_temperature NOT BETWEEN 0 AND 40)"
@@ -52,10 +52,12 @@ CHECK_TEMPERATURE_RANGE_SQL = f"""
 def check_report(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """All six checks on the source and the stored pooled daily table. Failures are logged, or raised if ``strict``."""
-    observations = read_observations(spark, data_dir)
-    daily = publish_daily(observations, POOLED, run_date, output_dir).daily.read()
-    report = materialize(checks.run_checks(observations, daily))
+    """All six checks on the source and the stored pooled daily table, which is built only if there is none.
+
+    A failure is signalled by a ``DataCheckWarning``, or by ``DataCheckFailed`` if ``strict``; both carry the report.
+    """
+    daily = stored_daily(spark, data_dir, POOLED, run_date, output_dir).daily.read()
+    report = materialize(checks.run_checks(read_observations(spark, data_dir, POOLED), daily))
     checks.enforce(report, strict)
     return report
 
@@ -68,9 +70,9 @@ CHECK_REPORT_SQL = f"""
         UNION ALL SELECT 'temperature_range', count(*) FROM ({sql.daily(by_station=False)}) WHERE {_IMPLAUSIBLE})"""
 
 
-def check_freshness(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, strict: bool = False) -> DataFrame:
-    """Whether the day before the run has enough raw rows. A failure is logged, or raised if ``strict``."""
-    report = materialize(checks.freshness(read_observations(spark, data_dir), run_date))
+def check_freshness(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, strict: bool = True) -> DataFrame:
+    """Whether the day before the run has enough raw rows. With none, it raises ``DataCheckFailed`` with the report."""
+    report = materialize(checks.freshness(read_observations(spark, data_dir, POOLED), run_date))
     checks.enforce(report, strict)
     return report
 

@@ -1,24 +1,24 @@
 """What the named queries start from."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.functions.clock import moment
 from skyledger.operators.climate import archive_days
 from skyledger.operators.days import usable_days
 from skyledger.operators.staging import valid_readings
-from skyledger.sources.declared import read_source
+from skyledger.plans.marts import Marts
+from skyledger.settings import RUN_TIME
+from skyledger.sources.declared import read_observations, read_source
 from skyledger.sources.scratch import scratch_folder
 
 # The night that the named queries describe unless they are given another.
 RUN_DATE = date(2024, 4, 9)
 
 
-def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw source table."""
-    return read_source(spark, data_dir, "observations")
-
-
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that staging accepts."""
     return valid_readings(read_observations(spark, data_dir))
@@ -42,3 +42,28 @@ def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a query publishes its tables."""
     return output_dir or scratch_folder(spark)
+
+
+def stored_daily(
+    spark: SparkSession, data_dir: str, keys: Sequence[str], run_date: date, output_dir: str | None
+) -> Marts:
+    """The marts below ``output_dir`` for a reader of the daily table. It is built only if there is none."""
+    marts = Marts(spark, output_folder(spark, output_dir), keys)
+    if not marts.daily.version:
+        marts.build_daily(read_observations(spark, data_dir, keys), run_date)
+    return marts
+
+
+def stored_marts(
+    spark: SparkSession, data_dir: str, keys: Sequence[str], run_date: date, output_dir: str | None
+) -> Marts:
+    """The same for a reader of both tables."""
+    marts = stored_daily(spark, data_dir, keys, run_date, output_dir)
+    if not marts.trends.version:
+        marts.build_trends(run_date)
+    return marts
+
+
+def known_by(run_date: date) -> Column:
+    """Whether a source row was there when that night's run began. One without ``created_at`` always was."""
+    return F.col("created_at").isNull() | (F.col("created_at") < moment(datetime.combine(run_date, RUN_TIME)))

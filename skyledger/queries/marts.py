@@ -1,17 +1,17 @@
 """The staging view, the two marts and their rebuilds."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import moment
 from skyledger.operators.staging import stage_observations
 from skyledger.plans.marts import Marts, describe_layers, offer_staging
 from skyledger.queries import sql_parts as sql
-from skyledger.queries.inputs import RUN_DATE, output_folder, read_observations
-from skyledger.settings import BY_STATION, POOLED, RUN_TIME, TemperatureBounds
+from skyledger.queries.inputs import RUN_DATE, known_by, output_folder
+from skyledger.settings import BY_STATION, POOLED, TemperatureBounds
+from skyledger.sources.declared import read_observations
 
 MILD_CLIMATE = TemperatureBounds(min_temp=-10, max_temp=35)
 
@@ -53,7 +53,7 @@ def daily_weather_summary(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the daily mart with all stations pooled into one location."""
-    return publish_daily(read_observations(spark, data_dir), POOLED, run_date, output_dir).daily.read()
+    return publish_daily(read_observations(spark, data_dir, POOLED), POOLED, run_date, output_dir).daily.read()
 
 
 DAILY_WEATHER_SUMMARY_SQL = sql.daily(by_station=False)
@@ -73,7 +73,7 @@ def weather_trends(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the pooled trends mart from the stored daily table, and show it newest first."""
-    marts = publish_marts(read_observations(spark, data_dir), POOLED, run_date, output_dir)
+    marts = publish_marts(read_observations(spark, data_dir, POOLED), POOLED, run_date, output_dir)
     return marts.trends.read().orderBy(F.desc("data_date"))
 
 
@@ -126,9 +126,7 @@ def rebuild_marts_restart(
     """Recovery drill: break off a rebuild between its two tables, restart it and return the trends table."""
     observations, folder = read_observations(spark, data_dir), output_folder(spark, output_dir)
     night_before = run_date - timedelta(days=1)
-    created_at = F.col("created_at")
-    known_then = created_at.isNull() | (created_at < moment(datetime.combine(night_before, RUN_TIME)))
-    publish_marts(observations.filter(known_then), BY_STATION, night_before, folder)
+    publish_marts(observations.filter(known_by(night_before)), BY_STATION, night_before, folder)
     publish_daily(observations, BY_STATION, run_date, folder)
 
     restarted = Marts(spark, folder, BY_STATION)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators import loads, quality, register, sensors
 from skyledger.operators.checks import expected_date
 from skyledger.queries import sql_parts as sql
-from skyledger.queries.inputs import RUN_DATE, read_observations, read_readings, read_stations
-from skyledger.sources.declared import OBSERVATION_COLUMNS, read_source
+from skyledger.queries.inputs import RUN_DATE, read_readings, read_stations
+from skyledger.sources.declared import OBSERVATION_COLUMNS, read_observations, read_source
 
 FIRST_COLLECTION = date(2023, 1, 1)
 

@@ -1,6 +1,6 @@
-"""Summaries and dashboard reads of the stored marts."""
+"""Summaries and dashboard reads of the stored marts. They change no mart, and build one only if it is missing."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,9 +8,9 @@ from skyledger.operators import reports
 from skyledger.operators.checks import freshness
 from skyledger.plans.nightly import publish_success_notice
 from skyledger.queries import sql_parts as sql
-from skyledger.queries.inputs import RUN_DATE, output_folder, read_observations
-from skyledger.queries.marts import publish_daily, publish_marts
-from skyledger.settings import BY_STATION, POOLED
+from skyledger.queries.inputs import RUN_DATE, output_folder, stored_daily, stored_marts
+from skyledger.settings import ASSESSMENT_DASHBOARD_MONTHS, BY_STATION, POOLED, TREND_DASHBOARD_DAYS
+from skyledger.sources.declared import read_observations
 
 _NEWEST = "QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY data_date DESC) = 1"
 _DAY_COLUMNS = """d.avg_temperature,
@@ -26,7 +26,7 @@ def latest_daily(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Each station's newest row of the stored daily table."""
-    marts = publish_daily(read_observations(spark, data_dir), BY_STATION, run_date, output_dir)
+    marts = stored_daily(spark, data_dir, BY_STATION, run_date, output_dir)
     return reports.newest_day(marts.daily.read(), BY_STATION)
 
 
@@ -40,7 +40,7 @@ def latest_trend(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Each station's newest row of the stored trends table."""
-    marts = publish_marts(read_observations(spark, data_dir), BY_STATION, run_date, output_dir)
+    marts = stored_marts(spark, data_dir, BY_STATION, run_date, output_dir)
     return reports.newest_trend(marts.trends.read(), BY_STATION)
 
 
@@ -53,7 +53,7 @@ def business_summary(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Each station's newest day beside its newest trend. Raises if the daily table is empty."""
-    return publish_marts(read_observations(spark, data_dir), BY_STATION, run_date, output_dir).business_summary()
+    return stored_marts(spark, data_dir, BY_STATION, run_date, output_dir).business_summary()
 
 
 BUSINESS_SUMMARY_SQL = f"""
@@ -65,8 +65,8 @@ def run_report(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Write the success notice of the pooled marts and return what it reports."""
-    observations, folder = read_observations(spark, data_dir), output_folder(spark, output_dir)
-    marts = publish_marts(observations, POOLED, run_date, folder)
+    observations, folder = read_observations(spark, data_dir, POOLED), output_folder(spark, output_dir)
+    marts = stored_marts(spark, data_dir, POOLED, run_date, folder)
     return publish_success_notice(marts, freshness(observations, run_date), folder, run_date)
 
 
@@ -82,8 +82,9 @@ def bi_weekly_trend(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """The logistics dashboard: the last 30 days of each station's stored trends, oldest first."""
-    marts = publish_marts(read_observations(spark, data_dir), BY_STATION, run_date, output_dir)
-    return reports.recent_trends(marts.trends.read(), run_date, BY_STATION)
+    marts = stored_marts(spark, data_dir, BY_STATION, run_date, output_dir)
+    recent = marts.trends.read_since(run_date - timedelta(TREND_DASHBOARD_DAYS))
+    return reports.recent_trends(recent, run_date, BY_STATION)
 
 
 BI_WEEKLY_TREND_SQL = f"""
@@ -95,8 +96,9 @@ def bi_assessment_distribution(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """The energy dashboard: each station's days and mean temperature per assessment over the last year."""
-    marts = publish_daily(read_observations(spark, data_dir), BY_STATION, run_date, output_dir)
-    return reports.assessment_distribution(marts.daily.read(), run_date, BY_STATION)
+    marts = stored_daily(spark, data_dir, BY_STATION, run_date, output_dir)
+    year, month = divmod(12 * run_date.year + run_date.month - 1 - ASSESSMENT_DASHBOARD_MONTHS, 12)
+    return reports.assessment_distribution(marts.daily.read_since(date(year, month + 1, 1)), run_date, BY_STATION)
 
 
 BI_ASSESSMENT_DISTRIBUTION_SQL = f"""

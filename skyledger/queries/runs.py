@@ -4,8 +4,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.checks import enforce
 from skyledger.plans.nightly import NightlyRun
-from skyledger.plans.nightly_stations import run_nightly_by_station
+from skyledger.plans.nightly_stations import StationRun
 from skyledger.queries import sql_parts as sql
 from skyledger.queries.checks import CHECK_FRESHNESS_SQL, CHECK_REPORT_SQL, CHECK_TEMPERATURE_RANGE_SQL
 from skyledger.queries.inputs import RUN_DATE, output_folder
@@ -22,10 +23,13 @@ def daily_run(
     run_date: date = RUN_DATE,
     output_dir: str | None = None,
     bounds: TemperatureBounds = DEFAULT_BOUNDS,
+    strict: bool = False,
 ) -> DataFrame:
-    """The nightly run with all stations pooled; returns how each of its six tasks ended."""
+    """The nightly run with all stations pooled; returns how each of its six tasks ended, and signals a failure."""
     folder = output_folder(spark, output_dir)
-    return NightlyRun(spark, data_dir, folder, run_date, bounds, retry_delay=timedelta(0)).run()
+    run_log = NightlyRun(spark, data_dir, folder, run_date, bounds, retry_delay=timedelta(0)).run()
+    enforce(run_log, strict)
+    return run_log
 
 
 DAILY_RUN_SQL = f"""
@@ -50,7 +54,8 @@ def daily_run_by_station(
     bounds: TemperatureBounds = DEFAULT_BOUNDS,
 ) -> DataFrame:
     """The nightly run in which each station passes or fails alone; returns every station's outcome."""
-    return run_nightly_by_station(spark, data_dir, output_folder(spark, output_dir), run_date, bounds)
+    folder = output_folder(spark, output_dir)
+    return StationRun(spark, data_dir, folder, run_date, bounds, retry_delay=timedelta(0)).run().drop("load_seen_at")
 
 
 DAILY_RUN_BY_STATION_SQL = f"""

@@ -1,23 +1,22 @@
 """Corrections, late rows and retention: keeping stored tables right over time."""
 
-from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.clocks import REAL_TIME, SimulatedClock
 from skyledger.operators import corrections
 from skyledger.plans.incremental import IncrementalDaily
-from skyledger.plans.marts import Marts
+from skyledger.plans.marts import Marts, describe_builds
 from skyledger.plans.upkeep import ObservationStore
 from skyledger.queries import sql_parts as sql
-from skyledger.queries.inputs import RUN_DATE, output_folder, read_observations, read_readings
+from skyledger.queries.inputs import RUN_DATE, known_by, output_folder, read_readings, stored_daily
 from skyledger.queries.marts import publish_daily
-from skyledger.settings import BY_STATION
-from skyledger.sources.declared import read_source
+from skyledger.settings import BY_STATION, GRACE_PERIOD, RUN_TIME
+from skyledger.sources.declared import read_observations, read_source
 from skyledger.sources.published import PublishedTable
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, scratch_folder
 
-REFRESH_TIMES = (datetime(2024, 4, 1, 3), datetime(2024, 4, 8, 3))
 BACKFILL_RANGE = (date(2024, 3, 1), date(2024, 3, 31))
 
 
@@ -56,24 +55,14 @@ MERGE_OBSERVATION_CHANGES_SQL = """
 _CORRECTED = f"({MERGE_OBSERVATION_CHANGES_SQL})"
 
 
-def incremental_daily_refresh(
-    spark: SparkSession, data_dir: str, times: Sequence[datetime] = REFRESH_TIMES, output_dir: str | None = None
-) -> DataFrame:
-    """Refresh the stored daily mart up to each of ``times`` and then up to now, upserting only the touched days."""
-    observations = read_observations(spark, data_dir)
+def incremental_daily_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take the source's new files into the stored daily mart, upserting only the station-days that they touch."""
     mart = IncrementalDaily(spark, output_folder(spark, output_dir))
-    for until in (*times, None):
-        mart.refresh(observations, until)
+    mart.refresh(data_dir)
     return mart.daily.read()
 
 
-INCREMENTAL_DAILY_REFRESH_SQL = f"""
-    SELECT * FROM ({sql.daily(by_station=True)})
-    JOIN (
-        SELECT station_id, fetch_date AS data_date,
-               max(CASE WHEN created_at >= TIMESTAMP '2024-04-08 03:00:00' THEN 2
-                        WHEN created_at >= TIMESTAMP '2024-04-01 03:00:00' THEN 1 ELSE 0 END) AS last_increment
-        FROM {sql.VALID} GROUP BY 1, 2) USING (station_id, data_date)"""
+INCREMENTAL_DAILY_REFRESH_SQL = f"SELECT *, 0 AS last_increment FROM ({sql.daily(by_station=True)})"
 
 
 def backfill_date_range(
@@ -100,11 +89,8 @@ def stale_mart_days(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Audit the stored per-station daily mart against the corrected source: the days that need a backfill, and why."""
-    observations = read_observations(spark, data_dir)
-    marts = Marts(spark, output_folder(spark, output_dir), BY_STATION)
-    if not marts.daily.version:
-        marts.build_daily(observations, run_date)
-    return marts.audit(_corrected(spark, data_dir, observations))
+    marts = stored_daily(spark, data_dir, BY_STATION, run_date, output_dir)
+    return marts.audit(_corrected(spark, data_dir, read_observations(spark, data_dir)))
 
 
 def _daily_cells(source: str) -> str:
@@ -167,9 +153,13 @@ DAILY_SUMMARY_HISTORY_SQL = f"""
 def archive_old_observations(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
-    """Move the old rows of a stored copy of the source to a monthly archive, and give control totals of both tiers."""
+    """Move the old rows of a stored copy of the source to a monthly archive, and give control totals of both tiers.
+
+    If this call made the copy, no reader can hold it yet, and the storage of the rows that moved is given back.
+    """
     store = _store(spark, data_dir, output_dir)
     store.retire(run_date)
+    store.live.reclaim(REAL_TIME.now(), grace=timedelta(0))
     return store.describe_tiers()
 
 
@@ -180,6 +170,31 @@ ARCHIVE_OLD_OBSERVATIONS_SQL = """
     FROM observations GROUP BY 1, 2"""
 
 
+def reclaim_mart_storage(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, grace: timedelta = GRACE_PERIOD
+) -> DataFrame:
+    """Storage drill: build a new daily table on three nights, reclaim it an hour later, and show what is left."""
+    observations, nights = read_observations(spark, data_dir), [run_date - timedelta(ago) for ago in (2, 1, 0)]
+    clock = SimulatedClock(datetime.combine(nights[0], RUN_TIME))
+    marts = Marts(spark, scratch_folder(spark), BY_STATION, clock=clock)
+    for night in nights:
+        clock.sleep(datetime.combine(night, RUN_TIME) - clock.now())
+        marts.build_daily(observations.filter(known_by(night)), night)
+    marts.daily.reclaim(clock.now() + timedelta(hours=1), grace)
+    return describe_builds(marts)
+
+
+def _build_of(night: str, state: str) -> str:
+    known = f"(SELECT * FROM observations WHERE (created_at >= TIMESTAMP '{night} 03:00:00') IS NOT TRUE)"
+    return f"""SELECT DATE '{night}' AS run_date, '{state}' AS state, count(*) AS row_count,
+           CAST(coalesce(sum(total_observations), 0) AS BIGINT) AS observation_count,
+           coalesce(sum(avg_temperature), 0) AS temperature_sum FROM ({sql.daily(True, known)})"""
+
+
+RECLAIM_MART_STORAGE_SQL = f"""{_build_of("2024-04-09", "current")} UNION ALL {_build_of("2024-04-08", "kept")}
+    UNION ALL SELECT DATE '2024-04-07', 'removed', NULL, NULL, NULL"""
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many nights pass until station-days are final, for choosing how far back to rebuild."""
     return corrections.settling_profile(corrections.day_versions(read_readings(spark, data_dir)))

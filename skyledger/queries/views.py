@@ -13,8 +13,9 @@ from skyledger.operators.days import DAY_KEY
 from skyledger.operators.staging import stage_observations
 from skyledger.operators.trends import ROLLING_MEANS, compute_trends, trend_history, trusted_days
 from skyledger.queries import sql_parts as sql
-from skyledger.queries.inputs import RUN_DATE, read_observations
+from skyledger.queries.inputs import RUN_DATE
 from skyledger.settings import BY_STATION
+from skyledger.sources.declared import read_observations
 
 _STAGING = f"({sql.staging()})"
 _DAILY = f"({sql.daily(by_station=True)})"

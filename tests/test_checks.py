@@ -27,7 +27,8 @@ def test_a_warning_is_logged_and_a_failure_raised(spark, caplog):
     assert checks.enforce(checks.freshness(frame(spark, [reading("2024-04-08", 1)]), RUN_DATE))
     assert "record_count=1" in caplog.text
     missing = checks.freshness(frame(spark, []), RUN_DATE)
-    assert not checks.enforce(missing, strict=False)
+    with pytest.warns(checks.DataCheckWarning):
+        assert not checks.enforce(missing, strict=False)
     with pytest.raises(checks.DataCheckFailed, match="2024-04-08"):
         checks.enforce(missing)
 

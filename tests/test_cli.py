@@ -28,6 +28,32 @@ def test_a_failed_night_exits_with_one(spark, tmp_path, output_dir):
     assert main(command) == main([*command, "--by-station"]) == 1
 
 
+def test_both_gates_exit_with_one_and_still_deliver_their_report(spark, tmp_path, output_dir):
+    source = ["--input", write_tables(tmp_path / "input", observations=steady_day("2024-04-07", 4, id=None))]
+    assert main(["freshness", *source, "--run-date", "2024-04-08"]) == 0
+    assert main(["freshness", *source, "--run-date", "2024-04-09"]) == main(["query", "check_freshness", *source]) == 1
+    assert main(["query", "check_report", *source, "--save", output_dir]) == 1
+    assert spark.read.parquet(output_dir).count() == 6
+
+
+def test_a_network_fails_with_its_first_station_unless_a_share_may(spark, tmp_path, output_dir):
+    loads = [{"station_id": 1, "fetch_date": "2024-04-08", "load_state": "success", "finished_at": "2024-04-09"}]
+    source = write_tables(tmp_path, observations=steady_day("2024-04-08", 4), load_runs=[*loads, {"station_id": 2}])
+    command = ["nightly", "--input", source, "--output", output_dir, "--run-date", "2024-04-09", "--by-station"]
+    assert (main(command), main([*command, "--max-failed-share", "0.5"])) == (1, 0)
+
+
+def test_expired_folders_are_listed_and_left_in_place(spark, output_dir, capsys):
+    table = PublishedTable(spark, f"{output_dir}/rows")
+    table.replace(spark.range(1))
+    first = table.folders()
+    table.replace(spark.range(2))
+    for hours, listed in (("24", []), ("0", first)):
+        assert main(["expired", "--output", output_dir, "--grace-hours", hours]) == 0
+        assert capsys.readouterr().out.split() == listed
+    assert table.is_readable(1)
+
+
 def test_a_named_query_takes_a_run_date_and_saves_its_result(spark, tmp_path, output_dir):
     source = write_tables(tmp_path / "input", observations=steady_day("2024-01-01", 4))
     assert main(["query", "check_freshness", "--input", source, "--run-date", "2024-01-02", "--save", output_dir]) == 0

@@ -1,13 +1,21 @@
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
+
+from skyledger.cli import main
+from skyledger.clocks import SimulatedClock
+from skyledger.operators.checks import DataCheckFailed
+from skyledger.plans.night import TaskCrashed
 from skyledger.plans.nightly import NightlyRun
-from skyledger.plans.nightly_stations import run_nightly_by_station
+from skyledger.plans.nightly_stations import StationRun
 from skyledger.settings import TemperatureBounds
 from skyledger.sources.published import PublishedTable
 from tests.faults import crash_before_publishing
-from tests.tables import reading, steady_day, values, write_tables
+from tests.tables import arrow_table, deliver, reading, steady_day, values, write_tables
 
+START = datetime(2024, 4, 9, 3)
 RUN_DATE = date(2024, 4, 9)
 SKIPPED = ("skipped", None)
 
@@ -78,12 +86,55 @@ def test_a_task_is_tried_again_once(spark, tmp_path, output_dir):
     assert values(stored(spark, output_dir, "failure_notices"), "task", "error") == [("build", "Crash: weather_trends")]
 
 
-def test_the_coming_night_waits_for_its_load(spark, tmp_path, output_dir, monkeypatch):
-    today = datetime.now(UTC).date()
-    arrival = load(fetch_date=today, finished_at=f"{today} 23:00")
-    monkeypatch.setattr("time.sleep", lambda seconds: write_tables(tmp_path / "input", load_runs=[arrival]))
-    night = NightlyRun(spark, write_tables(tmp_path / "input"), output_dir, today + timedelta(days=1))
-    assert night.wait_for_load().status == "pass"
+def logging_clock(folder: Path, arrivals: dict[int, dict]) -> SimulatedClock:
+    """Starts with the run, and adds a file to the loader's log at each of some minutes after that."""
+
+    def log_arrivals(now: datetime) -> None:
+        deliver(folder, [arrivals[now.minute]] if now.minute in arrivals else [], "load_runs")
+
+    log_arrivals(START)
+    return SimulatedClock(START, log_arrivals)
+
+
+@pytest.mark.parametrize(("arrival", "status", "waited"), [(2, "pass", 2), (5, "pass", 5), (6, "fail", 5)])
+def test_the_coming_night_waits_five_minutes_for_its_load(spark, tmp_path, output_dir, arrival, status, waited):
+    clock = logging_clock(tmp_path, {arrival: load(finished_at=START + timedelta(minutes=arrival))})
+    night = NightlyRun(spark, str(tmp_path), output_dir, RUN_DATE, clock=clock)
+    assert (night.wait_for_load().status, clock.now()) == (status, START + timedelta(minutes=waited))
+
+
+def test_a_source_without_stations_gets_through_the_whole_night(spark, tmp_path, output_dir):
+    for table, rows in {"observations": steady_day("2024-04-08", 5), "load_runs": [load()]}.items():
+        pq.write_table(arrow_table(table, rows).drop_columns("station_id"), tmp_path / f"{table}.parquet")
+    folders, night = ["--input", str(tmp_path), "--output", output_dir], ["--run-date", "2024-04-09"]
+    assert main(["nightly", *folders, *night, "--schema", "one_location"]) == main(["check", *folders]) == 0
+    assert "station_id" not in spark.table("one_location.stg_observations").columns
+    report = NightlyRun(spark, str(tmp_path), output_dir, RUN_DATE).report()
+    assert values(report, "outcome", "daily_rows", "trend_rows", "trend") == [("published", 1, 1, "stable")]
+
+    next_night = NightlyRun(spark, str(tmp_path), output_dir, date(2024, 4, 10))
+    next_night.run()
+    with pytest.raises(DataCheckFailed) as raised:
+        next_night.report()
+    assert raised.value.report.dtypes == report.dtypes
+    assert tuple(raised.value.report.first()) == ("wait_for_load", *[None] * 12)
+
+
+def test_the_network_sees_late_loads_retries_once_and_gives_notice_of_a_second_crash(spark, tmp_path, output_dir):
+    source = deliver(tmp_path, [row for at in (1, 2, 3, 4) for row in steady_day("2024-04-08", 5, station_id=at)])
+    clock = logging_clock(tmp_path, {0: load(1), 2: load(2), 5: load(3), 10: load(4)})
+    with crash_before_publishing("weather_trends_by_station", times=1):
+        outcomes = StationRun(spark, source, output_dir, RUN_DATE, clock=clock).run()
+    seen = [(f"2024-04-09 03:0{minute}:00", "published") for minute in (0, 2, 5)]
+    assert values(outcomes, "load_seen_at", "outcome") == [*seen, (None, "no_load")]
+    assert clock.now() == START + timedelta(minutes=10)
+    assert values(stored(spark, output_dir, "retry_notices_by_station"), "task") == ["build"]
+    assert values(stored(spark, output_dir, "business_summary_by_station"), "station_id") == [1, 2, 3]
+
+    with crash_before_publishing("weather_trends_by_station"), pytest.raises(TaskCrashed, match="build"):
+        StationRun(spark, source, output_dir, RUN_DATE, clock=clock).run()
+    notices = values(stored(spark, output_dir, "failure_notices_by_station"), "station_id", "task", "run_date", "error")
+    assert notices == [(None, "build", "2024-04-09", "Crash: weather_trends_by_station")]
 
 
 def test_each_station_meets_its_own_gates(spark, tmp_path, output_dir):
@@ -96,7 +147,7 @@ def test_each_station_meets_its_own_gates(spark, tmp_path, output_dir):
     ]
     loads = [load(station) for station in (1, 2, 4, 5, 6)]
     source = write_tables(tmp_path / "input", observations=observations, load_runs=loads)
-    outcomes = run_nightly_by_station(spark, source, output_dir, RUN_DATE)
+    outcomes = StationRun(spark, source, output_dir, RUN_DATE).run()
     assert values(outcomes, "outcome", "limited_data", "trend") == [
         ("published", False, "stable"),
         ("published", True, "unknown"),

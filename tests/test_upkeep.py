@@ -1,6 +1,9 @@
+import os
 from datetime import date, datetime
+from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger.operators.checks import DataCheckFailed
@@ -9,10 +12,12 @@ from skyledger.operators.daily import summarize_daily
 from skyledger.operators.staging import stage_observations
 from skyledger.plans.incremental import IncrementalDaily
 from skyledger.plans.upkeep import ObservationStore
+from skyledger.queries.upkeep import archive_old_observations
 from skyledger.settings import BY_STATION
 from skyledger.sources.declared import read_source
+from tests.awkward import awkward_tables
 from tests.faults import Crash, crash_before_publishing
-from tests.tables import assert_same_rows, frame, reading, steady_day, values
+from tests.tables import assert_same_rows, deliver, frame, reading, steady_day, values, write_tables
 
 RUN_DATE = date(2024, 4, 9)
 
@@ -93,27 +98,44 @@ def test_rows_stay_live_if_the_archive_comes_up_short(store):
     assert (store.live.read().count(), store.archive.read().count()) == (4, 2)
 
 
-@pytest.mark.parametrize("table", ["daily_totals", "current_daily_summary"])
-def test_refreshes_that_crash_and_repeat_equal_a_full_build(spark, awkward_dir, output_dir, table):
-    observations = read_source(spark, awkward_dir, "observations")
-    for until in (datetime(2024, 3, 26, 3), None):
+def test_archiving_gives_back_the_storage_of_the_copy_that_it_made(spark, awkward_dir, output_dir):
+    tiers = archive_old_observations(spark, awkward_dir, output_dir=output_dir)
+    stored = sum(pq.read_metadata(file).num_rows for file in Path(output_dir).rglob("*.parquet"))
+    assert stored == sum(values(tiers, "row_count")) == len(awkward_tables()["observations"])
+
+
+@pytest.mark.parametrize("table", ["ingested_files", "daily_totals", "current_daily_summary"])
+def test_refreshes_that_crash_and_repeat_equal_a_full_build(spark, tmp_path, output_dir, table):
+    for half in range(2):
+        source = deliver(tmp_path / "input", awkward_tables()["observations"][half::2])
         with crash_before_publishing(table), pytest.raises(Crash):
-            IncrementalDaily(spark, output_dir).refresh(observations, until)
+            IncrementalDaily(spark, output_dir).refresh(source)
         mart = IncrementalDaily(spark, output_dir)
-        mart.refresh(observations, until)
-        mart.refresh(observations, until)
+        mart.refresh(source)
+        mart.refresh(source)
     assert mart.daily.version == 2
-    expected = summarize_daily(stage_observations(observations), BY_STATION)
+    expected = summarize_daily(stage_observations(read_source(spark, source, "observations")), BY_STATION)
     assert_same_rows(mart.daily.read().drop("last_increment"), expected)
 
 
-def test_a_row_stamped_in_the_future_waits_and_hides_nothing(spark, output_dir):
-    rows = [reading("2024-01-05", 1), reading("2024-01-06", 2, created_at=datetime.max), reading("2024-01-07", 3)]
+def test_later_rows_reach_the_mart_whatever_their_stamp_and_old_files_are_not_read(spark, tmp_path, output_dir):
+    mart, folder = IncrementalDaily(spark, output_dir), tmp_path / "the input"
+    mart.refresh(deliver(folder, [reading("2024-01-05", 1), reading("2024-01-06", 2, created_at=datetime.max)]))
+    # The first file is deliberately corrupted, with its size and time kept, so that reading it again would fail.
+    (first,) = folder.glob("*/*")
+    before = first.stat()
+    first.write_bytes(bytes(before.st_size))
+    os.utime(first, ns=(before.st_atime_ns, before.st_mtime_ns))
+    mart.refresh(deliver(folder, [reading("2024-01-05", 3, created_at=None)]))
+    mart.refresh(deliver(folder, [reading("2024-01-07", 4, created_at="2020-01-01")]))
+    assert values(mart.daily.read(), "avg_temperature", "last_increment") == [("2.00", 1), ("2.00", 0), ("4.00", 2)]
+
+
+def test_a_source_file_that_was_rewritten_rebuilds_the_mart(spark, tmp_path, output_dir):
     mart = IncrementalDaily(spark, output_dir)
-    mart.refresh(frame(spark, rows[:2]), datetime(2024, 1, 6))
-    mart.refresh(frame(spark, rows), datetime(2024, 1, 8))
-    mart.refresh(frame(spark, rows))
-    assert values(mart.daily.read(), "avg_temperature", "last_increment") == [("1.00", 0), ("2.00", 2), ("3.00", 1)]
+    mart.refresh(write_tables(tmp_path, observations=[reading("2024-01-05", 1), reading("2024-02-05", 1)]))
+    mart.refresh(write_tables(tmp_path, observations=[reading("2024-01-05", 2)]))
+    assert values(mart.daily.read(), "avg_temperature", "total_observations") == [("2.00", 1)]
 
 
 def test_an_increment_rewrites_only_the_months_it_touches(spark, output_dir):
