@@ -1,5 +1,6 @@
 """Comparing a Spark result with DuckDB's answer over the same files."""
 
+import re
 from pathlib import Path
 
 import duckdb
@@ -20,12 +21,18 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def _kinds(connection: duckdb.DuckDBPyConnection, table: str) -> list[tuple[str, str]]:
+    """Each column's name and type, short of the widths of integers and decimals, which each engine picks itself."""
+    width = re.compile(r"^[A-Z]*(?=INT(EGER)?$)|(?<=INT)EGER|(?<=\()\d+,")
+    return [(name, width.sub("", kind)) for name, kind, *_ in connection.execute(f"DESCRIBE {table}").fetchall()]
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """The same columns and the same rows, in any order. Only doubles may differ, and only in their last digits."""
+    """The same columns, types and rows, in any order. Only doubles may differ, and only in their last digits."""
     connection = connect(data_dir)
     connection.register("actual", result.toArrow())
     connection.execute(f"CREATE TABLE expected AS {statement}")
-    assert [column[0] for column in connection.execute("DESCRIBE expected").fetchall()] == result.columns
+    assert _kinds(connection, "actual") == _kinds(connection, "expected")
 
     doubles = [f'"{name}"' for name, data_type in result.dtypes if data_type == "double"]
     exact = ", ".join(f'"{name}"' for name, data_type in result.dtypes if data_type != "double")
