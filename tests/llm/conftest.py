@@ -1,5 +1,13 @@
+import os
+
+import pytest
 from hypothesis import settings
 
 # The same examples in every run, and no time limit, as the first one also pays for imports.
 settings.register_profile("repeatable", deadline=None, derandomize=True)
 settings.load_profile("repeatable")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")

@@ -23,8 +23,7 @@ def chain(spark):
     return train_toxicity(documents(spark, texts), frame(spark, labels, LABELS), labelled_categories=["threat"])
 
 
-def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, medium_dir):
-    large_dir = medium_dir.replace("sf0.01", "sf0.1")
+def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, large_dir):
     corpus = read_table(spark, large_dir, "documents")
     model = train_toxicity(corpus, read_table(spark, large_dir, "labels").filter(F.col("doc_id") % 3 > 0))
     scores = by_id(score_toxicity(corpus, model))
