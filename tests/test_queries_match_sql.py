@@ -1,6 +1,7 @@
 """Every query that has a SQL statement returns what DuckDB returns for it, on ordinary and on awkward tables."""
 
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,12 @@ from tests.comparison import assert_matches_sql, connect
 
 STATED = {name: query for name, query in named_queries().items() if query.sql}
 
+# The exact columns and types on which the users of a query rely.
+PROMISED = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
+
+# The sample tables are meant to fail the data checks.
+pytestmark = pytest.mark.filterwarnings("ignore::skyledger.operators.checks.DataCheckWarning")
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, awkward_dir, small_dir) -> dict[tuple[str, str], Future]:
@@ -16,7 +23,9 @@ def comparisons(request, spark, awkward_dir, small_dir) -> dict[tuple[str, str],
     folders = {"awkward": awkward_dir, "ordinary": small_dir}
 
     def compare(tables: str, name: str) -> None:
-        assert_matches_sql(STATED[name].run(spark.newSession(), folders[tables]), STATED[name].sql, folders[tables])
+        result = STATED[name].run(spark.newSession(), folders[tables])
+        assert_matches_sql(result, STATED[name].sql, folders[tables])
+        assert name not in PROMISED or ", ".join(map(" ".join, result.dtypes)) == PROMISED[name]
 
     cases = [item.callspec.params for item in request.session.items if item.function is test_query_matches_its_sql]
     with ThreadPoolExecutor(max_workers=6) as pool:
