@@ -53,18 +53,18 @@ def _without_dot_segments(path: Column) -> Column:
     return F.aggregate(segments, F.lit(""), step)
 
 
-def resolve(base: Column, reference: Column) -> Column:
-    """The URL that ``reference`` names on the page at ``base`` (RFC 3986, section 5.2)."""
+def resolve(base: Column, href: Column) -> Column:
+    """The URL that ``href`` names on the page at ``base`` (RFC 3986, section 5.2)."""
     origin = F.regexp_extract(base, r"^[^/?#]*://[^/?#]*", 0)
-    folder = F.when(reference.startswith("/"), "").otherwise(
+    folder = F.when(href.startswith("/"), "").otherwise(
         F.concat(F.regexp_replace(path_of(base), "/[^/]*$", ""), F.lit("/"))
     )
-    path, rest = (F.regexp_extract(reference, r"(?s)^([^?#]*)(.*)", part) for part in (1, 2))
+    path, rest = (F.regexp_extract(href, r"(?s)^([^?#]*)(.*)", part) for part in (1, 2))
     return (
-        F.when(reference.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), reference)
-        .when(reference.startswith("//"), F.concat(F.substring_index(origin, "//", 1), reference))
-        .when(reference.startswith("?"), F.concat(origin, path_of(base), reference))
-        .when(path == "", F.concat(F.substring_index(base, "#", 1), reference))
+        F.when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), href)
+        .when(href.startswith("//"), F.concat(F.substring_index(origin, "//", 1), href))
+        .when(href.startswith("?"), F.concat(origin, path_of(base), href))
+        .when(path == "", F.concat(F.substring_index(base, "#", 1), href))
         .otherwise(F.concat(origin, _without_dot_segments(F.concat(folder, path)), rest))
     )
 

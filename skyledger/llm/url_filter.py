@@ -27,18 +27,18 @@ ALLOW, BLOCK = "allow", "block"
 
 
 def _declared_targets(html: Column) -> Column:
-    """The references in a page's canonical link and refresh tag."""
+    """Where a page's canonical link and refresh tag point, as written."""
     canonical = attribute(first_tag(html, "link", "rel", "canonical"), "href")
     refresh = attribute(first_tag(html, "meta", "http-equiv", "refresh"), "content")
     redirect = F.regexp_extract(refresh, r"""(?is)^[0-9.]*\s*[;,]\s*(?:url\s*=\s*)?["']?(.*)""", 1)
-    return F.filter(F.array(canonical, redirect), lambda reference: reference != "")
+    return F.filter(F.array(canonical, redirect), lambda href: href != "")
 
 
 def _read_pages(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the URLs of its ``targets``: all that is needed of the HTML."""
     may_link = F.col("html").rlike("(?i)canonical|refresh")
     live = pages.select("page_id", "url", F.when(may_link, F.regexp_replace("html", INERT_MARKUP, "")).alias("html"))
-    targets = F.transform(_declared_targets(F.col("html")), lambda reference: resolve(F.col("url"), reference))
+    targets = F.transform(_declared_targets(F.col("html")), lambda href: resolve(F.col("url"), href))
     return live.select("page_id", "url", targets.alias("targets"))
 
 
@@ -68,7 +68,7 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 def _blocked_addresses(links: DataFrame, ruled: DataFrame) -> DataFrame:
     """Every ``address`` whose class holds a blocked URL, with the least such URL as ``blocked_alias``."""
     edges = links.select(address_of(F.col("url")).alias("a"), address_of(F.col("target")).alias("b"))
-    classes = connected_components(edges.filter(F.col("a") != F.col("b"))).toDF("address", "component")
+    classes = connected_components(edges.filter(F.col("a") != F.col("b")).distinct()).toDF("address", "component")
     blocked = ruled.filter(F.col("verdict") == BLOCK).groupBy(address_of(F.col("url")).alias("address"))
     seeds = blocked.agg(F.min("url").alias("blocked_alias"))
     tainted = seeds.join(classes, "address").groupBy("component").agg(F.min("blocked_alias").alias("blocked_alias"))

@@ -77,11 +77,11 @@ def test_blocks_spread_to_all_aliases_but_the_explicitly_allowed(spark, limit_br
     assert verdicts == [("block", BAD)] * len(blocked) + [("allow", None)] * len(allowed) + [("block", None)]
 
 
-def test_references_resolve_as_in_the_standard_library(spark):
-    references = ["g", "./g", "g/", "/g", "//h/g", "?y", "g?y/../x", "#s", ""]
-    references += [".", "..", "../g", "../../../g", "https://o/p"]
-    pairs = [(base, reference) for base in ("http://a/b/c/d?q", "http://a", "https://a/b/") for reference in references]
-    resolved = frame(spark, pairs, "base string, reference string").select(resolve(F.col("base"), F.col("reference")))
+def test_hrefs_resolve_as_in_the_standard_library(spark):
+    hrefs = ["g", "./g", "g/", "/g", "//h/g", "?y", "g?y/../x", "#s", ""]
+    hrefs += [".", "..", "../g", "../../../g", "https://o/p"]
+    pairs = [(base, href) for base in ("http://a/b/c/d?q", "http://a", "https://a/b/") for href in hrefs]
+    resolved = frame(spark, pairs, "base string, href string").select(resolve(F.col("base"), F.col("href")))
     assert [row[0] for row in resolved.collect()] == [urljoin(*pair) for pair in pairs]
 
 
