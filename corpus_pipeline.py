@@ -14,7 +14,8 @@ from skyledger.llm.queries import SOURCE_WEIGHTS
 from skyledger.llm.simhash import drop_near_duplicates
 from skyledger.llm.tables import read_table
 from skyledger.llm.toxicity import drop_toxic, train_toxicity
-from skyledger.sources.scratch import materialize
+from skyledger.sources.files import Folder
+from skyledger.sources.scratch import scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +54,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Columns that no stage knows pass through unchanged."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to the table ``documents``. Columns that no stage knows pass through unchanged.
+
+    A stage's table is removed once the next is written, so at most two copies of the corpus are stored at a time.
+    """
+    docs, folder, previous = read_table(spark, sf_dir, "documents"), Folder(spark, scratch_folder(spark)), None
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{name}")
+        if previous:
+            folder.remove(previous)
+        docs, previous = spark.read.parquet(f"{folder.path}/{name}"), name
     return docs
