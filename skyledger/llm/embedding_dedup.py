@@ -1,9 +1,10 @@
 """Near-duplicate embeddings through an inverted file of product-quantised vectors.
 
-Equal vectors are merged first. Each of the others is stored in one list and probes the lists whose borders are near.
-There, table lookups give its distance to every code; a code is dropped only if the triangle inequality rules it out,
-and the rest get the exact cosine. The number of lists grows with the data, and a crowded list is cut into tiles of
-bounded size. A tile returns counts and a spanning forest, never the pairs.
+Equal vectors are merged first. Each of the others goes whole to its own list, and as a code of a few bytes to the lists
+whose borders are near. Table lookups give the distance from every whole vector of a list to every code in it, and a
+pair is dropped only if the triangle inequality rules it out. The few vectors that are left in a pair are fetched for
+the exact cosine. The number of lists grows with the data, and a crowded list is cut into tiles of bounded size. A tile
+returns vectors, counts or a spanning forest, never pairs.
 """
 
 import math
@@ -13,14 +14,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import bounds_of, owners, ranges, unite
 from skyledger.llm.quantizer import CODEWORDS, Quantizer
 from skyledger.llm.samples import draw
 from skyledger.operators.components import connected_components
-from skyledger.operators.joins import look_up
+from skyledger.operators.joins import broadcast_if_small, look_up
 from skyledger.sources.scratch import materialize
 
 MIN_COSINE = 0.98
@@ -48,6 +49,10 @@ class IndexSettings:
     probe_sigmas: float = 4.0
 
 
+def _in_parts(count: int) -> Iterator[slice]:
+    return (slice(first, first + _VECTORS_AT_ONCE) for first in range(0, count, _VECTORS_AT_ONCE))
+
+
 def _scaled(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """All components and each vector's norm, scaled by a power of two so that no square overflows or vanishes."""
     values, lengths = vectors.flatten().to_numpy().astype(np.float64), vectors.value_lengths().to_numpy()
@@ -77,22 +82,20 @@ def _fit(distinct: DataFrame, settings: IndexSettings) -> Quantizer:
 
 
 def _file(rows: pa.RecordBatch, quantizer: Quantizer, reach: float) -> pa.RecordBatch:
-    """Each row under its own list, where it is ``stored``, and under the later lists that it probes."""
+    """Add each row's ``entries``: its code in its own list, which is its ``home``, and in the later ones it probes."""
     directions = _directions(rows["vector"], quantizer.width)
-    homes, codes, errors = quantizer.encode(directions)
-    numbers, lists = quantizer.probes(directions, reach)
+    homes, (numbers, lists) = quantizer.lists(directions), quantizer.probes(directions, reach)
     # A pair from two lists is looked for in the later one only, so that it is counted once.
     numbers, lists = numbers[lists >= homes[numbers]], lists[lists >= homes[numbers]]
-    added = {
-        "list": lists,
-        "stored": lists == homes[numbers],
-        "code": pa.array(map(bytes, codes), pa.binary()).take(numbers),
-        "error": errors[numbers],
-    }
-    return pa.record_batch([*rows.take(numbers).columns, *added.values()], names=[*rows.column_names, *added])
+    parts = [quantizer.encode(directions[numbers[part]], lists[part]) for part in _in_parts(len(numbers))]
+    codes, errors = map(np.concatenate, zip(*parts, strict=True))
+    codes = pa.array(np.ascontiguousarray(codes).view(f"V{codes.shape[1]}").ravel().tolist(), pa.binary())
+    entries = pa.record_batch({"list": lists, "home": lists == homes[numbers], "code": codes, "error": errors})
+    by_row = pa.ListArray.from_arrays(bounds_of(np.bincount(numbers)), entries.to_struct_array())
+    return rows.append_column("entries", by_row)
 
 
-def _tiles(entries: DataFrame, tile_size: int) -> DataFrame:
+def _tiles(entries: DataFrame, tile_size: int) -> GroupedData:
     """Deal each list's entries to ``shard``s of about ``tile_size``, and let every two shards meet in one tile."""
     crowded = entries.groupBy(_LIST).agg(F.ceil(F.count("*") / tile_size).alias("shards")).filter(F.col("shards") > 1)
     return (
@@ -101,36 +104,49 @@ def _tiles(entries: DataFrame, tile_size: int) -> DataFrame:
         .withColumn("shard", F.pmod(F.xxhash64("key"), "shards"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
         .withColumns({"low": F.least("shard", "partner"), "high": F.greatest("shard", "partner")})
+        .drop("shards", "partner")
+        .groupBy(*_LIST, "low", "high")
     )
 
 
-def _tile_links(tile: pa.Table, quantizer: Quantizer, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers of the linked pairs that this tile answers for, each once, a part at a time."""
-    vectors, shards = tile["vector"].combine_chunks(), tile["shard"].to_numpy()
-    values, norms = _scaled(vectors)
-    exact, directions = values.reshape(len(tile), -1), _directions(vectors, quantizer.width)
-    is_stored = tile["stored"].to_numpy()
-    stored = np.flatnonzero(is_stored)
-    codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8).reshape(len(tile), -1)[stored]
-    limits = (math.sqrt(2 - 2 * min_cosine) + tile["error"].to_numpy()[stored, None]) ** 2 + _ROUNDING
-
-    for first in range(0, len(tile) if len(stored) else 0, _VECTORS_AT_ONCE):
-        queries = np.arange(first, min(first + _VECTORS_AT_ONCE, len(tile)))
-        candidates = quantizer.squared_distances(directions[queries], tile["list"][0].as_py(), codes) <= limits
-        candidates &= (stored[:, None] > queries) | ~is_stored[queries]
+def _candidates(tile: pa.Table, quantizer: Quantizer, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some of the rows that are at home, and which rows their codes leave as candidates of each, a part at a time.
+
+    A pair comes up once in all, provided that the tile is sorted by key.
+    """
+    is_home, shards, rows = tile["home"].to_numpy(), tile["shard"].to_numpy(), np.arange(len(tile))[:, None]
+    homes, in_list = np.flatnonzero(is_home), tile["list"][0].as_py()
+    codes = np.frombuffer(b"".join(tile["code"].to_numpy()), np.uint8).reshape(len(tile), -1)
+    limits = (math.sqrt(2 - 2 * min_cosine) + tile["error"].to_numpy()[rows]) ** 2 + _ROUNDING
+    for queries in (homes[part] for part in _in_parts(len(homes))):
+        directions = _directions(tile["vector"].take(queries).combine_chunks(), quantizer.width)
+        near = quantizer.squared_distances(directions, in_list, codes) <= limits
+        near &= (rows > queries) | ~is_home[rows]
         if tile["low"][0] != tile["high"][0]:
-            candidates &= shards[stored, None] != shards[queries]
-        rows, columns = candidates.any(axis=1), candidates.any(axis=0)
-        one, other = stored[rows], queries[columns]
-        cosines = exact[one] @ exact[other].T / np.outer(norms[one], norms[other])
-        row, column = np.nonzero(candidates[rows][:, columns] & (cosines >= min_cosine))
-        yield one[row], other[column]
+            near &= shards[rows] != shards[queries]
+        yield queries, near
 
 
-def _search_tile(tile: pa.Table, quantizer: Quantizer, min_cosine: float) -> pa.Table:
+def _shortlist(tile: pa.Table, quantizer: Quantizer, min_cosine: float) -> pa.Table:
+    """The entries that are in some candidate pair."""
+    tile, listed = tile.sort_by("key"), np.zeros(len(tile), bool)
+    for queries, near in _candidates(tile, quantizer, min_cosine):
+        listed |= near.any(axis=1)
+        listed[queries] |= near.any(axis=0)
+    return tile.filter(listed)
+
+
+def _rerank(tile: pa.Table, quantizer: Quantizer, min_cosine: float) -> pa.Table:
+    """The links among the candidates of a tile whose entries all have their whole vectors."""
     tile = tile.sort_by("key")
-    copies, links, roots = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for one, other in _tile_links(tile, quantizer, min_cosine):
+    values, norms = _scaled(tile["vector"].combine_chunks())
+    exact, copies = values.reshape(len(tile), -1), tile["copies"].to_numpy()
+    links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for queries, near in _candidates(tile, quantizer, min_cosine):
+        rows = np.flatnonzero(near.any(axis=1))
+        cosines = exact[rows] @ exact[queries].T / np.outer(norms[rows], norms[queries])
+        row, column = np.nonzero(near[rows] & (cosines >= min_cosine))
+        one, other = rows[row], queries[column]
         np.add.at(links, one, copies[other])
         np.add.at(links, other, copies[one])
         unite(roots, one, other)
@@ -140,25 +156,34 @@ def _search_tile(tile: pa.Table, quantizer: Quantizer, min_cosine: float) -> pa.
 
 def _link(distinct: DataFrame, min_cosine: float, settings: IndexSettings) -> DataFrame:
     """For each tile in which a ``key`` has links, their number and a ``root`` that it is connected with."""
-    spark, found = distinct.sparkSession, "key binary, links bigint, root binary"
+    found = "key binary, links bigint, root binary"
     if distinct.isEmpty():
-        return spark.createDataFrame([], found)
+        return distinct.sparkSession.createDataFrame([], found)
     quantizer = _fit(distinct, settings)
     reach = math.sqrt(2 - 2 * min_cosine) * min(1, settings.probe_sigmas / math.sqrt(quantizer.spread)) + 1e-9
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), _VECTORS_AT_ONCE):
-                yield _file(batch.slice(first, _VECTORS_AT_ONCE), quantizer, reach)
+        return (_file(batch[part], quantizer, reach) for batch in batches for part in _in_parts(len(batch)))
+
+    vectors, entry = distinct.drop("copies"), "struct<list: bigint, home: boolean, code: binary, error: float>"
+    index = materialize(vectors.mapInArrow(file, f"{vectors.schema.toDDL()}, entries array<{entry}>"))
+    entries = index.select(*vectors.columns, F.inline("entries"))
+    coded = entries.drop("vector").schema
+
+    def shortlist(tile: pa.Table) -> pa.Table:
+        return _shortlist(tile, quantizer, min_cosine).select(coded.names)
 
-    filed = f"{distinct.schema.toDDL()}, list bigint, stored boolean, code binary, error float"
-    tiles = _tiles(materialize(distinct.mapInArrow(file, filed)), settings.tile_size).groupBy(*_LIST, "low", "high")
-    return materialize(tiles.applyInArrow(lambda tile: _search_tile(tile, quantizer, min_cosine), found))
+    whole_at_home = entries.withColumn("vector", F.when(F.col("home"), F.col("vector")))
+    listed = materialize(_tiles(whole_at_home, settings.tile_size).applyInArrow(shortlist, coded).distinct())
+    fetched = materialize(distinct.join(broadcast_if_small(listed), ["key", "label", "length"]))
+    tiles = _tiles(fetched, settings.tile_size)
+    return materialize(tiles.applyInArrow(lambda tile: _rerank(tile, quantizer, min_cosine), found))
 
 
 def _is_comparable(label: Column, vector: Column) -> Column:
-    finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
-    return label.isNotNull() & finite & F.exists(vector, lambda value: value != 0)
+    # NaN counts as greater than infinity, and the search for an absent value gives null if a component is null.
+    peak = F.greatest(F.array_max(vector), -F.array_min(vector))
+    return label.isNotNull() & (peak > 0) & (peak < math.inf) & F.array_contains(vector, math.inf).isNotNull()
 
 
 def embedding_classes(
@@ -177,7 +202,7 @@ def embedding_classes(
     # Two independent hashes name a vector with its label: 128 bits don't collide in any corpus.
     halves = [F.lpad(F.hex(F.xxhash64(F.lit(seed), label, vector)), 16, "0") for seed in (1, 2)]
     key = F.when(_is_comparable(label, vector), F.unhex(F.concat(*halves)))
-    rows = materialize(embeddings.select("vec_id", key.alias("key"), "label", vector.alias("vector")))
+    rows = embeddings.select("vec_id", key.alias("key"), "label", vector.alias("vector"))
     distinct = materialize(
         rows.dropna(subset="key")
         .groupBy("key", "label", F.size("vector").alias("length"))

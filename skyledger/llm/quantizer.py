@@ -15,6 +15,7 @@ CODEWORDS = 256
 
 # An unfinished fit only makes the search slower: probes and the distance bound allow for whatever centroids there are.
 _LLOYD_STEPS = 8
+_DISTANCES_AT_ONCE = 1 << 20
 
 
 def _squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -24,6 +25,11 @@ def _squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return distances
 
 
+def _closest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    parts = np.array_split(points, len(points) * len(centroids) // _DISTANCES_AT_ONCE + 1)
+    return np.concatenate([_squared_distances(part, centroids).argmin(axis=1) for part in parts])
+
+
 def _k_means(points: np.ndarray, most: int, random: np.random.Generator) -> np.ndarray:
     """Up to ``most`` distinct centroids, seeded far apart so that a crowd of near copies doesn't take many."""
     seeds, gaps = [], np.full(len(points), 4.0)
@@ -33,7 +39,7 @@ def _k_means(points: np.ndarray, most: int, random: np.random.Generator) -> np.n
         gaps = np.minimum(gaps, np.einsum("ij,ij->i", offsets, offsets))
     centroids = np.array(seeds)
     for _ in range(_LLOYD_STEPS):
-        nearest = _squared_distances(points, centroids).argmin(axis=1)
+        nearest = _closest(points, centroids)
         sizes = np.bincount(nearest)
         sums = np.stack([np.bincount(nearest, column) for column in points.T], axis=1)
         centroids = (sums[sizes > 0] / sizes[sizes > 0, None]).astype(points.dtype)
@@ -42,7 +48,7 @@ def _k_means(points: np.ndarray, most: int, random: np.random.Generator) -> np.n
 
 def _nearest(vectors: np.ndarray, codebooks: list[np.ndarray]) -> np.ndarray:
     parts = np.hsplit(vectors, len(codebooks))
-    return np.array([_squared_distances(part, book).argmin(axis=1) for part, book in zip(parts, codebooks)])
+    return np.array([_closest(part, book) for part, book in zip(parts, codebooks, strict=True)])
 
 
 def _restore(codes: np.ndarray, codebooks: list[np.ndarray]) -> np.ndarray:
@@ -79,13 +85,16 @@ class Quantizer:
     def _centre(self, lists: np.ndarray | int) -> np.ndarray:
         return _restore(np.divmod(lists, len(self.halves[1])), self.halves)
 
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each vector's list, its code, and its distance from what the two stand for."""
+    def lists(self, vectors: np.ndarray) -> np.ndarray:
+        """The list that each vector belongs to."""
         first, second = _nearest(vectors, self.halves)
-        lists = first * len(self.halves[1]) + second
+        return first * len(self.halves[1]) + second
+
+    def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The code of each vector's residual in the given list, and its distance from what list and code stand for."""
         residuals = (vectors - self._centre(lists)).astype(np.float32)
         codes = _nearest(residuals, self.codebooks)
-        return lists, codes.T.astype(np.uint8), np.linalg.norm(residuals - _restore(codes, self.codebooks), axis=1)
+        return codes.T.astype(np.uint8), np.linalg.norm(residuals - _restore(codes, self.codebooks), axis=1)
 
     def probes(self, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a vector's number and a list whose borders lie within ``reach`` of it, its own list included."""

@@ -66,7 +66,8 @@ def test_full_probes_count_every_link_once_across_lists_and_tiles(spark, limit_b
 def test_table_lookups_bound_the_true_distance_and_rule_out_most_vectors():
     vectors = unit(np.random.default_rng(2).normal(size=(3000, 64)))
     quantizer = Quantizer.fit(vectors[:2000], 2, 8)
-    lists, codes, errors = quantizer.encode(vectors)
+    lists = quantizer.lists(vectors)
+    codes, errors = quantizer.encode(vectors, lists)
     looked_up = np.sqrt(quantizer.squared_distances(vectors[:100], 3, codes[lists == 3]))
     true = np.linalg.norm(vectors[lists == 3, None] - vectors[:100], axis=2)
     assert (np.abs(looked_up - true) <= errors[lists == 3, None] + 1e-4).all()
