@@ -1,12 +1,12 @@
 """Exact token counts from batch encoding in Arrow functions. Only lengths leave the tokenizer.
 
 Batches are balanced by bytes. Their texts are split at boundaries that no token crosses, which bounds the memory that a
-long text needs, and each distinct piece of a batch is encoded once, which is several times faster than encoding all.
+long text needs. A task remembers the lengths of a bounded number of pieces and encodes only those that are new to it.
 """
 
 import os
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +21,7 @@ from skyledger.llm.batches import by_bytes, readable
 from skyledger.llm.words import end_to_end, substrings
 
 BATCH_BYTES = 8 << 20
+REMEMBERED_BYTES = 8 << 20
 
 # The tokenizer keeps over a hundred bytes per token, so it gets little at a time.
 _ENCODED_AT_ONCE = 1 << 16
@@ -33,28 +34,34 @@ _PROBES = (
 )
 
 
-@dataclass(frozen=True)
 class TokenCounter:
-    """A tokenizer's ``lengths`` of a list of texts, and the bytes in front of which a text may be split.
+    """Counts with a tokenizer's ``lengths`` of a list of texts, splitting texts in front of the bytes ``boundaries``.
 
     ``supplies_space`` says that the tokenizer puts a space before each text itself, so a piece must lose its own.
     """
 
-    lengths: Callable[[list[str]], list[int]]
-    boundaries: bytes
-    supplies_space: bool
+    def __init__(self, lengths: Callable[[list[str]], list[int]], boundaries: bytes, supplies_space: bool) -> None:
+        self.lengths, self.boundaries, self.supplies_space = lengths, boundaries, supplies_space
+        self._known, self._known_lengths = pa.array([], pa.large_string()), np.zeros(0, np.int32)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The tokens of each whole text."""
         data, bounds = end_to_end(texts)
         cuts = self._safe_cuts(data)
         starts = np.sort(np.concatenate([bounds[:-1] + 1, cuts + self.supplies_space]), kind="stable")
-        pieces = substrings(data, starts, np.sort(np.concatenate([bounds[1:] - 1, cuts]), kind="stable"))
-        pieces = pieces.dictionary_encode()
-        lengths = np.zeros(len(pieces.dictionary), np.int32)
-        for part in by_bytes(pieces.dictionary, _ENCODED_AT_ONCE):
-            lengths[part] = self.lengths(pieces.dictionary[part].to_pylist())
-        return run_sums(lengths[pieces.indices.to_numpy()], np.searchsorted(starts, bounds), np.int64)
+        ends = np.sort(np.concatenate([bounds[1:] - 1, cuts]), kind="stable")
+        return run_sums(self._piece_lengths(substrings(data, starts, ends)), np.searchsorted(starts, bounds), np.int64)
+
+    def _piece_lengths(self, pieces: pa.Array) -> np.ndarray:
+        # Numbered in order of first appearance, the known pieces keep their numbers and the new ones follow.
+        numbered, known = pa.concat_arrays([self._known, pieces]).dictionary_encode(), len(self._known)
+        new = numbered.dictionary[known:]
+        parts = (new[part].to_numpy(zero_copy_only=False).tolist() for part in by_bytes(new, _ENCODED_AT_ONCE))
+        lengths = np.concatenate([self._known_lengths, *map(self.lengths, parts)], dtype=np.int32)
+        # Common pieces tend to appear early, so it is the latest that are forgotten.
+        kept = next(by_bytes(numbered.dictionary, REMEMBERED_BYTES), slice(0))
+        self._known, self._known_lengths = numbered.dictionary[kept], lengths[kept]
+        return lengths[numbered.indices.to_numpy()[known:]]
 
     def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
         """The boundary bytes that stand alone between two characters which can't be blank."""
@@ -73,16 +80,18 @@ def load_counter(suffix: str, vocabulary: bytes) -> TokenCounter:
         tokenizer = tokenizers.Tokenizer.from_buffer(vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        counter = TokenCounter(
-            lambda texts: [*map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False))], b" \t\n", False
-        )
+        encode, choices = partial(tokenizer.encode_batch_fast, add_special_tokens=False), (b" \t\n", b" ", b"")
     elif suffix == ".model":
         processor = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
-        counter = TokenCounter(lambda texts: [*map(len, processor.encode(texts, num_threads=1))], b" ", True)
+        encode, choices = partial(processor.encode, num_threads=1), (b" ", b"")
     else:
         raise ValueError(f"a tokenizer file ends in .json or .model, not {suffix!r}")
-    attempts = (replace(counter, boundaries=boundaries) for boundaries in (counter.boundaries, b" ", b""))
-    return next(one for one in attempts if one.count(pa.array(_PROBES)).tolist() == one.lengths([*_PROBES]))
+
+    def lengths(texts: list[str]) -> list[int]:
+        return [*map(len, encode(texts))]
+
+    counters = (TokenCounter(lengths, boundaries, supplies_space=suffix == ".model") for boundaries in choices)
+    return next(counter for counter in counters if counter.count(pa.array(_PROBES)).tolist() == lengths([*_PROBES]))
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:

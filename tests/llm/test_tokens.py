@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from skyledger.llm import tokens
 from skyledger.llm.queries import TOKENIZER_FILE, token_counts
 from skyledger.llm.tokens import count_tokens, load_counter
 from tests.llm.corpus import ODD_TEXTS, bag, documents, plan_of, stored
@@ -55,6 +56,14 @@ def test_splitting_changes_no_count(name, texts):
     assert splitting_counter(name).count(pa.array(texts)).tolist() == [*map(whole_text_counter(name), texts)]
 
 
+def test_a_piece_is_encoded_once_until_it_is_forgotten(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 6)
+    encoded = []
+    counter = tokens.TokenCounter(lambda pieces: encoded.extend(pieces) or [*map(len, pieces)], b" ", False)
+    assert [counter.count(pa.array(["a bb bb ccc"])).tolist() for _ in range(2)] == [[11], [11]]
+    assert encoded == ["a", " bb", " ccc", " ccc"]
+
+
 def test_a_tokenizer_whose_tokens_cross_spaces_gets_whole_texts():
     model = {"type": "WordLevel", "vocab": {"?": 0}, "unk_token": "?"}
     counter = load_counter(".json", json.dumps({"version": "1.0", "model": model}).encode())
