@@ -105,10 +105,11 @@ def drop_near_duplicates(
     """
     heads = _heads(_classes(_fingerprinted(documents, shingle_words), max_distance))
     others = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
+    # As text, the key lets the window and the join share one shuffle. A struct would be cast anew for the join.
     return (
-        documents.select(_identity().alias("head"), F.struct("*").alias("row"))
+        documents.select(_identity().cast("string").alias("head"), F.struct("*").alias("row"))
         .withColumn("copy", F.row_number().over(Window.partitionBy("head").orderBy(others)))
         .filter(F.col("copy") == 1)
-        .join(heads, "head", "left_semi")
+        .join(heads.select(F.col("head").cast("string")), "head", "left_semi")
         .select("row.*")
     )

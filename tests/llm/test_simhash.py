@@ -10,7 +10,18 @@ from pyspark.sql import functions as F
 from skyledger.llm.hamming_trie import _layouts, node_pairs, spanning_links, walk
 from skyledger.llm.queries import text_duplicates
 from skyledger.llm.simhash import drop_near_duplicates, near_duplicate_classes
-from tests.llm.corpus import ODD_TEXTS, VERY_LONG, bag, documents, lower_ascii, prose, smallest_reachable, stored
+from skyledger.llm.tables import read_table
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    VERY_LONG,
+    bag,
+    documents,
+    lower_ascii,
+    plan_of,
+    prose,
+    smallest_reachable,
+    stored,
+)
 
 
 def plain_simhash(text):
@@ -92,5 +103,12 @@ def test_odd_texts_are_fingerprinted_whole_and_one_row_of_each_class_stays(spark
     assert bag(kept, "doc_id", "text") == Counter((ids[at], texts[at]) for at in (0, 3, 4, 5, 6, 7, 9, 12, 14))
 
 
+def test_dropping_shuffles_the_texts_once(spark, small_dir, limit_broadcasts):
+    limit_broadcasts("-1")
+    plan = plan_of(drop_near_duplicates(read_table(spark, small_dir, "documents")))
+    # One exchange is that of the texts, the other that of the keys which stay.
+    assert plan.count("Exchange") == 2, plan
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
