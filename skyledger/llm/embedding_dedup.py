@@ -3,8 +3,8 @@
 Equal vectors are merged first. Each of the others goes whole to its own list, and as a code of a few bytes to the lists
 whose borders are near. Table lookups give the distance from every whole vector of a list to every code in it, and a
 pair is dropped only if the triangle inequality rules it out. The few vectors that are left in a pair are fetched for
-the exact cosine. The number of lists grows with the data, and a crowded list is cut into tiles of bounded size. A tile
-returns vectors, counts or a spanning forest, never pairs.
+the exact cosine. The number of lists grows with the data, and :mod:`skyledger.llm.crowded_lists` cuts a long one into
+tiles of bounded size. A tile returns vectors, counts or a spanning forest, never pairs.
 """
 
 import math
@@ -17,16 +17,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import bounds_of, owners, ranges, unite
+from skyledger.llm.arrays import bounds_of, unite
+from skyledger.llm.crowded_lists import LIST, OUTER_RING, RINGS, certain_links, crowded_lists, in_rings, in_tiles
 from skyledger.llm.quantizer import CODEWORDS, Quantizer
 from skyledger.llm.samples import draw
+from skyledger.llm.vectors import scaled, unit_vectors
 from skyledger.operators.components import connected_components
-from skyledger.operators.joins import broadcast_if_small, look_up
+from skyledger.operators.joins import broadcast_if_small, look_up, without_keys
 from skyledger.sources.scratch import materialize
 
 MIN_COSINE = 0.98
 
-_LIST = ["label", "length", "list"]
+_FOUND = "key binary, links bigint, root binary"
 _VECTORS_AT_ONCE = 512
 _POINTS_PER_CENTROID = 16
 # Codes are compared in single precision; this much squared distance covers its rounding.
@@ -53,22 +55,6 @@ def _in_parts(count: int) -> Iterator[slice]:
     return (slice(first, first + _VECTORS_AT_ONCE) for first in range(0, count, _VECTORS_AT_ONCE))
 
 
-def _scaled(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """All components and each vector's norm, scaled by a power of two so that no square overflows or vanishes."""
-    values, lengths = vectors.flatten().to_numpy().astype(np.float64), vectors.value_lengths().to_numpy()
-    starts = bounds_of(lengths)[:-1]
-    values = np.ldexp(values, -np.repeat(np.frexp(np.maximum.reduceat(np.abs(values), starts))[1], lengths))
-    return values, np.sqrt(np.add.reduceat(values**2, starts))
-
-
-def _directions(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """The unit vectors, padded or cut to ``width``. Cutting only brings them closer, so the index loses no pair."""
-    (values, norms), lengths = _scaled(vectors), vectors.value_lengths().to_numpy()
-    taken, directions = np.minimum(lengths, width), np.zeros((len(vectors), width))
-    directions[owners(taken), ranges(0, taken)] = values[ranges(bounds_of(lengths)[:-1], taken)]
-    return directions / norms[:, None]
-
-
 def _fit(distinct: DataFrame, settings: IndexSettings) -> Quantizer:
     """A quantizer sized for the largest group of vectors that are compared with each other."""
     largest = distinct.groupBy("label", "length").count().orderBy(F.desc("count"), "length").first()
@@ -78,12 +64,12 @@ def _fit(distinct: DataFrame, settings: IndexSettings) -> Quantizer:
     centroids = math.ceil(min(math.sqrt(largest["count"] / settings.list_size), max_rows / _POINTS_PER_CENTROID))
     rows = min(max(centroids, CODEWORDS) * _POINTS_PER_CENTROID, max_rows)
     sample = draw(distinct.filter(F.col("length") == largest.length).select("key", "vector"), "key", rows).toArrow()
-    return Quantizer.fit(_directions(sample["vector"].combine_chunks(), width), centroids, settings.subspaces)
+    return Quantizer.fit(unit_vectors(sample["vector"].combine_chunks(), width), centroids, settings.subspaces)
 
 
 def _file(rows: pa.RecordBatch, quantizer: Quantizer, reach: float) -> pa.RecordBatch:
     """Add each row's ``entries``: its code in its own list, which is its ``home``, and in the later ones it probes."""
-    directions = _directions(rows["vector"], quantizer.width)
+    directions = unit_vectors(rows["vector"], quantizer.width)
     homes, (numbers, lists) = quantizer.lists(directions), quantizer.probes(directions, reach)
     # A pair from two lists is looked for in the later one only, so that it is counted once.
     numbers, lists = numbers[lists >= homes[numbers]], lists[lists >= homes[numbers]]
@@ -95,33 +81,27 @@ def _file(rows: pa.RecordBatch, quantizer: Quantizer, reach: float) -> pa.Record
     return rows.append_column("entries", by_row)
 
 
-def _tiles(entries: DataFrame, tile_size: int) -> GroupedData:
-    """Deal each list's entries to ``shard``s of about ``tile_size``, and let every two shards meet in one tile."""
-    crowded = entries.groupBy(_LIST).agg(F.ceil(F.count("*") / tile_size).alias("shards")).filter(F.col("shards") > 1)
-    return (
-        look_up(entries, materialize(crowded), *_LIST)
-        .fillna(1, "shards")
-        .withColumn("shard", F.pmod(F.xxhash64("key"), "shards"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        .withColumns({"low": F.least("shard", "partner"), "high": F.greatest("shard", "partner")})
-        .drop("shards", "partner")
-        .groupBy(*_LIST, "low", "high")
-    )
+def _tiles(entries: DataFrame, tile_size: int | None) -> GroupedData:
+    """The entries by tile. Without a ``tile_size``, every list is known to fit one."""
+    if tile_size is None:
+        return entries.withColumns(dict.fromkeys(("shard", "low", "high"), F.lit(0))).groupBy(LIST)
+    return in_tiles(entries, tile_size).groupBy(*LIST, "low", "high")
 
 
 def _candidates(tile: pa.Table, quantizer: Quantizer, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Some of the rows that are at home, and which rows their codes leave as candidates of each, a part at a time.
 
-    A pair comes up once in all, provided that the tile is sorted by key.
+    A pair comes up once in all, provided that the tile is sorted by key, unless its rings make it a certain link.
     """
     is_home, shards, rows = tile["home"].to_numpy(), tile["shard"].to_numpy(), np.arange(len(tile))[:, None]
-    homes, in_list = np.flatnonzero(is_home), tile["list"][0].as_py()
+    homes, in_list, rings = np.flatnonzero(is_home), tile["list"][0].as_py(), tile["ring"].to_numpy()
     codes = np.frombuffer(b"".join(tile["code"].to_numpy()), np.uint8).reshape(len(tile), -1)
     limits = (math.sqrt(2 - 2 * min_cosine) + tile["error"].to_numpy()[rows]) ** 2 + _ROUNDING
     for queries in (homes[part] for part in _in_parts(len(homes))):
-        directions = _directions(tile["vector"].take(queries).combine_chunks(), quantizer.width)
+        directions = unit_vectors(tile["vector"].take(queries).combine_chunks(), quantizer.width)
         near = quantizer.squared_distances(directions, in_list, codes) <= limits
         near &= (rows > queries) | ~is_home[rows]
+        near &= rings[rows] > RINGS - rings[queries]
         if tile["low"][0] != tile["high"][0]:
             near &= shards[rows] != shards[queries]
         yield queries, near
@@ -139,7 +119,7 @@ def _shortlist(tile: pa.Table, quantizer: Quantizer, min_cosine: float) -> pa.Ta
 def _rerank(tile: pa.Table, quantizer: Quantizer, min_cosine: float) -> pa.Table:
     """The links among the candidates of a tile whose entries all have their whole vectors."""
     tile = tile.sort_by("key")
-    values, norms = _scaled(tile["vector"].combine_chunks())
+    values, norms = scaled(tile["vector"].combine_chunks())
     exact, copies = values.reshape(len(tile), -1), tile["copies"].to_numpy()
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for queries, near in _candidates(tile, quantizer, min_cosine):
@@ -154,30 +134,45 @@ def _rerank(tile: pa.Table, quantizer: Quantizer, min_cosine: float) -> pa.Table
     return found.filter(pc.field("links") > 0)
 
 
+def _whole_at_home(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("vector", F.when(F.col("home"), F.col("vector")))
+
+
+def _search(
+    entries: DataFrame, distinct: DataFrame, quantizer: Quantizer, min_cosine: float, tile_size: int | None
+) -> DataFrame:
+    """Shortlist the entries by their codes, fetch the vectors of those that are left, and rerank them."""
+    entries = _whole_at_home(entries).drop("copies")
+    coded = entries.drop("vector").schema
+
+    def shortlist(tile: pa.Table) -> pa.Table:
+        return _shortlist(tile, quantizer, min_cosine).select(coded.names)
+
+    listed = materialize(_tiles(entries, tile_size).applyInArrow(shortlist, coded).distinct())
+    tiles = _tiles(materialize(distinct.join(broadcast_if_small(listed), ["key", "label", "length"])), tile_size)
+    return materialize(tiles.applyInArrow(lambda tile: _rerank(tile, quantizer, min_cosine), _FOUND))
+
+
 def _link(distinct: DataFrame, min_cosine: float, settings: IndexSettings) -> DataFrame:
-    """For each tile in which a ``key`` has links, their number and a ``root`` that it is connected with."""
-    found = "key binary, links bigint, root binary"
+    """For each tile or ring in which a ``key`` has links, their number and a ``root`` that it is connected with."""
     if distinct.isEmpty():
-        return distinct.sparkSession.createDataFrame([], found)
+        return distinct.sparkSession.createDataFrame([], _FOUND)
     quantizer = _fit(distinct, settings)
     reach = math.sqrt(2 - 2 * min_cosine) * min(1, settings.probe_sigmas / math.sqrt(quantizer.spread)) + 1e-9
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_file(batch[part], quantizer, reach) for batch in batches for part in _in_parts(len(batch)))
 
-    vectors, entry = distinct.drop("copies"), "struct<list: bigint, home: boolean, code: binary, error: float>"
-    index = materialize(vectors.mapInArrow(file, f"{vectors.schema.toDDL()}, entries array<{entry}>"))
-    entries = index.select(*vectors.columns, F.inline("entries"))
-    coded = entries.drop("vector").schema
-
-    def shortlist(tile: pa.Table) -> pa.Table:
-        return _shortlist(tile, quantizer, min_cosine).select(coded.names)
-
-    whole_at_home = entries.withColumn("vector", F.when(F.col("home"), F.col("vector")))
-    listed = materialize(_tiles(whole_at_home, settings.tile_size).applyInArrow(shortlist, coded).distinct())
-    fetched = materialize(distinct.join(broadcast_if_small(listed), ["key", "label", "length"]))
-    tiles = _tiles(fetched, settings.tile_size)
-    return materialize(tiles.applyInArrow(lambda tile: _rerank(tile, quantizer, min_cosine), found))
+    entry = "struct<list: bigint, home: boolean, code: binary, error: float>"
+    index = materialize(distinct.mapInArrow(file, f"{distinct.schema.toDDL()}, entries array<{entry}>"))
+    entries = index.select(*distinct.columns, F.inline("entries")).withColumn("ring", F.lit(OUTER_RING))
+    crowded = crowded_lists(entries, settings.tile_size)
+    if crowded.isEmpty():
+        return _search(entries, distinct, quantizer, min_cosine, tile_size=None)
+    ringed = materialize(_whole_at_home(in_rings(entries, crowded, min_cosine)))
+    entries = without_keys(entries, crowded.select(LIST)).unionByName(ringed)
+    compared = _search(entries, distinct, quantizer, min_cosine, settings.tile_size)
+    return compared.unionByName(certain_links(ringed))
 
 
 def _is_comparable(label: Column, vector: Column) -> Column:
@@ -196,7 +191,8 @@ def embedding_classes(
     its vector is null, empty or zero or holds a null, NaN or infinity. Vectors of different lengths never link.
     Repeated rows link with each other and are each returned; other columns are ignored; an empty table gives no rows.
 
-    Every link is counted, so a group of n different near copies takes n² work, spread over tiles.
+    Every link is counted. A large group of near copies takes linear work as far as it lies within half the link angle
+    of its centre; pairs that the centre can't vouch for are compared, spread over tiles.
     """
     label, vector = F.col("label"), F.col("embedding")
     # Two independent hashes name a vector with its label: 128 bits don't collide in any corpus.

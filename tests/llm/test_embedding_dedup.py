@@ -1,9 +1,11 @@
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 
+from skyledger.llm.crowded_lists import OUTER_RING, RINGS, in_tiles
 from skyledger.llm.embedding_dedup import IndexSettings, embedding_classes
 from skyledger.llm.quantizer import Quantizer
 from skyledger.llm.queries import embedding_duplicates
@@ -63,6 +65,37 @@ def test_full_probes_count_every_link_once_across_lists_and_tiles(spark, limit_b
     assert bag(found, "*") == Counter(plain_classes(vectors, labels))
 
 
+def test_hot_groups_with_a_fringe_equal_brute_force(spark):
+    random = np.random.default_rng(3)
+    centres = unit(random.normal(size=(402, 8)))[np.repeat(np.arange(402), [900, 300] + [1] * 400)]
+    vectors = turned(centres, np.cos(random.exponential(0.06, len(centres))), random)
+    vectors = np.vstack([vectors, vectors[random.integers(0, 1000, 200)]]).astype(np.float32)
+    labels = np.zeros(len(vectors), int)
+    settings = IndexSettings(list_size=64, tile_size=100, probe_sigmas=math.inf)
+    found = embedding_classes(table(spark, vectors, labels), settings=settings)
+    assert bag(found, "*") == Counter(plain_classes(vectors, labels))
+
+
+def tiled(spark, rings):
+    rows = [(0, 8, 0, key, ring) for key, ring in enumerate(rings)]
+    return in_tiles(frame(spark, rows, "label int, length int, list bigint, key int, ring int"), tile_size=50)
+
+
+def test_a_tight_group_is_shuffled_once_however_many_shards_it_fills(spark):
+    assert tiled(spark, [RINGS // 2] * 5000).isEmpty()
+    assert tiled(spark, [RINGS // 2] * 5000 + [OUTER_RING] * 10).count() == 5000 + 10 * 101
+
+
+def test_every_pair_that_is_not_certain_meets_in_the_tile_of_its_shards(spark):
+    rings, tiles, shards = np.random.default_rng(4).integers(1, OUTER_RING + 1, 400).tolist(), defaultdict(set), {}
+    for row in tiled(spark, rings).collect():
+        tiles[row.low, row.high].add(row.key)
+        shards[row.key] = row.shard
+    for one, other in combinations(range(len(rings)), 2):
+        if rings[one] + rings[other] > RINGS:
+            assert {one, other} <= tiles[tuple(sorted([shards[one], shards[other]]))]
+
+
 def test_table_lookups_bound_the_true_distance_and_rule_out_most_vectors():
     vectors = unit(np.random.default_rng(2).normal(size=(3000, 64)))
     quantizer = Quantizer.fit(vectors[:2000], 2, 8)
