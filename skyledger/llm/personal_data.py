@@ -1,8 +1,8 @@
 """Finding and redacting e-mail addresses, IP addresses, card numbers and phone numbers, also in disguise.
 
-The detectors read each text as it stands, and again after :mod:`skyledger.llm.transducers` has undone homoglyphs,
-spelled digits and at/dot disguises; what they find there is mapped back to the source. It is one pass without a
-shuffle, in time linear in the text. A vectorised screen spares Python the texts that can't hold an identifier.
+The detectors read each text as it stands, and again after :mod:`skyledger.llm.transducers` has undone escapes,
+homoglyphs, spelled digits and at/dot disguises; what they find there is mapped back to the source. It is one pass
+without a shuffle, in time linear in the text. A vectorised screen spares Python the texts that hold no identifier.
 """
 
 import re

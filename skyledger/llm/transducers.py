@@ -4,6 +4,7 @@ A transducer reads a text and yields the stretches to replace, from left to righ
 and keeps their edits, so that any span of the result can be traced back to the characters of the source.
 """
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -11,6 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import unquote
 
 Edit = tuple[int, int, str]
 Transducer = Callable[[str], Iterator[Edit]]
@@ -21,6 +23,9 @@ _LOOKALIKES = (
     "ABCEHIJKMOPSTXYacdehijopqswxyABEHIKMNOPTXYZaikopuv..-",
 )
 
+# The Latin letters that are typed in place of digits.
+_DIGIT_LETTERS = {"O": "0", "o": "0", "I": "1", "l": "1"}
+
 # The names of the digits 0 to 9 in English, German, French and Spanish.
 _DIGIT_NAMES = (
     "zero one two three four five six seven eight nine",
@@ -29,6 +34,7 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DIGITS = {"oh": "0"} | {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+_REPEATS = {"double": 2, "triple": 3}
 
 # The names of the two signs in the same languages.
 _AT = "at|arobase|arroba"
@@ -54,21 +60,51 @@ _PLAIN = {
     if len(plain := _plain_form(character)) <= 1 and plain.isascii()
 } | dict(zip(*_LOOKALIKES, strict=True))
 
+_ESCAPE = re.compile(r"(?i:&#(?:[0-9]{1,7}|x[0-9a-f]{1,6});|%(?:40|2[be]))|&(?:commat|period|plus|nbsp|shy);")
 _HOMOGLYPH = re.compile(_character_class(_PLAIN))
+_LETTERS = "".join(_DIGIT_LETTERS)
+_LETTER_BESIDE_DIGIT = f"[0-9][{_LETTERS}]|[{_LETTERS}][0-9]"
+_LETTERED_NUMBER = re.compile(rf"\b(?=[0-9]*+[{_LETTERS}])(?=[{_LETTERS}]*+[0-9])[0-9{_LETTERS}]++\b")
+
 _NAMES = "|".join(_DIGITS)
-_DIGIT_NAME = re.compile(rf"\b(plus|{_NAMES})\b(?:[ ,-]+(?=\w))?", re.IGNORECASE)
-_SPELLED_NUMBER = re.compile(rf"\b(?:plus )?(?:{_NAMES})\b(?:[ ,.0-9-]{{1,24}}\b(?:{_NAMES})\b)++", re.IGNORECASE)
+_TIMES = "|".join(_REPEATS)
+_DIGIT_NAME = re.compile(rf"\b(?:({_TIMES})[ -])?(plus|{_NAMES})\b(?:[ ,-]+(?=\w))?", re.IGNORECASE)
+_NEXT_NAME = rf"[ ,.0-9-]{{1,24}}\b(?:(?:{_TIMES})[ -])?(?:{_NAMES})\b"
+_SPELLED_NUMBER = re.compile(
+    rf"\b(?:(?:plus )?(?:{_TIMES}|{_NAMES})\b(?:{_NEXT_NAME})++|(?<=[0-9][ .-])(?:{_NAMES})(?=[ .-][0-9]))",
+    re.IGNORECASE,
+)
 
-_BRACKETED = r" ?[\[({{<] ?(?:{}) ?[\])}}>] ?"
+_BRACKETED = r" {{0,3}}[\[({{<] ?(?:{}) ?[\])}}>] {{0,3}}"
 _MARKED_AT = _BRACKETED.format(f"{_AT}|@") + f"|_(?:{_AT})_| @ "
-_WORDED_DOT = _BRACKETED.format(rf"{_DOT}|\.") + f"|_(?:{_DOT})_| (?:{_DOT}) "
-# A bare "at" is an everyday word. It counts only before a domain whose last dot is disguised as well.
+_WORDED_DOT = _BRACKETED.format(rf"{_DOT}|\.") + f"|_(?:{_DOT})_|-(?:{_DOT})-| (?:{_DOT}) "
+# A bare "at" is an everyday word. It counts only before a domain whose last dot is disguised as well, or where it
+# stands in capitals between a lower-case mailbox and domain.
 _DOMAIN_END = "com|org|net|edu|gov|info|biz|io|co|eu|uk|us|ca|au|ch|de|fr|es|nl|pl|ru|br|cn|jp"
-_BARE_AT = rf" (?:{_AT}) (?=(?:[a-z0-9.-]{{1,63}}+(?:{_WORDED_DOT})){{1,4}}(?:{_DOMAIN_END})\b)"
-_SIGN = re.compile(rf"(?<=\w)(?:({_MARKED_AT}|{_BARE_AT})|{_WORDED_DOT}| \. (?-i:(?![A-Z])))(?=\w)", re.IGNORECASE)
+_LABELS = rf"(?:(?!-(?:{_DOT})-)[a-z0-9.-]){{1,63}}+"
+_BARE_AT = rf"(?: (?:{_AT}) |-(?:{_AT})-)(?=(?:{_LABELS}(?:{_WORDED_DOT})){{1,4}}(?:{_DOMAIN_END})\b)"
+_CAPITAL_AT = rf"(?-i:(?<=[a-z0-9])(?:AT| AT )(?=(?:[a-z0-9-]{{1,63}}+(?:DOT|\.)){{1,4}}(?:{_DOMAIN_END})\b))"
+_OTHER_DOT = r"(?-i: \. (?![A-Z])|(?<=[a-z0-9])DOT(?=[a-z0-9]))"
+_SIGN = re.compile(
+    rf"(?<=\w)(?=[ \[({{<_-]|(?-i:[AD]))(?:({_MARKED_AT}|{_BARE_AT}|{_CAPITAL_AT})|{_WORDED_DOT}|{_OTHER_DOT})(?=\w)",
+    re.IGNORECASE,
+)
 
 # Whatever text a transducer would change holds this pattern, which has the syntax of RE2.
-MAY_BE_DISGUISED = f"{_HOMOGLYPH.pattern}| \\. |(?i:(?:{_NAMES})[ ,.0-9-]+(?:{_NAMES})|{_MARKED_AT}|{_WORDED_DOT})"
+MAY_BE_DISGUISED = "|".join(
+    [
+        _ESCAPE.pattern,
+        _HOMOGLYPH.pattern,
+        rf"(?i:{_MARKED_AT}|{_WORDED_DOT})| \. |[a-z0-9](?:AT| AT |DOT)[a-z0-9]",
+        _LETTER_BESIDE_DIGIT,
+        f"(?i:(?:{_TIMES}|{_NAMES})[ ,.0-9-]+(?:{_NAMES})|[0-9][ .-](?:{_NAMES})[ .-][0-9])",
+    ]
+)
+
+
+def decode_escapes(text: str) -> Iterator[Edit]:
+    """Turn HTML character references, and the percent escapes of ``@``, ``.`` and ``+``, into their characters."""
+    return ((*match.span(), html.unescape(unquote(match[0]))) for match in _ESCAPE.finditer(text))
 
 
 def fold_homoglyphs(text: str) -> Iterator[Edit]:
@@ -77,19 +113,29 @@ def fold_homoglyphs(text: str) -> Iterator[Edit]:
 
 
 def restore_signs(text: str) -> Iterator[Edit]:
-    """Turn ``[at]``, ``(dot)``, ``_at_``, `` dot `` and the like between two words into ``@`` and ``.``."""
+    """Turn ``[at]``, ``(dot)``, ``_at_``, `` dot ``, ``DOT`` and the like between two words into ``@`` and ``.``."""
     return ((*match.span(), "@" if match[1] else ".") for match in _SIGN.finditer(text))
 
 
+def fold_digit_letters(text: str) -> Iterator[Edit]:
+    """Turn the letters that pass for 0 and 1 into these, in words that otherwise consist of digits."""
+    for number in _LETTERED_NUMBER.finditer(text):
+        places = enumerate(number[0], number.start())
+        yield from ((at, at + 1, _DIGIT_LETTERS[letter]) for at, letter in places if letter in _DIGIT_LETTERS)
+
+
 def restore_digits(text: str) -> Iterator[Edit]:
-    """Turn the names of digits into digits where a number has two or more of them, and a leading "plus" into ``+``."""
+    """Turn the names of digits into digits, also after "double" or "triple", and a leading "plus" into ``+``.
+
+    A single name is an everyday word, and counts only between two digits.
+    """
     for number in _SPELLED_NUMBER.finditer(text):
         for match in _DIGIT_NAME.finditer(text, *number.span()):
-            name = match[1].lower()
-            yield (*match.span(), "+" if name == "plus" else _DIGITS.get(name, match[0]))
+            times, name = (word.lower() for word in match.groups(""))
+            yield (*match.span(), "+" if name == "plus" else _DIGITS.get(name, match[0]) * _REPEATS.get(times, 1))
 
 
-DEOBFUSCATION = (fold_homoglyphs, restore_signs, restore_digits)
+DEOBFUSCATION = (decode_escapes, fold_homoglyphs, restore_signs, fold_digit_letters, restore_digits)
 
 
 @dataclass(frozen=True)

@@ -5,13 +5,14 @@ import re
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skyledger.llm.personal_data import KINDS, _suspects, find_personal_data, identifier_spans, redact_personal_data
 from skyledger.llm.queries import personal_data_spans
-from skyledger.llm.transducers import rewrite
+from skyledger.llm.transducers import MAY_BE_DISGUISED, rewrite
 from tests.llm.corpus import ODD_TEXTS, VERY_LONG, bag, documents, plan_of, stored
 
 CARD = "4111111111111111"
@@ -24,6 +25,8 @@ PATTERNS = {
 PIECES = [*"a@.-+ ()01é🙂\u200b５о", "255", "256", "1.2", "b.com", "a@b.c", "+1 555", CARD, "4111 1111"]
 PIECES += ["com", "one", " two", " at ", " dot ", "[at]", " (dot) ", " . ", "plus "]
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=14).map("".join)
+DISGUISES = ["&#64;", "&#x2E;", "&#1;", "&#xD800;", "%40", "AT", " AT ", "DOT", "-at-", "-dot-", *"Ol", "triple "]
+DISGUISED_TEXTS = st.lists(st.sampled_from(PIECES + DISGUISES), max_size=14).map("".join)
 
 
 def passes(kind, found):
@@ -60,6 +63,15 @@ def test_plain_spans_always_stay_and_the_screen_hides_none(text):
     assert not spans or _suspects(pa.array(["é", text])[1:]) == [text]
 
 
+@settings(max_examples=1500)
+@given(DISGUISED_TEXTS)
+def test_no_disguise_escapes_the_screen_or_displaces_a_plain_span(text):
+    spans = identifier_spans(text)
+    assert [span[:3] for span in spans if not span[3]] == plain_spans(text)
+    assert all(0 <= start < end <= len(text) for _, start, end, _ in spans)
+    assert not rewrite(text).history or pc.match_substring_regex(text, MAY_BE_DISGUISED).as_py()
+
+
 @settings(max_examples=300)
 @given(TEXTS)
 def test_rewritten_characters_trace_back_to_their_own_source_in_order(text):
@@ -68,7 +80,10 @@ def test_rewritten_characters_trace_back_to_their_own_source_in_order(text):
     edges = [0, *(edge for origin in origins for edge in origin), len(text)]
     assert edges == sorted(edges)
     for character, (start, end) in zip(rewritten.text, origins, strict=True):
-        assert text[start:end] == character or (start < end and character in "@.+125o")
+        if character == "0":
+            assert text[start:end] in ("0", "\N{CYRILLIC SMALL LETTER O}")
+        else:
+            assert text[start:end] == character or (start < end and character in "@.+125o")
 
 
 @pytest.mark.parametrize(
@@ -81,11 +96,24 @@ def test_rewritten_characters_trace_back_to_their_own_source_in_order(text):
         ("email", "jo @ example . com"),
         ("email", "јо＠ехаmрlе．соm"),
         ("email", "j\u200bo@exam\u00adple.com"),
+        ("email", "jo  [at]  example  [dot]  org"),
+        ("email", "jo-at-my-example-dot-org"),
+        ("email", "joATexampleDOTorg"),
+        ("email", "jo AT example.org"),
+        ("email", "&#106;&#x6F;&commat;example&#46;or&#103;"),
+        ("email", "jo&#65312;example.org"),
+        ("email", "jo%40example%2Eorg"),
+        ("ip", "l92.l68.1O.1O"),
         ("ip", "192[.]168[.]0[.]1"),
         ("ip", "one nine two dot one six eight dot zero dot one"),
         ("ip", "١٠.٠.٠.١"),
         ("card", "４１１１\u00a0１１１１\u2013１１１１ 𝟏𝟏𝟏𝟏"),
         ("card", "Four " + "one-" * 14 + "оne"),
+        ("card", "4lll 1111 I111 111l"),
+        ("card", "four" + " triple one" * 5),
+        ("phone", "+49 3O 1234 567O"),
+        ("phone", "+44 double two 1234 five double-six"),
+        ("phone", "+49 30 five 123 678"),
         ("phone", "+1 555 zero one two, three four five six"),
         ("phone", "plus vier neun drei null eins zwei drei vier fünf"),
     ],
@@ -97,7 +125,16 @@ def test_a_disguised_identifier_is_mapped_to_exactly_its_source(kind, disguised)
 
 @pytest.mark.parametrize(
     "text",
-    ["Available at example.com", "At one point we met at the dot printer", "one two three", "999 dot 1 dot 1 dot 1"],
+    [
+        "Available at example.com",
+        "AVAILABLE AT example.com",
+        "At one point we met at the dot printer",
+        "one two three",
+        "999 dot 1 dot 1 dot 1",
+        "A stay-at-home.org polka-dot-dress",
+        "xkATq3.Zm9v",
+        "Up +1 234 567 I think, or +1 234 567 one day",
+    ],
 )
 def test_everyday_text_is_left_alone(text):
     assert identifier_spans(text) == []
@@ -105,7 +142,7 @@ def test_everyday_text_is_left_alone(text):
 
 def test_odd_and_hostile_texts_are_searched_whole(spark):
     hostile = ["a" * 10**6 + "@", "1" * 10**6, "0" * 5000 + "1.2.3.4", "+1" + " " * 10**6]
-    hostile += ["a at " * 10**5 + "@", "one " * 10**5]
+    hostile += ["a at " * 10**5 + "@", "one " * 10**5, "1l" * 10**5 + "x", "aAT" * 10**5, "a-at-" * 10**4 + "@"]
     texts = [*ODD_TEXTS, *hostile, f"{VERY_LONG} jo [at] example.com"]
     found = find_personal_data(documents(spark, texts, [None] * len(texts))).collect()
     assert len(found) == len(texts)
@@ -121,6 +158,7 @@ def test_redaction_changes_identifiers_and_nothing_else(spark):
         "🙂 jo dot doe@example.com, +1 (555) 010-0199.": "🙂 [EMAIL], [PHONE].",
         f"10.0.0.173 {CARD} {CARD}": "[IP] [CARD] [CARD]",
         f"+1 (555) 010-0199 {CARD}": "[PHONE] [CARD]",
+        "R&#38;D: jo&#64;example.com, 10l": "R&#38;D: [EMAIL], 10l",
     }
     corpus = documents(spark, list(cases))
     redacted = redact_personal_data(corpus)
