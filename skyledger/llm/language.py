@@ -8,9 +8,12 @@ its address suffix's, and that towards the whole crawl's and the suffix's countr
 the one below, so no text is counted twice. A long text outweighs all of this; for a short or empty one it decides.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from html import unescape
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +59,8 @@ COUNTRY_SUFFIXES = {
     "zh": "cn tw",
 }
 
-_BOILERPLATE = r"(?is)<(nav|footer|aside)\b.*?(?:</\1\s*>|\z)|<[^<>]*>|&#?\w{1,10};"
+_BOILERPLATE = r"(?is)<(nav|footer|aside)\b.*?(?:</\1\s*>|\z)|<[^<>]*>"
+_CHARACTER_REFERENCE = re.compile("&#?[0-9A-Za-z]{1,32};")
 _DOMAIN = r"(?:^|\.)([^.]*\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]*))$"
 
 
@@ -107,13 +111,25 @@ def train_language_model(documents: DataFrame) -> LanguageModel:
     return LanguageModel(languages, np.log(probabilities).astype(np.float32))
 
 
+def _with_references_decoded(texts: pa.Array) -> pa.Array:
+    """Pages in old encodings write accents and whole scripts as references. Those of other signs become spaces."""
+
+    def letter(reference: re.Match) -> str:
+        decoded = unescape(reference[0])
+        return decoded if decoded and category(decoded[0])[0] in "LM" and decoded[-1] != ";" else " "
+
+    escaped = pc.match_substring_regex(texts, _CHARACTER_REFERENCE.pattern)
+    plain = [_CHARACTER_REFERENCE.sub(letter, text) for text in texts.filter(escaped).to_pylist()]
+    return pc.replace_with_mask(texts, escaped, pa.array(plain, texts.type))
+
+
 def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
     """Each page's address, declared language and ``vote``: its text likelihoods scaled to 1, or zeros without text."""
     log_probabilities = pages.sparkSession.sparkContext.broadcast(model.log_probabilities)
 
     def vote(texts: pa.Array) -> pa.Array:
         totals = np.zeros((len(texts), len(log_probabilities.value)))
-        for part in _trigrams(texts):
+        for part in _trigrams(_with_references_decoded(texts)):
             totals += part.totals(log_probabilities.value)
         # Each character is in three trigrams but is evidence only once.
         votes = softmax(totals / NGRAM) * totals.any(axis=1, keepdims=True)

@@ -73,6 +73,15 @@ def test_a_tag_that_pages_of_all_languages_carry_counts_for_little(spark, model)
     assert english["confidence"] < 0.4 < 0.9 < french["confidence"]
 
 
+def test_letters_written_as_character_references_count_as_letters(spark, model):
+    numbered = "".join(f"&#{ord(character)};" for character in "fraîche")
+    markup = ["fraîche", numbered, "fra&icirc;che", "fra&#xEE;che &weather; &#0;", "&nbsp;&#99999999999;&through;"]
+    *spelled, blank = identified(spark, model, [(None, html) for html in markup])
+    assert [row["text_language"] for row in spelled] == ["fr"] * 4
+    assert [row["confidence"] for row in spelled] == pytest.approx([spelled[0]["confidence"]] * 4)
+    assert blank["text_language"] is None
+
+
 def test_odd_pages_and_empty_tables(spark, model):
     assert model.languages == ["de", "en", "fr"]
     markup = [*ODD_TEXTS, "<" * 10**5, "<script " * 10**4, "1 " * 10**6 + SENTENCES["fr"]]
