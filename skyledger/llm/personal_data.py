@@ -7,7 +7,7 @@ without a shuffle, in time linear in the text. A vectorised screen spares Python
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_texts
-from skyledger.llm.transducers import MAY_BE_DISGUISED, rewrite
+from skyledger.llm.transducers import DEOBFUSCATION, MAY_BE_DISGUISED, Transducer, rewrite
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -68,18 +68,18 @@ def _detect(text: str) -> list[Span]:
     return [*_emails(text), *_numbers(text, _NUMBERS)]
 
 
-def identifier_spans(text: str) -> list[tuple[str, int, int, bool]]:
+def identifier_spans(text: str, transducers: Sequence[Transducer] = DEOBFUSCATION) -> list[tuple[str, int, int, bool]]:
     """Kind, start, end and whether only the deobfuscated text shows it, ordered by :data:`KINDS` and then by place."""
-    plain, unmasked = set(_detect(text)), rewrite(text)
+    plain, unmasked = set(_detect(text)), rewrite(text, transducers)
     revealed = _detect(unmasked.text) if unmasked.history else []
     spans = plain | {(kind, *unmasked.source_span(start, end)) for kind, start, end in revealed}
     return [(*span, span not in plain) for span in sorted(spans, key=lambda span: (KINDS.index(span[0]), span))]
 
 
-def _redacted(text: str) -> str | None:
+def _redacted(text: str, transducers: Sequence[Transducer]) -> str | None:
     """The text with placeholders, or None if it needs none. Taking out one identifier can lay bare another."""
     result = None
-    while spans := [*identifier_spans(text), *_numbers(text, _CROWDED_NUMBERS)]:
+    while spans := [*identifier_spans(text, transducers), *_numbers(text, _CROWDED_NUMBERS)]:
         pieces, read = [], 0
         for kind, start, end, *_ in sorted(spans, key=lambda span: (span[1], -span[2])):
             if start >= read:
@@ -95,6 +95,12 @@ def _suspects(texts: pa.Array) -> list[str | None]:
     return texts.take(pa.array(np.arange(len(texts)), mask=cleared)).to_pylist()
 
 
+def _screened(texts: pa.Array) -> Iterator[tuple[str | None, Sequence[Transducer]]]:
+    """The :func:`_suspects`, each with the transducers to run on it: none where they could change nothing."""
+    disguised = pc.match_substring_regex(texts, MAY_BE_DISGUISED).to_pylist()
+    return zip(_suspects(texts), (DEOBFUSCATION if maybe else () for maybe in disguised), strict=True)
+
+
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """For every row, ``doc_id`` and the ``spans`` (kind, start, end, disguised) of the identifiers in its ``text``.
 
@@ -105,7 +111,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """
 
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array([identifier_spans(text) if text else [] for text in _suspects(texts)], _SPANS)
+        return pa.array([identifier_spans(text, needed) if text else [] for text, needed in _screened(texts)], _SPANS)
 
     spans = map_texts("text", find, "array<struct<kind: string, start: int, end: int, disguised: boolean>>")
     return documents.select("doc_id", spans.alias("spans"))
@@ -119,6 +125,6 @@ def redact_personal_data(documents: DataFrame) -> DataFrame:
     """
 
     def redact(texts: pa.Array) -> pa.Array:
-        return pa.array([_redacted(text) if text else None for text in _suspects(texts)], pa.string())
+        return pa.array([_redacted(text, needed) if text else None for text, needed in _screened(texts)], pa.string())
 
     return documents.withColumn("text", F.coalesce(map_texts("text", redact, "string"), "text"))

@@ -17,10 +17,10 @@ from urllib.parse import unquote
 Edit = tuple[int, int, str]
 Transducer = Callable[[str], Iterator[Edit]]
 
-# Cyrillic and Greek letters and some signs, each above the ASCII character that it looks like.
+# Cyrillic, Greek and Turkish letters and some signs, each above the ASCII character that it looks like.
 _LOOKALIKES = (
-    "АВСЕНІЈКМОРЅТХУасԁеһіјорԛѕԝхуΑΒΕΗΙΚΜΝΟΡΤΧΥΖαικορυν。｡−",
-    "ABCEHIJKMOPSTXYacdehijopqswxyABEHIKMNOPTXYZaikopuv..-",
+    "АВСЕНІЈКМОРЅТХУасԁеһіјорԛѕԝхуΑΒΕΗΙΚΜΝΟΡΤΧΥΖαικορυνİı。｡−",
+    "ABCEHIJKMOPSTXYacdehijopqswxyABEHIKMNOPTXYZaikopuvIi..-",
 )
 
 # The Latin letters that are typed in place of digits.

@@ -26,6 +26,7 @@ PIECES = [*"a@.-+ ()01é🙂\u200b５о", "255", "256", "1.2", "b.com", "a@b.c",
 PIECES += ["com", "one", " two", " at ", " dot ", "[at]", " (dot) ", " . ", "plus "]
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=14).map("".join)
 DISGUISES = ["&#64;", "&#x2E;", "&#1;", "&#xD800;", "%40", "AT", " AT ", "DOT", "-at-", "-dot-", *"Ol", "triple "]
+DISGUISES += [" poınt ", "FİVE ", "ſix "]
 DISGUISED_TEXTS = st.lists(st.sampled_from(PIECES + DISGUISES), max_size=14).map("".join)
 
 
@@ -99,6 +100,7 @@ def test_rewritten_characters_trace_back_to_their_own_source_in_order(text):
         ("email", "jo  [at]  example  [dot]  org"),
         ("email", "jo-at-my-example-dot-org"),
         ("email", "joATexampleDOTorg"),
+        ("email", "jo@example poınt fr"),
         ("email", "jo AT example.org"),
         ("email", "&#106;&#x6F;&commat;example&#46;or&#103;"),
         ("email", "jo&#65312;example.org"),
