@@ -8,11 +8,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from skyledger.llm.arrays import bounds_of, run_sums
+from skyledger.llm.arrays import bounds_of, ranges, run_sums
 
-# A feature is tried only if it is this many times as common with the label as without, and among the strongest.
+# A feature is tried only if it is this many times as common with the label as without.
 MIN_LIFT = 3.0
-MAX_TRIED = 2_000
 TOLERANCE = 1e-3
 
 _LEAST_RIDGE = 0.01
@@ -45,6 +44,16 @@ class SparseColumns:
         entries = slice(self.bounds[number], self.bounds[number + 1])
         return self.rows[entries], self.values[entries]
 
+    def take(self, numbers: np.ndarray) -> "SparseColumns":
+        """The matrix of these columns, in that order."""
+        counts = np.diff(self.bounds)[numbers]
+        entries = ranges(self.bounds[numbers], counts)
+        return SparseColumns(self.names[numbers], bounds_of(counts), self.rows[entries], self.values[entries])
+
+    def products(self, by_row: np.ndarray) -> np.ndarray:
+        """For each column, its dot product with one number per row."""
+        return run_sums(by_row[self.rows] * self.values, self.bounds)
+
     def occurrences(self, among: np.ndarray) -> np.ndarray:
         """For each column, its number of entries in the marked rows."""
         return run_sums(among[self.rows], self.bounds, np.int32)
@@ -63,7 +72,7 @@ def _promising(sparse: SparseColumns, labels: np.ndarray, used: np.ndarray) -> n
     with_label, without = sparse.occurrences(used & labels), sparse.occurrences(used & ~labels)
     lift = (with_label / max((used & labels).sum(), 1)) / ((without + 0.5) / ((used & ~labels).sum() + 1))
     columns = np.flatnonzero((lift >= MIN_LIFT) & (with_label > 1))
-    return columns[np.argsort(-with_label[columns] * np.log(lift[columns]), kind="stable")[:MAX_TRIED]]
+    return columns[np.argsort(-with_label[columns] * np.log(lift[columns]), kind="stable")]
 
 
 def fit_logistic(
@@ -75,16 +84,23 @@ def fit_logistic(
     row of the array; these may weigh either way and bear the ``ridge`` penalty. Returns the model and its probability
     for every row, used or not.
     """
-    tried = _promising(sparse, labels, used)
-    columns = [*((slice(None), values) for values in dense), *map(sparse.column, tried)]
-    kinds = [1, len(dense) - 1, len(tried)]
+    tried = sparse.take(_promising(sparse, labels, used))
+    kinds = [1, len(dense) - 1, len(tried.names)]
     lassos, ridges = np.repeat([0, 0, lasso], kinds), np.repeat([_LEAST_RIDGE, ridge, _LEAST_RIDGE], kinds)
     floors = np.repeat([-np.inf, -np.inf, 0], kinds)
-    weights, logits = np.zeros(len(columns)), np.zeros(len(labels))
+    weights, logits = np.zeros(sum(kinds)), np.zeros(len(labels))
+
+    def column(number: int) -> tuple[np.ndarray | slice, np.ndarray]:
+        return (slice(None), dense[number]) if number < len(dense) else tried.column(number - len(dense))
+
+    def movable() -> np.ndarray:
+        """All columns but those that the lasso holds at zero, as their pull on the loss is within its penalty."""
+        pulls = tried.products((labels - sigmoid(logits)) * used)
+        return np.flatnonzero((weights != 0) | np.append(np.ones(len(dense), bool), pulls > lasso))
 
     def sweep(numbers: np.ndarray) -> float:
         for number in numbers:
-            rows, values = columns[number]
+            rows, values = column(number)
             chances, counted = sigmoid(logits[rows]), values * used[rows]
             slope = counted @ (chances - labels[rows]) + lassos[number] + ridges[number] * weights[number]
             curvature = (counted * values) @ (chances * (1 - chances)) + ridges[number]
@@ -97,10 +113,10 @@ def fit_logistic(
         return np.logaddexp(0, np.where(labels, -logits, logits)) @ used + (lassos + ridges / 2 * weights) @ weights
 
     settled = np.inf
-    while (loss := sweep(np.arange(len(columns)))) < settled * (1 - TOLERANCE):
+    while (loss := sweep(movable())) < settled * (1 - TOLERANCE):
         while (settled := sweep(np.flatnonzero(weights))) < loss * (1 - TOLERANCE):
             loss = settled
 
     dense_weights, sparse_weights = np.split(weights, [len(dense)])
     kept = np.flatnonzero(sparse_weights)
-    return LinearModel(sparse.names[tried[kept]], sparse_weights[kept], dense_weights), sigmoid(logits)
+    return LinearModel(tried.names[kept], sparse_weights[kept], dense_weights), sigmoid(logits)

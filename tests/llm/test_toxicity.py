@@ -33,6 +33,31 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, large_di
     assert toxic > 0.93
 
 
+@pytest.mark.parametrize("copies", [50, 300])
+def test_copies_of_a_long_toxic_text_cost_no_language_its_recall(large_dir, copies):
+    corpus = {row["doc_id"]: row for row in stored(large_dir, "documents")}
+    rows = [corpus[label["doc_id"]] | label for label in stored(large_dir, "labels")]
+    seen, held_out = [row for row in rows if row["doc_id"] % 3], [row for row in rows if row["doc_id"] % 3 == 0]
+    seen += [max((row for row in seen if row["toxic"]), key=lambda row: len(set(row["text"].split())))] * copies
+    targets = {"toxic": np.array([row["toxic"] for row in seen], float)}
+    fitted = fit_chain(pa.array([row["text"] for row in seen]), targets, ChainSettings())
+    rejected = fitted.probabilities(pa.array([row["text"] for row in held_out]))["toxic"] > 0.5
+    toxic, languages = (np.array([row[name] for row in held_out]) for name in ("toxic", "lang"))
+    recalls = {lang: rejected[(toxic == 1) & (languages == lang)].mean() for lang in set(languages[toxic == 1])}
+    assert min(recalls.values()) > 0.8, recalls
+    assert rejected[toxic == 0].mean() < 0.005
+
+
+def test_a_rare_mark_is_learnt_behind_thousands_of_commoner_columns():
+    matrix = np.zeros((300, 5001))
+    matrix[:30, :5000] = matrix[30:40, 5000] = 1
+    labels, (rows, names) = np.arange(300) < 40, np.nonzero(matrix)
+    sparse, used = SparseColumns.of(rows, names, matrix[rows, names]), np.ones(300, bool)
+    model, chances = fit_logistic(sparse, np.ones((1, 300)), labels, used, lasso=0.5, ridge=0)
+    assert 5000 in model.names
+    assert np.array_equal(chances > 0.5, labels)
+
+
 def test_the_query_scores_every_document(spark, small_dir):
     scores = by_id(toxicity_scores(spark, small_dir))
     assert set(scores) == {row["doc_id"] for row in stored(small_dir, "documents")}
