@@ -9,7 +9,7 @@ that term's offset, and the lists of its other terms strike out candidates in or
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from skyledger.llm.arrays import balanced_slices, bounds_of, owners, ranges
 from skyledger.llm.batches import by_bytes
 from skyledger.llm.texts import lower_ascii, readable
 from skyledger.llm.words import LETTERS_AND_DIGITS, split_words
-from skyledger.operators.joins import fits_broadcast, with_keys
+from skyledger.operators.joins import fits_broadcast, look_up, with_keys
 from skyledger.sources.scratch import materialize
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -32,6 +32,7 @@ PHRASE_BLOCK_BYTES = 32 << 20
 _DIRECTORY = ""
 _POSTINGS = "segment bigint, term string, frequency bigint, gaps array<int>, doc_ids array<bigint>, lengths array<int>"
 _MATCHES = "slot bigint, doc_id bigint, query int, exact boolean, start bigint, end bigint"
+_ROUTED_MATCHES = "slot bigint, doc_id bigint, query bigint, exact boolean, start bigint, end bigint"
 _CANDIDATES_AT_ONCE = 1 << 18
 _POSITION = (1 << 32) - 1
 
@@ -170,6 +171,16 @@ def _search_segment(lists: pa.Table, block: _Phrases, slop: int) -> pa.Table:
     )
 
 
+def _search_routed(lists: pa.Table, phrases: pa.Table, slop: int) -> pa.Table:
+    """Search a segment for the rows (``query``, ``terms``, ``rarest_first``) that were sent to it."""
+    queries, terms = phrases["query"].combine_chunks().dictionary_encode(), phrases["terms"].combine_chunks()
+    encoded, bounds = terms.flatten().dictionary_encode(), bounds_of(terms.value_lengths().to_numpy())
+    rarest_first = phrases["rarest_first"].combine_chunks().flatten().to_numpy()
+    block = _Phrases(encoded.dictionary, queries.indices.to_numpy(), bounds, encoded.indices.to_numpy(), rarest_first)
+    found = _search_segment(lists, block, slop)
+    return found.set_column(found.schema.get_field_index("query"), "query", queries.dictionary.take(found["query"]))
+
+
 def merge_spans(spans: DataFrame, *keys: str) -> DataFrame:
     """Join the spans ``start``, ``end`` that overlap and agree in ``keys``, which must include the ``slot``."""
     in_order = Window.partitionBy(*keys).orderBy("start", "end")
@@ -231,15 +242,43 @@ class PositionalIndex:
         A match holds a phrase's terms in order with at most ``slop`` other words between them, and is ``exact`` with
         none. A query may have many phrases; its matches of one kind are joined where they overlap. Returns ``slot``,
         ``doc_id``, ``query_id``, ``exact``, ``start`` and ``end``, in words from 0 with the end left out. Phrases
-        without terms match nothing. They are broadcast in blocks of about ``block_bytes``, one after another.
+        without terms match nothing. Up to ``block_bytes`` of them are broadcast; more are joined to the segments.
         """
         phrases = materialize(phrases.select("query_id", "terms").filter(F.size("terms") > 0).distinct())
         size = phrases.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 1
         blocks = math.ceil(size / block_bytes)
-        number = F.pmod(F.xxhash64("query_id", "terms"), F.lit(blocks))
-        found = [self._search_block(phrases.filter(number == block), slop) for block in range(blocks)]
-        matches = reduce(DataFrame.union, found)
-        return merge_spans(matches, "slot", "doc_id", "query_id", "exact") if blocks > 1 else matches
+        return self._search_by_join(phrases, slop, blocks) if blocks > 1 else self._search_block(phrases, slop)
+
+    def _by_rarity(self, phrases: DataFrame) -> DataFrame:
+        """The stored phrases with ``rarest_first``, the offsets of their terms in order of rarity in the corpus."""
+        frequencies = materialize(self.postings.groupBy("term").agg(F.sum("frequency").alias("frequency")))
+        terms = phrases.select("phrase", F.posexplode("terms").alias("offset", "term"))
+        in_order = F.sort_array(F.collect_list(F.struct(F.zeroifnull("frequency"), "offset")))
+        orders = look_up(terms, frequencies, "term").groupBy("phrase").agg(in_order["offset"].alias("rarest_first"))
+        return phrases.join(orders, "phrase")
+
+    def _search_by_join(self, phrases: DataFrame, slop: int, blocks: int) -> DataFrame:
+        """Send each phrase to the segments that hold its rarest term. A segment meets one block of them at a time."""
+        phrases = materialize(phrases.withColumn("phrase", F.monotonically_increasing_id()))
+        names = materialize(phrases.groupBy(F.col("query_id").alias("name")).agg(F.min("phrase").alias("query")))
+        routed = materialize(
+            self._by_rarity(phrases)
+            .join(names, F.col("query_id").eqNullSafe(F.col("name")))
+            .withColumn("term", F.get("terms", F.col("rarest_first")[0]))
+            .join(self.postings.select("term", "segment"), "term")
+            .withColumn("block", F.pmod(F.xxhash64("query_id", "terms"), F.lit(blocks)))
+            .select("segment", "block", "query", "terms", "rarest_first")
+        )
+        needed = routed.select("segment", "block", F.explode(F.array_append("terms", _DIRECTORY)).alias("term"))
+        lists = self.postings.join(materialize(needed.distinct()), ["segment", "term"])
+
+        def search(segment: pa.Table, asked: pa.Table) -> pa.Table:
+            return _search_routed(segment, asked, slop)
+
+        met = lists.groupBy("segment", "block").cogroup(routed.groupBy("segment", "block"))
+        matches = met.applyInArrow(search, _ROUTED_MATCHES)
+        named = merge_spans(matches, "slot", "doc_id", "query", "exact").join(names.toDF("query_id", "query"), "query")
+        return materialize(named.select("slot", "doc_id", "query_id", "exact", "start", "end"))
 
     def _search_block(self, phrases: DataFrame, slop: int) -> DataFrame:
         spark, table = phrases.sparkSession, phrases.toArrow()

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm.decontamination import drop_contaminated, measure_contamination
+from skyledger.llm.decontamination import drop_contaminated, item_windows, measure_contamination
 from skyledger.llm.postings import PositionalIndex
 from skyledger.llm.queries import benchmark_contamination
 from tests.llm.corpus import (
@@ -88,6 +88,19 @@ def test_phrase_and_proximity_matches_equal_brute_force_across_segments_and_bloc
     )
 
 
+def test_phrases_beyond_one_block_match_the_same_without_being_collected(spark, monkeypatch, limit_broadcasts):
+    texts = [PASSAGE, f"{prose(1, 40)} {PASSAGE}", PASSAGE.replace("q9 ", "q9 new "), "x y", None]
+    index = PositionalIndex.build(documents(spark, texts, [0, None, 2, 2, 4]), segment_bytes=200)
+    windows = item_windows(frame(spark, [(1 << 40, PASSAGE), (None, "x y"), (3, "x unheard")], BENCHMARK))
+    expected = bag(index.search(windows, 2), "*")
+    assert {row[2] for row in expected} == {1 << 40, None}
+    limit_broadcasts("-1")
+    with monkeypatch.context() as patched:
+        patched.setattr(type(windows), "toArrow", lambda rows: pytest.fail("phrases were collected"))
+        found = index.search(windows, 2, block_bytes=300)
+    assert bag(found, "*") == expected
+
+
 @pytest.mark.parametrize("limit", ["10MB", "-1"])
 def test_odd_documents_and_items(spark, limit_broadcasts, limit):
     limit_broadcasts(limit)
