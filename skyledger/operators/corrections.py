@@ -6,13 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.bits import bit_set
+from skyledger.functions.bits import SET_CAPACITY, bit_set
 from skyledger.functions.clock import first_run_to_see
-from skyledger.functions.exact import STATISTIC, from_hundredths, mean_of, nearest_divide, sum_hundredths
+from skyledger.functions.exact import STATISTIC, floor_divide, from_hundredths, mean_of, nearest_divide, sum_hundredths
 from skyledger.functions.labels import quality_flag
 from skyledger.operators.daily import condition_totals, merge_totals, summarize_totals
 from skyledger.operators.days import DAY_KEY
 from skyledger.operators.joins import look_up, without_keys
+from skyledger.operators.partitions import spread
 from skyledger.operators.staging import stage_observations
 from skyledger.operators.trends import compute_trends
 from skyledger.settings import POOLED
@@ -73,24 +74,40 @@ def stale_days(stored: DataFrame, current: DataFrame, keys: Sequence[str] = POOL
     )
 
 
-def restated_trends(observations: DataFrame, changes: DataFrame, run_date: date) -> DataFrame:
-    """The rows of the per-station trends mart that the changes would add, remove or alter, knock-on effects included.
+def _with_versions(observations: DataFrame, winners: DataFrame) -> DataFrame:
+    """The source's rows and the upserted ones, each marked as part of the ``old`` version, the ``new`` or ``both``.
 
-    The source is read once. Each row is marked as belonging to the old version, the new one or both, and only the
-    daily totals of stations that differ are then split into two versions and run through the marts side by side.
+    Ids are looked up in blocks, which makes the table of changes smaller and keeps rows that were stored together
+    side by side in a shuffle, where they compress well.
     """
-    winners = materialize(winning_changes(changes))
-    marked = (
-        look_up(observations, winners.select("id", F.lit("old").alias("version")), "id")
-        .fillna({"version": "both"})
+    block, slot = floor_divide(F.col("id"), SET_CAPACITY), F.pmod("id", F.lit(SET_CAPACITY)).cast("int")
+    changed = materialize(winners.groupBy(block.alias("id_block")).agg(bit_set(slot).alias("changed_ids")))
+    return (
+        look_up(observations.withColumn("id_block", block), changed, "id_block")
+        .withColumn("version", F.when(F.getbit("changed_ids", slot) == 1, "old").otherwise("both"))
+        .drop("id_block", "changed_ids")
         .unionByName(upserted_rows(winners).withColumn("version", F.lit("new")))
     )
-    keys, version = ("station_id", "version"), F.col("version")
-    totals = materialize(condition_totals(stage_observations(marked, keys=keys), keys))
-    affected = totals.filter(version != "both").select("station_id").distinct()
+
+
+def restated_trends(observations: DataFrame, changes: DataFrame, run_date: date) -> DataFrame:
+    """The rows of the per-station trends mart that the changes would add, remove or alter, knock-on effects included.
+
+    Readings are totalled once, and only their totals are split into two versions of the daily mart. The stations that
+    differ then run through the trends side by side. Both steps take more tasks, not larger ones, as the source grows.
+    """
+    keys, version, carry = ("station_id", "version"), F.col("version"), ["is_changed"]
+    staged = stage_observations(_with_versions(observations, materialize(winning_changes(changes))), keys=keys)
+    totals = condition_totals(spread(staged, observations.count() + changes.count(), *DAY_KEY), keys)
     versions = F.when(version == "both", F.lit(["old", "new"])).otherwise(F.array(version))
-    split = totals.join(affected, "station_id", "left_semi").withColumn("version", F.explode(versions))
-    trends = compute_trends(summarize_totals(merge_totals(split, keys), keys), run_date, keys)
+    split = totals.withColumn("is_changed", version != "both").withColumn("version", F.explode(versions))
+    daily = materialize(summarize_totals(merge_totals(split, keys, carry), keys, carry))
+    affected = (
+        spread(daily, daily.count(), "station_id")
+        .withColumn("is_changed", F.max("is_changed").over(Window.partitionBy("station_id")))
+        .filter("is_changed")
+    )
+    trends = compute_trends(affected, run_date, keys)
 
     values = F.struct(*[column for column in trends.columns if column not in (*DAY_KEY, "version")])
     paired = trends.groupBy(*DAY_KEY).agg(*[F.max(F.when(version == v, values)).alias(v) for v in ("old", "new")])
