@@ -3,8 +3,8 @@
 A range join yields a row for every interval and reading in it, which is quadratic where a station has many of both.
 Here an interval is cut along clock blocks so that every piece is a block's beginning, its end or all of it. Running
 aggregates from either end of a block answer all such pieces at once, and an interval's pieces are then combined. The
-work is proportional to readings plus intervals. A join key is one hour of one station, and no window holds more than
-the pieces and the distinct instants of one of its blocks.
+work is proportional to readings plus intervals. Readings cross at most one shuffle, unsorted, before those of hours
+that no interval touches are dropped. No window holds more than the pieces and the distinct instants of one block.
 """
 
 from collections.abc import Callable, Mapping
@@ -12,14 +12,17 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.bits import singleton
 from skyledger.functions.clock import DAY, HOUR, MINUTE, SECOND
-from skyledger.functions.exact import floor_divide
+from skyledger.functions.exact import floor_divide, whole_divide
 from skyledger.operators.joins import fits_broadcast
 from skyledger.sources.scratch import materialize
 
 # Block widths in microseconds, each dividing the one before. An interval is cut at the widest whose edge it touches.
 BLOCK_WIDTHS = (HOUR, 5 * MINUTE, 20 * SECOND, SECOND, 50_000, 2_000, 100, 10, 1)
 
+_ALL_HOURS = 2 ** (DAY // HOUR) - 1
+
 Merges = Mapping[str, Callable[[str], Column]]
 
 
@@ -47,16 +50,24 @@ def _pieces(intervals: DataFrame) -> DataFrame:
     )
 
 
+def _hour_of_day(time: Column) -> Column:
+    return whole_divide(F.pmod(time, F.lit(DAY)), HOUR).cast("int")
+
+
 def _points_in_lanes(points: DataFrame, pieces: DataFrame, merged: list[Column]) -> DataFrame:
     """The distinct instants of the hours that some piece touches, once for each lane in use there."""
-    at, lane, hour = F.col("at"), F.col("lane"), floor_divide(F.col("block"), HOUR)
-    hours = F.explode(F.sequence(hour, hour + F.when(lane == DAY, DAY // HOUR - 1).otherwise(0)))
-    wanted = materialize(pieces.select("station_id", hours.alias("hour"), "lane").distinct())
-    points, key = points.withColumn("hour", floor_divide(at, HOUR)), ["station_id", "hour"]
-    if fits_broadcast(wanted):
-        instants = points.join(F.broadcast(wanted), key).groupBy("station_id", "at", "lane").agg(*merged)
-    else:
-        instants = points.groupBy(*key, "at").agg(*merged).join(wanted, key)
+    at, lane, block = F.col("at"), F.col("lane"), F.col("block")
+    hours = F.bit_or(F.when(lane == DAY, _ALL_HOURS).otherwise(singleton(_hour_of_day(block)))).alias("hours")
+    wanted = materialize(pieces.groupBy("station_id", floor_divide(block, DAY).alias("day"), "lane").agg(hours))
+    # A hash join lets the points stream past, where a merge join would sort them all and spill.
+    wanted = wanted.hint("broadcast" if fits_broadcast(wanted) else "shuffle_hash")
+    instants = (
+        points.withColumn("day", floor_divide(at, DAY))
+        .join(wanted, ["station_id", "day"])
+        .filter(F.getbit("hours", _hour_of_day(at)) == 1)
+        .groupBy("station_id", "at", "lane")
+        .agg(*merged)
+    )
     position = F.when(lane > 0, at).otherwise(-at)
     return instants.withColumns({"block": at - F.pmod(at, F.abs(lane)), "position": position})
 

@@ -70,7 +70,7 @@ def test_one_scan_and_few_shuffles(spark, small_dir, plan_of, name, shuffles):
 def test_deliveries_meet_readings_that_are_reduced_per_instant_hour_by_hour(spark, small_dir, plan_of, name):
     plan = plan_of(QUERIES[name].run(spark, small_dir))
     shuffles = [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)]
-    assert shuffles[:4] == ["station_id, hour, at", "station_id, hour", "station_id, hour", "station_id, lane, block"]
+    assert shuffles[:4] == ["station_id, day", "station_id, day", "station_id, at, lane", "station_id, lane, block"]
     assert (len(shuffles), count_nodes(plan, "Generate"), plan.count("observations.parquet")) == (5, 0, 1)
 
 
