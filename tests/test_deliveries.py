@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from skyledger.models import delays
+from skyledger.operators import logistics
 from skyledger.sources.scratch import materialize
 from tests.shuffles import shuffled_rows
 from tests.tables import frame, reading, values
@@ -35,3 +36,9 @@ def test_the_delay_model_shuffles_readings_once(spark, deliveries, readings, mon
     scored = delays.forecast_delays(deliveries, readings, frame(spark, [], "condition_terms"), date(2024, 1, 1))
     assert values(scored, "is_late", "late_probability") == [(True, 0.5)]
     assert 0 < sum(counts) < 1.1 * READINGS
+
+
+def test_the_weather_at_departure_shuffles_readings_once(deliveries, readings):
+    weather = logistics.weather_at_departure(deliveries, readings)
+    assert values(weather, "observed_at", "temperature") == [("2024-01-05 22:00:00", "22.000")]
+    assert 0 < sum(shuffled_rows(weather)) < 1.1 * READINGS
