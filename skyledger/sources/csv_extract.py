@@ -2,7 +2,7 @@
 
 The dialect is RFC 4180 with a header line, as databases export it: quotes are doubled, a quoted value may span lines,
 an empty field is null and a quoted empty field is empty text. A file with multi-line values can't be split, so a large
-extract should come as many files.
+extract should come as many files. Nothing is lost, then, by compressing them; they are read either way.
 """
 
 import uuid
@@ -16,10 +16,13 @@ RAW_RECORD = "raw_record"
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_extract(observations: DataFrame, path: str) -> None:
-    """Export rows to a new folder so that :func:`read_extract` gets back exactly the same values."""
+def write_extract(observations: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Export rows to a new folder so that :func:`read_extract` gets back exactly the same values.
+
+    The ``compression`` ``none`` gives plain text, which takes about ten times the room of the same rows in Parquet.
+    """
     observations.select(*OBSERVATION_COLUMNS).write.options(
-        **_DIALECT, lineSep="\n", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
+        **_DIALECT, lineSep="\n", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", compression=compression
     ).csv(path)
 
 

@@ -1,3 +1,4 @@
+import gzip
 import json
 
 import pytest
@@ -25,6 +26,15 @@ def test_a_csv_extract_round_trips_exactly(spark, awkward_dir, tmp_path, output_
     assert quarantined.count() == 0
 
 
+def test_a_csv_extract_takes_a_fraction_of_the_room_of_its_text(spark, tmp_path):
+    rows = [reading(f"2024-03-{day:02d} {hour:02d}:00", hour) for day in range(1, 31) for hour in range(24)]
+    write_extract(frame(spark, rows).coalesce(1), str(tmp_path / "extract"))
+    (stored,) = (file.read_bytes() for file in (tmp_path / "extract").glob("part-*"))
+    text = gzip.decompress(stored).decode()
+    assert (text.splitlines()[0], text.count("\n")) == (HEADER, len(rows) + 1)
+    assert len(stored) < len(text) / 5
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_unfit_csv_records_are_quarantined_with_their_text(spark, tmp_path, output_dir, line_end):
     # These broken records are made up for the test.
