@@ -19,11 +19,15 @@ from skyledger.functions.exact import (
 from skyledger.functions.labels import is_freezing
 from skyledger.operators.hours import HOURS_PER_DAY, each_hour, hours_by_day, hours_later
 from skyledger.operators.joins import look_up
+from skyledger.operators.partitions import spread
 from skyledger.settings import DEFAULT_LIMITS, PlausibleDay
 
 # The first and last local hour of daytime.
 DAYTIME_HOURS = (6, 17)
 
+# For trailing extremes, this many consecutive days of a station share a task.
+STRETCH_DAYS = 8
+
 
 def with_local_time(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Add ``local_time`` and ``local_hour``. Stations without a known offset keep UTC."""
@@ -84,21 +88,25 @@ def trailing_day(readings: DataFrame, limits: PlausibleDay = DEFAULT_LIMITS) ->
 
     A sliding frame would cost the square of a busy station's readings per day. Instead, the 24 hours up to a time of
     day are today up to that time plus yesterday after it: two running aggregates, one forward and one backward, over
-    partitions of a single station and day.
+    partitions of a single station and day. Days are shuffled in stretches and take on both roles only afterwards, so
+    just the last day of a stretch travels twice. The readings are counted first, to size the tasks.
     """
-    value, at = hundredths(F.col("temperature")), micros(F.col("observation_date"))
-    instants = readings.groupBy("station_id", "observation_date").agg(
+    value, at = hundredths(F.col("temperature")), F.col("at")
+    instants = readings.groupBy("station_id", micros(F.col("observation_date")).alias("at")).agg(
         F.count("*").alias("readings"),
         F.sum(value).alias("total"),
         F.min(value).alias("lowest"),
         F.max(value).alias("highest"),
     )
+    day, stretch = floor_divide(at, DAY), F.col("stretch")
+    stretches = F.explode(F.sequence(floor_divide(day, STRETCH_DAYS), floor_divide(day + 1, STRETCH_DAYS)))
     twice = (
-        instants.withColumn("at", at)
+        spread(instants.withColumn("stretch", stretches), readings.count(), "station_id", "stretch")
         .withColumn("age", F.explode(F.lit([0, 1])))
-        .withColumns({"day": floor_divide(F.col("at"), DAY) + F.col("age"), "clock": F.pmod("at", F.lit(DAY))})
+        .withColumns({"day": day + F.col("age"), "clock": F.pmod(at, F.lit(DAY))})
+        .filter(F.col("day").between(stretch * STRETCH_DAYS, (stretch + 1) * STRETCH_DAYS - 1))
     )
-    running = Window.partitionBy("station_id", "day").rowsBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy("station_id", "stretch", "day").rowsBetween(Window.unboundedPreceding, 0)
     # Going backward, today's row comes before yesterday's at the same time, which leaves out a row 24 hours old.
     forward, backward = running.orderBy("clock"), running.orderBy(F.desc("clock"), "age")
     merges = {"readings": F.sum, "total": F.sum, "lowest": F.min, "highest": F.max}

@@ -1,6 +1,7 @@
 from datetime import datetime, timedelta
 
 from skyledger.operators import intraday, sensors
+from tests.shuffles import shuffled_rows
 from tests.tables import frame, reading, values
 
 
@@ -44,6 +45,16 @@ def test_a_reading_exactly_a_day_old_has_left_the_trailing_day(spark):
     ]
 
 
+def test_the_trailing_day_is_whole_on_every_date_though_few_readings_travel_twice(spark):
+    temperatures = [hour * 7 % 41 for hour in range(32 * 24)]
+    trailing = intraday.trailing_day(hourly(spark, "1969-12-15 00:00", temperatures))
+    covered = [temperatures[max(0, hour - 23) : hour + 1] for hour in range(len(temperatures))]
+    assert values(trailing, "reading_count", "min_temperature", "max_temperature") == [
+        (len(day), f"{min(day)}.00", f"{max(day)}.00") for day in covered
+    ]
+    assert max(shuffled_rows(trailing)) < 1.2 * len(temperatures)
+
+
 def test_only_short_gaps_are_interpolated_and_halves_go_away_from_zero(spark):
     filled = intraday.fill_hours(hourly(spark, "2024-03-10 01:00", ["-0.01", None, "0", *[None] * 6, "7"]))
     assert values(filled, "hour_start", "temperature", "origin") == [
