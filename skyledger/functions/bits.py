@@ -15,6 +15,12 @@ def singleton(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), number.cast("int"))
 
 
+def rotated(members: Column, places: Column) -> Column:
+    """The set with each number raised by ``places``, from 0 to 63; after 63 comes 0."""
+    wrapped = F.call_function("shiftrightunsigned", members, (SET_CAPACITY - places) % SET_CAPACITY)
+    return F.call_function("shiftleft", members, places).bitwiseOR(wrapped)
+
+
 def bit_set(number: Column) -> Column:
     """Aggregate: the set of the numbers that occur; null if all are null."""
     return F.bit_or(singleton(number))

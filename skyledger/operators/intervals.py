@@ -3,8 +3,9 @@
 A range join yields a row for every interval and reading in it, which is quadratic where a station has many of both.
 Here an interval is cut along clock blocks so that every piece is a block's beginning, its end or all of it. Running
 aggregates from either end of a block answer all such pieces at once, and an interval's pieces are then combined. The
-work is proportional to readings plus intervals. Readings cross at most one shuffle, unsorted, before those of hours
-that no interval touches are dropped. No window holds more than the pieces and the distinct instants of one block.
+work is proportional to readings plus intervals. Readings of hours that no interval touches are dropped where they are
+read, except for a few, or all if broadcasts are switched off, which cross one shuffle unsorted. No window holds more
+than the pieces and the distinct instants of one block.
 """
 
 from collections.abc import Callable, Mapping
@@ -16,6 +17,7 @@ from skyledger.functions.bits import singleton
 from skyledger.functions.clock import DAY, HOUR, MINUTE, SECOND
 from skyledger.functions.exact import floor_divide, whole_divide
 from skyledger.operators.joins import fits_broadcast
+from skyledger.operators.sieve import sift
 from skyledger.sources.scratch import materialize
 
 # Block widths in microseconds, each dividing the one before. An interval is cut at the widest whose edge it touches.
@@ -24,6 +26,7 @@ BLOCK_WIDTHS = (HOUR, 5 * MINUTE, 20 * SECOND, SECOND, 50_000, 2_000, 100, 10, 1
 _ALL_HOURS = 2 ** (DAY // HOUR) - 1
 
 Merges = Mapping[str, Callable[[str], Column]]
+Derived = Mapping[str, Column]
 
 
 def _cut(spans: DataFrame) -> DataFrame:
@@ -54,17 +57,22 @@ def _hour_of_day(time: Column) -> Column:
     return whole_divide(F.pmod(time, F.lit(DAY)), HOUR).cast("int")
 
 
-def _points_in_lanes(points: DataFrame, pieces: DataFrame, merged: list[Column]) -> DataFrame:
+def _points_in_lanes(points: DataFrame, pieces: DataFrame, derived: Derived, merged: list[Column]) -> DataFrame:
     """The distinct instants of the hours that some piece touches, once for each lane in use there."""
     at, lane, block = F.col("at"), F.col("lane"), F.col("block")
     hours = F.bit_or(F.when(lane == DAY, _ALL_HOURS).otherwise(singleton(_hour_of_day(block)))).alias("hours")
     wanted = materialize(pieces.groupBy("station_id", floor_divide(block, DAY).alias("day"), "lane").agg(hours))
-    # A hash join lets the points stream past, where a merge join would sort them all and spill.
-    wanted = wanted.hint("broadcast" if fits_broadcast(wanted) else "shuffle_hash")
+    points, key = points.withColumn("day", floor_divide(at, DAY)), ["station_id", "day"]
+    if fits_broadcast(wanted):
+        wanted = F.broadcast(wanted)
+    else:
+        points = sift(points, _hour_of_day(at), wanted, "hours", *key)
+        # A hash join lets the points stream past, where a merge join would sort them all and spill.
+        wanted = wanted.hint("shuffle_hash")
     instants = (
-        points.withColumn("day", floor_divide(at, DAY))
-        .join(wanted, ["station_id", "day"])
+        points.join(wanted, key)
         .filter(F.getbit("hours", _hour_of_day(at)) == 1)
+        .withColumns(dict(derived))
         .groupBy("station_id", "at", "lane")
         .agg(*merged)
     )
@@ -72,19 +80,22 @@ def _points_in_lanes(points: DataFrame, pieces: DataFrame, merged: list[Column])
     return instants.withColumns({"block": at - F.pmod(at, F.abs(lane)), "position": position})
 
 
-def aggregate_over_intervals(intervals: DataFrame, points: DataFrame, merges: Merges) -> DataFrame:
+def aggregate_over_intervals(
+    intervals: DataFrame, points: DataFrame, merges: Merges, derived: Derived | None = None
+) -> DataFrame:
     """For each interval, merge the measures of its station's points from ``first`` through ``last``.
 
     ``intervals`` has ``station_id``, ``first`` and ``last`` in microseconds, none null and in order, and further
     columns that identify it. ``points`` has ``station_id``, ``at`` in microseconds and a column for each entry of
     ``merges``, which names how to combine it: ``F.sum``, ``F.min`` or ``F.max``. Every interval comes back once, with
-    null measures if it holds no point.
+    null measures if it holds no point. A measure may instead be ``derived`` from other columns of ``points``. It is
+    then worked out after they have met the intervals, which keeps their rows narrow on the way there.
     """
     identity, place = intervals.drop("first", "last").columns, ["lane", "block", "position"]
     merged = [merge(name).alias(name) for name, merge in merges.items()]
     pieces = materialize(_pieces(intervals).select(*identity, *place))
     stops = (
-        _points_in_lanes(points, pieces, merged)
+        _points_in_lanes(points, pieces, derived or {}, merged)
         .select("station_id", *place, *merges, F.lit(False).alias("is_piece"))
         .unionByName(pieces.withColumn("is_piece", F.lit(True)), allowMissingColumns=True)
     )

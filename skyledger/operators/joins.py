@@ -28,6 +28,11 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def may_broadcast(spark: SparkSession) -> bool:
+    """Whether the session allows broadcasts at all."""
+    return _broadcast_limit(spark) >= 0
+
+
 def _bytes_of(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
         return sum((_bytes_of(value[field.name], field.dataType) for field in data_type), F.lit(2 * _FIELD_BYTES))

@@ -33,16 +33,16 @@ def weather_at_departure(deliveries: DataFrame, readings: DataFrame, max_age_hou
 
     Of simultaneous readings the coldest counts, then the lowest condition, a missing one last.
     """
-    at, condition = micros(F.col("observation_date")), F.trim("condition")
+    at, condition = F.col("at"), F.trim("condition")
     preferred_first = F.struct(
         (-at).alias("age"), "temperature", condition.isNull().alias("unnamed"), condition.alias("condition")
     )
-    points = readings.select("station_id", at.alias("at"), preferred_first.alias("reading"))
+    points = readings.select("station_id", micros(F.col("observation_date")).alias("at"), "temperature", "condition")
     judged = deliveries.withColumn("is_late", is_late())
     spans = around_departure(judged, max_age_hours, 0).select("delivery_id", "is_late", "station_id", "first", "last")
     unplaced = judged.filter(~_has_departure()).select("delivery_id", "is_late")
     return (
-        aggregate_over_intervals(spans, points, {"reading": F.min})
+        aggregate_over_intervals(spans, points, {"reading": F.min}, {"reading": preferred_first})
         .unionByName(unplaced, allowMissingColumns=True)
         .select(
             "delivery_id",

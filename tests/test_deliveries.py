@@ -48,3 +48,10 @@ def test_the_exposure_of_a_trip_across_midnight_shuffles_readings_once(deliverie
     exposure = logistics.trip_exposure(deliveries, readings)
     assert values(exposure, "reading_count", "max_temperature", "avg_temperature") == [(4, "23.00", "6.50")]
     assert 0 < sum(shuffled_rows(exposure)) < 1.1 * READINGS
+
+
+def test_departures_too_many_to_broadcast_leave_unneeded_readings_in_place(deliveries, readings, limit_broadcasts):
+    limit_broadcasts("1")
+    weather = logistics.weather_at_departure(deliveries, readings)
+    assert values(weather, "observed_at", "temperature") == [("2024-01-05 22:00:00", "22.000")]
+    assert 0 < sum(shuffled_rows(weather)) < 0.1 * READINGS
