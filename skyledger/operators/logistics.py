@@ -69,13 +69,9 @@ def trip_exposure(deliveries: DataFrame, readings: DataFrame) -> DataFrame:
         "hot_count": is_hot(temperature).cast("int"),
     }
     statistics = {"lowest": F.min, "highest": F.max, "total": F.sum}
-    points = readings.select(
-        "station_id",
-        micros(F.col("observation_date")).alias("at"),
-        *[value.alias(name) for name, value in counts.items()],
-        *[hundredths(temperature).alias(name) for name in statistics],
-    )
-    return aggregate_over_intervals(trips, points, {**dict.fromkeys(counts, F.sum), **statistics}).select(
+    measures = {**counts, **dict.fromkeys(statistics, hundredths(temperature))}
+    points = readings.select("station_id", micros(F.col("observation_date")).alias("at"), "temperature")
+    return aggregate_over_intervals(trips, points, {**dict.fromkeys(counts, F.sum), **statistics}, measures).select(
         "delivery_id",
         *[F.coalesce(name, F.lit(0)).alias(name) for name in counts],
         from_hundredths(F.col("lowest"), READING).alias("min_temperature"),

@@ -55,3 +55,11 @@ def test_departures_too_many_to_broadcast_leave_unneeded_readings_in_place(deliv
     weather = logistics.weather_at_departure(deliveries, readings)
     assert values(weather, "observed_at", "temperature") == [("2024-01-05 22:00:00", "22.000")]
     assert 0 < sum(shuffled_rows(weather)) < 0.1 * READINGS
+
+
+def test_trips_too_many_to_broadcast_leave_unneeded_readings_in_place(spark, deliveries, readings, limit_broadcasts):
+    limit_broadcasts("1")
+    whole_day = {"delivery_id": 2, "station_id": 1, "departed_at": "2024-01-09 23:00", "arrived_at": "2024-01-11 00:00"}
+    exposure = logistics.trip_exposure(deliveries.union(frame(spark, [whole_day], "deliveries")), readings)
+    assert values(exposure, "reading_count", "avg_temperature") == [(4, "6.50"), (26, "11.50")]
+    assert 0 < sum(shuffled_rows(exposure)) < 0.1 * READINGS
